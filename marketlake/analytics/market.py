@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import month_label, year_label
 from marketlake.functions.numbers import PRICE_TOLERANCE, is_finite, is_finite_positive, ordered_sum
-from marketlake.functions.windows import dates_so_far, history
-from marketlake.operators.indicators import add_indicators, last_frame
+from marketlake.functions.windows import dates_so_far
+from marketlake.operators.indicators import add_indicators, latest_indicators
 from marketlake.operators.returns import log_returns
 from marketlake.operators.skew import with_group_aggregates, with_position
 from marketlake.schemas import BAR_KEY
@@ -20,11 +20,8 @@ INDEX_BASE = 100
 def screener(bars: DataFrame, as_of: date) -> DataFrame:
     """Each symbol's latest indicators up to ``as_of``, with the share of symbols of lower RSI."""
     shown = ["close", "sma_50", "sma_200", "rsi_14", "volume_ratio"]
-    latest = (
-        add_indicators(last_frame(bars.where(F.col("date") <= as_of)))
-        .withColumn("is_latest", F.lead("date").over(history()).isNull())
-        .where("is_latest")
-        .select(*BAR_KEY, *shown, F.round("rsi_14", 6).alias("rsi_level"))
+    latest = latest_indicators(bars.where(F.col("date") <= as_of)).select(
+        *BAR_KEY, *shown, F.round("rsi_14", 6).alias("rsi_level")
     )
     ordered = with_position(materialize(latest), ["rsi_level", "symbol"])
     ranked = with_group_aggregates(

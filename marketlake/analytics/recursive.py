@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import is_finite
 from marketlake.functions.windows import history, so_far
 from marketlake.operators.indicators import (
+    FAST_BARS,
     RSI_BARS,
     SIGNAL_BARS,
+    SLOW_BARS,
     gain_and_loss,
     relative_strength_index,
 )
@@ -47,7 +49,7 @@ def wilder_rsi(bars: DataFrame) -> DataFrame:
 
 
 def _macd(rows: pd.DataFrame) -> list[pd.Series]:
-    fast, slow = _smooth(rows["close"], span=12), _smooth(rows["close"], span=26)
+    fast, slow = _smooth(rows["close"], span=FAST_BARS), _smooth(rows["close"], span=SLOW_BARS)
     return [fast, slow, fast - slow, _smooth(fast - slow, span=SIGNAL_BARS)]
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import is_finite_positive, nan_to_null
-from marketlake.functions.windows import history, recency
+from marketlake.functions.windows import history, newest_first
 from marketlake.operators.cleaning import bar_date, has_close
 from marketlake.operators.feed import latest_versions, usable_quotes
+from marketlake.operators.indicators import latest_indicators
 from marketlake.operators.sessions import join_sessions_between, sessions
 from marketlake.schemas import BAR_KEY
 
@@ -72,8 +73,8 @@ def adjust_for_splits(raw_bars: DataFrame) -> DataFrame:
             announced("dividends").alias("dividend"),
         )
     )
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("date"))
-    later_splits = F.product("split").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    later_days = newest_first().rowsBetween(Window.unboundedPreceding, -1)
+    later_splits = F.product("split").over(later_days)
     factor = F.col("split_factor")
     return (
         days.withColumn("split_factor", F.coalesce(later_splits, F.lit(1.0)))
@@ -96,18 +97,12 @@ def latest_as_known(feed: DataFrame, known_at: datetime) -> DataFrame:
     if known_at.tzinfo is None:
         raise ValueError("known_at needs a time zone")
     bars = latest_versions(usable_quotes(feed.where(F.col("fetched_at") <= known_at)))
-    age, close = F.col("recency"), F.col("close")
-    last_close, previous_close = F.max_by(close, "date"), F.max(F.when(age == 2, close))
-    return (
-        bars.withColumn("recency", recency())
-        .groupBy("symbol")
-        .agg(
-            F.max("date").alias("date"),
-            F.max_by("quote_id", "date").alias("quote_id"),
-            last_close.alias("close"),
-            F.count("*").alias("bars"),
-            F.avg(F.when(age <= 20, close)).alias("sma_20"),
-            F.avg(F.when(age <= 200, close)).alias("sma_200"),
-            F.try_divide(last_close - previous_close, previous_close).alias("daily_return"),
-        )
+    return latest_indicators(bars).select(
+        *BAR_KEY,
+        "quote_id",
+        "close",
+        F.col("bar_number").cast("long").alias("bars"),
+        "sma_20",
+        "sma_200",
+        "daily_return",
     )

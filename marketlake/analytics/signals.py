@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import PRICE_TOLERANCE, is_finite, nan_to_null
 from marketlake.functions.windows import before, history
-from marketlake.operators.indicators import LONGEST_FRAME, RSI_BARS, SIGNAL_BARS, add_indicators
+from marketlake.operators.indicators import (
+    LONGEST_FRAME,
+    RSI_BARS,
+    SIGNAL_BARS,
+    SLOW_BARS,
+    add_indicators,
+)
 from marketlake.operators.returns import priced_bars
 from marketlake.operators.runs import group_by_run
 
 OVERBOUGHT_ABOVE = 70
 OVERSOLD_BELOW = 30
 
-_FIRST_FULL_MACD_SIGNAL = 26 + SIGNAL_BARS - 1
+_FIRST_FULL_MACD_SIGNAL = SLOW_BARS + SIGNAL_BARS - 1
 _REVERSALS = (
     "array<struct<date: date, direction: string, price: double,"
     " extreme_date: date, extreme_price: double>>"

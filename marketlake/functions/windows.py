@@ -4,14 +4,14 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def history(*within: str) -> WindowSpec:
-    """A symbol's bars in date order, kept apart by any further columns ``within``."""
-    return Window.partitionBy("symbol", *within).orderBy("date")
+def history() -> WindowSpec:
+    """A symbol's bars in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
 
 
-def trailing(bars: int, *within: str) -> WindowSpec:
+def trailing(bars: int) -> WindowSpec:
     """The symbol's last ``bars`` bars, the current one included; fewer at first."""
-    return history(*within).rowsBetween(1 - bars, Window.currentRow)
+    return history().rowsBetween(1 - bars, Window.currentRow)
 
 
 def so_far() -> WindowSpec:
@@ -24,9 +24,14 @@ def before() -> WindowSpec:
     return history().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def recency() -> Column:
+def newest_first(*within: str) -> WindowSpec:
+    """A symbol's bars from the latest back, kept apart by any further columns ``within``."""
+    return Window.partitionBy("symbol", *within).orderBy(F.desc("date"))
+
+
+def recency(*within: str) -> Column:
     """1 for the symbol's latest bar, 2 for the one before it, and so on."""
-    return F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
+    return F.row_number().over(newest_first(*within))
 
 
 def dates_so_far() -> WindowSpec:

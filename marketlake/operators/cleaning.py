@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.parsing import parse_date, parse_number, parse_whole_number
-from marketlake.schemas import BAR_KEY, PRICES, VALUES
+from marketlake.schemas import PRICES, VALUES
 
 # Of a day's rows, the greatest by these values is kept. Volume is cumulative during a session, so
 # it leads: the row with the most of it is the most complete.
@@ -35,7 +35,7 @@ def greatest_per_day(rows: DataFrame, *tie_breakers: str) -> DataFrame:
     """
     kept = F.max(F.struct(*PRECEDENCE, *tie_breakers)).alias("kept")
     columns = [f"kept.{name}" for name in (*VALUES, *tie_breakers)]
-    return rows.groupBy(BAR_KEY).agg(kept).select("date", "symbol", *columns)
+    return rows.groupBy("date", "symbol").agg(kept).select("date", "symbol", *columns)
 
 
 def clean(raw_bars: DataFrame) -> DataFrame:

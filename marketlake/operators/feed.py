@@ -17,7 +17,7 @@ from marketlake.functions.periods import PERIOD_DATES, PERIODS, calendar_start,
 from marketlake.functions.tickers import is_exchange_ticker, symbol_of
 from marketlake.operators.cleaning import has_close
 from marketlake.operators.universe import only_listed
-from marketlake.schemas import BAR_KEY, PRICES, VALUES
+from marketlake.schemas import PRICES, VALUES
 
 
 def is_usable() -> Column:
@@ -37,7 +37,7 @@ def latest_versions(quotes: DataFrame) -> DataFrame:
     """The provider's last word on each bar: the latest fetch, then the highest ``quote_id``."""
     latest = F.max(F.struct("fetched_at", "quote_id", *VALUES)).alias("latest")
     columns = [f"latest.{name}" for name in (*VALUES, "quote_id", "fetched_at")]
-    return quotes.groupBy(BAR_KEY).agg(latest).select("date", "symbol", *columns)
+    return quotes.groupBy("date", "symbol").agg(latest).select("date", "symbol", *columns)
 
 
 def late_corrections(feed: DataFrame, fetched_since: date) -> DataFrame:
@@ -79,23 +79,34 @@ def history_bars(feed: DataFrame, listings: DataFrame, period: str, as_of: date)
 def history_by_period(
     feed: DataFrame, listings: DataFrame, as_of: date, periods: tuple[str, ...] = PERIODS
 ) -> DataFrame:
-    """How many rows and which dates each period selects for each listed symbol."""
-    daily = (
+    """How many rows and which dates each period selects for each listed symbol.
+
+    Periods nest, so each stretch between two of their starts is summed once and then shared.
+    """
+    starts = period_starts(feed, periods, as_of)
+    stretch = F.array_max(F.array(*(F.when(F.col("date") >= day, day) for day in starts.values())))
+    stretches = (
         feed.where(on_or_before("bar_ts", as_of))
         .groupBy("ticker", local_date("bar_ts").alias("date"))
         .agg(F.count("*").alias("feed_rows"))
+        .groupBy("ticker", stretch.alias("stretch"))
+        .agg(
+            F.sum("feed_rows").alias("feed_rows"),
+            F.count("*").alias("dates"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
     )
-    starts = period_starts(feed, periods, as_of)
-    covering = F.array(*(F.when(F.col("date") >= start, name) for name, start in starts.items()))
+    covering = F.array(*(F.when(F.col("stretch") >= day, name) for name, day in starts.items()))
     return (
-        only_listed(daily, listings)
+        only_listed(stretches, listings)
         .withColumn("period", F.explode(F.array_compact(covering)))
         .groupBy("period", "symbol")
         .agg(
             F.sum("feed_rows").alias("feed_rows"),
-            F.count("*").alias("dates"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
+            F.sum("dates").alias("dates"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
         )
     )
 

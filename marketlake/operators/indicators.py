@@ -5,16 +5,20 @@ they hold, and silver's readers depend on that: ``ema_12``, ``ema_26`` and the a
 ``rsi_14`` are plain means. The recursive forms are in :mod:`marketlake.analytics.recursive`.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_parts
-from marketlake.functions.windows import history, recency, trailing
+from marketlake.functions.windows import history, newest_first, recency, trailing
 from marketlake.schemas import SILVER
 
 # Silver's mean prices by frame length.
 MEAN_COLUMNS = {12: "ema_12", 20: "sma_20", 26: "ema_26", 50: "sma_50", 200: "sma_200"}
 LONGEST_FRAME = max(MEAN_COLUMNS)
+FAST_BARS = 12
+SLOW_BARS = 26
 SIGNAL_BARS = 9
 RSI_BARS = 14
 BAND_BARS = 20
@@ -41,27 +45,30 @@ def gain_and_loss(change: Column) -> dict[str, Column]:
     }
 
 
-def add_indicators(
-    bars: DataFrame, price: str = "close", within: tuple[str, ...] = ()
-) -> DataFrame:
-    """Add the indicators of ``price`` and volume to bars, in one shuffle and one sort.
+def add_indicators(bars: DataFrame, price: str = "close") -> DataFrame:
+    """Add the indicators of ``price`` and volume to every bar, in one shuffle and one sort.
 
     The working values come along: ``bar_number``, ``previous_price``, ``price_change``, ``gain``,
     ``loss``, ``avg_gain``, ``avg_loss`` and ``std_20``. Spark computes only the columns that the
-    caller goes on to use. Columns named in ``within`` split a symbol into separate histories.
+    caller goes on to use.
     """
-    framed = _add_second_pass(_add_first_pass(bars, price, within), within)
-    spread = BAND_DEVIATIONS * F.col("std_20")
-    return framed.withColumns(
-        {
-            "macd_histogram": F.col("macd") - F.col("macd_signal"),
-            "rsi_14": relative_strength_index(F.col("avg_gain"), F.col("avg_loss")),
-            "bollinger_upper": F.col("sma_20") + spread,
-            "bollinger_lower": F.col("sma_20") - spread,
-            "daily_return": F.try_divide("price_change", "previous_price"),
-            "volume_ratio": F.try_divide("volume", "volume_sma_20"),
-        }
-    )
+    for layer in (_frames_over_bars(price), _moves(price), _frames_over_frames(), _ratios()):
+        bars = bars.withColumns(layer)
+    return bars.drop("block_sum")
+
+
+def latest_indicators(bars: DataFrame, *within: str) -> DataFrame:
+    """The row that :func:`add_indicators` gives for each symbol's latest bar.
+
+    For a single bar every frame is a plain aggregate, which costs a tenth of sliding the frames
+    over the whole history. Columns named in ``within`` split a symbol into separate histories.
+    """
+    key = ["symbol", *within]
+    previous = F.lead("close").over(newest_first(*within))
+    aged = bars.withColumns({"recency": recency(*within), "previous_price": previous})
+    own_values = [F.max_by(name, "date").alias(name) for name in aged.columns if name not in key]
+    latest = aged.groupBy(key).agg(*own_values, *_latest_frames()).drop("recency")
+    return latest.withColumns(_moves("close")).withColumns(_ratios())
 
 
 def silver_columns(bars_with_indicators: DataFrame) -> DataFrame:
@@ -80,46 +87,59 @@ def last_frame(bars: DataFrame) -> DataFrame:
     return ranked.where(F.col("recency") <= LONGEST_FRAME).drop("recency")
 
 
-def _add_first_pass(bars: DataFrame, price: str, within: tuple[str, ...]) -> DataFrame:
-    """The frames over the bars' own values."""
+@cache
+def _frames_over_bars(price: str) -> dict[str, Column]:
     short_means = {
-        name: F.avg(price).over(trailing(length, *within))
+        name: F.avg(price).over(trailing(length))
         for length, name in MEAN_COLUMNS.items()
         if length % _BLOCK_BARS
     }
+    return {
+        "bar_number": F.row_number().over(history()),
+        "previous_price": F.lag(price).over(history()),
+        "block_sum": F.sum(price).over(trailing(_BLOCK_BARS)),
+        "std_20": F.stddev_samp(price).over(trailing(BAND_BARS)),
+        "volume_sma_20": F.avg("volume").over(trailing(VOLUME_BARS)),
+        **short_means,
+    }
+
+
+@cache
+def _moves(price: str) -> dict[str, Column]:
     change = F.col(price) - F.col("previous_price")
-    return bars.withColumns(
-        {
-            "bar_number": F.row_number().over(history(*within)),
-            "previous_price": F.lag(price).over(history(*within)),
-            "block_sum": F.sum(price).over(trailing(_BLOCK_BARS, *within)),
-            "std_20": F.stddev_samp(price).over(trailing(BAND_BARS, *within)),
-            "volume_sma_20": F.avg("volume").over(trailing(VOLUME_BARS, *within)),
-            **short_means,
-        }
-    ).withColumns(
-        {"macd": F.col("ema_12") - F.col("ema_26"), "price_change": change, **gain_and_loss(change)}
-    )
+    macd = F.col("ema_12") - F.col("ema_26")
+    return {"macd": macd, "price_change": change, **gain_and_loss(change)}
 
 
-def _add_second_pass(bars: DataFrame, within: tuple[str, ...]) -> DataFrame:
-    """The frames over results of the first pass."""
+@cache
+def _frames_over_frames() -> dict[str, Column]:
     long_means = {
-        name: _mean_of_blocks(length, within)
+        name: _mean_of_blocks(length)
         for length, name in MEAN_COLUMNS.items()
         if length % _BLOCK_BARS == 0
     }
-    return bars.withColumns(
-        {
-            "macd_signal": F.avg("macd").over(trailing(SIGNAL_BARS, *within)),
-            "avg_gain": F.avg("gain").over(trailing(RSI_BARS, *within)),
-            "avg_loss": F.avg("loss").over(trailing(RSI_BARS, *within)),
-            **long_means,
-        }
-    ).drop("block_sum")
+    return {
+        "macd_signal": F.avg("macd").over(trailing(SIGNAL_BARS)),
+        "avg_gain": F.avg("gain").over(trailing(RSI_BARS)),
+        "avg_loss": F.avg("loss").over(trailing(RSI_BARS)),
+        **long_means,
+    }
+
+
+@cache
+def _ratios() -> dict[str, Column]:
+    spread = BAND_DEVIATIONS * F.col("std_20")
+    return {
+        "macd_histogram": F.col("macd") - F.col("macd_signal"),
+        "rsi_14": relative_strength_index(F.col("avg_gain"), F.col("avg_loss")),
+        "bollinger_upper": F.col("sma_20") + spread,
+        "bollinger_lower": F.col("sma_20") - spread,
+        "daily_return": F.try_divide("price_change", "previous_price"),
+        "volume_ratio": F.try_divide("volume", "volume_sma_20"),
+    }
 
 
-def _mean_of_blocks(length: int, within: tuple[str, ...]) -> Column:
+def _mean_of_blocks(length: int) -> Column:
     """A long mean from adjoining block sums.
 
     Spark adds up a sliding frame anew for every row, so eight sums of 25 cost a fraction of one
@@ -127,5 +147,27 @@ def _mean_of_blocks(length: int, within: tuple[str, ...]) -> Column:
     """
     total = F.col("block_sum")
     for offset in range(_BLOCK_BARS, length, _BLOCK_BARS):
-        total += F.lag("block_sum", offset, 0.0).over(history(*within))
+        total += F.lag("block_sum", offset, 0.0).over(history())
     return total / F.least("bar_number", F.lit(length))
+
+
+@cache
+def _latest_frames() -> list[Column]:
+    def last(length: int, value: Column, skip: int = 0) -> Column:
+        return F.when(F.expr(f"recency BETWEEN {skip + 1} AND {skip + length}"), value)
+
+    close = F.col("close")
+    moves = gain_and_loss(close - F.col("previous_price"))
+    recent_macds = (
+        F.zeroifnull(F.avg(last(FAST_BARS, close, back)) - F.avg(last(SLOW_BARS, close, back)))
+        for back in range(SIGNAL_BARS)
+    )
+    frames = {
+        "bar_number": F.count("*").cast("int"),
+        "std_20": F.stddev_samp(last(BAND_BARS, close)),
+        "volume_sma_20": F.avg(last(VOLUME_BARS, F.col("volume"))),
+        "macd_signal": sum(recent_macds) / F.count(last(SIGNAL_BARS, close)),
+        **{name: F.avg(last(length, close)) for length, name in MEAN_COLUMNS.items()},
+        **{f"avg_{name}": F.avg(last(RSI_BARS, move)) for name, move in moves.items()},
+    }
+    return [frame.alias(name) for name, frame in frames.items()]

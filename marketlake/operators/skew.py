@@ -78,14 +78,15 @@ def exact_medians(rows: DataFrame, value: str, groups: Sequence[str]) -> DataFra
     """Each group's exact ``median`` of a non-null value, averaging the middle two.
 
     A sketch finds a narrow band that is sure to hold the median. Moving all other values to the
-    band's edges leaves the median as it is, and leaves few distinct values to put in order.
+    band's edges leaves the median as it is, and leaves few distinct values to put in order. The
+    bands are broadcast, so ``groups`` must be labels from a fixed set, not keys of the data.
     """
     edges = [0.5 - _MEDIAN_MARGIN, 0.5 + _MEDIAN_MARGIN]
     bands = rows.groupBy(*groups).agg(
         F.percentile_approx(value, edges, _SKETCH_ACCURACY).alias("band")
     )
     counts = (
-        rows.join(materialize(bands), list(groups))
+        rows.join(F.broadcast(bands), list(groups))
         .groupBy(*groups, clamp(value, F.col("band")[0], F.col("band")[1]).alias("value"))
         .agg(F.count("*").alias("copies"))
     )

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import today
 from marketlake.operators.cleaning import clean
-from marketlake.operators.indicators import FRAME_COLUMNS, last_frame, to_silver
+from marketlake.operators.indicators import (
+    FRAME_COLUMNS,
+    last_frame,
+    latest_indicators,
+    silver_columns,
+)
 from marketlake.plans.silver import SilverReport
 from marketlake.schemas import BARS, struct
 from marketlake.sources.folder import Folder
@@ -59,7 +64,8 @@ def extend_silver(lake: Lake, as_of: date | None = None) -> SilverReport:
         frames = lake.spark.read.schema(_FRAMES).parquet(f"{_folder(lake).path}/{saved.slot}")
         carried = frames.where(F.col("date") < first_unread)
         bars = clean(raw_bars).unionByName(carried, allowMissingColumns=True)
-        lake.silver.replace(to_silver(bars).where(F.col("date") == as_of), {as_of: sizes[as_of]})
+        rows = latest_indicators(bars).where(F.col("date") == as_of)
+        lake.silver.replace(silver_columns(rows), {as_of: sizes[as_of]})
         _save(lake, bars, as_of)
 
     report = SilverReport(as_of, sum(sizes.values()))
@@ -67,9 +73,13 @@ def extend_silver(lake: Lake, as_of: date | None = None) -> SilverReport:
     return report
 
 
-def rebuild_frames(lake: Lake, through: date) -> None:
-    """Take the frames anew from all of bronze. Do this after a change to past days."""
-    _save(lake, clean(lake.raw_bars(last=through)), through)
+def rebuild_frames(lake: Lake, through: date, bronze: DataFrame | None = None) -> None:
+    """Take the frames anew from all history. Do this after a change to past days.
+
+    The history is the lake's own bronze layer, unless ``bronze`` supplies the raw bars as a table.
+    """
+    raw_bars = lake.raw_bars(last=through) if bronze is None else bronze
+    _save(lake, clean(raw_bars).where(F.col("date") <= through), through)
 
 
 def _folder(lake: Lake) -> Folder:

@@ -3,7 +3,7 @@
 Each works in a new lake in the session's shared folder and returns what the job stored.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from marketlake.operators.cleaning import bar_date, clean
 from marketlake.operators.feed import late_corrections, latest_versions, usable_quotes
 from marketlake.operators.universe import only_listed
 from marketlake.plans.backfill import backfill
-from marketlake.plans.full_frames import extend_silver
+from marketlake.plans.full_frames import extend_silver, rebuild_frames
 from marketlake.plans.ingest import ingest_day
 from marketlake.plans.quarantine import quarantine
 from marketlake.plans.refresh import bootstrap, catch_up, refresh
@@ -137,9 +137,13 @@ def silver_restate(
 
 
 def silver_daily_full_frames(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Silver extended one day at a time, from Monday through ``as_of``, with full frames."""
-    lake = _lake_holding(Landing(spark, data_dir).bronze_bars)
-    monday, _ = week_of(as_of)
+    """Silver extended one day at a time, from Monday through ``as_of``, with full frames.
+
+    The history before Monday enters as carried frames, and the days from then on as day folders.
+    """
+    raw_bars, (monday, _) = Landing(spark, data_dir).bronze_bars, week_of(as_of)
+    lake = _lake_holding(raw_bars.where(bar_date() >= monday))
+    rebuild_frames(lake, monday - timedelta(days=1), raw_bars)
     for day in calendar_days(monday, as_of):
         extend_silver(lake, day)
     return lake.silver.read()

@@ -3,14 +3,17 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.changes import changed_bars, upsert
+from marketlake.operators.feed import late_corrections
 from marketlake.operators.indicators import last_frame, to_silver
 from marketlake.sources.dated_table import DatedTable
+from marketlake.sources.lake import Lake
+from marketlake.sources.landing import Landing
 from marketlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -79,6 +82,11 @@ def restate_silver(
     return report
 
 
+def apply_late_corrections(landing: Landing, lake: Lake, fetched_since: date) -> RestateReport:
+    """Restate silver with the bars that were delivered late or revised from a date on."""
+    return restate_silver(lake.silver, late_corrections(landing.quote_feed, fetched_since))
+
+
 def _find_changes(
     table: DatedTable, incoming: DataFrame, select: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:

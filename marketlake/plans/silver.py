@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import calendar_days, date_literal, date_parts, today
 from marketlake.operators.cleaning import bar_date, clean
-from marketlake.operators.indicators import add_indicators, silver_columns, to_silver
+from marketlake.operators.indicators import latest_indicators, silver_columns, to_silver
 from marketlake.settings import DEFAULT_SILVER_MODE, LOOKBACK_DAYS, SILVER_MODES
 from marketlake.sources.dated_table import BY_DAY
 from marketlake.sources.lake import Lake
@@ -73,7 +73,7 @@ def build_days(
             .withColumn("run_date", F.explode(F.lit(sorted(sizes))))
             .where(age.between(0, lookback_days))
         )
-        rows = add_indicators(runs, within=("run_date",)).where(age == 0)
+        rows = latest_indicators(runs, "run_date").where(age == 0)
         lake.silver.replace(silver_columns(rows), sizes)
 
     reports = [
