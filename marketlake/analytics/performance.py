@@ -1,18 +1,24 @@
 """Return and risk of single stocks, on adjusted prices."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.frames import co_spread, offset_total, places, recent, total
 from marketlake.functions.periods import PERIOD_MONTHS
-from marketlake.functions.windows import history, so_far, trailing
+from marketlake.functions.windows import history, so_far
 from marketlake.operators.returns import log_returns, priced_bars
 from marketlake.operators.sessions import index_levels
 from marketlake.schemas import BAR_KEY
 from marketlake.settings import SESSIONS_PER_YEAR
 
+RISK_RETURNS = 60
+MIN_RISK_RETURNS = 20
+
+_BLOCK_RETURNS = 6
+_BLOCKS = RISK_RETURNS // _BLOCK_RETURNS
+
 
 def period_returns(bars: DataFrame, as_of: date) -> DataFrame:
     """Each symbol's return over the standard periods that its history reaches back to.
@@ -68,25 +74,51 @@ def drawdowns(bars: DataFrame) -> DataFrame:
     )
 
 
-def volatility_and_beta(
-    bars: DataFrame, index_bars: DataFrame, frame_returns: int = 60, min_returns: int = 20
-) -> DataFrame:
-    """Annualised volatility and the beta to the index, over each symbol's last returns.
+def volatility_and_beta(bars: DataFrame, index_bars: DataFrame) -> DataFrame:
+    """Annualised volatility and the beta to the index, over each symbol's last 60 returns.
 
-    The index return spans the same two dates as the stock's, so a halt does not skew the beta.
+    The index return spans the same two dates as the stock's, so a halt does not skew the beta. The
+    frame's moments are merged from those of ten adjoining blocks (Chan et al., 1979), so each row
+    looks at 16 others instead of 60.
     """
     levels = F.broadcast(index_levels(index_bars))
-    paired = (
+    size = F.least("number", F.lit(RISK_RETURNS))
+    framed = (
         log_returns(bars)
         .join(levels, "date")
         .join(levels.toDF("previous_date", "previous_level"), "previous_date")
         .withColumn("index_return", F.log(F.col("level") / F.col("previous_level")))
+        .select(
+            *BAR_KEY,
+            F.row_number().over(history()).alias("number"),
+            recent("index_return", _BLOCK_RETURNS).alias("x"),
+            recent("log_return", _BLOCK_RETURNS).alias("y"),
+        )
+        .withColumn("block", _block_moments())
+        .withColumn("blocks", recent("block", _BLOCKS, step=_BLOCK_RETURNS))
+        .where(F.col("number") >= MIN_RISK_RETURNS)
     )
-    frame = trailing(frame_returns)
-    volatility = F.stddev_samp("log_return").over(frame) * math.sqrt(SESSIONS_PER_YEAR)
-    return paired.select(
+
+    def merged(one: str, other: str) -> Column:
+        ones, others, within, sizes = (
+            places("blocks", _BLOCKS, field) for field in (one, other, one + other, "size")
+        )
+        return total(within) + co_spread(ones, others, size, sizes)
+
+    return framed.select(
         *BAR_KEY,
-        F.least(F.row_number().over(history()), F.lit(frame_returns)).alias("returns"),
-        volatility.alias("volatility"),
-        F.regr_slope("log_return", "index_return").over(frame).alias("beta"),
-    ).where(F.col("returns") >= min_returns)
+        size.alias("returns"),
+        F.sqrt(merged("y", "y") / (size - 1) * SESSIONS_PER_YEAR).alias("volatility"),
+        F.try_divide(merged("x", "y"), merged("x", "x")).alias("beta"),
+    )
+
+
+def _block_moments() -> Column:
+    """The size of the frames ``x`` and ``y``, their means, and their sums of centred products."""
+    size = F.least("number", F.lit(_BLOCK_RETURNS)).cast("double")
+    frames = {name: places(name, _BLOCK_RETURNS) for name in "xy"}
+    return F.struct(
+        size.alias("size"),
+        *((F.expr(xs[0]) + offset_total(xs) / size).alias(name) for name, xs in frames.items()),
+        *(co_spread(frames[a], frames[b], size).alias(a + b) for a, b in ("xx", "xy", "yy")),
+    )

@@ -17,6 +17,7 @@ from marketlake.analytics import (
 )
 from marketlake.operators.queries import clean_bars
 from marketlake.operators.vectors import year_to_date_vectors
+from marketlake.schemas import ADJUSTED_CLOSES, CLOSES
 from marketlake.settings import AS_OF, UTC_OFFSET
 from marketlake.sources.landing import Landing
 from marketlake.sources.parquet import replace_table
@@ -32,7 +33,8 @@ def silver_as_known(spark: SparkSession, data_dir: str, known_at: datetime = MID
 
 def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol on the trading calendar, with the last close carried over missing sessions."""
-    return series.fill_sessions(clean_bars(spark, data_dir), Landing(spark, data_dir).index_bars)
+    bars = clean_bars(spark, data_dir, CLOSES)
+    return series.fill_sessions(bars, Landing(spark, data_dir).index_bars)
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's price indicators on the adjusted close."""
-    return technical.on_adjusted_close(clean_bars(spark, data_dir))
+    return technical.on_adjusted_close(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
 def range_volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,116 +59,118 @@ def range_volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_highs_lows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's 52-week closing high and low, with new ones flagged."""
-    return technical.yearly_extremes(clean_bars(spark, data_dir))
+    return technical.yearly_extremes(clean_bars(spark, data_dir, CLOSES))
 
 
 def recursive_ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """True exponential averages and their MACD."""
-    return recursive.exponential_macd(clean_bars(spark, data_dir))
+    return recursive.exponential_macd(clean_bars(spark, data_dir, CLOSES))
 
 
 def smoothed_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The textbook RSI, with recursive smoothing."""
-    return recursive.wilder_rsi(clean_bars(spark, data_dir))
+    return recursive.wilder_rsi(clean_bars(spark, data_dir, CLOSES))
 
 
 def crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden and death crosses, and crosses of the MACD's signal line."""
-    return signals.crossovers(clean_bars(spark, data_dir))
+    return signals.crossovers(clean_bars(spark, data_dir, CLOSES))
 
 
 def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's overbought and oversold spells."""
-    return signals.rsi_spells(clean_bars(spark, data_dir))
+    return signals.rsi_spells(clean_bars(spark, data_dir, CLOSES))
 
 
 def trend_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turns between rising and falling legs under a 10% trailing stop."""
-    return signals.reversals(clean_bars(spark, data_dir))
+    return signals.reversals(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
 def screener_snapshot(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The stored snapshot of each symbol's latest indicators and market-wide RSI percentile."""
-    snapshot = market.screener(clean_bars(spark, data_dir), as_of)
+    snapshot = market.screener(clean_bars(spark, data_dir, CLOSES), as_of)
     return replace_table(snapshot, scratch_path(spark, "screener"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten biggest gainers, losers and volume surges."""
-    return market.leader_boards(clean_bars(spark, data_dir))
+    return market.leader_boards(clean_bars(spark, data_dir, CLOSES))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's advances, declines and stocks above their averages."""
-    return market.breadth(clean_bars(spark, data_dir))
+    return market.breadth(clean_bars(spark, data_dir, CLOSES))
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded value by month, by year and overall."""
-    return market.turnover_by_period(clean_bars(spark, data_dir))
+    return market.turnover_by_period(clean_bars(spark, data_dir, CLOSES))
 
 
 def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted geometric index of all stocks."""
-    return market.geometric_index(clean_bars(spark, data_dir))
+    return market.geometric_index(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
 def trailing_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each symbol's adjusted return over periods from one month to ten years."""
-    return performance.period_returns(clean_bars(spark, data_dir), as_of)
+    return performance.period_returns(clean_bars(spark, data_dir, ADJUSTED_CLOSES), as_of)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's worst fall from a peak, and when it recovered."""
-    return performance.drawdowns(clean_bars(spark, data_dir))
+    return performance.drawdowns(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
 def rolling_volatility_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's volatility and beta to the index over 60 returns."""
     index_bars = Landing(spark, data_dir).index_bars
-    return performance.volatility_and_beta(clean_bars(spark, data_dir), index_bars)
+    return performance.volatility_and_beta(clean_bars(spark, data_dir, ADJUSTED_CLOSES), index_bars)
 
 
 def breakout_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What prices did 1, 5 and 20 bars after closing outside or inside the Bollinger bands."""
-    return studies.returns_after_breakouts(clean_bars(spark, data_dir))
+    return studies.returns_after_breakouts(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
 def crossover_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving-average crossover rules over all pairs of silver's frame lengths, per symbol."""
-    return studies.crossover_rules(clean_bars(spark, data_dir))
+    return studies.crossover_rules(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
 def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's deciles by three-month momentum did in the next month."""
-    return studies.momentum_by_decile(clean_bars(spark, data_dir))
+    return studies.momentum_by_decile(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
 def similar_chart_shapes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The 100 stretches of 20 bars that look most like the market's latest."""
+    bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
     index_bars = Landing(spark, data_dir).index_bars
-    return studies.stretches_like_the_market(clean_bars(spark, data_dir), index_bars, as_of)
+    return studies.stretches_like_the_market(bars, index_bars, as_of)
 
 
 def liquid_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return correlation matrix of the 200 most traded stocks."""
-    return correlation.liquid_matrix(clean_bars(spark, data_dir))
+    return correlation.liquid_matrix(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Families of stocks that moved together this year, chained by their closest peers."""
-    vectors = year_to_date_vectors(clean_bars(spark, data_dir), as_of)
+    vectors = year_to_date_vectors(clean_bars(spark, data_dir, ADJUSTED_CLOSES), as_of)
     return correlation.peer_groups(correlation.nearest_peers(vectors))
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Nearly all pairs of stocks whose returns this year correlate at 0.9 or more."""
-    return correlation.close_pairs(year_to_date_vectors(clean_bars(spark, data_dir), as_of))
+    bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
+    return correlation.close_pairs(year_to_date_vectors(bars, as_of))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of all daily returns, per month and overall."""
-    return sketches.return_quantiles(clean_bars(spark, data_dir))
+    return sketches.return_quantiles(clean_bars(spark, data_dir, CLOSES))
 
 
 def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import PRICE_TOLERANCE, is_finite, is_finite_positive
+from marketlake.functions.frames import co_spread, places, recent, total
+from marketlake.functions.numbers import PRICE_TOLERANCE, is_finite, is_finite_positive, nan_to_null
 from marketlake.functions.windows import history
 from marketlake.operators.indicators import BAND_BARS, MEAN_COLUMNS, add_indicators
 from marketlake.operators.returns import priced_bars
@@ -136,23 +137,24 @@ def stretches_like_the_market(
     if len(newest_first) < length or len(set(newest_first)) == 1:
         return empty_table(bars.sparkSession, _MATCHES)
 
-    # Prices are measured from the stretch's last one, which keeps the sums small and makes a flat
-    # stretch exactly zero.
-    steps = {
-        f"step_{back}": F.lag("price", back).over(history()) - F.col("price")
-        for back in range(1, length)
-    }
     mean = statistics.fmean(newest_first)
     norm = math.hypot(*(level - mean for level in newest_first))
-    weights = [(level - mean) / norm for level in newest_first[1:]]
-    along_pattern = sum(F.col(step) * weight for step, weight in zip(steps, weights, strict=True))
-    total = sum(F.col(step) for step in steps)
-    spread = F.sqrt(sum(F.col(step) * F.col(step) for step in steps) - total * total / length)
-    scored = priced_bars(bars).withColumns(steps).select(
-        "symbol",
-        F.col("date").alias("end_date"),
-        F.try_divide(along_pattern, spread).alias("correlation"),
+    prices = places("prices", length)
+    along_pattern = total(
+        f"({price} - {prices[0]}) * {(level - mean) / norm!r}D"
+        for price, level in zip(prices, newest_first, strict=True)
     )
-    best_first = [F.round("correlation", 9).desc(), "symbol", "end_date"]
-    best = scored.where(is_finite("correlation")).orderBy(best_first).limit(matches)
-    return best.select(F.row_number().over(Window.orderBy(best_first)).alias("rank"), "*")
+    spread = F.sqrt(co_spread(prices, prices, F.lit(length)))
+    best_first = [F.desc("level"), "symbol", "end_date"]
+    best = (
+        priced_bars(bars)
+        .select("symbol", F.col("date").alias("end_date"), recent("price", length).alias("prices"))
+        .where(f"{prices[-1]} IS NOT NULL")
+        .withColumn("correlation", F.try_divide(along_pattern, spread))
+        .select(*_MATCHES.names[1:], F.round(nan_to_null("correlation"), 9).alias("level"))
+        .orderBy(best_first)
+        .limit(matches)
+        .where(F.col("level").isNotNull())
+    )
+    rank = F.row_number().over(Window.orderBy(best_first))
+    return best.withColumn("rank", rank).select(_MATCHES.names)

@@ -11,6 +11,7 @@ from marketlake.models import anomalies, clustering, direction, regimes, volatil
 from marketlake.models.factors import principal_factors
 from marketlake.operators.queries import clean_bars
 from marketlake.operators.vectors import year_to_date_vectors
+from marketlake.schemas import ADJUSTED_CLOSES, CLOSES
 from marketlake.settings import AS_OF
 from marketlake.sources.landing import Landing
 from marketlake.sources.parquet import replace_table
@@ -23,31 +24,34 @@ def next_bar_direction(
     spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM
 ) -> DataFrame:
     """The learned chance that each held-out bar's next close is higher, beside the outcome."""
+    bars = clean_bars(spark, data_dir, CLOSES)
     path = scratch_path(spark, "direction-model")
-    return direction.train_and_evaluate(clean_bars(spark, data_dir), split, path).predictions
+    return direction.train_and_evaluate(bars, split, path).predictions
 
 
 def volatility_forecast(
     spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM
 ) -> DataFrame:
     """The forecast five-bar volatility of each held-out bar, beside a baseline and the outcome."""
+    bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
     path = scratch_path(spark, "volatility-model")
-    return volatility.train_and_evaluate(clean_bars(spark, data_dir), split, path).predictions
+    return volatility.train_and_evaluate(bars, split, path).predictions
 
 
 def volume_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's line from one bar's log volume to the next."""
-    return volume.fit_volume_lines(clean_bars(spark, data_dir))
+    return volume.fit_volume_lines(clean_bars(spark, data_dir, CLOSES))
 
 
 def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks in five groups by price level, trading volume and typical daily move."""
-    return clustering.segment_symbols(clean_bars(spark, data_dir))
+    return clustering.segment_symbols(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
 def return_factors(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each stock's exposure to the three factors that explain most of this year's returns."""
-    factors = principal_factors(year_to_date_vectors(clean_bars(spark, data_dir), as_of))
+    bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
+    factors = principal_factors(year_to_date_vectors(bars, as_of))
     replace_table(factors.values, scratch_path(spark, "factor-values"))
     return factors.loadings
 
@@ -59,4 +63,5 @@ def bad_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session labelled as calm, trending or stressed."""
-    return regimes.label_sessions(clean_bars(spark, data_dir), Landing(spark, data_dir).index_bars)
+    bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
+    return regimes.label_sessions(bars, Landing(spark, data_dir).index_bars)

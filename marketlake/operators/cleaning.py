@@ -1,10 +1,12 @@
 """From raw bars, typed or stored as text, to one bar per symbol and date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.parsing import parse_date, parse_number, parse_whole_number
-from marketlake.schemas import PRICES, VALUES
+from marketlake.schemas import BAR_KEY, PRICES, VALUES
 
 # Of a day's rows, the greatest by these values is kept. Volume is cumulative during a session, so
 # it leads: the row with the most of it is the most complete.
@@ -28,22 +30,18 @@ def complete_rows(raw_bars: DataFrame) -> DataFrame:
 
 
 def greatest_per_day(rows: DataFrame, *tie_breakers: str) -> DataFrame:
-    """One row per symbol and date: the greatest by ``PRECEDENCE``, then by ``tie_breakers``.
-
-    Null is lowest and NaN highest. This is an aggregate, not a window, so a symbol that was
-    polled all day shrinks to one row per task before anything is shuffled.
-    """
-    kept = F.max(F.struct(*PRECEDENCE, *tie_breakers)).alias("kept")
-    columns = [f"kept.{name}" for name in (*VALUES, *tie_breakers)]
-    return rows.groupBy("date", "symbol").agg(kept).select("date", "symbol", *columns)
+    """One row per symbol and date: the greatest by ``PRECEDENCE``, then by ``tie_breakers``."""
+    return _greatest(rows, [*PRECEDENCE, *tie_breakers], [*VALUES, *tie_breakers])
 
 
-def clean(raw_bars: DataFrame) -> DataFrame:
+def clean(raw_bars: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
     """Drop incomplete rows and legacy columns, and keep one row per symbol and date.
 
-    Symbols compare exactly and there is no range check, so a zero or negative price stays.
+    Symbols compare exactly and there is no range check, so a zero or negative price stays. Name
+    the ``values`` if only some are needed: those that rank below them are then never read.
     """
-    return greatest_per_day(complete_rows(raw_bars))
+    deciding = PRECEDENCE[: max(map(PRECEDENCE.index, values)) + 1]
+    return _greatest(complete_rows(raw_bars), deciding, values)
 
 
 def parse_text_bars(text_rows: DataFrame) -> DataFrame:
@@ -54,3 +52,13 @@ def parse_text_bars(text_rows: DataFrame) -> DataFrame:
         *(parse_number(F.col(price)).alias(price) for price in PRICES),
         parse_whole_number(F.col("volume")).alias("volume"),
     )
+
+
+def _greatest(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Null is lowest and NaN highest.
+
+    This is an aggregate, not a window, so a symbol that was polled all day shrinks to one row per
+    task before anything is shuffled.
+    """
+    days = rows.groupBy(BAR_KEY).agg(F.max(F.struct(*order)).alias("kept"))
+    return days.select("date", "symbol", *(f"kept.{name}" for name in columns))

@@ -6,12 +6,14 @@ they hold, and silver's readers depend on that: ``ema_12``, ``ema_26`` and the a
 """
 
 from functools import cache
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_parts
-from marketlake.functions.windows import history, newest_first, recency, trailing
+from marketlake.functions.frames import co_spread, count, places, recent, total
+from marketlake.functions.windows import history, newest_first, recency
 from marketlake.schemas import SILVER
 
 # Silver's mean prices by frame length.
@@ -28,6 +30,7 @@ VOLUME_BARS = 20
 # All that a bar's indicators need to know of earlier bars.
 FRAME_COLUMNS = ["symbol", "date", "close", "volume"]
 
+# The two long means are put together from sums over this many bars.
 _BLOCK_BARS = 25
 
 
@@ -52,9 +55,15 @@ def add_indicators(bars: DataFrame, price: str = "close") -> DataFrame:
     ``loss``, ``avg_gain``, ``avg_loss`` and ``std_20``. Spark computes only the columns that the
     caller goes on to use.
     """
-    for layer in (_frames_over_bars(price), _moves(price), _frames_over_frames(), _ratios()):
-        bars = bars.withColumns(layer)
-    return bars.drop("block_sum")
+    return (
+        bars.withColumns(_price_frame(price))
+        .withColumns(_short_statistics())
+        .withColumns(_moves(price))
+        .withColumns(_derived_frames())
+        .withColumns(_derived_means())
+        .withColumns(_ratios())
+        .drop("prices", "block_sum", *_derived_frames())
+    )
 
 
 def latest_indicators(bars: DataFrame, *within: str) -> DataFrame:
@@ -87,20 +96,31 @@ def last_frame(bars: DataFrame) -> DataFrame:
     return ranked.where(F.col("recency") <= LONGEST_FRAME).drop("recency")
 
 
+def _frame_size(length: int) -> Column:
+    return F.least("bar_number", F.lit(length))
+
+
+def _mean(terms: list[str]) -> Column:
+    return total(terms) / _frame_size(len(terms))
+
+
 @cache
-def _frames_over_bars(price: str) -> dict[str, Column]:
-    short_means = {
-        name: F.avg(price).over(trailing(length))
-        for length, name in MEAN_COLUMNS.items()
-        if length % _BLOCK_BARS
-    }
+def _price_frame(price: str) -> dict[str, Column]:
+    return {"bar_number": F.row_number().over(history()), "prices": recent(price, SLOW_BARS)}
+
+
+@cache
+def _short_statistics() -> dict[str, Column]:
+    prices, band_size = places("prices", SLOW_BARS), _frame_size(BAND_BARS)
+    squares = co_spread(prices[:BAND_BARS], prices[:BAND_BARS], band_size)
+    changes = [f"({new} - {old})" for new, old in pairwise(prices[: RSI_BARS + 1])]
     return {
-        "bar_number": F.row_number().over(history()),
-        "previous_price": F.lag(price).over(history()),
-        "block_sum": F.sum(price).over(trailing(_BLOCK_BARS)),
-        "std_20": F.stddev_samp(price).over(trailing(BAND_BARS)),
-        "volume_sma_20": F.avg("volume").over(trailing(VOLUME_BARS)),
-        **short_means,
+        "previous_price": F.expr(prices[1]),
+        "block_sum": total(prices[:_BLOCK_BARS]),
+        "std_20": F.sqrt(F.try_divide(squares, band_size - 1)),
+        "avg_gain": _mean([f"greatest({change}, 0D)" for change in changes]),
+        "avg_loss": F.abs(_mean([f"least({change}, 0D)" for change in changes])),
+        **{name: _mean(prices[:n]) for n, name in MEAN_COLUMNS.items() if n <= SLOW_BARS},
     }
 
 
@@ -112,16 +132,25 @@ def _moves(price: str) -> dict[str, Column]:
 
 
 @cache
-def _frames_over_frames() -> dict[str, Column]:
+def _derived_frames() -> dict[str, Column]:
+    return {
+        "blocks": recent("block_sum", LONGEST_FRAME // _BLOCK_BARS, step=_BLOCK_BARS),
+        "macds": recent("macd", SIGNAL_BARS),
+        "volumes": recent("volume", VOLUME_BARS),
+    }
+
+
+@cache
+def _derived_means() -> dict[str, Column]:
+    volumes = places("volumes", VOLUME_BARS)
     long_means = {
-        name: _mean_of_blocks(length)
+        name: total(places("blocks", length // _BLOCK_BARS)) / _frame_size(length)
         for length, name in MEAN_COLUMNS.items()
-        if length % _BLOCK_BARS == 0
+        if length > SLOW_BARS
     }
     return {
-        "macd_signal": F.avg("macd").over(trailing(SIGNAL_BARS)),
-        "avg_gain": F.avg("gain").over(trailing(RSI_BARS)),
-        "avg_loss": F.avg("loss").over(trailing(RSI_BARS)),
+        "macd_signal": _mean(places("macds", SIGNAL_BARS)),
+        "volume_sma_20": F.try_divide(total(volumes), count(volumes)),
         **long_means,
     }
 
@@ -139,18 +168,6 @@ def _ratios() -> dict[str, Column]:
     }
 
 
-def _mean_of_blocks(length: int) -> Column:
-    """A long mean from adjoining block sums.
-
-    Spark adds up a sliding frame anew for every row, so eight sums of 25 cost a fraction of one
-    sum of 200. Unlike a running total, this lets no huge or infinite price outlast its frame.
-    """
-    total = F.col("block_sum")
-    for offset in range(_BLOCK_BARS, length, _BLOCK_BARS):
-        total += F.lag("block_sum", offset, 0.0).over(history())
-    return total / F.least("bar_number", F.lit(length))
-
-
 @cache
 def _latest_frames() -> list[Column]:
     def last(length: int, value: Column, skip: int = 0) -> Column:

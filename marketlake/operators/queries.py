@@ -1,5 +1,6 @@
 """Ready-made queries that show each loading and cleaning step on a folder of landed tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from marketlake.operators import catalog, feed, responses, run_requests, univers
 from marketlake.operators.cleaning import clean, parse_text_bars
 from marketlake.operators.indicators import BAND_BARS, BAND_DEVIATIONS, add_indicators
 from marketlake.operators.sessions import with_last_session
+from marketlake.schemas import CLOSES, VALUES
 from marketlake.settings import AS_OF, BACKFILL_BATCH_SIZE, BRONZE_PREFIX, DAILY_BATCH_SIZE
 from marketlake.sources.landing import Landing
 
@@ -103,9 +105,9 @@ def stored_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.layer_days(objects, BRONZE_PREFIX).drop("modified_at")
 
 
-def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed bar per symbol and date: the base of every analysis."""
-    return clean(Landing(spark, data_dir).bronze_bars)
+def clean_bars(spark: SparkSession, data_dir: str, values: Sequence[str] = VALUES) -> DataFrame:
+    """One typed bar per symbol and date, with the given values: the base of every analysis."""
+    return clean(Landing(spark, data_dir).bronze_bars, values)
 
 
 def clean_text_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,14 +117,14 @@ def clean_text_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's RSI with the working values that silver drops."""
-    return add_indicators(clean_bars(spark, data_dir)).select(
+    return add_indicators(clean_bars(spark, data_dir, CLOSES)).select(
         "symbol", "date", "price_change", "gain", "loss", "avg_gain", "avg_loss", "rsi_14"
     )
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's Bollinger bands with their standard deviation and their width over the mean."""
-    return add_indicators(clean_bars(spark, data_dir)).select(
+    return add_indicators(clean_bars(spark, data_dir, CLOSES)).select(
         "symbol",
         "date",
         F.least("bar_number", F.lit(BAND_BARS)).alias("frame_bars"),

@@ -20,18 +20,20 @@ def unpivot(responses: DataFrame) -> DataFrame:
     """One row per response, ticker and bar time, with the six values and the ``run_date``.
 
     ``bar_index`` numbers the bar times from 1. Absent, null and NaN cells give null, and a bar
-    without any value stays. Of a field that comes twice the first counts.
+    without any value stays. Of a field that comes twice the first counts. Each response is reshaped
+    where it lies, without a shuffle.
     """
-    columns = responses.select("*", F.posexplode("series").alias("place", "column"))
-    named = (
-        columns.where(F.col("column").isNotNull())
-        .withColumn("ticker", _ticker_of_column(F.col("column")))
-        .where(F.col("ticker").isNotNull())
-    )
-    per_ticker = named.groupBy("response_id", "ticker").agg(
-        F.first("fetched_at").alias("fetched_at"),
-        F.first("bar_times").alias("bar_times"),
-        *(_first_cells(PROVIDER_NAMES[value]).alias(value) for value in VALUES),
+    per_ticker = (
+        responses.withColumn("columns", _columns_by_ticker())
+        .withColumn("borders", _ticker_borders(F.col("columns")))
+        .withColumn("own", F.explode(_slices(F.col("columns"), F.col("borders"))))
+        .select(
+            "response_id",
+            F.col("own")[0]["ticker"].alias("ticker"),
+            run_date(),
+            "bar_times",
+            *(_first_cells(F.col("own"), PROVIDER_NAMES[value]).alias(value) for value in VALUES),
+        )
     )
     row = F.col("row")
     return per_ticker.select("*", F.posexplode("bar_times").alias("row", "bar_ts")).select(
@@ -41,7 +43,7 @@ def unpivot(responses: DataFrame) -> DataFrame:
         local_time("bar_ts").alias("bar_time"),
         *(nan_to_null(F.get(price, row)).alias(price) for price in PRICES),
         whole_number(F.get("volume", row)).alias("volume"),
-        run_date(),
+        "run_date",
     )
 
 
@@ -104,6 +106,34 @@ def _ticker_of_column(column: Column) -> Column:
     return F.coalesce(column["ticker"], only_requested)
 
 
-def _first_cells(field_name: str) -> Column:
-    place = F.when(F.col("column.field_name") == field_name, F.col("place"))
-    return F.min_by("column.cells", place)
+def _columns_by_ticker() -> Column:
+    """A response's columns that have a ticker, sorted by it and then by their place."""
+
+    def label(column: Column, place: Column) -> Column:
+        ticker = _ticker_of_column(column)
+        content = (column[name].alias(name) for name in ("field_name", "cells"))
+        labelled = F.struct(ticker.alias("ticker"), place.alias("place"), *content)
+        return F.when(column.isNotNull() & ticker.isNotNull(), labelled)
+
+    return F.sort_array(F.array_compact(F.transform("series", label)))
+
+
+def _ticker_borders(columns: Column) -> Column:
+    """The indexes at which a ticker's columns begin, and the index after the last column."""
+
+    def is_border(index: Column) -> Column:
+        return ~F.get(columns, index)["ticker"].eqNullSafe(F.get(columns, index - 1)["ticker"])
+
+    return F.filter(F.sequence(F.lit(0), F.array_size(columns)), is_border)
+
+
+def _slices(items: Column, borders: Column) -> Column:
+    def up_to_next(start: Column, number: Column) -> Column:
+        return F.slice(items, start + 1, F.get(borders, number + 1) - start)
+
+    return F.array_compact(F.transform(borders, up_to_next))
+
+
+def _first_cells(columns: Column, field_name: str) -> Column:
+    index = F.array_position(columns["field_name"], field_name).cast("int") - 1
+    return F.get(columns, index)["cells"]

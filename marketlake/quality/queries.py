@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.queries import clean_bars
 from marketlake.quality import bars, completeness, deliveries
+from marketlake.schemas import CLOSES
 from marketlake.settings import AS_OF
 from marketlake.sources.landing import Landing
 
@@ -28,17 +29,18 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more bars with an unchanged close."""
-    return bars.stale_runs(clean_bars(spark, data_dir))
+    return bars.stale_runs(clean_bars(spark, data_dir, CLOSES))
 
 
 def lookback_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How far the daily job's lookback moves the long averages away from a backfill's."""
-    return bars.lookback_effect(clean_bars(spark, data_dir), as_of)
+    return bars.lookback_effect(clean_bars(spark, data_dir, CLOSES), as_of)
 
 
 def reconcile_feed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences between the lake and the provider's latest word on every bar."""
-    return deliveries.reconcile(Landing(spark, data_dir).quote_feed, clean_bars(spark, data_dir))
+    stored = clean_bars(spark, data_dir, CLOSES)
+    return deliveries.reconcile(Landing(spark, data_dir).quote_feed, stored)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,10 @@ PRICES = ("open", "high", "low", "close", "adj_close")
 VALUES = (*PRICES, "volume")
 BAR_KEY = ["symbol", "date"]
 
+# The values that most analyses get by with.
+CLOSES = ("close", "volume")
+ADJUSTED_CLOSES = ("close", "adj_close", "volume")
+
 PRICE_INDICATORS = (
     "sma_20",
     "sma_50",

@@ -1,7 +1,7 @@
 """Plain Parquet tables and the options that every writer uses."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 # Parquet pages carry their own checksums. On a local disk Hadoop would add a second, ".crc" file
 # to each data file; these options turn that off and have no effect on other file systems.
@@ -12,8 +12,16 @@ _NO_CHECKSUM_FILES = {
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
-    """A Parquet writer for ``rows``."""
-    return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES)
+    """A Parquet writer for ``rows``.
+
+    Prices and indicators hardly repeat within a file, so no time goes into dictionaries for them.
+    """
+    no_dictionary = {
+        f"parquet.enable.dictionary#{field.name}": "false"
+        for field in rows.schema
+        if isinstance(field.dataType, DoubleType)
+    }
+    return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES, **no_dictionary)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
