@@ -81,7 +81,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.load_totals(
         run_days.withColumnRenamed("as_of", "run_date"),
         responses.same_day_bars(landing.quote_responses, landing.listings),
-        universe.list_entries(landing.listings),
+        landing.listings,
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.clock import local_date, local_time
 from marketlake.functions.numbers import nan_to_null, whole_number
 from marketlake.operators.cleaning import bar_date
-from marketlake.operators.universe import batch_members, only_listed
+from marketlake.operators.universe import batch_members, list_entries, only_listed
 from marketlake.schemas import PRICES, PROVIDER_NAMES, RAW_BARS, VALUES
 from marketlake.settings import DAILY_BATCH_SIZE
 
@@ -70,13 +70,13 @@ def missing_tickers(responses: DataFrame) -> DataFrame:
     )
 
 
-def load_totals(run_days: DataFrame, loaded: DataFrame, entries: DataFrame) -> DataFrame:
+def load_totals(run_days: DataFrame, loaded: DataFrame, listings: DataFrame) -> DataFrame:
     """The totals of daily loads, for ``run_days`` with a ``run_date`` and whether it ``traded``.
 
-    ``loaded`` holds the same-day bars and ``entries`` the numbered symbol list. A symbol has
-    ``succeeded`` once in each batch that asked for it. On a closed day every total is 0.
+    ``loaded`` holds the same-day bars. A symbol has ``succeeded`` once in each batch that asked for
+    it. On a closed day every total is 0.
     """
-    batches = batch_members(entries, DAILY_BATCH_SIZE).groupBy("symbol")
+    batches = batch_members(list_entries(listings), DAILY_BATCH_SIZE).groupBy("symbol")
     per_day = (
         loaded.groupBy(bar_date().alias("run_date"), "symbol")
         .agg(F.count("*").alias("bars"))
@@ -89,7 +89,7 @@ def load_totals(run_days: DataFrame, loaded: DataFrame, entries: DataFrame) -> D
         return F.coalesce(F.when(F.col("traded"), count), F.lit(0))
 
     succeeded = if_traded(F.col("succeeded"))
-    total = if_traded(entries.agg(F.count("*")).scalar())
+    total = if_traded(listings.agg(F.count("symbol")).scalar())
     return run_days.join(F.broadcast(per_day), "run_date", "left").select(
         "run_date",
         "traded",

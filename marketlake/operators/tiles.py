@@ -12,6 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A tile is far more work than its bytes suggest, so Spark must not size these tasks by bytes.
+_TASKS_PER_CORE = 2
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -25,7 +28,7 @@ class Tile:
 def compare_in_tiles(
     members: DataFrame, compare: Callable[[Tile], pd.DataFrame], schema: str, block_size: int
 ) -> DataFrame:
-    """Apply ``compare`` to every tile of rows that have a ``symbol``, ``bucket``, ``bucket_size``."""
+    """Apply ``compare`` to every tile of rows with a ``symbol``, ``bucket`` and ``bucket_size``."""
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
@@ -35,12 +38,13 @@ def compare_in_tiles(
             return pd.DataFrame()
         return compare(Tile(left, right, diagonal=low == high))
 
-    blocks = F.ceil(F.col("bucket_size") / block_size)
+    blocks, tile = F.ceil(F.col("bucket_size") / block_size), ("bucket", "low", "high")
     return (
         members.where(F.col("bucket_size") > 1)
         .withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("bucket", "low", "high")
+        .repartition(_TASKS_PER_CORE * members.sparkSession.sparkContext.defaultParallelism, *tile)
+        .groupBy(*tile)
         .applyInPandas(run, schema)
     )

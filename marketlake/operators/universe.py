@@ -38,9 +38,10 @@ def only_listed(quotes: DataFrame, listings: DataFrame) -> DataFrame:
     return _with_symbol(quotes).join(listings.select("symbol"), "symbol", "left_semi")
 
 
-def only_unlisted(quotes: DataFrame, listings: DataFrame) -> DataFrame:
-    """The rows that :func:`only_listed` leaves out."""
-    return _with_symbol(quotes).join(listings.select("symbol"), "symbol", "left_anti")
+def with_listing(quotes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add the ``symbol`` in each row's ``ticker``, and whether it ``is_listed``."""
+    symbols = listings.select("symbol", F.lit(True).alias("is_listed")).distinct()
+    return _with_symbol(quotes).join(symbols, "symbol", "left").fillna({"is_listed": False})
 
 
 def batch_number(batch_size: Column | int) -> Column:

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from marketlake.functions.clock import calendar_days, falls_on, on_or_after, on_or_before, today
 from marketlake.operators.responses import load_totals, missing_tickers, same_day_bars
 from marketlake.operators.sessions import sessions
-from marketlake.operators.universe import list_entries
 from marketlake.schemas import BOOLEAN, DATE, LONG, STRING, struct
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import Landing
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -79,11 +78,11 @@ def _load_sessions(
 
     fetched = on_or_after("fetched_at", first) & on_or_before("fetched_at", last)
     responses = landing.quote_responses.where(fetched)
-    bars = same_day_bars(responses, landing.listings).where(falls_on("bar_time", traded))
-    bars = materialize(bars)
-    totals = load_totals(run_days, bars, list_entries(landing.listings)).collect()
-    written = {day.run_date: day.rows_written for day in totals if day.rows_written}
-    lake.store_raw_bars(bars, written)
+    fresh = same_day_bars(responses, landing.listings).where(falls_on("bar_time", traded))
+    with materialized(fresh) as bars:
+        totals = load_totals(run_days, bars, landing.listings).collect()
+        written = {day.run_date: day.rows_written for day in totals if day.rows_written}
+        lake.store_raw_bars(bars, written)
 
     missing, missing_table = missing_tickers(responses), missing_tickers_table(lake)
     missing_counts = dict.fromkeys(traded, 0) | missing_table.sizes(missing)

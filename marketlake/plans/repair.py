@@ -3,18 +3,18 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.changes import changed_bars, upsert
 from marketlake.operators.feed import late_corrections
-from marketlake.operators.indicators import last_frame, to_silver
+from marketlake.operators.indicators import add_indicators, last_frame, silver_columns
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import Landing
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ class RestateReport:
 
 def merge_bars(table: DatedTable, incoming: DataFrame) -> MergeReport:
     """Upsert bars into a table of bars, rewriting only the partitions in which a value changes."""
-    changes = _find_changes(table, incoming, changed_bars)
+    changes = materialize(changed_bars(_stored_beside(table, incoming), incoming))
     counts = changes.groupBy(table.partition_column(changes), "action").count().collect()
     inserted = sum(count for _, action, count in counts if action == "inserted")
     updated = sum(count for _, action, count in counts if action == "updated")
@@ -61,23 +61,12 @@ def restate_silver(
     """Put bars into silver and correct the later indicators of their symbols.
 
     ``select_changes`` picks, from the stored and the incoming bars, those that take effect. Nothing
-    before the earliest of them is written, and of that older history only the last frame of the
-    changed symbols is shuffled.
+    before the earliest of them is written.
     """
-    changes = _find_changes(silver, incoming, select_changes)
-    sizes = silver.sizes(changes)
-    rewritten = {}
-    if sizes:
-        start = min(sizes)
-        symbols = changes.select("symbol").distinct()
-        older = silver.read(last=start - timedelta(days=1)).join(symbols, "symbol", "left_semi")
-        recent = silver.read(first=start)
-        bars = upsert(recent.join(symbols, "symbol", "left_semi"), changes)
-        bars = bars.unionByName(last_frame(older), allowMissingColumns=True)
-        restated = to_silver(bars).where(F.col("date") >= start)
-        others = recent.join(symbols, "symbol", "left_anti")
-        rewritten = silver.rewrite(restated.unionByName(others))
-    report = RestateReport(sum(sizes.values()), len(rewritten))
+    with materialized(select_changes(_stored_beside(silver, incoming), incoming)) as changes:
+        changed, start = changes.agg(F.count("*"), F.min("date")).first()
+        rewritten = silver.rewrite(_restated(silver, changes, start)) if changed else {}
+    report = RestateReport(changed, len(rewritten))
     log.info("%s", report)
     return report
 
@@ -87,8 +76,23 @@ def apply_late_corrections(landing: Landing, lake: Lake, fetched_since: date) ->
     return restate_silver(lake.silver, late_corrections(landing.quote_feed, fetched_since))
 
 
-def _find_changes(
-    table: DatedTable, incoming: DataFrame, select: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
+def _stored_beside(table: DatedTable, incoming: DataFrame) -> DataFrame:
+    """The table's rows in the partitions that the incoming ones belong in."""
     table.recover()
-    return materialize(select(table.read_partitions(table.sizes(incoming)), incoming))
+    return table.read_partitions(table.sizes(incoming))
+
+
+def _restated(silver: DatedTable, changes: DataFrame, start: date) -> DataFrame:
+    """Silver from the partition of ``start`` on, as it is with the changes.
+
+    A symbol is computed anew only from its own earliest change. Of its history before that, just
+    the last frame is shuffled.
+    """
+    earliest = changes.groupBy("symbol").agg(F.min("date").alias("earliest"))
+    outdated = F.coalesce(F.col("date") >= F.col("earliest"), F.lit(False))
+    recent = silver.read(first=start).join(earliest, "symbol", "left")
+    lead_in = last_frame(silver.read().join(earliest, "symbol").where(~outdated))
+    bars = upsert(recent.where(outdated), changes).withColumn("is_restated", F.lit(True))
+    restated = add_indicators(bars.unionByName(lead_in, allowMissingColumns=True))
+    kept = recent.where(~outdated).drop("earliest")
+    return silver_columns(restated.where("is_restated")).unionByName(kept)

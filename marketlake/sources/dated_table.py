@@ -17,7 +17,7 @@ from marketlake.functions.clock import date_parts
 from marketlake.functions.lake_keys import DATA_SUFFIX
 from marketlake.schemas import INT, struct
 from marketlake.sources.folder import Folder, OwnedFolder
-from marketlake.sources.parquet import empty_table, writer
+from marketlake.sources.parquet import create_table, empty_table, writer
 
 BY_DAY = ("year", "month", "day")
 BY_MONTH = ("year", "month")
@@ -130,8 +130,7 @@ class DatedTable:
         """
         change = change or uuid4().hex
         stage = OwnedFolder(self.spark, f"{self.path}/{_STAGED}", change)
-        writer(rows.select(self.schema.names)).save(stage.path)
-        staged = self.spark.read.schema(self.schema).parquet(stage.path)
+        staged = create_table(rows.select(self.schema.names), stage.path)
         sizes = dict.fromkeys(partitions, 0) | self.sizes(staged)
         manifest = {"change": change, "sizes": {str(day): size for day, size in sizes.items()}}
         stage.write_text(_MANIFEST, json.dumps(manifest))

@@ -24,6 +24,12 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES, **no_dictionary)
 
 
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a path that must be new, and return them as read back."""
+    writer(rows).save(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return it as read back."""
     writer(rows).mode("overwrite").save(path)

@@ -1,10 +1,14 @@
 """Working storage that outlives the loss of an executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.sources.folder import OwnedFolder
+from marketlake.sources.parquet import create_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,18 +23,33 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="marketlake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/marketlake/{label}-{uuid4().hex}"
+    return _scratch_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from there."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, and continue from there.
+
+    Unlike a checkpoint, a table is read by column and tells the planner its true size.
+    """
+    return create_table(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for rows that are not needed after the block and are then removed."""
+    folder = _scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield create_table(rows, folder.path)
+    finally:
+        folder.discard()
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
+    return OwnedFolder(spark, f"{shared_folder(spark)}/marketlake", label)

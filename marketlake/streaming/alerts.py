@@ -4,17 +4,16 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import MICROSECOND, is_local_midnight, time_slot
 from marketlake.functions.numbers import PRICE_TOLERANCE, is_finite
 from marketlake.functions.windows import history
 from marketlake.operators.feed import usable_quotes
-from marketlake.operators.skew import salt
 from marketlake.schemas import BAR_KEY, DATE, DOUBLE, INSTANT, LONG, STRING, struct
 from marketlake.sources.dated_table import DatedTable
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, materialized
 from marketlake.streaming.job import StreamJob, append_new, merge_once
 
 # The provider's answers reach five days back, so it can revise a bar for that long.
@@ -52,19 +51,20 @@ class BandAlerts(StreamJob):
         return usable_quotes(stream).select(_QUOTE)
 
     def store(self, rows: DataFrame, increment: int) -> None:
-        close, upper, lower = F.col("close"), F.col("bands.upper"), F.col("bands.lower")
-        above, below = close - upper > PRICE_TOLERANCE, lower - close > PRICE_TOLERANCE
+        close, bands = F.col("close"), F.col("bands")
+        above = _is_above(close, bands)
         breaks = (
-            self._with_earlier_bands(rows)
-            .where(is_finite(upper) & is_finite(lower) & (above | below))
+            rows.join(self._broken_bands(rows), BAR_KEY)
+            .where(above | _is_below(close, bands))
             .select(
                 *_QUOTE,
                 F.when(above, "above").otherwise("below").alias("side"),
-                F.when(above, upper).otherwise(lower).alias("band"),
-                F.col("bands.date").alias("band_date"),
+                F.when(above, bands["upper"]).otherwise(bands["lower"]).alias("band"),
+                bands["date"].alias("band_date"),
             )
         )
-        merge_once(self.table, materialize(breaks), _first_breaks, increment)
+        with materialized(breaks) as found:
+            merge_once(self.table, found, _first_breaks, increment)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("fetched_at")
@@ -78,21 +78,25 @@ class BandAlerts(StreamJob):
         until = F.lead("date").over(history())
         return materialize(self.silver.select(*BAR_KEY, bands.alias("bands"), until.alias("until")))
 
-    def _with_earlier_bands(self, quotes: DataFrame) -> DataFrame:
-        """An as-of join. Only the quotes' distinct keys, salted, are sorted among the bands."""
+    def _broken_bands(self, quotes: DataFrame) -> DataFrame:
+        """The ``bands`` in force on each symbol and date on which some quote breaks them.
+
+        This is an as-of join. A day's quotes, however many, enter it as one row with their range.
+        """
         first, last = quotes.agg(F.min("date"), F.max("date")).first()
         in_force = (F.col("date") < last) & F.coalesce(F.col("until") >= first, F.lit(True))
-        salted = quotes.distinct().withColumn("salt", salt("quote_id"))
-        key = [*BAR_KEY, "salt"]
         by_day = Window.partitionBy("symbol").orderBy(F.unix_date("date"))
         earlier_days = by_day.rangeBetween(Window.unboundedPreceding, -1)
-        lookup = (
-            salted.select(key)
-            .distinct()
+        bands = F.col("bands")
+        return (
+            quotes.groupBy(BAR_KEY)
+            .agg(F.max("close").alias("highest"), F.min("close").alias("lowest"))
             .unionByName(self._bands.where(in_force), allowMissingColumns=True)
-            .select(*key, F.last("bands", ignorenulls=True).over(earlier_days).alias("bands"))
+            .withColumn("bands", F.last(bands, ignorenulls=True).over(earlier_days))
+            .where(is_finite(bands["upper"]) & is_finite(bands["lower"]))
+            .where(_is_above(F.col("highest"), bands) | _is_below(F.col("lowest"), bands))
+            .select(*BAR_KEY, bands)
         )
-        return salted.join(lookup, key)
 
 
 class RevisionAlerts(StreamJob):
@@ -107,19 +111,35 @@ class RevisionAlerts(StreamJob):
         return usable_quotes(stream).where(is_local_midnight("bar_ts")).select(_QUOTE)
 
     def store(self, rows: DataFrame, increment: int) -> None:
-        pairs = _new_revisions(self._remember(rows, increment))
-        append_new(self.table, materialize(pairs), "old_id", "new_id")
+        with materialized(_of_revised_bars(self._remember(rows, increment))) as known:
+            with materialized(_new_revisions(known)) as pairs:
+                append_new(self.table, pairs, "old_id", "new_id")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
+def _is_above(close: Column, bands: Column) -> Column:
+    return close - bands["upper"] > PRICE_TOLERANCE
+
+
+def _is_below(close: Column, bands: Column) -> Column:
+    return bands["lower"] - close > PRICE_TOLERANCE
+
+
 def _first_breaks(breaks: DataFrame) -> DataFrame:
     key = [*BAR_KEY, "side"]
     first = F.min(F.struct("fetched_at", "quote_id", "close", "band", "band_date"))
     return breaks.groupBy(key).agg(first.alias("first")).select(*key, "first.*")
 
 
+def _of_revised_bars(known: DataFrame) -> DataFrame:
+    """The deliveries of the few bars that have a new one and more than one close."""
+    is_revised = F.bool_or("is_new") & (F.min("close") < F.max("close"))
+    revised = known.groupBy(BAR_KEY).agg(is_revised.alias("is_revised")).where("is_revised")
+    return known.join(revised, BAR_KEY, "left_semi")
+
+
 def _new_revisions(known: DataFrame) -> DataFrame:
     """The pairs in which at least one delivery ``is_new``.
 

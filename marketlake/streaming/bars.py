@@ -11,7 +11,7 @@ from marketlake.functions.tickers import ticker_of
 from marketlake.operators.changes import greater_bars
 from marketlake.operators.cleaning import bar_date, complete_rows, greatest_per_day
 from marketlake.operators.feed import latest_versions, usable_quotes
-from marketlake.operators.universe import only_listed, only_unlisted
+from marketlake.operators.universe import with_listing
 from marketlake.plans.repair import restate_silver
 from marketlake.schemas import BAR_VALUES, BARS, BRONZE, DATE, INSTANT, LONG, SILVER, STRING, struct
 from marketlake.settings import BRONZE_PREFIX
@@ -51,24 +51,21 @@ class BronzeIngest(StreamJob):
         return self._table("set_aside", SET_ASIDE, date_column="fetch_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("fetch_date", local_date("fetched_at"))
+        route = (
+            F.when(F.col("ticker").isNull() | F.col("bar_ts").isNull(), "invalid")
+            .when(~F.col("is_listed"), "unlisted")
+            .when(local_date("bar_ts") != local_date("fetched_at"), "late")
+            .otherwise("bronze")
+        )
+        return with_listing(stream, self.listings).withColumns(
+            {"route": route, "fetch_date": local_date("fetched_at")}
+        )
 
     def store(self, rows: DataFrame, increment: int) -> None:
-        valid = F.col("ticker").isNotNull() & F.col("bar_ts").isNotNull()
-        on_time = local_date("bar_ts") == F.col("fetch_date")
-        listed = only_listed(rows.where(valid), self.listings)
-        raw_bars = listed.where(on_time).withColumn("bar_time", local_time("bar_ts"))
+        for_bronze = F.col("route") == "bronze"
+        raw_bars = rows.where(for_bronze).withColumn("bar_time", local_time("bar_ts"))
         append_new(self.bronze, to_bronze_names(raw_bars), "quote_id")
-
-        def routed(quotes: DataFrame, route: str) -> DataFrame:
-            return quotes.withColumn("route", F.lit(route)).select(SET_ASIDE.names)
-
-        others = (
-            routed(rows.where(~valid), "invalid")
-            .union(routed(only_unlisted(rows.where(valid), self.listings), "unlisted"))
-            .union(routed(listed.where(~on_time), "late"))
-        )
-        append_new(self.set_aside, others, "quote_id")
+        append_new(self.set_aside, rows.where(~for_bronze), "quote_id")
 
     def read(self) -> DataFrame:
         loaded = from_bronze_names(self.bronze.read()).withColumns(

@@ -75,7 +75,8 @@ def append_new(table: DatedTable, rows: DataFrame, *key: str) -> Collection[date
     """
     sizes = table.sizes(rows)
     stored = table.read_partitions(sizes).select(*key)
-    table.append(rows.distinct().join(stored, list(key), "left_anti").to(table.schema), sizes)
+    new = rows.select(table.schema.names).distinct().join(stored, list(key), "left_anti")
+    table.append(new.to(table.schema), sizes)
     return sizes.keys()
 
 

@@ -4,15 +4,13 @@ import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.sources.folder import Folder
 from marketlake.sources.landing import TABLE_SCHEMAS, Landing, with_short_price_names
-from marketlake.sources.listing import list_parquet_files
 from marketlake.sources.parquet import writer
 from marketlake.sources.scratch import scratch_path
 
-_BYTES_PER_SLICE = 64 * 2**20
+_MIN_ROWS_PER_SLICE = 25_000
 
 
 def follow(
@@ -38,13 +36,14 @@ def replay(landing: Landing, table: str, increments: int = 3) -> DataFrame:
 
 
 def _cut_into_slices(landing: Landing, table: str, increments: int) -> tuple[str, int]:
-    spark, path = landing.spark, landing.path(table)
-    size = list_parquet_files(spark, path).agg(F.sum("size_bytes")).first()[0] or 1
-    slices = increments * math.ceil(size / increments / _BYTES_PER_SLICE)
-    rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+    """Copy a table, without a shuffle, into enough files for each increment to use all cores."""
+    spark = landing.spark
+    rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(landing.path(table))
+    per_increment = math.ceil(rows.count() / increments)
+    per_core = math.ceil(per_increment / spark.sparkContext.defaultParallelism)
+    per_slice = min(per_increment, max(per_core, _MIN_ROWS_PER_SLICE))
     folder = Folder(spark, scratch_path(spark, table))
-    sliced = rows.repartitionByRange(slices, "_metadata.file_name", "_metadata.row_index")
-    writer(sliced).save(folder.path)
+    writer(rows).option("maxRecordsPerFile", per_slice).save(folder.path)
 
     # A file stream goes by modification time, and these files were all written at once.
     names, now = folder.glob("*.parquet"), int(time.time())
