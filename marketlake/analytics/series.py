@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import is_finite_positive, nan_to_null
-from marketlake.functions.windows import history, newest_first
-from marketlake.operators.cleaning import bar_date, has_close
+from marketlake.functions.numbers import nan_to_null
+from marketlake.functions.windows import history
+from marketlake.operators.corporate_actions import with_split_factors
 from marketlake.operators.feed import latest_versions, usable_quotes
 from marketlake.operators.indicators import latest_indicators
 from marketlake.operators.sessions import join_sessions_between, sessions
@@ -55,37 +55,14 @@ def resample(bars: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> Da
 
 
 def adjust_for_splits(raw_bars: DataFrame) -> DataFrame:
-    """Each bar's close, volume and dividend in today's shares.
-
-    ``split_factor`` is the product of all later splits. A split or dividend counts once per day,
-    and even if it stands on a row that cleaning drops.
-    """
-
-    def announced(column: str) -> Column:
-        return F.max(F.when(is_finite_positive(column), F.col(column)))
-
-    days = (
-        raw_bars.dropna(subset=["bar_time", "symbol"])
-        .groupBy("symbol", bar_date())
-        .agg(
-            F.max(F.when(has_close(), F.struct("volume", "close"))).alias("bar"),
-            announced("stock_splits").alias("split"),
-            announced("dividends").alias("dividend"),
-        )
-    )
-    later_days = newest_first().rowsBetween(Window.unboundedPreceding, -1)
-    later_splits = F.product("split").over(later_days)
+    """Each bar's close, volume and dividend in today's shares, with the ``split_factor`` used."""
     factor = F.col("split_factor")
-    return (
-        days.withColumn("split_factor", F.coalesce(later_splits, F.lit(1.0)))
-        .where(F.col("bar").isNotNull())
-        .select(
-            *BAR_KEY,
-            factor,
-            F.try_divide("bar.close", factor).alias("split_close"),
-            (F.col("bar.volume") * factor).alias("split_volume"),
-            F.try_divide(F.zeroifnull("dividend"), factor).alias("split_dividend"),
-        )
+    return with_split_factors(raw_bars).select(
+        *BAR_KEY,
+        factor,
+        F.try_divide("close", factor).alias("split_close"),
+        (F.col("volume") * factor).alias("split_volume"),
+        F.try_divide(F.zeroifnull("dividend"), factor).alias("split_dividend"),
     )
 
 

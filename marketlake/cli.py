@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from marketlake.functions.periods import DEFAULT_PERIOD, PERIODS
+from marketlake.plans.adoption import import_bronze
 from marketlake.plans.backfill import backfill
 from marketlake.plans.compaction import compact_bronze
 from marketlake.plans.full_frames import extend_silver
@@ -17,20 +18,17 @@ from marketlake.plans.ingest import ingest_day
 from marketlake.plans.refresh import bootstrap, catch_up, refresh
 from marketlake.plans.repair import apply_late_corrections
 from marketlake.plans.silver import run_silver
+from marketlake.plans.top_up import top_up
 from marketlake.registry import named_queries
 from marketlake.settings import DEFAULT_SILVER_MODE, SILVER_MODES
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import Landing
 from marketlake.sources.parquet import writer
+from marketlake.streaming.launch import STREAM_JOBS, run_stream
 
 log = logging.getLogger(__name__)
 
 
-def import_bronze(landing: Landing, lake: Lake) -> None:
-    """Lay out a flat export of the bronze layer as the lake's day folders."""
-    lake.store_raw_bars(landing.bronze_bars)
-
-
 def export_query(landing: Landing, name: str, output: str) -> None:
     """Write the result of a ready-made query to a new Parquet folder."""
     writer(named_queries()[name](landing.spark, landing.folder)).save(output)
@@ -47,6 +45,9 @@ _OPTIONS = {
     "period": {"choices": PERIODS, "default": DEFAULT_PERIOD},
     "mode": {"choices": SILVER_MODES, "default": DEFAULT_SILVER_MODE},
     "max_days": {"type": int, "help": "write at most this many days in this run"},
+    "source": {"required": True, "help": "Parquet file, or folder of such files"},
+    "job": {"required": True, "choices": STREAM_JOBS},
+    "every": {"metavar": "INTERVAL", "help": "such as '1 minute'; default: stop when up to date"},
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "QUERY"},
     "output": {"required": True, "help": "folder to create"},
 }
@@ -61,8 +62,10 @@ _COMMANDS = {
     "extend": (extend_silver, ["lake", "as_of"]),
     "restate": (apply_late_corrections, ["landing", "lake", "fetched_since"]),
     "bootstrap": (bootstrap, ["landing", "lake", "as_of"]),
-    "import": (import_bronze, ["landing", "lake"]),
+    "top-up": (top_up, ["landing", "lake", "fetched_since"]),
+    "import": (import_bronze, ["lake", "source"]),
     "compact": (compact_bronze, ["lake"]),
+    "stream": (run_stream, ["landing", "lake", "job", "every"]),
     "query": (export_query, ["landing", "name", "output"]),
 }
 

@@ -35,11 +35,6 @@ def total(terms: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"coalesce(double({term}), 0D)" for term in terms) or "0D")
 
 
-def count(values: Iterable[str]) -> Column:
-    """How many of the values are not null."""
-    return F.expr(" + ".join(f"if({value} IS NULL, 0D, 1D)" for value in values))
-
-
 def offset_total(values: list[str], weights: list[str] | None = None) -> Column:
     """The sum of the values' distances from the first one; exactly zero if all are equal."""
     return total(_weighted(_offsets(values), weights))

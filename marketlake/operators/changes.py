@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.cleaning import PRECEDENCE
+from marketlake.operators.cleaning import PRECEDENCE, complete_rows
 from marketlake.schemas import BAR_KEY, BARS, VALUES
 
 
@@ -30,6 +30,11 @@ def greater_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return incoming.join(before, BAR_KEY, "left").where(wins).select(BARS.names)
 
 
+def absent_bars(raw_bars: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming bars for whose symbol and date no raw bar has a close."""
+    return incoming.join(complete_rows(raw_bars).select(BAR_KEY).distinct(), BAR_KEY, "left_anti")
+
+
 def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The bars of both sides. Where both have one, the incoming bar wins, nulls and all."""
     kept = stored.select(BARS.names).join(incoming.select(BAR_KEY), BAR_KEY, "left_anti")

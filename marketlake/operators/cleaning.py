@@ -29,6 +29,11 @@ def complete_rows(raw_bars: DataFrame) -> DataFrame:
     return raw_bars.where(complete).withColumn("date", bar_date())
 
 
+def deciding_values(wanted: Sequence[str]) -> Sequence[str]:
+    """As much of ``PRECEDENCE`` as it takes to decide the ``wanted`` values of a day's bar."""
+    return PRECEDENCE[: max(map(PRECEDENCE.index, wanted)) + 1]
+
+
 def greatest_per_day(rows: DataFrame, *tie_breakers: str) -> DataFrame:
     """One row per symbol and date: the greatest by ``PRECEDENCE``, then by ``tie_breakers``."""
     return _greatest(rows, [*PRECEDENCE, *tie_breakers], [*VALUES, *tie_breakers])
@@ -40,8 +45,7 @@ def clean(raw_bars: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
     Symbols compare exactly and there is no range check, so a zero or negative price stays. Name
     the ``values`` if only some are needed: those that rank below them are then never read.
     """
-    deciding = PRECEDENCE[: max(map(PRECEDENCE.index, values)) + 1]
-    return _greatest(complete_rows(raw_bars), deciding, values)
+    return _greatest(complete_rows(raw_bars), deciding_values(values), values)
 
 
 def parse_text_bars(text_rows: DataFrame) -> DataFrame:

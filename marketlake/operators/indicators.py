@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_parts
-from marketlake.functions.frames import co_spread, count, places, recent, total
-from marketlake.functions.windows import history, newest_first, recency
+from marketlake.functions.frames import co_spread, places, recent, total
+from marketlake.functions.windows import history, newest_first, recency, trailing
 from marketlake.schemas import SILVER
 
 # Silver's mean prices by frame length.
@@ -59,10 +59,9 @@ def add_indicators(bars: DataFrame, price: str = "close") -> DataFrame:
         bars.withColumns(_price_frame(price))
         .withColumns(_short_statistics())
         .withColumns(_moves(price))
-        .withColumns(_derived_frames())
-        .withColumns(_derived_means())
-        .withColumns(_ratios())
-        .drop("prices", "block_sum", *_derived_frames())
+        .withColumns(_other_frames())
+        .withColumns(_long_means() | _ratios())
+        .drop("prices", "block_sum", "blocks")
     )
 
 
@@ -132,27 +131,21 @@ def _moves(price: str) -> dict[str, Column]:
 
 
 @cache
-def _derived_frames() -> dict[str, Column]:
+def _other_frames() -> dict[str, Column]:
     return {
         "blocks": recent("block_sum", LONGEST_FRAME // _BLOCK_BARS, step=_BLOCK_BARS),
-        "macds": recent("macd", SIGNAL_BARS),
-        "volumes": recent("volume", VOLUME_BARS),
+        "macd_signal": F.avg("macd").over(trailing(SIGNAL_BARS)),
+        "volume_sma_20": F.avg("volume").over(trailing(VOLUME_BARS)),
     }
 
 
 @cache
-def _derived_means() -> dict[str, Column]:
-    volumes = places("volumes", VOLUME_BARS)
-    long_means = {
+def _long_means() -> dict[str, Column]:
+    return {
         name: total(places("blocks", length // _BLOCK_BARS)) / _frame_size(length)
         for length, name in MEAN_COLUMNS.items()
         if length > SLOW_BARS
     }
-    return {
-        "macd_signal": _mean(places("macds", SIGNAL_BARS)),
-        "volume_sma_20": F.try_divide(total(volumes), count(volumes)),
-        **long_means,
-    }
 
 
 @cache

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import on_or_after, on_or_before
 from marketlake.functions.periods import DEFAULT_PERIOD
+from marketlake.functions.tickers import ticker_of
 from marketlake.operators import catalog, feed, responses, run_requests, universe
 from marketlake.operators.cleaning import clean, parse_text_bars
 from marketlake.operators.indicators import BAND_BARS, BAND_DEVIATIONS, add_indicators
@@ -29,6 +30,17 @@ def market_traded(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_last_session(runs, landing.index_bars)
 
 
+def symbol_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of the symbol list with its position, its ticker and its two request batches."""
+    return universe.list_entries(Landing(spark, data_dir).listings).select(
+        "position",
+        "symbol",
+        ticker_of("symbol").alias("ticker"),
+        universe.batch_number(DAILY_BATCH_SIZE).alias("daily_batch"),
+        universe.batch_number(BACKFILL_BATCH_SIZE).alias("backfill_batch"),
+    )
+
+
 def first_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 entries of the symbol list, with the list's length."""
     return universe.list_preview(Landing(spark, data_dir).listings)
@@ -45,6 +57,12 @@ def unpivot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.unpivot(Landing(spark, data_dir).quote_responses).drop("run_date")
 
 
+def quotes_recent(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The listed symbols' deliveries for the feed's last five dates, as raw bars."""
+    landing = Landing(spark, data_dir)
+    return feed.history_bars(landing.quote_feed, landing.listings, "5d", as_of)
+
+
 def quotes_by_period(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The history that each backfill period selects for each listed symbol."""
     landing = Landing(spark, data_dir)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import local_date, local_time
 from marketlake.functions.numbers import nan_to_null, whole_number
-from marketlake.operators.cleaning import bar_date
+from marketlake.operators.cleaning import bar_date, complete_rows, greatest_per_day
+from marketlake.operators.sessions import sessions
 from marketlake.operators.universe import batch_members, list_entries, only_listed
 from marketlake.schemas import PRICES, PROVIDER_NAMES, RAW_BARS, VALUES
 from marketlake.settings import DAILY_BATCH_SIZE
@@ -53,6 +54,17 @@ def same_day_bars(responses: DataFrame, listings: DataFrame) -> DataFrame:
     return only_listed(fresh, listings).select(RAW_BARS.names)
 
 
+def earlier_day_bars(responses: DataFrame, listings: DataFrame, index_bars: DataFrame) -> DataFrame:
+    """What daily loads throw away: the listed symbols' bars of sessions before the day of the fetch.
+
+    Up to four later responses repeat a bar, and cleaning's precedence picks one with its
+    ``bar_time``.
+    """
+    earlier = only_listed(unpivot(responses).where(bar_date() < F.col("run_date")), listings)
+    on_sessions = complete_rows(earlier).join(F.broadcast(sessions(index_bars)), "date", "left_semi")
+    return greatest_per_day(on_sessions, "bar_time")
+
+
 def missing_tickers(responses: DataFrame) -> DataFrame:
     """The requested tickers that each response lacks. An ``empty_response`` lacks them all.
 

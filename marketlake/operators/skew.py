@@ -71,7 +71,7 @@ def with_group_aggregates(
     whole = partial.withColumns(
         {name: function(name).over(group) for name, (function, _) in aggregates.items()}
     )
-    return salted.join(whole, [key, "salt"]).drop("salt")
+    return salted.join(whole, [key, "salt"]).select(*rows.columns, *aggregates)
 
 
 def exact_medians(rows: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:

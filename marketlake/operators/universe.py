@@ -14,12 +14,12 @@ from marketlake.operators.skew import with_position
 
 
 def list_entries(listings: DataFrame) -> DataFrame:
-    """The non-null symbols in source order: ``position`` from 1, ``symbol`` and their ``total``.
+    """The non-null symbols in source order: each ``symbol`` with its ``position`` from 1.
 
     Repeated and empty symbols keep their places.
     """
     entries = with_position(listings.where(F.col("symbol").isNotNull()), ["list_pos"])
-    return entries.select("position", "symbol", F.col("group_total").alias("total"))
+    return entries.select("position", "symbol")
 
 
 def list_preview(listings: DataFrame, length: int = 20) -> DataFrame:

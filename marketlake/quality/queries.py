@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.operators.changes import absent_bars
 from marketlake.operators.queries import clean_bars
-from marketlake.quality import bars, completeness, deliveries
-from marketlake.schemas import CLOSES
+from marketlake.operators.responses import earlier_day_bars
+from marketlake.quality import bars, completeness, deliveries, splits
+from marketlake.schemas import BARS, CLOSES
 from marketlake.settings import AS_OF
 from marketlake.sources.landing import Landing
 
@@ -37,6 +39,11 @@ def lookback_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return bars.lookback_effect(clean_bars(spark, data_dir, CLOSES), as_of)
 
 
+def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits that the adjusted close implies, and whether bronze announces them."""
+    return splits.implied_splits(Landing(spark, data_dir).bronze_bars)
+
+
 def reconcile_feed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences between the lake and the provider's latest word on every bar."""
     stored = clean_bars(spark, data_dir, CLOSES)
@@ -48,6 +55,13 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lateness_by_day(Landing(spark, data_dir).quote_feed)
 
 
+def recoverable_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that bronze lacks although a later day's five-day response carried them."""
+    landing = Landing(spark, data_dir)
+    offered = earlier_day_bars(landing.quote_responses, landing.listings, landing.index_bars)
+    return absent_bars(landing.bronze_bars, offered).select(BARS.names)
+
+
 def universe_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The symbol list against the lake: symbols never loaded, silent, unlisted or misspelt."""
     landing = Landing(spark, data_dir)

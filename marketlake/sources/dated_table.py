@@ -83,11 +83,12 @@ class DatedTable:
     def scan(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The partitions that hold ``first`` through ``last``, with their folders' values.
 
-        Other months are not even listed, and the files of other days are not opened.
+        Other months are not even listed. The files of other days are not opened, and neither are
+        those under an impossible date.
         """
         earliest, latest = (first.year, first.month), (last.year, last.month)
         rows = self._scan_months(lambda month: earliest <= month <= latest)
-        return rows.where(f"{self._key_sql} BETWEEN {self._key(first)} AND {self._key(last)}")
+        return rows.where(f"{self._folder_date} BETWEEN '{self.partition_of(first)}' AND '{last}'")
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows of the partitions that hold ``first`` through ``last``; by default all."""
@@ -98,9 +99,9 @@ class DatedTable:
         if not partitions:
             return empty_table(self.spark, self.schema)
         months = {(partition.year, partition.month) for partition in partitions}
-        keys = ", ".join(str(self._key(partition)) for partition in partitions)
+        dates = ", ".join(f"DATE '{self.partition_of(day)}'" for day in partitions)
         rows = self._scan_months(lambda month: month in months)
-        return rows.where(f"{self._key_sql} IN ({keys})").select(self.schema.names)
+        return rows.where(f"{self._folder_date} IN ({dates})").select(self.schema.names)
 
     def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add ``rows`` to their partitions. ``sizes`` is as for :meth:`replace`."""
@@ -165,11 +166,9 @@ class DatedTable:
                 writer(nothing).mode("overwrite").save(f"{self.path}/{name}")
 
     @property
-    def _key_sql(self) -> str:
-        return "year * 10000 + month * 100 + " + ("day" if self.levels == BY_DAY else "1")
-
-    def _key(self, day: date) -> int:
-        return day.year * 10000 + day.month * 100 + self.partition_of(day).day
+    def _folder_date(self) -> str:
+        day = "day" if self.levels == BY_DAY else 1
+        return f"date(try_make_timestamp_ntz(year, month, {day}, 0, 0, 0))"
 
     def _scan_months(self, wanted: Callable[[tuple[int, int]], bool]) -> DataFrame:
         folder_columns = {level: INT for level in self.levels if level not in self.schema.names}

@@ -9,6 +9,9 @@ from marketlake.sources.lake import Lake
 from tests.builders import write_tables
 from tests.odd_market import odd_tables
 
+# On inputs this small the optimizing compiler costs more time than it saves.
+_SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,6 +23,7 @@ def spark():
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _SHORT_RUN_JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

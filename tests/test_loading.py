@@ -4,16 +4,20 @@ import json
 from pathlib import Path
 from unittest.mock import patch
 
+import pandas as pd
 import pytest
 
 from marketlake import cli
 from marketlake.plans.backfill import BackfillReport, backfill
 from marketlake.plans.ingest import IngestReport, ingest_day, missing_tickers_table
 from marketlake.plans.refresh import RefreshError, catch_up, refresh
+from marketlake.plans.top_up import TopUpReport, top_up
+from marketlake.schemas import QUOTE_FEED
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import Landing
 from tests.builders import (
     april,
+    arrow,
     at,
     data_files,
     listed,
@@ -113,6 +117,17 @@ def test_silver_is_built_even_if_nothing_was_loaded(spark, landing, lake):
     assert values(lake.silver.read(), "symbol") == [("KEPT",)]
 
 
+def test_a_top_up_fills_holes_in_stored_days_only_and_only_once(spark, landing, lake):
+    assert top_up(landing, lake, april(1)) == TopUpReport(0, [])
+    thursday = [raw_bar("2024-04-04", "AAA", 8.0), raw_bar("2024-04-04", "CCC", None)]
+    lake.store_raw_bars(raw_bars(spark, *thursday))
+
+    assert top_up(landing, lake, april(1)) == TopUpReport(2, [april(4)])
+    assert top_up(landing, lake, april(1)) == TopUpReport(0, [])
+    stored = values(lake.raw_bars(), "symbol", "close")
+    assert stored == [("AAA", 8.0), ("CCC", None), ("CCC", 29.0), ("EEE", 49.0)]
+
+
 def run_command(capsys, *arguments: str) -> tuple[int, dict]:
     status = cli.main(arguments)
     return status, json.loads(capsys.readouterr().out)
@@ -126,6 +141,31 @@ def test_the_command_line_reports_success(landing, lake, capsys):
     assert bronze["dates_written"] == silver["rows_loaded"] == lake.silver.read().count() == 4
 
 
+def test_a_lake_that_pandas_wrote_is_imported_and_gives_silver(tmp_path, lake, capsys):
+    for day, volumes in ((4, [7, 8]), (5, [9, None])):
+        folder = tmp_path / f"old/year=2024/month=04/day=0{day}"
+        folder.mkdir(parents=True)
+        dates = pd.to_datetime([str(april(day))] * 2).as_unit("ns")
+        bars = pd.DataFrame({"Date": dates, "Symbol": ["A", "B"], "Close": 1.5, "Volume": volumes})
+        bars.to_parquet(folder / "data.parquet", index=False)
+
+    run_command(capsys, "import", "--lake", lake.root, "--source", str(tmp_path / "old"))
+    run_command(capsys, "silver", "--lake", lake.root, "--as-of", "2024-04-05")
+    assert values(lake.silver.read(), "symbol", "volume_ratio") == [("A", 9 / 8), ("B", None)]
+
+
+def test_the_command_line_streams_only_the_files_that_are_new(spark, landing, lake, capsys):
+    arriving = Landing(spark, f"{landing.folder}-arriving")
+    landing.listings.write.parquet(arriving.path("listings"))
+    for day in _DAYS:
+        delivery = [quote(int(day[-1]), "AAA.NS", day, f"{day} 20:30", 1.0)]
+        rows = spark.createDataFrame(arrow(delivery, QUOTE_FEED), QUOTE_FEED)
+        rows.write.mode("append").parquet(arriving.path("quote_feed"))
+        places = ["--landing", arriving.folder, "--lake", lake.root]
+        assert run_command(capsys, "stream", *places, "--job", "bronze")[0] == 0
+    assert values(lake.raw_bars(), "day", "symbol") == [(4, "AAA"), (5, "AAA")]
+
+
 def test_a_failed_load_is_reported_and_silver_does_not_start(spark, lake, capsys):
     lake.store_raw_bars(raw_bars(spark, raw_bar("2024-04-05", "AAA", 1.0)))
     places = ["--landing", f"{lake.root}/absent", "--lake", lake.root]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.analytics.queries import top_movers
 from marketlake.operators.feed import history_bars
 from marketlake.operators.indicators import to_silver
-from marketlake.operators.queries import clean_bars, rsi_components
+from marketlake.operators.queries import clean_bars, rsi_components, unpivot_quotes
 from marketlake.operators.universe import only_listed
 from marketlake.sources.landing import Landing
 from tests.builders import april
@@ -32,7 +32,19 @@ def test_silver_aggregates_before_it_shuffles_and_stays_in_the_jvm(spark, market
 
 
 def test_unused_indicators_are_not_computed(spark, market_dir):
-    assert not re.search("stddev|block_sum", plan_of(rsi_components(spark, market_dir)))
+    plan = plan_of(rsi_components(spark, market_dir))
+    assert not re.search("std_20|block_sum|open_price|adj_close", plan)
+
+
+def test_silver_is_made_of_methods_small_enough_to_be_compiled(spark, market_dir, settings):
+    """The JVM only ever interprets a method of more than 8,000 bytes."""
+    settings({"spark.sql.adaptive.enabled": False})
+    stages = to_silver(clean_bars(spark, market_dir))._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) < 8_000
+
+
+def test_responses_are_unpivoted_without_a_shuffle(spark, market_dir):
+    assert "Exchange" not in plan_of(unpivot_quotes(spark, market_dir))
 
 
 def test_leader_boards_are_cut_before_the_shuffle(spark, market_dir):

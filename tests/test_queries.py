@@ -22,11 +22,13 @@ NEED_A_LARGE_MARKET = [
     "lookback_drift",
     "market_breadth",
     "momentum_deciles",
+    "recoverable_bars",
     "rolling_volatility_beta",
     "screener_snapshot",
     "silver_as_known",
     "silver_backfill",
     "silver_daily",
+    "split_audit",
     "top_movers",
     "yearly_highs_lows",
 ]
