@@ -27,7 +27,7 @@ def recent(column: str, length: int, step: int = 1) -> Column:
 
 def places(frame: str, length: int, field: str | None = None) -> list[str]:
     """The newest ``length`` values of a frame, or one field of each, as SQL."""
-    return [f"{frame}[{place}]" + (f".{field}" if field else "") for place in range(length)]
+    return [f"get({frame}, {place})" + (f".{field}" if field else "") for place in range(length)]
 
 
 def total(terms: Iterable[str]) -> Column:

@@ -24,14 +24,14 @@ def before() -> WindowSpec:
     return history().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def newest_first(*within: str) -> WindowSpec:
-    """A symbol's bars from the latest back, kept apart by any further columns ``within``."""
-    return Window.partitionBy("symbol", *within).orderBy(F.desc("date"))
+def newest_first() -> WindowSpec:
+    """A symbol's bars from the latest back."""
+    return Window.partitionBy("symbol").orderBy(F.desc("date"))
 
 
-def recency(*within: str) -> Column:
+def recency() -> Column:
     """1 for the symbol's latest bar, 2 for the one before it, and so on."""
-    return F.row_number().over(newest_first(*within))
+    return F.row_number().over(newest_first())
 
 
 def dates_so_far() -> WindowSpec:

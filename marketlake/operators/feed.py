@@ -64,18 +64,23 @@ def period_starts(feed: DataFrame, periods: tuple[str, ...], as_of: date) -> dic
     return {period: start(period) for period in periods}
 
 
-def history_bars(feed: DataFrame, listings: DataFrame, period: str, as_of: date) -> DataFrame:
-    """What a backfill loads: every delivery for a listed symbol in the period, as a raw bar."""
+def deliveries_in(feed: DataFrame, period: str, as_of: date) -> DataFrame:
+    """Every delivery for this exchange in a period that ends on ``as_of``, as a raw bar."""
     start = period_starts(feed, (period,), as_of)[period]
-    in_period = feed.where(on_or_after("bar_ts", start) & on_or_before("bar_ts", as_of))
-    return only_listed(in_period, listings).select(
+    in_period = on_or_after("bar_ts", start) & on_or_before("bar_ts", as_of)
+    return feed.where(in_period & is_exchange_ticker("ticker")).select(
         local_time("bar_ts").alias("bar_time"),
-        "symbol",
+        symbol_of("ticker").alias("symbol"),
         *(nan_to_null(price).alias(price) for price in PRICES),
         "volume",
     )
 
 
+def history_bars(feed: DataFrame, listings: DataFrame, period: str, as_of: date) -> DataFrame:
+    """What a backfill loads: the period's deliveries for listed symbols."""
+    return only_listed(deliveries_in(feed, period, as_of), listings)
+
+
 def history_by_period(
     feed: DataFrame, listings: DataFrame, as_of: date, periods: tuple[str, ...] = PERIODS
 ) -> DataFrame:
@@ -99,7 +104,7 @@ def history_by_period(
     )
     covering = F.array(*(F.when(F.col("stretch") >= day, name) for name, day in starts.items()))
     return (
-        only_listed(stretches, listings)
+        only_listed(stretches.withColumn("symbol", symbol_of("ticker")), listings)
         .withColumn("period", F.explode(F.array_compact(covering)))
         .groupBy("period", "symbol")
         .agg(

@@ -5,6 +5,7 @@ they hold, and silver's readers depend on that: ``ema_12``, ``ema_26`` and the a
 ``rsi_14`` are plain means. The recursive forms are in :mod:`marketlake.analytics.recursive`.
 """
 
+from datetime import date
 from functools import cache
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_parts
 from marketlake.functions.frames import co_spread, places, recent, total
-from marketlake.functions.windows import history, newest_first, recency, trailing
+from marketlake.functions.windows import history, recency, trailing
 from marketlake.schemas import SILVER
 
 # Silver's mean prices by frame length.
@@ -28,7 +29,7 @@ BAND_DEVIATIONS = 2
 VOLUME_BARS = 20
 
 # All that a bar's indicators need to know of earlier bars.
-FRAME_COLUMNS = ["symbol", "date", "close", "volume"]
+FRAME_COLUMNS = ("date", "close", "volume")
 
 # The two long means are put together from sums over this many bars.
 _BLOCK_BARS = 25
@@ -65,18 +66,40 @@ def add_indicators(bars: DataFrame, price: str = "close") -> DataFrame:
     )
 
 
-def latest_indicators(bars: DataFrame, *within: str) -> DataFrame:
-    """The row that :func:`add_indicators` gives for each symbol's latest bar.
+def latest_with_frame(bars: DataFrame) -> DataFrame:
+    """Each symbol's latest bar with its ``frame``: all its closes and volumes, newest first."""
+    latest = F.max_by(_bar(bars), "date").alias("bar")
+    return _with_frame(bars, latest).select("symbol", "bar.*", "frame")
 
-    For a single bar every frame is a plain aggregate, which costs a tenth of sliding the frames
-    over the whole history. Columns named in ``within`` split a symbol into separate histories.
+
+def indicators_from_frame(framed_bars: DataFrame) -> DataFrame:
+    """Replace the ``frame`` of single bars with the columns of :func:`add_indicators`.
+
+    For a few bars per symbol this is far less work than sliding over the whole history.
     """
-    key = ["symbol", *within]
-    previous = F.lead("close").over(newest_first(*within))
-    aged = bars.withColumns({"recency": recency(*within), "previous_price": previous})
-    own_values = [F.max_by(name, "date").alias(name) for name in aged.columns if name not in key]
-    latest = aged.groupBy(key).agg(*own_values, *_latest_frames()).drop("recency")
-    return latest.withColumns(_moves("close")).withColumns(_ratios())
+    return (
+        framed_bars.withColumns({"prices": F.col("frame.close"), "bar_number": F.size("frame")})
+        .withColumns(_short_statistics() | _means_of_frame())
+        .withColumns(_moves("close"))
+        .withColumns(_ratios())
+        .drop("prices", "block_sum", "frame")
+    )
+
+
+def latest_indicators(bars: DataFrame) -> DataFrame:
+    """The row that :func:`add_indicators` gives for each symbol's latest bar."""
+    return indicators_from_frame(latest_with_frame(bars))
+
+
+def lookback_indicators(bars: DataFrame, first: date, lookback_days: int) -> DataFrame:
+    """The bars from ``first`` on, each with indicators over its own calendar lookback alone."""
+
+    def in_lookback(earlier: Column) -> Column:
+        return F.datediff("date", earlier["date"]).between(0, lookback_days)
+
+    wanted = F.collect_list(F.when(F.col("date") >= first, _bar(bars))).alias("bars")
+    framed = _with_frame(bars, wanted).select("symbol", F.inline("bars"), "frame")
+    return indicators_from_frame(framed.withColumn("frame", F.filter("frame", in_lookback)))
 
 
 def silver_columns(bars_with_indicators: DataFrame) -> DataFrame:
@@ -91,10 +114,20 @@ def to_silver(bars: DataFrame) -> DataFrame:
 
 def last_frame(bars: DataFrame) -> DataFrame:
     """Each symbol's last 200 closes and volumes: enough to continue all its indicators."""
-    ranked = bars.select(*FRAME_COLUMNS, recency().alias("recency"))
+    ranked = bars.select("symbol", *FRAME_COLUMNS, recency().alias("recency"))
     return ranked.where(F.col("recency") <= LONGEST_FRAME).drop("recency")
 
 
+def _bar(bars: DataFrame) -> Column:
+    return F.struct(*(name for name in bars.columns if name != "symbol"))
+
+
+def _with_frame(bars: DataFrame, aggregate: Column) -> DataFrame:
+    """One row per symbol. It has at most one bar per date, so the calendar bounds its frame."""
+    frame = F.sort_array(F.collect_list(F.struct(*FRAME_COLUMNS)), asc=False)
+    return bars.repartition("symbol").groupBy("symbol").agg(aggregate, frame.alias("frame"))
+
+
 def _frame_size(length: int) -> Column:
     return F.least("bar_number", F.lit(length))
 
@@ -162,22 +195,16 @@ def _ratios() -> dict[str, Column]:
 
 
 @cache
-def _latest_frames() -> list[Column]:
-    def last(length: int, value: Column, skip: int = 0) -> Column:
-        return F.when(F.expr(f"recency BETWEEN {skip + 1} AND {skip + length}"), value)
-
-    close = F.col("close")
-    moves = gain_and_loss(close - F.col("previous_price"))
-    recent_macds = (
-        F.zeroifnull(F.avg(last(FAST_BARS, close, back)) - F.avg(last(SLOW_BARS, close, back)))
-        for back in range(SIGNAL_BARS)
-    )
-    frames = {
-        "bar_number": F.count("*").cast("int"),
-        "std_20": F.stddev_samp(last(BAND_BARS, close)),
-        "volume_sma_20": F.avg(last(VOLUME_BARS, F.col("volume"))),
-        "macd_signal": sum(recent_macds) / F.count(last(SIGNAL_BARS, close)),
-        **{name: F.avg(last(length, close)) for length, name in MEAN_COLUMNS.items()},
-        **{f"avg_{name}": F.avg(last(RSI_BARS, move)) for name, move in moves.items()},
+def _means_of_frame() -> dict[str, Column]:
+    def mean(values: Column) -> Column:
+        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, b: a + b), F.size(values))
+
+    def macd(_: Column, back: Column) -> Column:
+        fast, slow = (F.slice("prices", back + 1, length) for length in (FAST_BARS, SLOW_BARS))
+        return mean(fast) - mean(slow)
+
+    return {
+        "macd_signal": mean(F.transform(F.slice("prices", 1, SIGNAL_BARS), macd)),
+        "volume_sma_20": mean(F.array_compact(F.slice("frame.volume", 1, VOLUME_BARS))),
+        **{name: mean(F.slice("prices", 1, n)) for n, name in MEAN_COLUMNS.items() if n > SLOW_BARS},
     }
-    return [frame.alias(name) for name, frame in frames.items()]

@@ -79,8 +79,8 @@ def batch_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     landing = Landing(spark, data_dir)
     entries = universe.list_entries(landing.listings)
     fetched = on_or_after("fetched_at", as_of) & on_or_before("fetched_at", as_of)
-    daily = responses.same_day_bars(landing.quote_responses.where(fetched), landing.listings)
-    history = feed.history_bars(landing.quote_feed, landing.listings, DEFAULT_PERIOD, as_of)
+    daily = responses.same_day_bars(landing.quote_responses.where(fetched))
+    history = feed.deliveries_in(landing.quote_feed, DEFAULT_PERIOD, as_of)
 
     def coverage(job: str, loaded: DataFrame, batch_size: int) -> DataFrame:
         batches = universe.coverage_by_batch(entries, loaded, batch_size)
@@ -98,7 +98,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     run_days = with_last_session(fetch_dates, landing.index_bars)
     return responses.load_totals(
         run_days.withColumnRenamed("as_of", "run_date"),
-        responses.same_day_bars(landing.quote_responses, landing.listings),
+        responses.same_day_bars(landing.quote_responses),
         landing.listings,
     )
 

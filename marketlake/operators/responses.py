@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import local_date, local_time
 from marketlake.functions.numbers import nan_to_null, whole_number
+from marketlake.functions.tickers import is_exchange_ticker, symbol_of
 from marketlake.operators.cleaning import bar_date, complete_rows, greatest_per_day
 from marketlake.operators.sessions import sessions
 from marketlake.operators.universe import batch_members, list_entries, only_listed
@@ -48,21 +49,20 @@ def unpivot(responses: DataFrame) -> DataFrame:
     )
 
 
-def same_day_bars(responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """What a daily load keeps: raw bars of listed symbols, dated the day they were fetched."""
-    fresh = unpivot(responses).where(bar_date() == F.col("run_date"))
-    return only_listed(fresh, listings).select(RAW_BARS.names)
+def same_day_bars(responses: DataFrame) -> DataFrame:
+    """The raw bars that are dated the day they were fetched. A daily load keeps the listed ones."""
+    return _exchange_bars(responses).where(bar_date() == F.col("run_date")).select(RAW_BARS.names)
 
 
 def earlier_day_bars(responses: DataFrame, listings: DataFrame, index_bars: DataFrame) -> DataFrame:
-    """What daily loads throw away: the listed symbols' bars of sessions before the day of the fetch.
+    """What daily loads throw away: listed symbols' bars of sessions before the day of the fetch.
 
     Up to four later responses repeat a bar, and cleaning's precedence picks one with its
     ``bar_time``.
     """
-    earlier = only_listed(unpivot(responses).where(bar_date() < F.col("run_date")), listings)
-    on_sessions = complete_rows(earlier).join(F.broadcast(sessions(index_bars)), "date", "left_semi")
-    return greatest_per_day(on_sessions, "bar_time")
+    earlier = complete_rows(_exchange_bars(responses)).where(F.col("date") < F.col("run_date"))
+    on_sessions = earlier.join(F.broadcast(sessions(index_bars)), "date", "left_semi")
+    return only_listed(greatest_per_day(on_sessions, "bar_time"), listings)
 
 
 def missing_tickers(responses: DataFrame) -> DataFrame:
@@ -82,15 +82,15 @@ def missing_tickers(responses: DataFrame) -> DataFrame:
     )
 
 
-def load_totals(run_days: DataFrame, loaded: DataFrame, listings: DataFrame) -> DataFrame:
+def load_totals(run_days: DataFrame, fetched: DataFrame, listings: DataFrame) -> DataFrame:
     """The totals of daily loads, for ``run_days`` with a ``run_date`` and whether it ``traded``.
 
-    ``loaded`` holds the same-day bars. A symbol has ``succeeded`` once in each batch that asked for
-    it. On a closed day every total is 0.
+    Of the same-day bars in ``fetched`` only the listed count. A symbol has ``succeeded`` once in
+    each batch that asked for it. On a closed day every total is 0.
     """
     batches = batch_members(list_entries(listings), DAILY_BATCH_SIZE).groupBy("symbol")
     per_day = (
-        loaded.groupBy(bar_date().alias("run_date"), "symbol")
+        fetched.groupBy(bar_date().alias("run_date"), "symbol")
         .agg(F.count("*").alias("bars"))
         .join(batches.agg(F.count("*").alias("batches")), "symbol")
         .groupBy("run_date")
@@ -112,6 +112,11 @@ def load_totals(run_days: DataFrame, loaded: DataFrame, listings: DataFrame) ->
     )
 
 
+def _exchange_bars(responses: DataFrame) -> DataFrame:
+    bars = unpivot(responses).where(is_exchange_ticker("ticker"))
+    return bars.withColumn("symbol", symbol_of("ticker"))
+
+
 def _ticker_of_column(column: Column) -> Column:
     """A column's ticker. The provider leaves it out when only one was requested."""
     only_requested = F.when(F.size("requested") == 1, F.get("requested", 0))

@@ -1,7 +1,8 @@
 """The symbol list: its order, its request batches and what came back for them.
 
 The list grows with the market, so no join here forces a broadcast. Spark broadcasts it while it is
-small, and beyond that splits the partitions of a flooding ticker adaptively.
+small, and beyond that splits the partitions of a flooding ticker adaptively. It cannot do so under a
+grouping by symbol, so callers aggregate first and look symbols up afterwards.
 """
 
 from collections.abc import Sequence
@@ -9,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.tickers import symbol_of, ticker_of
-from marketlake.operators.skew import with_position
+from marketlake.functions.tickers import ticker_of
+from marketlake.operators.skew import for_skewed_join, with_position
 
 
 def list_entries(listings: DataFrame) -> DataFrame:
@@ -33,15 +34,15 @@ def list_preview(listings: DataFrame, length: int = 20) -> DataFrame:
     )
 
 
-def only_listed(quotes: DataFrame, listings: DataFrame) -> DataFrame:
-    """The rows whose ``ticker`` is that of a listed symbol, with that ``symbol``."""
-    return _with_symbol(quotes).join(listings.select("symbol"), "symbol", "left_semi")
+def only_listed(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rows whose ``symbol`` is listed."""
+    return rows.join(listings.select("symbol"), "symbol", "left_semi").select(rows.columns)
 
 
-def with_listing(quotes: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add the ``symbol`` in each row's ``ticker``, and whether it ``is_listed``."""
+def with_listing(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add whether each row's ``symbol`` ``is_listed``."""
     symbols = listings.select("symbol", F.lit(True).alias("is_listed")).distinct()
-    return _with_symbol(quotes).join(symbols, "symbol", "left").fillna({"is_listed": False})
+    return rows.join(for_skewed_join(symbols), "symbol", "left").fillna({"is_listed": False})
 
 
 def batch_number(batch_size: Column | int) -> Column:
@@ -80,7 +81,3 @@ def coverage_by_batch(entries: DataFrame, loaded: DataFrame, batch_size: int) ->
         )
         .withColumn("failed", F.col("requested") - F.col("returned"))
     )
-
-
-def _with_symbol(quotes: DataFrame) -> DataFrame:
-    return quotes.withColumn("symbol", symbol_of("ticker"))

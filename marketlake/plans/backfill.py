@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.clock import falls_on, today
 from marketlake.functions.periods import DEFAULT_PERIOD
 from marketlake.operators.cleaning import bar_date
-from marketlake.operators.feed import history_bars
-from marketlake.operators.universe import coverage_by_batch, list_entries
+from marketlake.operators.feed import deliveries_in
+from marketlake.operators.universe import coverage_by_batch, list_entries, only_listed
 from marketlake.settings import BACKFILL_BATCH_SIZE
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import Landing
@@ -42,14 +42,15 @@ def backfill(
     A day's folder appears in one step, so a stopped backfill is simply started again. ``max_days``
     cuts a long backfill into several runs, oldest days first.
     """
-    bars = history_bars(landing.quote_feed, landing.listings, period, as_of or today())
+    delivered = deliveries_in(landing.quote_feed, period, as_of or today())
+    bars = only_listed(delivered, landing.listings)
     sizes = dict(bars.groupBy(bar_date()).count().collect())
     lake.bronze.recover()
     missing = sorted(sizes.keys() - lake.bronze.stored_days())
     chosen = {day: sizes[day] for day in missing[:max_days]}
     lake.store_raw_bars(bars.where(falls_on("bar_time", chosen)), chosen)
 
-    batches = coverage_by_batch(list_entries(landing.listings), bars, BACKFILL_BATCH_SIZE)
+    batches = coverage_by_batch(list_entries(landing.listings), delivered, BACKFILL_BATCH_SIZE)
     succeeded, failed = batches.agg(F.sum("returned"), F.sum("failed")).first()
     report = BackfillReport(
         succeeded=succeeded or 0,

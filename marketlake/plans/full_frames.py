@@ -1,34 +1,39 @@
 """A daily silver job whose values equal a backfill's.
 
 In place of a calendar lookback it carries each symbol's last 200 bars from run to run, however old
-they are. The frames are stored in two alternating folders, so a stop while one is being written
-leaves the other to continue from.
+they are. The frames are stored one row per symbol, in two alternating folders, so a stop while one is
+being written leaves the other to continue from.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from marketlake.functions.clock import today
 from marketlake.operators.cleaning import clean
 from marketlake.operators.indicators import (
     FRAME_COLUMNS,
-    last_frame,
-    latest_indicators,
+    LONGEST_FRAME,
+    indicators_from_frame,
+    latest_with_frame,
     silver_columns,
 )
 from marketlake.plans.silver import SilverReport
-from marketlake.schemas import BARS, struct
+from marketlake.schemas import BARS, CLOSES, STRING, struct
 from marketlake.sources.folder import Folder
 from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import replace_table
 
 log = logging.getLogger(__name__)
 
-_FRAMES = struct(**{name: BARS[name].dataType for name in FRAME_COLUMNS})
+_FRAME = ArrayType(struct(**{name: BARS[name].dataType for name in FRAME_COLUMNS}))
+_FRAMES = struct(symbol=STRING, frame=_FRAME)
 _MARKER = "_frames"
 _ONE_DAY = timedelta(days=1)
 
@@ -61,12 +66,10 @@ def extend_silver(lake: Lake, as_of: date | None = None) -> SilverReport:
     raw_bars = lake.raw_bars(first_unread, as_of)
     sizes = lake.silver.sizes(raw_bars)
     if as_of in sizes:
-        frames = lake.spark.read.schema(_FRAMES).parquet(f"{_folder(lake).path}/{saved.slot}")
-        carried = frames.where(F.col("date") < first_unread)
-        bars = clean(raw_bars).unionByName(carried, allowMissingColumns=True)
-        rows = latest_indicators(bars).where(F.col("date") == as_of)
-        lake.silver.replace(silver_columns(rows), {as_of: sizes[as_of]})
-        _save(lake, bars, as_of)
+        carried = lake.spark.read.schema(_FRAMES).parquet(f"{_folder(lake).path}/{saved.slot}")
+        with _saving(lake, _continued(carried, clean(raw_bars), first_unread), as_of) as framed:
+            rows = indicators_from_frame(framed.where(F.col("date") == as_of))
+            lake.silver.replace(silver_columns(rows), {as_of: sizes[as_of]})
 
     report = SilverReport(as_of, sum(sizes.values()))
     log.info("%s", report)
@@ -79,7 +82,17 @@ def rebuild_frames(lake: Lake, through: date, bronze: DataFrame | None = None) -
     The history is the lake's own bronze layer, unless ``bronze`` supplies the raw bars as a table.
     """
     raw_bars = lake.raw_bars(last=through) if bronze is None else bronze
-    _save(lake, clean(raw_bars).where(F.col("date") <= through), through)
+    bars = clean(raw_bars, CLOSES).where(F.col("date") <= through)
+    with _saving(lake, latest_with_frame(bars), through):
+        log.info("rebuilt the frames through %s", through)
+
+
+def _continued(carried: DataFrame, bars: DataFrame, first: date) -> DataFrame:
+    """Every symbol's frame with ``bars`` as its days from ``first`` on, and the latest of them."""
+    earlier = F.filter("frame", lambda bar: bar["date"] < first).alias("earlier")
+    both = latest_with_frame(bars).join(carried.select("symbol", earlier), "symbol", "full")
+    frame = F.flatten(F.array_compact(F.array("frame", "earlier")))
+    return both.withColumn("frame", frame).drop("earlier")
 
 
 def _folder(lake: Lake) -> Folder:
@@ -92,8 +105,11 @@ def _latest(lake: Lake) -> _Saved | None:
     return max((_Saved(int(n), date.fromisoformat(day)) for n, day in markers), default=None)
 
 
-def _save(lake: Lake, bars: DataFrame, through: date) -> None:
+@contextmanager
+def _saving(lake: Lake, framed: DataFrame, through: date) -> Iterator[DataFrame]:
+    """Write frames to the spare folder. They take over only once the block has succeeded."""
     latest, folder = _latest(lake), _folder(lake)
     saved = _Saved(latest.generation + 1 if latest else 0, through)
-    replace_table(last_frame(bars), f"{folder.path}/{saved.slot}")
+    trimmed = framed.withColumn("frame", F.slice("frame", 1, LONGEST_FRAME))
+    yield replace_table(trimmed, f"{folder.path}/{saved.slot}")
     folder.write_text(f"{saved.slot}/{_MARKER}", f"{saved.generation} {through}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.clock import calendar_days, falls_on, on_or_after, on_or_before, today
 from marketlake.operators.responses import load_totals, missing_tickers, same_day_bars
 from marketlake.operators.sessions import sessions
+from marketlake.operators.universe import only_listed
 from marketlake.schemas import BOOLEAN, DATE, LONG, STRING, struct
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.lake import Lake
@@ -78,8 +79,8 @@ def _load_sessions(
 
     fetched = on_or_after("fetched_at", first) & on_or_before("fetched_at", last)
     responses = landing.quote_responses.where(fetched)
-    fresh = same_day_bars(responses, landing.listings).where(falls_on("bar_time", traded))
-    with materialized(fresh) as bars:
+    fresh = same_day_bars(responses).where(falls_on("bar_time", traded))
+    with materialized(only_listed(fresh, landing.listings)) as bars:
         totals = load_totals(run_days, bars, landing.listings).collect()
         written = {day.run_date: day.rows_written for day in totals if day.rows_written}
         lake.store_raw_bars(bars, written)

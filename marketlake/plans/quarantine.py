@@ -6,13 +6,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.cleaning import complete_rows, greatest_per_day, has_close
+from marketlake.operators.cleaning import PRECEDENCE, complete_rows, has_close
 from marketlake.operators.skew import repeat_rows
-from marketlake.schemas import RAW_BARS
+from marketlake.schemas import BAR_KEY, RAW_BARS
 from marketlake.sources.parquet import replace_table
 
 log = logging.getLogger(__name__)
 
+_RANKING = (*PRECEDENCE, "bar_time")
+
 
 @dataclass(frozen=True)
 class Quarantine:
@@ -27,10 +29,14 @@ def quarantine(raw_bars: DataFrame, folder: str) -> Quarantine:
     """Replace the tables ``clean`` and ``rejected`` in ``folder``; each raw bar is in one of them.
 
     A rejected row's ``reason`` is the first of ``no_date``, ``no_symbol``, ``no_close`` and
-    ``duplicate`` that applies. A clean bar keeps the ``bar_time`` of the row that it came from.
+    ``duplicate`` that applies. A clean bar keeps the ``bar_time`` of the row that it came from, and
+    says how many ``copies`` it was chosen among.
     """
     complete = complete_rows(raw_bars)
-    clean = replace_table(greatest_per_day(complete, "bar_time"), f"{folder}/clean")
+    days = complete.groupBy(BAR_KEY).agg(
+        F.max(F.struct(*_RANKING)).alias("kept"), F.count("*").alias("copies")
+    )
+    clean = replace_table(days.select(*BAR_KEY, "kept.*", "copies"), f"{folder}/clean")
     removed = _incomplete_rows(raw_bars).unionByName(_duplicates(complete, clean))
     rejected = replace_table(removed, f"{folder}/rejected")
     result = Quarantine(dict(rejected.groupBy("reason").count().collect()), clean, rejected)
@@ -47,9 +53,15 @@ def _incomplete_rows(raw_bars: DataFrame) -> DataFrame:
     return raw_bars.where(reason.isNotNull()).select(*RAW_BARS.names, reason.alias("reason"))
 
 
-def _duplicates(complete: DataFrame, kept: DataFrame) -> DataFrame:
-    """Like ``exceptAll``, which would spell out all copies of a row in a single task."""
-    added = complete.select(*RAW_BARS.names, F.lit(1).alias("copies"))
-    taken = kept.select(*RAW_BARS.names, F.lit(-1).alias("copies"))
-    left = added.unionByName(taken).groupBy(RAW_BARS.names).agg(F.sum("copies").alias("copies"))
-    return repeat_rows(left, "copies").withColumn("reason", F.lit("duplicate"))
+def _duplicates(complete: DataFrame, clean: DataFrame) -> DataFrame:
+    """The rows that lost to their day's clean bar, and all but one of those that equal it.
+
+    ``exceptAll`` would shuffle both tables whole, and spell out all copies of a row in one task.
+    """
+    row = F.struct(*_RANKING)
+    contested = clean.where(F.col("copies") > 1).select(*BAR_KEY, row.alias("kept"))
+    rivals = complete.join(contested, BAR_KEY)
+    losers = rivals.where(row < F.col("kept")).select(RAW_BARS.names)
+    twins = rivals.where(row >= F.col("kept")).groupBy(RAW_BARS.names)
+    spare_twins = repeat_rows(twins.agg((F.count("*") - 1).alias("spare")), "spare")
+    return losers.unionByName(spare_twins).withColumn("reason", F.lit("duplicate"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import calendar_days, week_of
 from marketlake.functions.periods import DEFAULT_PERIOD
-from marketlake.operators.cleaning import bar_date, clean
+from marketlake.operators.cleaning import bar_date, clean, complete_rows
 from marketlake.operators.feed import late_corrections, latest_versions, usable_quotes
 from marketlake.operators.universe import only_listed
 from marketlake.plans.backfill import backfill
@@ -116,9 +116,9 @@ def bronze_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history after the provider's latest bars are merged in, with each ``action``."""
     landing = Landing(spark, data_dir)
     table = DatedTable(spark, scratch_path(spark, "bars"), BARS)
-    table.replace(clean(landing.bronze_bars))
-    listed = only_listed(usable_quotes(landing.quote_feed), landing.listings)
-    actions = merge_bars(table, latest_versions(listed)).changes.select(*BAR_KEY, "action")
+    table.replace(clean(landing.bronze_bars), table.sizes(complete_rows(landing.bronze_bars)))
+    latest = only_listed(latest_versions(usable_quotes(landing.quote_feed)), landing.listings)
+    actions = merge_bars(table, latest).changes.select(*BAR_KEY, "action")
     action = F.coalesce("action", F.lit("unchanged")).alias("action")
     return table.read().join(actions, BAR_KEY, "left").select(*BARS.names, action)
 

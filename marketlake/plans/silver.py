@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import calendar_days, date_literal, date_parts, today
 from marketlake.operators.cleaning import bar_date, clean
-from marketlake.operators.indicators import latest_indicators, silver_columns, to_silver
+from marketlake.operators.indicators import lookback_indicators, silver_columns, to_silver
 from marketlake.settings import DEFAULT_SILVER_MODE, LOOKBACK_DAYS, SILVER_MODES
 from marketlake.sources.dated_table import BY_DAY
 from marketlake.sources.lake import Lake
@@ -67,13 +67,7 @@ def build_days(
     loaded = lake.silver.sizes(raw_bars)
     sizes = {day: size for day, size in loaded.items() if first <= day <= last}
     if sizes:
-        age = F.datediff("run_date", "date")
-        runs = (
-            clean(raw_bars.where(bar_date() <= last))
-            .withColumn("run_date", F.explode(F.lit(sorted(sizes))))
-            .where(age.between(0, lookback_days))
-        )
-        rows = latest_indicators(runs, "run_date").where(age == 0)
+        rows = lookback_indicators(clean(raw_bars.where(bar_date() <= last)), first, lookback_days)
         lake.silver.replace(silver_columns(rows), sizes)
 
     reports = [

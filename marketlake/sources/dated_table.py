@@ -30,6 +30,7 @@ Sizes = Mapping[date, int]
 
 # Files reach tasks by hash, and spare tasks make it rare for one to get several.
 _TASKS_PER_FILE = 4
+_MIN_ROWS_PER_FILE = 100_000
 _MONTH_FOLDER = re.compile(r"year=([0-9]{4})/month=([0-9]{1,2})")
 _STAGED = "_changes/staged"
 _APPLIED = "_changes/applied"
@@ -188,18 +189,26 @@ class DatedTable:
             parts |= {level: F.lpad(parts[level], 2, "0") for level in ("month", "day")}
         placement = {level: parts[level] for level in self.levels}
         placement["file_number"] = self._file_number(rows, sizes)
-        full_files = sum(sizes.values()) // self.rows_per_file
+        full_files = sum(sizes.values()) // self._file_size(sizes)
         tasks = max(self.spark.sparkContext.defaultParallelism, _TASKS_PER_FILE * full_files)
         placed = rows.where(partition.isNotNull()).withColumns(placement)
         by_file = placed.repartition(tasks, *placement).drop("file_number")
         return writer(by_file).partitionBy(*self.levels)
 
+    def _file_size(self, sizes: Sizes) -> int:
+        """Days stay whole as long as possible. Months are split as soon as that uses more cores."""
+        if self.levels == BY_DAY:
+            return self.rows_per_file
+        per_core = sum(sizes.values()) // self.spark.sparkContext.defaultParallelism
+        return min(self.rows_per_file, max(per_core, _MIN_ROWS_PER_FILE))
+
     def _file_number(self, rows: DataFrame, sizes: Sizes) -> Column:
         """Deal the rows of each oversized partition, identical ones too, over several files."""
+        file_size = self._file_size(sizes)
         file_counts = ", ".join(
-            f"DATE '{partition}', {math.ceil(size / self.rows_per_file)}"
+            f"DATE '{partition}', {math.ceil(size / file_size)}"
             for partition, size in sizes.items()
-            if size > self.rows_per_file
+            if size > file_size
         )
         if not file_counts:
             return F.lit(0)

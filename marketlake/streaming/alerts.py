@@ -11,6 +11,7 @@ from marketlake.functions.clock import MICROSECOND, is_local_midnight, time_slot
 from marketlake.functions.numbers import PRICE_TOLERANCE, is_finite
 from marketlake.functions.windows import history
 from marketlake.operators.feed import usable_quotes
+from marketlake.operators.skew import for_skewed_join
 from marketlake.schemas import BAR_KEY, DATE, DOUBLE, INSTANT, LONG, STRING, struct
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.scratch import materialize, materialized
@@ -137,7 +138,7 @@ def _of_revised_bars(known: DataFrame) -> DataFrame:
     """The deliveries of the few bars that have a new one and more than one close."""
     is_revised = F.bool_or("is_new") & (F.min("close") < F.max("close"))
     revised = known.groupBy(BAR_KEY).agg(is_revised.alias("is_revised")).where("is_revised")
-    return known.join(revised, BAR_KEY, "left_semi")
+    return known.join(for_skewed_join(revised), BAR_KEY, "left_semi")
 
 
 def _new_revisions(known: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import local_date, local_time
-from marketlake.functions.tickers import ticker_of
+from marketlake.functions.tickers import symbol_of, ticker_of
 from marketlake.operators.changes import greater_bars
 from marketlake.operators.cleaning import bar_date, complete_rows, greatest_per_day
 from marketlake.operators.feed import latest_versions, usable_quotes
@@ -54,12 +54,11 @@ class BronzeIngest(StreamJob):
         route = (
             F.when(F.col("ticker").isNull() | F.col("bar_ts").isNull(), "invalid")
             .when(~F.col("is_listed"), "unlisted")
-            .when(local_date("bar_ts") != local_date("fetched_at"), "late")
+            .when(local_date("bar_ts") != F.col("fetch_date"), "late")
             .otherwise("bronze")
         )
-        return with_listing(stream, self.listings).withColumns(
-            {"route": route, "fetch_date": local_date("fetched_at")}
-        )
+        derived = {"symbol": symbol_of("ticker"), "fetch_date": local_date("fetched_at")}
+        return with_listing(stream.withColumns(derived), self.listings).withColumn("route", route)
 
     def store(self, rows: DataFrame, increment: int) -> None:
         for_bronze = F.col("route") == "bronze"

@@ -75,7 +75,7 @@ def append_new(table: DatedTable, rows: DataFrame, *key: str) -> Collection[date
     """
     sizes = table.sizes(rows)
     stored = table.read_partitions(sizes).select(*key)
-    new = rows.select(table.schema.names).distinct().join(stored, list(key), "left_anti")
+    new = rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti")
     table.append(new.to(table.schema), sizes)
     return sizes.keys()
 

@@ -10,7 +10,7 @@ from marketlake.analytics.queries import top_movers
 from marketlake.operators.feed import history_bars
 from marketlake.operators.indicators import to_silver
 from marketlake.operators.queries import clean_bars, rsi_components, unpivot_quotes
-from marketlake.operators.universe import only_listed
+from marketlake.operators.universe import only_listed, with_listing
 from marketlake.sources.landing import Landing
 from tests.builders import april
 
@@ -58,7 +58,8 @@ def test_a_period_reaches_the_feed_scan(spark, market_dir, settings):
     assert re.search(r"PushedFilters.*GreaterThanOrEqual\(bar_ts.*LessThan\(bar_ts", plan)
 
 
-def test_a_flooding_ticker_is_split_when_the_list_is_too_long_to_broadcast(spark, settings):
+@pytest.mark.parametrize("join", [only_listed, with_listing])
+def test_a_flooding_ticker_is_split_when_the_list_is_too_long_to_broadcast(spark, settings, join):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -67,7 +68,7 @@ def test_a_flooding_ticker_is_split_when_the_list_is_too_long_to_broadcast(spark
         }
     )
     ids = spark.range(50_000, numPartitions=8)
-    quotes = ids.withColumn("ticker", F.expr("if(id % 3 > 0, 0, id) || '.NS'"))
-    kept = only_listed(quotes, spark.range(100).selectExpr("string(id) AS symbol"))
+    quotes = ids.withColumn("symbol", F.expr("string(if(id % 3 > 0, 0, id))"))
+    kept = join(quotes, spark.range(100).selectExpr("string(id) AS symbol"))
     kept.collect()
     assert "skew=true" in plan_of(kept)

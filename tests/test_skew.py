@@ -68,5 +68,12 @@ def test_versions_of_a_flooded_bar_are_stitched_across_minutes(spark, tmp_path):
         for n, close in enumerate(closes)
     ]
     folder = write_tables(tmp_path, quote_feed=feed)
-    versions = bar_versions(usable_quotes(Landing(spark, folder).quote_feed))
+    versions = bar_versions(usable_quotes(Landing(spark, folder).quote_feed), flood_deliveries=10)
     assert_same_rows(versions, run_sql(sql_definition("bar_revision_history"), folder))
+
+
+def test_flooding_and_ordinary_symbols_get_their_versions_side_by_side(spark, odd_dir):
+    quotes = usable_quotes(Landing(spark, odd_dir).quote_feed)
+    typical = quotes.groupBy("symbol").count().agg(F.median("count")).first()[0]
+    versions = bar_versions(quotes, flood_deliveries=typical)
+    assert_same_rows(versions, run_sql(sql_definition("bar_revision_history"), odd_dir))
