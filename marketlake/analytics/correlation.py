@@ -21,6 +21,8 @@ _MAX_BLOCK = 32_768
 _STRIP_ROWS = 256
 _LIQUID_BLOCK = 50
 _HYPERPLANE_SEED = 7
+# Correlations that agree to this many decimals are a tie.
+_PEER_DECIMALS = 9
 
 
 def liquid_matrix(
@@ -159,25 +161,23 @@ def _strips(tile: Tile) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _best_in_tile(tile: Tile, min_correlation: float) -> pd.DataFrame:
-    """Symbols are sorted, so the first maximum is also the smallest symbol among ties."""
-    left, right = tile.left["symbol"].to_numpy(), tile.right["symbol"].to_numpy()
-    row_peers, row_best = [], []
-    column_peers, column_best = np.zeros(len(right), dtype=int), np.full(len(right), -np.inf)
+    """Each stock's best peer in the other block, if it reaches ``min_correlation``."""
+    symbols = np.concatenate([tile.left["symbol"], tile.right["symbol"]])
+    best, peers = np.full(len(symbols), -np.inf), np.zeros(len(symbols), dtype=int)
+
+    def improve(cells: np.ndarray, first_row: int, first_column: int) -> None:
+        # Symbols are sorted, so the first maximum is also the smallest symbol among ties.
+        highest = cells.max(axis=1).round(_PEER_DECIMALS)
+        known = best[first_row : first_row + len(cells)]
+        rows = np.flatnonzero((highest > known) & (highest >= min_correlation))
+        best[first_row + rows] = highest[rows]
+        peers[first_row + rows] = first_column + cells[rows].round(_PEER_DECIMALS).argmax(axis=1)
+
     for start, strip in _strips(tile):
-        strip.round(9, out=strip)
-        row_peers.append(strip.argmax(axis=1))
-        row_best.append(strip.max(axis=1))
-        better = strip.max(axis=0) > column_best
-        column_peers[better] = start + strip[:, better].argmax(axis=0)
-        column_best[better] = strip[:, better].max(axis=0)
-    candidates = pd.DataFrame(
-        {
-            "symbol": np.concatenate([left, right]),
-            "peer": np.concatenate([right[np.concatenate(row_peers)], left[column_peers]]),
-            "correlation": np.concatenate([*row_best, column_best]),
-        }
-    )
-    return candidates[candidates["correlation"] >= min_correlation]
+        improve(strip, start, len(tile.left))
+        improve(strip.T, len(tile.left), start)
+    candidates = pd.DataFrame({"symbol": symbols, "peer": symbols[peers], "correlation": best})
+    return candidates[best >= min_correlation]
 
 
 def _pairs_in_tile(tile: Tile, min_correlation: float) -> pd.DataFrame:

@@ -18,7 +18,9 @@ from marketlake.functions.windows import history, recency, trailing
 from marketlake.schemas import SILVER
 
 # Silver's mean prices by frame length.
-MEAN_COLUMNS = {12: "ema_12", 20: "sma_20", 26: "ema_26", 50: "sma_50", 200: "sma_200"}
+_SHORT_MEANS = {12: "ema_12", 20: "sma_20", 26: "ema_26"}
+_LONG_MEANS = {50: "sma_50", 200: "sma_200"}
+MEAN_COLUMNS = _SHORT_MEANS | _LONG_MEANS
 LONGEST_FRAME = max(MEAN_COLUMNS)
 FAST_BARS = 12
 SLOW_BARS = 26
@@ -152,7 +154,7 @@ def _short_statistics() -> dict[str, Column]:
         "std_20": F.sqrt(F.try_divide(squares, band_size - 1)),
         "avg_gain": _mean([f"greatest({change}, 0D)" for change in changes]),
         "avg_loss": F.abs(_mean([f"least({change}, 0D)" for change in changes])),
-        **{name: _mean(prices[:n]) for n, name in MEAN_COLUMNS.items() if n <= SLOW_BARS},
+        **{name: _mean(prices[:n]) for n, name in _SHORT_MEANS.items()},
     }
 
 
@@ -176,8 +178,7 @@ def _other_frames() -> dict[str, Column]:
 def _long_means() -> dict[str, Column]:
     return {
         name: total(places("blocks", length // _BLOCK_BARS)) / _frame_size(length)
-        for length, name in MEAN_COLUMNS.items()
-        if length > SLOW_BARS
+        for length, name in _LONG_MEANS.items()
     }
 
 
@@ -206,5 +207,5 @@ def _means_of_frame() -> dict[str, Column]:
     return {
         "macd_signal": mean(F.transform(F.slice("prices", 1, SIGNAL_BARS), macd)),
         "volume_sma_20": mean(F.array_compact(F.slice("frame.volume", 1, VOLUME_BARS))),
-        **{name: mean(F.slice("prices", 1, n)) for n, name in MEAN_COLUMNS.items() if n > SLOW_BARS},
+        **{name: mean(F.slice("prices", 1, n)) for n, name in _LONG_MEANS.items()},
     }

@@ -56,7 +56,7 @@ def _versions_by_bar(quotes: DataFrame) -> DataFrame:
 
 
 def _versions_by_slot(quotes: DataFrame) -> DataFrame:
-    """Compare deliveries minute by minute; only one summary per minute meets the rest of its bar."""
+    """Compare deliveries minute by minute; only a summary per minute meets the rest of its bar."""
     deliveries = _changes_within_slots(quotes)
     starts = deliveries.join(_slot_borders(deliveries), _SLOT_KEY).where(
         F.col("changed") | (F.col("opens_slot") & F.col("opens_with_change"))

@@ -49,7 +49,7 @@ def with_running_total(
 
     A window would pass each group through one task. Here the rows are cut into ranges, each range
     is summed on its own, and only the ranges' subtotals meet. ``order`` must be unique within a
-    group, and ``groups`` not null. The ranges come from sampling, so a checkpoint pins them.
+    group, and ``groups`` not null. The ranges come from sampling, so a written table pins them.
     """
     ranges = rows.repartitionByRange(*groups, *order)
     ranges = materialize(ranges.withColumns({"range_id": F.spark_partition_id(), "weight": weight}))

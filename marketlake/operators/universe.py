@@ -1,8 +1,8 @@
 """The symbol list: its order, its request batches and what came back for them.
 
 The list grows with the market, so no join here forces a broadcast. Spark broadcasts it while it is
-small, and beyond that splits the partitions of a flooding ticker adaptively. It cannot do so under a
-grouping by symbol, so callers aggregate first and look symbols up afterwards.
+small, and beyond that splits the partitions of a flooding ticker adaptively. It cannot do so under
+a grouping by symbol, so callers aggregate first and look symbols up afterwards.
 """
 
 from collections.abc import Sequence

@@ -64,7 +64,8 @@ def _fragmented_days(bronze: BronzeTable) -> list[date]:
     days = _day_files(bronze).collect()
     files = {day.date: day.files for day in days if day.files > 1 and not day.misplaced}
     sizes = bronze.sizes(bronze.read_partitions(files))
-    split = [day for day in files if files[day] > math.ceil(sizes.get(day, 0) / bronze.rows_per_file)]
+    needed = {day: math.ceil(size / bronze.rows_per_file) for day, size in sizes.items()}
+    split = [day for day, count in files.items() if count > needed.get(day, 0)]
     return sorted(split + [day.date for day in days if day.misplaced])
 
 

@@ -1,8 +1,8 @@
 """A daily silver job whose values equal a backfill's.
 
 In place of a calendar lookback it carries each symbol's last 200 bars from run to run, however old
-they are. The frames are stored one row per symbol, in two alternating folders, so a stop while one is
-being written leaves the other to continue from.
+they are. The frames are stored one row per symbol, in two alternating folders, so a stop while one
+is being written leaves the other to continue from.
 """
 
 import logging

@@ -65,7 +65,8 @@ class StreamJob(ABC):
         """
         seen = self._table("seen", struct(quotes.schema, increment=LONG))
         partitions = append_new(seen, quotes.withColumn("increment", F.lit(increment)), "quote_id")
-        return seen.read_partitions(partitions).withColumn("is_new", F.col("increment") == increment)
+        is_new = F.col("increment") == increment
+        return seen.read_partitions(partitions).withColumn("is_new", is_new)
 
 
 def append_new(table: DatedTable, rows: DataFrame, *key: str) -> Collection[date]:

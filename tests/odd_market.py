@@ -111,7 +111,9 @@ def _response(chance: random.Random, response_id: int) -> dict:
         {
             "ticker": ticker,
             "field_name": field,
-            "cells": chance.choice([None] + [[_price(chance) for _ in range(n)] for n in range(1, 6)]),
+            "cells": chance.choice(
+                [None] + [[_price(chance) for _ in range(n)] for n in range(1, 6)]
+            ),
         }
         for ticker in ([None] if len(requested) == 1 else chance.sample(tickers, 4))
         for field in chance.choices(fields, k=12)

@@ -49,7 +49,10 @@ def test_vectors_equal_their_definition(spark, odd_dir):
 
 def test_peers_and_their_families(vectors, returns):
     matrix = np.corrcoef(returns).round(9) - 3 * np.eye(STOCKS)
-    peers = {s: SYMBOLS[row.argmax()] if row.max() >= 0.5 else None for s, row in zip(SYMBOLS, matrix)}
+    peers = {
+        symbol: SYMBOLS[row.argmax()] if row.max() >= 0.5 else None
+        for symbol, row in zip(SYMBOLS, matrix)
+    }
     family = {symbol: {symbol} for symbol in SYMBOLS}
     for symbol, peer in peers.items():
         joined = family[symbol] | family[peer or symbol]

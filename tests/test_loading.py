@@ -37,7 +37,9 @@ TABLES = {
     "index_bars": [{"bar_ts": at(day)} for day in _DAYS],
     "quote_responses": [
         response(1, "2024-04-04 20:30", ["AAA.NS"], _DAYS[:1], {None: [9.0]}),
-        response(2, "2024-04-05 20:30", ["AAA.NS", "B&B.NS"], _DAYS, {"AAA.NS": [9, 10], "B&B.NS": []}),
+        response(
+            2, "2024-04-05 20:30", ["AAA.NS", "B&B.NS"], _DAYS, {"AAA.NS": [9, 10], "B&B.NS": []}
+        ),
         response(3, "2024-04-05 20:30", ["CCC.NS", "DDD.NS"], _DAYS, {"CCC.NS": [29, 30]}),
         response(4, "2024-04-05 20:30", ["EEE.NS"], _DAYS[:1], {None: [49.0]}),
         response(5, "2024-04-05 20:31", ["DDD.NS"], [], {}),

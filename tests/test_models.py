@@ -41,7 +41,8 @@ def test_the_direction_model_keeps_up_with_the_last_return(spark, market_dir, tm
 
     cases = predictions.join(to_silver(bars), BAR_KEY).toPandas()
     model = area_under_curve(cases["p_up"], cases["went_up"])
-    baseline = area_under_curve(cases["daily_return"].fillna(0), cases["went_up"])
+    last_return = cases["daily_return"].where(np.isfinite, 0)
+    baseline = area_under_curve(last_return, cases["went_up"])
     assert cases["p_up"].between(0, 1).all() and model >= baseline - 0.02
     assert (evaluation.model, evaluation.baseline) == approx((model, baseline), abs=0.001)
 
@@ -131,3 +132,5 @@ def test_planted_regimes_are_found_and_named(spark):
     labels = label_sessions(bars, frame(spark, index, INDEX_BARS)).orderBy("date").toPandas()
 
     assert (labels["regime"] == np.repeat(list(regimes), 80)).mean() > 0.85
+    assert (labels["regime"] != labels["regime"].shift()).sum() < 10
+    assert labels["confidence"].between(0, 1).all() and labels["confidence"].median() > 0.9

@@ -9,7 +9,7 @@ from marketlake.operators.indicators import to_silver
 from marketlake.plans.full_frames import extend_silver, rebuild_frames
 from marketlake.plans.silver import run_silver
 from marketlake.sources.lake import Lake
-from tests.builders import FIRST_DAY, april, daily_bars, data_files, raw_bar, raw_bars, values
+from tests.builders import FIRST_DAY, april, daily_bars, data_files, raw_bar, raw_bars
 from tests.compare import assert_same_rows
 
 

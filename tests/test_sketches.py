@@ -55,7 +55,8 @@ def test_heavy_tickers_stand_out_among_many_light_ones(spark):
         """CASE WHEN id % 100 = 0 THEN '' WHEN id % 100 > 66 THEN 'FLOOD'
                 WHEN id % 300 = 1 THEN 'LIGHT' ELSE string(id) END AS ticker""",
     )
-    assert values(sketches.heavy_tickers(feed), "year", "ticker", "year_rows", "estimated_rows") == [
+    heavy = sketches.heavy_tickers(feed)
+    assert values(heavy, "year", "ticker", "year_rows", "estimated_rows") == [
         (2024, "", 300_000, approx(3_000, abs=300)),
         (2024, "FLOOD", 300_000, approx(99_000, abs=300)),
     ]

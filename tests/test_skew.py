@@ -37,6 +37,12 @@ def test_positions_continue_across_ranges(rows):
     assert_same_rows(skew.with_position(rows, ["x", "id"], ["label"]), expected)
 
 
+def test_hot_keys_are_split_off_without_losing_a_row(rows):
+    ordinary, hot = skew.split_hot_keys(rows, "x", limit=1_000)
+    assert values(hot.select("x").distinct(), "x") == [(7.0,)]
+    assert ordinary.count() + hot.count() == rows.count()
+
+
 def test_salted_aggregates_cover_the_whole_key(rows):
     group = Window.partitionBy("x")
     assert_same_rows(

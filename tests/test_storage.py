@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from marketlake.sources.dated_table import BY_MONTH, DatedTable
 from marketlake.sources.lake import BronzeTable, Lake
 from marketlake.sources.layouts import read_any_layout
 from marketlake.sources.listing import list_parquet_files
-from marketlake.sources.scratch import shared_folder
+from marketlake.sources.scratch import materialize, materialized, shared_folder
 from tests.builders import FIRST_DAY, april, at, daily_bars, data_files, raw_bar, raw_bars, values
 from tests.crashes import Crash, crash_while_overwriting
 
@@ -29,8 +30,8 @@ def plant(table_path: str, *names: str) -> None:
 
 
 def test_bronze_has_one_file_of_provider_columns_per_padded_folder(spark, lake):
-    rows = [raw_bar("2024-04-05 23:59", f"S{n}", 1.0) for n in range(50)] + [raw_bar(None, "A", 1.0)]
-    lake.store_raw_bars(raw_bars(spark, *rows).repartition(4))
+    rows = [raw_bar("2024-04-05 23:59", f"S{n}", 1.0) for n in range(50)]
+    lake.store_raw_bars(raw_bars(spark, *rows, raw_bar(None, "A", 1.0)).repartition(4))
     ((folder, (name,)),) = data_files(lake.bronze.path).items()
     assert folder == "year=2024/month=04/day=05"
     stored = pq.read_schema(f"{lake.bronze.path}/{folder}/{name}")
@@ -80,7 +81,11 @@ def test_stray_and_unfinished_files_are_no_part_of_bronze(spark, lake):
 
 def test_a_real_folder_lists_like_an_inventory(spark, tmp_path):
     root = str(tmp_path / "my lake")
-    keys = ["a b.parquet", "year=2024/month=04/day=05/data.parquet", "year=2024/month=4/day=4/x/y.parquet"]
+    keys = [
+        "a b.parquet",
+        "year=2024/month=04/day=05/data.parquet",
+        "year=2024/month=4/day=4/x/y.parquet",
+    ]
     plant(f"{root}/bronze/stocks", *keys, "notes.txt")
     files = bronze_files(list_parquet_files(spark, root))
     assert values(files, "object_key", "date", "canonical") == [
@@ -134,6 +139,18 @@ def test_files_of_any_layout_are_read_alike(spark, tmp_path):
     ]
 
 
+def test_working_tables_lie_in_the_shared_folder_and_a_block_removes_only_its_own(spark):
+    def files(rows) -> list[Path]:
+        return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+    kept = files(materialize(spark.range(3)))
+    with materialized(spark.range(3)) as rows:
+        passing = files(rows)
+    shared = urlparse(shared_folder(spark)).path
+    assert passing and all(file.is_relative_to(shared) for file in kept + passing)
+    assert all(file.exists() for file in kept) and not any(file.exists() for file in passing)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
