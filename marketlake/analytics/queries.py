@@ -1,4 +1,7 @@
-"""Ready-made analyses of a folder of landed tables."""
+"""Ready-made analyses of a folder of landed tables.
+
+Those that keep a table replace the one at ``path``, or else make it in the session's shared folder.
+"""
 
 from datetime import date, datetime, time, timezone
 
@@ -87,10 +90,12 @@ def trend_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.reversals(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
-def screener_snapshot(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def screener_snapshot(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, path: str | None = None
+) -> DataFrame:
     """The stored snapshot of each symbol's latest indicators and market-wide RSI percentile."""
     snapshot = market.screener(clean_bars(spark, data_dir, CLOSES), as_of)
-    return replace_table(snapshot, scratch_path(spark, "screener"))
+    return replace_table(snapshot, path or scratch_path(spark, "screener"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,10 +178,11 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.return_quantiles(clean_bars(spark, data_dir, CLOSES))
 
 
-def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_symbols(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Estimated symbols traded per day, month, year and overall, from stored daily sketches."""
     daily = sketches.daily_symbol_sketches(Landing(spark, data_dir).bronze_bars)
-    return sketches.active_symbols(replace_table(daily, scratch_path(spark, "symbol-sketches")))
+    stored = replace_table(daily, path or scratch_path(spark, "symbol-sketches"))
+    return sketches.active_symbols(stored)
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

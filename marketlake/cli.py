@@ -13,7 +13,7 @@ from marketlake.functions.periods import DEFAULT_PERIOD, PERIODS
 from marketlake.plans.adoption import import_bronze
 from marketlake.plans.backfill import backfill
 from marketlake.plans.compaction import compact_bronze
-from marketlake.plans.full_frames import extend_silver
+from marketlake.plans.full_frames import extend_silver, rebuild_frames
 from marketlake.plans.ingest import ingest_day
 from marketlake.plans.refresh import bootstrap, catch_up, refresh
 from marketlake.plans.repair import apply_late_corrections
@@ -41,6 +41,7 @@ _OPTIONS = {
     "as_of": {**_REQUIRED_DATE, "required": False, "help": "default: today at the exchange"},
     "first": _REQUIRED_DATE,
     "last": _REQUIRED_DATE,
+    "through": _REQUIRED_DATE,
     "fetched_since": _REQUIRED_DATE,
     "period": {"choices": PERIODS, "default": DEFAULT_PERIOD},
     "mode": {"choices": SILVER_MODES, "default": DEFAULT_SILVER_MODE},
@@ -60,6 +61,7 @@ _COMMANDS = {
     "backfill": (backfill, ["landing", "lake", "period", "as_of", "max_days"]),
     "silver": (run_silver, ["lake", "mode", "as_of"]),
     "extend": (extend_silver, ["lake", "as_of"]),
+    "rebuild-frames": (rebuild_frames, ["lake", "through"]),
     "restate": (apply_late_corrections, ["landing", "lake", "fetched_since"]),
     "bootstrap": (bootstrap, ["landing", "lake", "as_of"]),
     "top-up": (top_up, ["landing", "lake", "fetched_since"]),

@@ -9,6 +9,7 @@ from marketlake.functions.numbers import is_finite
 from marketlake.functions.windows import history
 from marketlake.models.features import log_ratio
 from marketlake.schemas import BAR_KEY
+from marketlake.sources.scratch import materialize
 
 SPIKE_FACTOR = 20
 
@@ -26,10 +27,11 @@ def score_bars(bars: DataFrame) -> DataFrame:
     check the scores by and plays no part in them.
     """
     measures = _measures()
-    measured = _with_neighbours(bars).withColumns(measures)
+    described = _with_neighbours(bars).withColumns({"spike": _is_spike(), **measures})
+    measured = materialize(described.select(*BAR_KEY, "spike", *measures))
     learned = measured.agg(*map(_describe, measures)).first()
     score = sum(_surprise(name, learned[name]) for name in measures)
-    return measured.select(*BAR_KEY, _is_spike().alias("spike"), score.alias("score"))
+    return measured.select(*BAR_KEY, "spike", score.alias("score"))
 
 
 def _with_neighbours(bars: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from marketlake.functions.numbers import finite_or
 from marketlake.functions.windows import history
 from marketlake.models.features import Evaluation, feature_vector, log_ratio
 from marketlake.operators.indicators import BAND_BARS, add_indicators
-from marketlake.schemas import BAR_KEY, INDICATORS
+from marketlake.schemas import BAR_KEY
 from marketlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -25,12 +25,7 @@ def train_and_evaluate(bars: DataFrame, split: date, model_path: str) -> Evaluat
     The metric is the area under the ROC curve, and the baseline ranks bars by their daily return.
     With nothing to learn from, no model is saved and every chance is one half.
     """
-    cases = materialize(_cases(bars)).select(
-        "*",
-        F.col("went_up").cast("double").alias("label"),
-        finite_or(F.col("daily_return"), 0.0).alias("baseline"),
-        _features(),
-    )
+    cases = materialize(_cases(bars))
     training = cases.where(F.col("next_date") < split)
     held_out = cases.where(F.col("date") >= split)
     if training.isEmpty():
@@ -39,6 +34,7 @@ def train_and_evaluate(bars: DataFrame, split: date, model_path: str) -> Evaluat
         model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(training)
         model.write().overwrite().save(model_path)
         scored = _with_chance(held_out, model)
+    scored = materialize(scored.select(*BAR_KEY, "went_up", "label", "baseline", "p_up"))
     evaluation = Evaluation(
         "area under the ROC curve",
         *_areas_under_curve(scored),
@@ -79,7 +75,13 @@ def _cases(bars: DataFrame) -> DataFrame:
         add_indicators(bars)
         .withColumns(following)
         .where((F.col("bar_number") >= BAND_BARS) & F.col("next_date").isNotNull())
-        .select(*BAR_KEY, *following, "close", *INDICATORS)
+        .select(
+            *BAR_KEY,
+            *following,
+            F.col("went_up").cast("double").alias("label"),
+            finite_or(F.col("daily_return"), 0.0).alias("baseline"),
+            _features(),
+        )
     )
 
 

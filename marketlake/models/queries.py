@@ -1,6 +1,7 @@
 """Ready-made runs of the models on a folder of landed tables.
 
-Trained models and side tables go to the session's shared folder, and metrics to the log.
+Trained models and side tables go to ``path``, or else to the session's shared folder. Metrics go to
+the log.
 """
 
 from datetime import date
@@ -21,20 +22,20 @@ HELD_OUT_FROM = date(AS_OF.year, 1, 1)
 
 
 def next_bar_direction(
-    spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM, path: str | None = None
 ) -> DataFrame:
     """The learned chance that each held-out bar's next close is higher, beside the outcome."""
     bars = clean_bars(spark, data_dir, CLOSES)
-    path = scratch_path(spark, "direction-model")
+    path = path or scratch_path(spark, "direction-model")
     return direction.train_and_evaluate(bars, split, path).predictions
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM, path: str | None = None
 ) -> DataFrame:
     """The forecast five-bar volatility of each held-out bar, beside a baseline and the outcome."""
     bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
-    path = scratch_path(spark, "volatility-model")
+    path = path or scratch_path(spark, "volatility-model")
     return volatility.train_and_evaluate(bars, split, path).predictions
 
 
@@ -48,11 +49,13 @@ def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.segment_symbols(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
 
 
-def return_factors(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def return_factors(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, path: str | None = None
+) -> DataFrame:
     """Each stock's exposure to the three factors that explain most of this year's returns."""
     bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
     factors = principal_factors(year_to_date_vectors(bars, as_of))
-    replace_table(factors.values, scratch_path(spark, "factor-values"))
+    replace_table(factors.values, path or scratch_path(spark, "factor-values"))
     return factors.loadings
 
 

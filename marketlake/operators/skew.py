@@ -42,38 +42,24 @@ def for_skewed_join(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
-def with_running_total(
-    rows: DataFrame, name: str, weight: Column, order: Sequence[str], groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add the running total of ``weight`` within each group, and the ``group_total``.
+def with_position(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Number each group's rows from 1 as ``position``; ``group_total`` is how many it has.
 
-    A window would pass each group through one task. Here the rows are cut into ranges, each range
-    is summed on its own, and only the ranges' subtotals meet. ``order`` must be unique within a
-    group, and ``groups`` not null. The ranges come from sampling, so a written table pins them.
+    ``order`` must be unique within a group, and ``groups`` not null.
     """
-    ranges = rows.repartitionByRange(*groups, *order)
-    ranges = materialize(ranges.withColumns({"range_id": F.spark_partition_id(), "weight": weight}))
-    group = Window.partitionBy(*groups)
-    offsets = (
-        ranges.groupBy(*groups, "range_id")
-        .agg(F.sum("weight").alias("subtotal"))
-        .select(
-            *groups,
-            "range_id",
-            (F.sum("subtotal").over(group.orderBy("range_id")) - F.col("subtotal")).alias("offset"),
-            F.sum("subtotal").over(group).alias("group_total"),
-        )
-    )
-    in_range = Window.partitionBy(*groups, "range_id").orderBy(*order)
-    total = F.col("offset") + F.sum("weight").over(in_range)
-    return ranges.join(offsets, [*groups, "range_id"]).select(
-        *rows.columns, total.alias(name), "group_total"
-    )
+    position = F.col("offset") + F.col("row_id") - F.col("first_row_id") + 1
+    ranges = _in_ranges(rows, F.lit(1), order, groups)
+    return ranges.select(*rows.columns, position.alias("position"), "group_total")
 
 
-def with_position(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Number each group's rows from 1 as ``position``; ``group_total`` is how many it has."""
-    return with_running_total(rows, "position", F.lit(1), order, groups)
+def with_running_total(
+    rows: DataFrame, name: str, weight: Column, order: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
+    """As :func:`with_position`, with each row counting as much as its ``weight``."""
+    in_range = Window.partitionBy(*groups, "range_id").orderBy("row_id")
+    total = F.col("offset") + F.sum(weight).over(in_range)
+    ranges = _in_ranges(rows, weight, order, groups)
+    return ranges.select(*rows.columns, total.alias(name), "group_total")
 
 
 def with_group_aggregates(
@@ -129,3 +115,27 @@ def repeat_rows(rows: DataFrame, copies: str, chunk: int = _COPIES_PER_CHUNK) ->
         .withColumn("copy", F.explode(F.array_repeat(F.lit(True), in_chunk)))
         .drop(copies, "done", "copy")
     )
+
+
+def _in_ranges(
+    rows: DataFrame, weight: Column, order: Sequence[str], groups: Sequence[str]
+) -> DataFrame:
+    """The rows cut into sorted ranges, each with its group's weight in earlier ones as ``offset``.
+
+    A window would pass each group through one task. Here only the ranges' subtotals meet. The
+    ranges come from sampling, so a written table pins them.
+    """
+    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    ids = {"range_id": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
+    ranges, group = materialize(ordered.withColumns(ids)), Window.partitionBy(*groups)
+    offsets = (
+        ranges.groupBy(*groups, "range_id")
+        .agg(F.sum(weight).alias("subtotal"), F.min("row_id").alias("first_row_id"))
+        .withColumns(
+            {
+                "offset": F.sum("subtotal").over(group.orderBy("range_id")) - F.col("subtotal"),
+                "group_total": F.sum("subtotal").over(group),
+            }
+        )
+    )
+    return ranges.join(offsets, [*groups, "range_id"])

@@ -34,6 +34,8 @@ def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scan_names(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.load(
+    """Spark would size the tasks by the files' bytes, of which none is read here."""
+    files = spark.read.load(
         path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{DATA_SUFFIX}"
     )
+    return files.coalesce(spark.sparkContext.defaultParallelism)

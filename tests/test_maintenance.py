@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.analytics.queries import screener_snapshot
 from marketlake.functions.clock import on_or_before
 from marketlake.operators.feed import usable_quotes
 from marketlake.operators.indicators import to_silver
@@ -116,6 +117,12 @@ def test_quarantine_accounts_for_every_row_and_a_rerun_replaces_it(spark, odd_di
     assert values(result.clean, "symbol") == [("A",)]
 
 
+def test_a_snapshot_replaces_the_one_before(spark, odd_dir, tmp_path):
+    for day in (5, 1):
+        screener_snapshot(spark, odd_dir, april(day), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).agg(F.max("date")).first()[0] == april(1)
+
+
 def test_adding_later_deliveries_equals_rebuilding_the_revisions(spark, odd_dir, tmp_path):
     feed, table = Landing(spark, odd_dir).quote_feed, revision_table(spark, str(tmp_path))
     update_revisions(table, feed.where(on_or_before("fetched_at", april(3))))
