@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -97,11 +97,23 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (job, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0].replace("``", ""))
+        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         for option in options:
             command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+        if job is export_query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = _query_catalogue()
     return parser
 
 
+def _query_catalogue() -> str:
+    lines = (f"  {name:26}{_summary(query)}" for name, query in sorted(named_queries().items()))
+    return "\n".join(["queries:", *lines])
+
+
+def _summary(job: Callable) -> str:
+    return job.__doc__.splitlines()[0].replace("``", "")
+
+
 def _plain(value: object) -> object:
     return dataclasses.asdict(value) if dataclasses.is_dataclass(value) else str(value)

@@ -8,6 +8,7 @@ def import_bronze(lake: Lake, source: str) -> None:
     """Store the raw bars of Parquet files of any layout as the lake's bronze days.
 
     ``source`` may be a flat export or an older lake, such as one that pandas wrote with nanosecond
-    dates, which Spark cannot scan as they are. It is only read. Days that it lacks are untouched.
+    dates, which Spark cannot scan as they are. It is only read. Days that it lacks are untouched,
+    and a row without a readable date belongs to no day and is not stored.
     """
     lake.store_raw_bars(read_any_layout(lake.spark, source))

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.clock import local_date
 from marketlake.operators.feed import is_usable
@@ -14,6 +15,9 @@ from marketlake.streaming.job import StreamJob, merge_once
 _COUNTS = ("deliveries", "unusable", "late")
 WINDOWS = struct(window_start=INSTANT, **dict.fromkeys(_COUNTS, LONG), date=DATE)
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = 4
+
 
 class FeedHealth(StreamJob):
     """Counts deliveries, unusable rows and late rows in hours that start every 15 minutes.
@@ -26,6 +30,19 @@ class FeedHealth(StreamJob):
         """The counts of every window that has a delivery."""
         return self._table("health", WINDOWS)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with few state partitions, since every increment writes a file for each of them.
+
+        A stream takes their number from the session at its start; the setting is then put back.
+        """
+        settings = stream.sparkSession.conf
+        before = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS)
+        try:
+            return super().start(stream, every)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, before)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         after_its_day = local_date("fetched_at") > local_date("bar_ts")
         counts = stream.groupBy(F.window("fetched_at", "60 minutes", "15 minutes")).agg(

@@ -143,6 +143,18 @@ def test_the_command_line_reports_success(landing, lake, capsys):
     assert bronze["dates_written"] == silver["rows_loaded"] == lake.silver.read().count() == 4
 
 
+def test_the_command_line_lists_the_queries_and_exports_one(spark, landing, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "top_movers" in capsys.readouterr().out
+
+    output = str(tmp_path / "symbols")
+    command = ["query", "--landing", landing.folder, "--name", "first_symbols", "--output", output]
+    assert run_command(capsys, *command)[0] == 0
+    assert "PATH_ALREADY_EXISTS" in run_command(capsys, *command)[1]["error"]
+    assert spark.read.parquet(output).count() == 5
+
+
 def test_a_lake_that_pandas_wrote_is_imported_and_gives_silver(tmp_path, lake, capsys):
     for day, volumes in ((4, [7, 8]), (5, [9, None])):
         folder = tmp_path / f"old/year=2024/month=04/day=0{day}"

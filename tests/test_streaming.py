@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from marketlake.definitions import sql_definition
 from marketlake.operators.cleaning import clean
 from marketlake.operators.indicators import to_silver
+from marketlake.plans.silver import run_silver
 from marketlake.schemas import BRONZE_BARS
 from marketlake.sources.dated_table import BY_DAY
 from marketlake.sources.landing import TABLE_SCHEMAS, Landing
@@ -18,6 +19,7 @@ from marketlake.streaming.bars import BronzeIngest, LatestBars, LiveSilver
 from marketlake.streaming.health import FeedHealth
 from marketlake.streaming.intraday import IntradayCandles, PollingSpells
 from marketlake.streaming.job import StreamJob
+from marketlake.streaming.launch import STREAM_JOBS, run_stream, stream_job
 from marketlake.streaming.replay import follow, replay
 from tests.builders import arrow, data_files, frame, listed, quote, raw_bar, values
 from tests.compare import assert_same_rows, run_sql
@@ -87,6 +89,45 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_pat
     assert_same_rows(job.read(), run_sql(sql_definition("stream_latest_bars"), odd_dir))
 
 
+def test_every_job_can_be_started_by_name_on_one_lake(spark, tmp_path, lake):
+    tables = {
+        "listings": listed("A"),
+        "bronze_bars": [raw_bar("2024-04-03", "A", 10.0), raw_bar("2024-04-04", "A", 11.0)],
+        "quote_feed": [
+            quote(1, "A.NS", "2024-04-05 10:00", "2024-04-05 10:00", 20.0),
+            quote(2, "A.NS", "2024-04-05", "2024-04-05 20:30", 21.0),
+            quote(3, "A.NS", "2024-04-05", "2024-04-06 20:30", 22.0),
+        ],
+    }
+    landing = Landing(spark, str(tmp_path / "landing"))
+    for table, rows in tables.items():
+        pq.write_to_dataset(arrow(rows, TABLE_SCHEMAS[table]), landing.path(table))
+    run_silver(lake, "backfill", bronze=landing.bronze_bars)
+
+    for name in STREAM_JOBS:
+        run_stream(landing, lake, name)
+
+    assert {name: stream_job(landing, lake, name).read().count() for name in STREAM_JOBS} == {
+        "bronze": 3,
+        "latest-bars": 1,
+        "silver": 2,
+        "candles": 1,
+        "feed-health": 12,
+        "polling-spells": 1,
+        "band-alerts": 1,
+        "revision-alerts": 1,
+    }
+
+
+def test_feed_health_keeps_its_small_state_in_few_partitions(spark, odd_dir, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 200})
+    stream = replay(Landing(spark, odd_dir), "quote_feed", increments=1)
+    query = FeedHealth(spark, str(tmp_path)).start(stream)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_streamed_bronze_has_the_layout_of_the_daily_load(spark, lake):
     job = BronzeIngest(spark, lake.root, frame(spark, listed("A", "A"), TABLE_SCHEMAS["listings"]))
     Path(lake.root).mkdir()
