@@ -1,8 +1,9 @@
 """Working storage that outlives the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from marketlake.sources.parquet import create_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, named by ``spark.checkpoint.dir``, that every executor can reach.
@@ -20,12 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _single_machine_folder()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -51,5 +53,17 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def working_tables() -> Iterator[Store]:
+    """Give a function like :func:`materialize` whose tables are removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="marketlake-")
+
+
 def _scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     return OwnedFolder(spark, f"{shared_folder(spark)}/marketlake", label)
