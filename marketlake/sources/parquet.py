@@ -3,13 +3,6 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
-# Parquet pages carry their own checksums. On a local disk Hadoop would add a second, ".crc" file
-# to each data file; these options turn that off and have no effect on other file systems.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer for ``rows``.
@@ -21,12 +14,12 @@ def writer(rows: DataFrame) -> DataFrameWriter:
         for field in rows.schema
         if isinstance(field.dataType, DoubleType)
     }
-    return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES, **no_dictionary)
+    return rows.write.format("parquet").options(**no_dictionary)
 
 
-def create_table(rows: DataFrame, path: str) -> DataFrame:
+def create_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` to a path that must be new, and return them as read back."""
-    writer(rows).save(path)
+    writer(rows).save(path, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -35,12 +35,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _scratch_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and continue from there.
 
     Unlike a checkpoint, a table is read by column and tells the planner its true size.
+    ``options`` go to the Parquet writer.
     """
-    return create_table(rows, scratch_path(rows.sparkSession, "rows"))
+    return create_table(rows, scratch_path(rows.sparkSession, "rows"), **options)
 
 
 @contextmanager
