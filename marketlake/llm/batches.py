@@ -1,6 +1,6 @@
 """What tasks use to work on a batch of texts as flat arrays instead of word by word."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Generic, TypeVar
 
@@ -37,18 +37,20 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], text_col: str, result_type
     """A column computed by ``kernel``, which is given the texts a slice at a time and no nulls."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in slices(texts)])
+        parts = row_slices([pa.record_batch({"text": texts})], "text")
+        return pa.concat_arrays([kernel(part["text"]) for part in parts])
 
     # Marked so that the optimizer never copies the call into a filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text_or_empty(text_col))
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts of about ``SLICE_BYTES``, which bounds a kernel's working arrays."""
-    starts = utf8_bytes(texts)[1][:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
-    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield texts[start:end]
+def row_slices(rows: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``SLICE_BYTES`` of text, which bounds a kernel's arrays."""
+    for batch in rows:
+        starts = utf8_bytes(batch[text_col])[1][:-1]
+        cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield batch[start:end]
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.groups import with_group_totals
-from marketlake.llm.tables import Store
+from marketlake.sources.scratch import Store
 
 
 def with_components(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:

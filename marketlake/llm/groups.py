@@ -63,29 +63,27 @@ class SaltedGroups:
     """
 
     def __init__(self, rows: DataFrame, key: Column, order: Sequence[str]):
-        self._order = order
-        self._part = spare_name(rows, "part")
         salt = share_of(F.struct(*order), _RANK_SALTS)
-        self._rows = rows.withColumn(self._part, F.struct(key.alias("key"), salt.alias("salt")))
-        self._parts = materialize(self._rows.groupBy(F.col(self._part).alias("part")).count())
+        self._order, self._part = order, F.struct(key.alias("key"), salt.alias("salt"))
+        self._parts = materialize(rows.groupBy(self._part.alias("part")).count())
 
     def sizes(self) -> DataFrame:
         """Each ``key`` with its number of ``rows``."""
         return self._parts.groupBy(F.col("part.key").alias("key")).agg(F.sum("count").alias("rows"))
 
-    def numbered(self, name: str, facts: DataFrame | None = None) -> DataFrame:
-        """The rows with a struct ``name``: their ``rank`` from 0, and their key's ``facts``."""
+    def numbered(self, rows: DataFrame, name: str, facts: DataFrame | None = None) -> DataFrame:
+        """Add a struct ``name`` to the counted rows: their ``rank`` from 0, and their key's facts."""
         earlier = Window.partitionBy("key").orderBy("part.salt")
         parts = self._parts.withColumn("key", F.col("part.key")).withColumn(
             "rank", F.sum("count").over(earlier) - F.col("count")
         )
         if facts is not None:
             parts = parts.join(facts, "key")
+        part, place = spare_name(rows, "part"), spare_name(rows, "place")
         fields = parts.drop("part", "key", "count").columns
-        parts = parts.select(F.col("part").alias(self._part), F.struct(*fields).alias(name))
+        parts = parts.select(F.col("part").alias(part), F.struct(*fields).alias(name))
 
-        place = spare_name(self._rows, "place")
-        within = Window.partitionBy(self._part).orderBy(*self._order, content_hash(self._rows))
-        rows = self._rows.withColumn(place, F.row_number().over(within) - 1).join(parts, self._part)
+        within = Window.partitionBy(part).orderBy(*self._order, content_hash(rows))
+        placed = rows.withColumn(part, self._part).withColumn(place, F.row_number().over(within) - 1)
         ranked = F.col(name).withField("rank", F.col(name)["rank"] + F.col(place))
-        return rows.withColumn(name, ranked).drop(self._part, place)
+        return placed.join(parts, part).withColumn(name, ranked).drop(part, place)

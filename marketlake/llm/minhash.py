@@ -24,15 +24,8 @@ from pyspark.sql import functions as F
 from marketlake.llm import batches
 from marketlake.llm.components import with_components
 from marketlake.llm.groups import in_tiles, share_of, with_group_totals
-from marketlake.llm.tables import (
-    Store,
-    broadcast_if_small,
-    content_hash,
-    spare_name,
-    with_fields,
-    working_tables,
-)
-from marketlake.sources.scratch import materialize
+from marketlake.llm.tables import broadcast_if_small, content_hash, spare_name, with_fields
+from marketlake.sources.scratch import Store, materialize, working_tables
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 512

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.groups import SaltedGroups
-from marketlake.llm.tables import Store, spare_name, text_or_empty, working_tables
-from marketlake.sources.scratch import materialize
+from marketlake.llm.tables import spare_name, text_or_empty
+from marketlake.sources.scratch import Store, materialize, working_tables
 
 _TOLERANCE = 1e-9
 _STEPS_PER_JOB = 8
@@ -64,7 +64,8 @@ def balance_sources(
     fact = F.col(name)
     copies = F.call_function("div", fact["copies"] + fact["rank"], fact["rows"])
     columns = {field: fact[field] for field in ("source_size", "target", "rate")}
-    return by_cell.numbered(name, plan).withColumns({**columns, "copies": copies}).drop(name)
+    numbered = by_cell.numbered(docs, name, plan)
+    return numbered.withColumns({**columns, "copies": copies}).drop(name)
 
 
 def mix_documents(

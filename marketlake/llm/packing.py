@@ -1,60 +1,22 @@
-"""Packing documents into training sequences by shortest-pack-first (Krell et al., 2021).
+"""Packing documents into training sequences: cut into pieces, place those, and assemble them."""
 
-The plan is made on the histogram of lengths, whose size depends on the capacity alone. It says how
-many sequences follow each pattern of lengths, and pieces find their slots by rank within a length.
-"""
-
-import heapq
-from collections import Counter
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from marketlake.llm import batches
 from marketlake.llm.groups import SaltedGroups
+from marketlake.llm.pack_plan import Lot, Slot, plan_packs
 from marketlake.llm.pretokens import ID_TYPE, PretokenEncoder
 from marketlake.llm.tables import spare_name, text_or_empty
+from marketlake.schemas import LONG, struct
+from marketlake.sources.scratch import materialize
 
-_SLOT_FIELDS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "offset")
-
-
-class Pattern(NamedTuple):
-    """So many ``sequences`` each hold ``used`` ids: the ``runs`` of (length, repeats) in order."""
-
-    used: int
-    runs: tuple[tuple[int, int], ...]
-    sequences: int
-
-    def plus(self, length: int, repeats: int, sequences: int) -> "Pattern":
-        """The pattern of those ``sequences`` that take ``repeats`` more pieces of a length."""
-        runs = Counter(dict(self.runs)) + Counter({length: repeats})
-        return Pattern(self.used + length * repeats, tuple(runs.items()), sequences)
-
-
-def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Place the lengths, longest first, each into the emptiest sequences that have room for it.
-
-    A length adds two patterns at most, so there are never more than twice ``capacity``.
-    """
-    patterns: list[Pattern] = []
-    for length in sorted(histogram, reverse=True):
-        left = histogram[length]
-        while left:
-            if patterns and patterns[0].used + length <= capacity:
-                shortest = heapq.heappop(patterns)
-                repeats, sequences = 1, min(left, shortest.sequences)
-                if rest := shortest.sequences - sequences:
-                    heapq.heappush(patterns, shortest._replace(sequences=rest))
-            else:
-                shortest, repeats = Pattern(0, (), 0), min(left, capacity // length)
-                sequences = left // repeats
-            heapq.heappush(patterns, shortest.plus(length, repeats, sequences))
-            left -= repeats * sequences
-    return sorted(patterns, reverse=True)
+_PIECE = struct(start=LONG, length=LONG, doc_tokens=LONG, ids=BinaryType())
 
 
 def cut_pieces(
@@ -65,7 +27,7 @@ def cut_pieces(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Tokenize each row, append ``end_id`` and cut after every ``capacity`` ids.
+    """Tokenize each row, append ``end_id`` and store it cut after every ``capacity`` ids.
 
     A piece has its document's id, ``start``, ``length``, ``doc_tokens`` and ``ids``, which are
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Repeated rows
@@ -91,45 +53,53 @@ def cut_pieces(
         )
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            done = 0
-            for texts in batches.slices(batch[1]):
-                yield pieces_of(batch[0].slice(done, len(texts)), texts)
-                done += len(texts)
+        return (pieces_of(*batch.columns) for batch in batches.row_slices(rows, "text"))
 
-    schema = docs.select(id_col).schema.toNullable()
-    for name in ("start", "length", "doc_tokens"):
-        schema.add(name, "long")
-    return docs.select(id_col, text_or_empty(text_col)).mapInArrow(cut, schema.add("ids", "binary"))
+    schema = struct(docs.select(id_col).schema.toNullable(), _PIECE)
+    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    return materialize(texts.mapInArrow(cut, schema), compression="zstd")
 
 
-def place_pieces(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, both gapless from 0, to stored pieces.
+def place_pieces(
+    pieces: DataFrame,
+    capacity: int,
+    max_padding: float = 0.02,
+    id_col: str = "doc_id",
+    digest: Callable[[Column], Column] = lambda ids: ids,
+) -> DataFrame:
+    """Add ``sequence_id`` and ``offset``, both gapless from 0, by shortest-pack-first.
 
-    ``pieces`` is read twice. It needs the id, ``start`` and a ``length`` from 1 to ``capacity``.
-    Every row gets a place of its own, also where lengths tie or rows repeat. No pieces, no rows.
+    A piece is cut again only if padding would otherwise pass the share ``max_padding``. Every id
+    gets a place of its own, also where lengths tie or rows repeat, and no pieces give no rows. The
+    result has ``digest(ids)`` for its ids, which spares shuffling them if a checksum is enough.
     """
-    by_length = SaltedGroups(pieces, F.col("length"), [id_col, "start"])
+    length = F.col("length")
+    by_length = SaltedGroups(pieces, length, [id_col, "start"])
     histogram = dict(by_length.sizes().limit(capacity + 1).collect())
     if not histogram.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-
-    place, slot = spare_name(pieces, "piece"), spare_name(pieces, "slot")
-    slots = np.array(list(_slots(shortest_pack_first(histogram, capacity))), np.int64)
-    slots = pa.table(list(slots.reshape(-1, len(_SLOT_FIELDS)).T), names=_SLOT_FIELDS)
-    slots = pieces.sparkSession.createDataFrame(slots).select(F.struct("*").alias(slot))
-    rank = F.col(place)["rank"]
-    length, first_rank, end_rank, repeats, first_sequence, offset = (
-        F.col(slot)[field] for field in _SLOT_FIELDS
-    )
-    fits = (F.col("length") == length) & (rank >= first_rank) & (rank < end_rank)
-    placed = by_length.numbered(place).join(F.broadcast(slots), fits)
+    lots, slots = plan_packs(histogram, capacity, max_padding)
+
+    ids, at_risk = F.col("ids"), length.isin({lot.whole for lot in lots if lot.skip})
+    names = {stem: spare_name(pieces, stem) for stem in ("uncut", "piece", "lot", "slot")}
+    uncut, piece, lot, slot = map(F.col, names.values())
+    slim = {names["uncut"]: F.when(~at_risk, digest(ids)), "ids": F.when(at_risk, ids)}
+    ranked = by_length.numbered(pieces.withColumns(slim), names["piece"])
+    parts = _join_by_rank(ranked, length, piece["rank"], lots, Lot._fields, names["lot"])
+    rank = piece["rank"] - lot["first_rank"] + lot["new_rank"]
+    placed = _join_by_rank(parts, lot["length"], rank, slots, Slot._fields, names["slot"])
+
+    turn, width = rank - slot["first_rank"], ID_TYPE.itemsize
+    bounds = (value.cast("int") for value in (lot["skip"] * width + 1, lot["length"] * width))
     return placed.withColumns(
         {
-            "sequence_id": first_sequence + F.call_function("div", rank - first_rank, repeats),
-            "offset": offset + (rank - first_rank) % repeats * length,
+            "start": F.col("start") + lot["skip"],
+            "length": lot["length"],
+            "ids": F.coalesce(uncut, digest(F.substring(ids, *bounds))),
+            "sequence_id": slot["first_sequence"] + F.call_function("div", turn, slot["repeats"]),
+            "offset": slot["offset"] + turn % slot["repeats"] * slot["length"],
         }
-    ).drop(place, slot)
+    ).drop(*names.values())
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -153,14 +123,13 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
-def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
-    """For each run of each pattern, the ranks of the pieces that fill it and where they go."""
-    ranks, first_sequence = Counter(), 0
-    for pattern in patterns:
-        offset = 0
-        for length, repeats in pattern.runs:
-            first_rank = ranks[length]
-            ranks[length] += repeats * pattern.sequences
-            yield length, first_rank, ranks[length], repeats, first_sequence, offset
-            offset += length * repeats
-        first_sequence += pattern.sequences
+def _join_by_rank(
+    rows: DataFrame, length: Column, rank: Column, plan: list, fields: Sequence[str], name: str
+) -> DataFrame:
+    """Add, as struct ``name``, each entry of a plan that covers a row's length and rank."""
+    columns = np.array(plan, np.int64).reshape(-1, len(fields)).T
+    entries = rows.sparkSession.createDataFrame(pa.table(list(columns), names=fields))
+    entry = F.col(name)
+    covers = (rank - entry["first_rank"]).between(0, entry["count"] - 1)
+    entries = F.broadcast(entries.select(F.struct("*").alias(name)))
+    return rows.join(entries, (length == entry[fields[0]]) & covers)

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from marketlake.llm import batches
 from marketlake.llm.components import with_components
 from marketlake.llm.groups import in_tiles, share_of, with_group_totals
-from marketlake.llm.tables import bounded_sample, working_tables
+from marketlake.llm.tables import bounded_sample
 from marketlake.llm.vectors import as_matrix, count_and_width, vectors_by_id
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, working_tables
 
 _SCORES_AT_ONCE = 1_000_000
 

@@ -71,9 +71,10 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs, capacity = Corpus(spark, sf_dir).documents, corpus.SEQUENCE_TOKENS
     pieces = cut_pieces(docs, default_tokenizer_path(), capacity, corpus.END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return place_pieces(materialize(digests), capacity)
+    placed = place_pieces(pieces, capacity, digest=F.crc32).withColumnRenamed("ids", "ids_crc32")
+    return placed.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlake.llm import batches
 from marketlake.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf, fit_crf
@@ -34,6 +35,16 @@ TAGGED = "tagged"
 
 _KINDS = [*PATTERNS, TAGGED]
 _SHORTEST_TAGGED = 8
+_EXAMPLES = pa.schema(
+    {
+        "draw": pa.float64(),
+        "text": pa.string(),
+        "spans": pa.list_(pa.list_(pa.int64())),
+        "file_kind": pa.int64(),
+    }
+)
+# An excerpt has the file features of its document, unless it stands for a file of its own.
+_OWN_FILE = -1
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -58,30 +69,23 @@ def fit_secret_tagger(
     """
     total = docs.count()
     per_doc = -(-examples // max(min(total, sample_docs), 1))
-    sample = docs.select(uniform_draw(id_col, text_col).alias("draw"), text_or_empty(text_col))
+    sample = docs.select(uniform_draw(id_col, text_col), text_or_empty(text_col)).toDF("draw", "text")
     sample = sample.where(F.col("draw") * total < sample_docs)
 
     def excerpts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            draws = iter(batch[0].to_pylist())
-            for texts in batches.slices(batch[1]):
-                file_kinds = tokenize(texts).file_kinds
-                described = zip(texts.to_pylist(), _matched(texts), file_kinds, draws)
-                made = [
-                    (draw, text, spans, -1 if own_file else kind)
-                    for whole, known, kind, draw in described
-                    for text, spans, own_file in examples_from(
-                        whole, sorted({span[1:] for span in known}), per_doc, Random(draw)
-                    )
-                ]
-                kinds = (pa.float64(), pa.string(), pa.list_(pa.list_(pa.int64())), pa.int64())
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*made), kinds)]
-                yield pa.record_batch(columns, names=["draw", "text", "spans", "file_kind"])
-
-    schema = "draw double, text string, spans array<array<long>>, file_kind long"
-    chosen = sample.mapInArrow(excerpts, schema).orderBy("draw", "text").limit(examples).toArrow()
+        for batch in batches.row_slices(rows, "text"):
+            matches, kinds, made = _matched(batch["text"]), tokenize(batch["text"]).file_kinds, []
+            for row, known, kind in zip(batch.to_pylist(), matches, kinds):
+                spans, random = sorted({span[1:] for span in known}), Random(row["draw"])
+                for example in examples_from(row["text"], spans, per_doc, random):
+                    file_kind = _OWN_FILE if example.own_file else kind
+                    made.append(row | example._asdict() | {"file_kind": file_kind})
+            yield pa.RecordBatch.from_pylist(made, _EXAMPLES)
+
+    made = sample.mapInArrow(excerpts, from_arrow_schema(_EXAMPLES))
+    chosen = made.orderBy("draw", "text").limit(examples).toArrow()
     tokens, kinds = tokenize(chosen["text"].combine_chunks()), chosen["file_kind"].to_numpy()
-    tokens = replace(tokens, file_kinds=np.where(kinds < 0, tokens.file_kinds, kinds))
+    tokens = replace(tokens, file_kinds=np.where(kinds == _OWN_FILE, tokens.file_kinds, kinds))
     tags = _true_tags(tokens, chosen["text"].to_pylist(), chosen["spans"].to_pylist())
     return fit_crf(tokens.features(), tags, tokens.offsets, TABLE_SIZE)
 

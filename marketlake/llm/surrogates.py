@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.personal_data import GIVEN_NAME, let, may_hold_personal_data, parse
 from marketlake.llm.surrogate_values import in_layout_of, propose
-from marketlake.llm.tables import Store, broadcast_if_small, spare_name, with_fields, working_tables
-from marketlake.sources.scratch import materialize
+from marketlake.llm.tables import broadcast_if_small, spare_name, with_fields
+from marketlake.sources.scratch import Store, materialize, working_tables
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

@@ -1,26 +1,12 @@
-"""DataFrame helpers: working tables, checked broadcasts, samples and clash-free columns."""
-
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+"""DataFrame helpers: checked broadcasts, samples and clash-free columns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.sources.scratch import materialized
-
-Store = Callable[[DataFrame], DataFrame]
-
 BROADCAST_ROWS = 1_000_000
 _DRAWS = 2**53
 
 
-@contextmanager
-def working_tables() -> Iterator[Store]:
-    """Give a function that stores rows in the shared folder until the block ends."""
-    with ExitStack() as tables:
-        yield lambda rows: tables.enter_context(materialized(rows))
-
-
 def broadcast_if_small(stored: DataFrame, entries: int | None = None) -> DataFrame:
     """Mark a narrow, stored table for broadcast if it is small. A larger one is joined by shuffle.
 

@@ -73,7 +73,7 @@ def with_token_counts(
     spark = docs.sparkSession
     encoder = batches.PerWorker(spark, PretokenEncoder(tokenizer_path, cache_entries))
     texts = docs.sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=1)
-    texts = texts.select(text_or_empty(text_col)).repartition(_SAMPLE_TASKS)
+    texts = texts.select(text_or_empty(text_col).alias("text")).repartition(_SAMPLE_TASKS)
     table = batches.PerWorker(spark, _frequent_lengths(texts, encoder, slot_bits))
 
     def count(texts: pa.Array) -> pa.Array:
@@ -98,11 +98,9 @@ def _frequent_lengths(
 
     def nominate(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = []
-        for batch in rows:
-            for texts in batches.slices(batch[0]):
-                seen = encoder.get().split(texts)[0].value_counts().flatten()
-                counts.append(pa.table(seen, names=["pretoken", "seen"]))
-            counts = [most_seen(counts, "pretoken")]
+        for batch in batches.row_slices(rows, "text"):
+            seen = encoder.get().split(batch["text"])[0].value_counts().flatten()
+            counts = [most_seen([*counts, pa.table(seen, names=["pretoken", "seen"])], "pretoken")]
         useful = (pc.field("seen") > 1) & (pc.binary_length(pc.field("pretoken")) <= _KEY_BYTES)
         for batch in counts[0].filter(useful).to_batches() if counts else ():
             pretokens, lengths = batch["pretoken"], encoder.get().lengths(batch["pretoken"])

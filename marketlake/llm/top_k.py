@@ -15,9 +15,8 @@ from pyspark.sql.types import IntegralType
 
 from marketlake.llm import ball_tree
 from marketlake.llm.groups import share_of
-from marketlake.llm.tables import working_tables
 from marketlake.llm.vectors import as_matrix, count_and_width, vectors_by_id
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, working_tables
 
 _FEWEST_SHARDS = 8
 _WAVE_GROWTH = 8

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import batches
 from marketlake.llm.kneser_ney import ClassBigrams
-from marketlake.llm.tables import broadcast_if_small, text_or_empty, uniform_draw, working_tables
+from marketlake.llm.minhash import MinHash
+from marketlake.llm.tables import broadcast_if_small, text_or_empty, uniform_draw
+from marketlake.sources.scratch import Store, working_tables
 
 _START, _RARE, _FIRST_WORD = range(3)
 # Counts are kept by class, and apart for the texts that are spared to calibrate the score.
@@ -23,6 +25,8 @@ _PARTS = ("ordinary", "toxic", "spared_ordinary", "spared_toxic")
 _SPARED_SHARE = 0.25
 _KEYS_PER_FLUSH = 2_000_000
 _LEAST_COUNT = 2
+# Weights are binary fractions, whose sums do not depend on the order of the terms.
+_WEIGHT_STEPS = 2**20
 # Prior deviations of the calibration's slope and intercept; they keep a perfect fit finite.
 _PRIOR_DEVIATIONS = np.array([200.0, 20.0])
 
@@ -64,18 +68,17 @@ def fit_toxicity(
     length is taken as ``prior_words`` more than it is, so that one chance word cannot condemn a
     short one. The score is calibrated on a quarter of the texts, by models built without them.
 
-    Null and other labels teach nothing. Of conflicting labels, toxic wins, and a repeated text
-    counts once. Without examples of both classes, no text scores above one half.
+    Copies and near copies share one vote, so that a much-copied text cannot pass its wording off
+    as typical of its class. That holds for repeated rows too. Null and other labels teach nothing,
+    and of a document's conflicting labels toxic wins. Without examples of both classes, no text
+    scores above one half.
     """
     label = F.col(label_col).cast("int")
     marks = labels.where(label.isin(0, 1)).select(F.col(id_col).alias("id"), label.alias("toxic"))
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     with working_tables() as store:
         marks = store(marks.groupBy("id").agg(F.max("toxic").alias("toxic")))
-        labelled = texts.join(broadcast_if_small(marks), "id")
-        part = 2 * (uniform_draw("text") < _SPARED_SHARE).cast("int") + F.col("toxic")
-        examples = store(labelled.groupBy("text").agg(F.max(part).alias("part")))
-
+        examples = _weighted_examples(texts.join(broadcast_if_small(marks), "id"), store)
         word_counts = store(_count(examples, _words))
         vocabulary = np.sort(_frequent(word_counts, min_share).select("key").toArrow()["key"])
         size = len(vocabulary) + _FIRST_WORD
@@ -129,34 +132,51 @@ def _distinct_pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray
     return owners[counted], keys[counted]
 
 
+def _weighted_examples(labelled: DataFrame, store: Store) -> DataFrame:
+    """Each ``text`` with its ``part`` and its ``weight``, one over the size of its family.
+
+    A family has one label and one least four-word shingle, which near copies mostly share.
+    """
+    minhash = MinHash(shingle_words=4)
+
+    def least_shingles(texts: pa.Array) -> pa.Array:
+        least = [shingles[:1].sum() for shingles in minhash.shingle_sets(texts)]
+        return pa.array(np.array(least, np.uint64).view(np.int64))
+
+    part = 2 * (uniform_draw("family") < _SPARED_SHARE).cast("int") + F.col("toxic")
+    examples = labelled.withColumn("family", batches.map_texts(least_shingles, "text", "long"))
+    examples = store(examples.select("text", "family", part.alias("part")))
+    families = store(examples.groupBy("family", "part").count().where("count > 1"))
+    weight = F.ceil(_WEIGHT_STEPS / F.coalesce("count", F.lit(1))) / _WEIGHT_STEPS
+    joined = examples.join(broadcast_if_small(families), ["family", "part"], "left")
+    return joined.select("text", "part", weight.alias("weight"))
+
+
 def _count(
     examples: DataFrame, expressions: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:
     """Each expression's ``key`` with its count in each part. Tasks count before they shuffle."""
 
-    def tally(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        parts, keys = map(np.concatenate, zip(*found))
+    def tally(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, parts, weights = map(np.concatenate, zip(*found))
         coded = pa.array(keys).dictionary_encode()
-        cells = coded.indices.to_numpy() * len(_PARTS) + parts
-        counts = np.bincount(cells, minlength=len(coded.dictionary) * len(_PARTS))
-        columns = np.ascontiguousarray(counts.reshape(-1, len(_PARTS)).T, np.int32)
-        return pa.record_batch([coded.dictionary, *columns], names=["key", *_PARTS])
+        cells = parts * len(coded.dictionary) + coded.indices.to_numpy()
+        counts = np.bincount(cells, weights, len(_PARTS) * len(coded.dictionary)).astype(float)
+        columns = [coded.dictionary, *np.split(counts, len(_PARTS))]
+        return pa.record_batch(columns, names=["key", *_PARTS])
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for batch in rows:
-            parts = batch["part"].to_numpy()
-            for texts in batches.slices(batch["text"]):
-                owners, keys = expressions(texts)
-                found.append((parts[owners], keys))
-                parts = parts[len(texts) :]
-                if sum(len(keys) for _, keys in found) >= _KEYS_PER_FLUSH:
-                    yield tally(found)
-                    found = []
+        for batch in batches.row_slices(rows, "text"):
+            owners, keys = expressions(batch["text"])
+            found.append((keys, *(batch[name].to_numpy()[owners] for name in ("part", "weight"))))
+            if sum(len(keys) for keys, _, _ in found) >= _KEYS_PER_FLUSH:
+                yield tally(found)
+                found = []
         if found:
             yield tally(found)
 
-    schema = ", ".join(["key long", *(f"{part} int" for part in _PARTS)])
+    schema = ", ".join(["key long", *(f"{part} double" for part in _PARTS)])
     return _summed(examples.mapInArrow(count, schema), F.col("key"))
 
 
