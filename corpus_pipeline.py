@@ -45,7 +45,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every copy of every document into pieces of token ids, and place them in sequences."""
     capacity = corpus.SEQUENCE_TOKENS
     pieces = cut_pieces(docs, default_tokenizer_path(), capacity, corpus.END_OF_DOCUMENT)
-    return place_pieces(materialize(pieces), capacity)
+    return place_pieces(pieces, capacity)
 
 
 STAGES = [
