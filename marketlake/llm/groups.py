@@ -72,7 +72,7 @@ class SaltedGroups:
         return self._parts.groupBy(F.col("part.key").alias("key")).agg(F.sum("count").alias("rows"))
 
     def numbered(self, rows: DataFrame, name: str, facts: DataFrame | None = None) -> DataFrame:
-        """Add a struct ``name`` to the counted rows: their ``rank`` from 0, and their key's facts."""
+        """Add a struct ``name`` to the counted rows: a ``rank`` from 0, and their key's facts."""
         earlier = Window.partitionBy("key").orderBy("part.salt")
         parts = self._parts.withColumn("key", F.col("part.key")).withColumn(
             "rank", F.sum("count").over(earlier) - F.col("count")
@@ -84,6 +84,6 @@ class SaltedGroups:
         parts = parts.select(F.col("part").alias(part), F.struct(*fields).alias(name))
 
         within = Window.partitionBy(part).orderBy(*self._order, content_hash(rows))
-        placed = rows.withColumn(part, self._part).withColumn(place, F.row_number().over(within) - 1)
-        ranked = F.col(name).withField("rank", F.col(name)["rank"] + F.col(place))
+        placed = rows.withColumn(part, self._part).withColumn(place, F.row_number().over(within))
+        ranked = F.col(name).withField("rank", F.col(name)["rank"] + F.col(place) - 1)
         return placed.join(parts, part).withColumn(name, ranked).drop(part, place)

@@ -23,7 +23,7 @@ from marketlake.llm import batches
 from marketlake.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf, fit_crf
 from marketlake.llm.secret_examples import examples_from
 from marketlake.llm.secret_features import TABLE_SIZE, Tokens, tokenize
-from marketlake.llm.tables import text_or_empty, uniform_draw, with_fields
+from marketlake.llm.tables import text_or_empty, uniform_draw
 
 # Each kind's pattern, whose last group is the secret, and the least length of that secret.
 PATTERNS = {
@@ -69,8 +69,8 @@ def fit_secret_tagger(
     """
     total = docs.count()
     per_doc = -(-examples // max(min(total, sample_docs), 1))
-    sample = docs.select(uniform_draw(id_col, text_col), text_or_empty(text_col)).toDF("draw", "text")
-    sample = sample.where(F.col("draw") * total < sample_docs)
+    sample = docs.select(uniform_draw(id_col, text_col), text_or_empty(text_col))
+    sample = sample.toDF("draw", "text").where(F.col("draw") * total < sample_docs)
 
     def excerpts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.row_slices(rows, "text"):

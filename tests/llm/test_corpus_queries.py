@@ -54,8 +54,8 @@ def test_languages_and_toxicity_of_held_out_documents(spark, market_dir):
     assert list(rows.held_out) == [zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in rows.doc_id]
     assert (rows.lang == rows.lang_pred)[rows.held_out].mean() > 0.98
 
-    scores = queries.toxicity_scores(spark, market_dir).where("held_out")
-    rejected = dict(scores.join(corpus.labels, "doc_id").groupBy("toxic").avg("predicted").collect())
+    scores = queries.toxicity_scores(spark, market_dir).join(corpus.labels, "doc_id")
+    rejected = dict(scores.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert rejected[0] < 0.02 and rejected[1] > 0.7
 
 

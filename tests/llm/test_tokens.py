@@ -109,7 +109,9 @@ def test_sequences_hold_every_id_once_with_little_padding(spark, ids_of):
         read_back.update((*document, *place) for place in enumerate(ids.tolist(), piece.start))
     wholes = [[*ids_of(text), 0] for text in texts]
     assert read_back == Counter(
-        (doc_id, len(ids), *place) for doc_id, ids in zip(doc_ids, wholes) for place in enumerate(ids)
+        (doc_id, len(ids), *place)
+        for doc_id, ids in zip(doc_ids, wholes)
+        for place in enumerate(ids)
     )
     assert sorted(filled) == list(range(len(filled))) and max(filled.values()) == 128
     assert filled.total() >= 0.98 * 128 * len(filled)
