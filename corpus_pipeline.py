@@ -4,13 +4,15 @@ Each stage takes the session, the documents that the stage before kept, and the
 but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import corpus
 from marketlake.llm.minhash import drop_near_duplicates
 from marketlake.llm.mixing import mix_documents, word_count
-from marketlake.llm.packing import cut_pieces, place_pieces
+from marketlake.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from marketlake.llm.pretokens import default_tokenizer_path
 from marketlake.llm.surrogates import replace_personal_data
 from marketlake.llm.toxicity import with_toxicity
@@ -65,6 +67,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline and write its padded sequences to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to create")
+    options = parser.parse_args()
+    placed = run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), options.corpus)
+    sequences = assemble_sequences(placed, corpus.SEQUENCE_TOKENS, pad_id=corpus.END_OF_DOCUMENT)
+    sequences.write.parquet(options.output)
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The text, and the whole row where no column that an operator adds can replace one of it."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
