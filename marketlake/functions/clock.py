@@ -38,6 +38,11 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """One or more dates as an array, in a single call to Spark however many they are."""
+    return F.split(F.lit(" ".join(map(date.isoformat, days))), " ").cast("array<date>")
+
+
 def local_date(instant: Column | str) -> Column:
     """The exchange's date at an instant."""
     days = F.floor((F.unix_seconds(instant) + _OFFSET_SECONDS) / _DAY_SECONDS)

@@ -1,16 +1,12 @@
 """Compaction of a bronze layer whose days lie in several files or folder spellings."""
 
-import dataclasses
 import logging
-import math
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.lake_keys import padded_folder
-from marketlake.schemas import INT, struct
 from marketlake.sources.dated_table import BY_DAY
 from marketlake.sources.lake import BronzeTable, Lake
 
@@ -26,7 +22,7 @@ def compact_bronze(lake: Lake) -> list[date]:
     lake.bronze.recover()
     days = _fragmented_days(lake.bronze)
     if days:
-        table = _as_stored(lake.bronze, days)
+        table = lake.bronze.with_columns(lake.bronze.stored_columns(days))
         table.rewrite(table.read_partitions(days))
     log.info("compacted %d days", len(days))
     return days
@@ -60,19 +56,5 @@ def _day_files(bronze: BronzeTable) -> DataFrame:
 
 
 def _fragmented_days(bronze: BronzeTable) -> list[date]:
-    """The days with a file outside their padded folder, or with more files than their rows need."""
-    days = _day_files(bronze).collect()
-    files = {day.date: day.files for day in days if day.files > 1 and not day.misplaced}
-    sizes = bronze.sizes(bronze.read_partitions(files))
-    needed = {day: math.ceil(size / bronze.rows_per_file) for day, size in sizes.items()}
-    split = [day for day, count in files.items() if count > needed.get(day, 0)]
-    return sorted(split + [day.date for day in days if day.misplaced])
-
-
-def _as_stored(bronze: BronzeTable, days: Collection[date]) -> BronzeTable:
-    """The table with all columns that its files have, and with the folders' values."""
-    years = sorted({f"{bronze.path}/year={day.year}" for day in days})
-    files = bronze.spark.read.parquet(
-        *years, mergeSchema=True, recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
-    return dataclasses.replace(bronze, schema=struct(files.schema, **dict.fromkeys(BY_DAY, INT)))
+    """The days with several files, or with one outside their padded folder."""
+    return sorted(row.date for row in _day_files(bronze).where("files > 1 OR misplaced").collect())

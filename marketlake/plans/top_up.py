@@ -41,7 +41,8 @@ def top_up(landing: Landing, lake: Lake, fetched_since: date) -> TopUpReport:
         on_stored_days = offered.where(falls_on("date", lake.bronze.sizes(to_bronze_names(stored))))
         rows = to_bronze_names(absent_bars(stored, on_stored_days).select(RAW_BARS.names))
         sizes = lake.bronze.sizes(rows)
-        lake.bronze.append(rows, sizes)
+        if sizes:
+            lake.bronze.append(rows)
     report = TopUpReport(sum(sizes.values()), sorted(sizes))
     log.info("%s", report)
     return report

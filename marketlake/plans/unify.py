@@ -11,17 +11,19 @@ from marketlake.sources.layouts import read_any_layout
 from marketlake.sources.parquet import replace_table
 
 
+def read_sources(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
+    """The raw bars of named paths of any layout, each with its source's name as ``origin``."""
+    named = [
+        read_any_layout(spark, path).withColumn("origin", F.lit(origin))
+        for origin, path in sources.items()
+    ]
+    return reduce(DataFrame.unionByName, named)
+
+
 def unify_layouts(spark: SparkSession, sources: Mapping[str, str], target: str) -> DataFrame:
     """Clean the files of several sources into one table at ``target``, and return it.
 
-    ``sources`` maps a name to a path, and each bar records the name as its ``origin``. Cleaning's
-    precedence decides between sources too; on a full tie the name that sorts last wins.
+    Cleaning's precedence decides between sources too; on a full tie the name that sorts last wins.
     """
-    raw_bars = reduce(
-        DataFrame.unionByName,
-        (
-            read_any_layout(spark, path).withColumn("origin", F.lit(origin))
-            for origin, path in sources.items()
-        ),
-    )
-    return replace_table(greatest_per_day(complete_rows(raw_bars), "origin"), target)
+    raw_bars = complete_rows(read_sources(spark, sources))
+    return replace_table(greatest_per_day(raw_bars, "origin"), target)

@@ -72,6 +72,9 @@ PROVIDER_NAMES = {
     "volume": "Volume",
 }
 
+# Old bronze files also announce dividends and splits.
+BRONZE_NAMES = PROVIDER_NAMES | {"dividends": "Dividends", "stock_splits": "Stock Splits"}
+
 # The landed tables' names for the four unadjusted prices.
 LANDED_NAMES = {
     "open": "open_price",
@@ -84,6 +87,10 @@ BAR_VALUES = struct(**dict.fromkeys(PRICES, DOUBLE), volume=LONG)
 RAW_BARS = struct(struct(bar_time=LOCAL_TIME, symbol=STRING), BAR_VALUES)
 BARS = struct(struct(date=DATE, symbol=STRING), BAR_VALUES)
 BRONZE = struct(**{PROVIDER_NAMES[field.name]: field.dataType for field in RAW_BARS})
+FULL_RAW_BARS = struct(RAW_BARS, dividends=DOUBLE, stock_splits=DOUBLE)
+FULL_BRONZE = struct(**{BRONZE_NAMES[field.name]: field.dataType for field in FULL_RAW_BARS})
+BAR_VERSIONS = struct(BARS, quote_id=LONG, fetched_at=INSTANT)
+CORRECTIONS = struct(BAR_VERSIONS, batch=INT)
 SILVER = struct(BARS, **dict.fromkeys(INDICATORS, DOUBLE), year=INT, month=INT, day=INT)
 
 _LANDED_PRICES = struct(**dict.fromkeys(LANDED_NAMES.values(), DOUBLE))

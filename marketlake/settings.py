@@ -11,9 +11,10 @@ TICKER_SUFFIX = ".NS"
 DAILY_BATCH_SIZE = 100
 BACKFILL_BATCH_SIZE = 50
 
-# Where the two layers lie under a lake's root.
+# Where the two layers and the record of corrected bars lie under a lake's root.
 BRONZE_PREFIX = "bronze/stocks"
 SILVER_PREFIX = "silver/stocks"
+CORRECTIONS_PREFIX = "corrections/stocks"
 
 # The silver job builds one day from this many calendar days of bronze, or rebuilds everything.
 LOOKBACK_DAYS = 200

@@ -1,9 +1,8 @@
 """Parquet tables with one folder per day or per month."""
 
 import json
-import math
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -22,28 +21,33 @@ from marketlake.sources.parquet import create_table, empty_table, writer
 BY_DAY = ("year", "month", "day")
 BY_MONTH = ("year", "month")
 
-# A partition is one file up to this many rows. Larger ones are written by several tasks.
-ROWS_PER_FILE = 10_000_000
-
-# Rows per partition. A partition is named by its first date, so the calendar bounds the mapping.
-Sizes = Mapping[date, int]
-
-# Files reach tasks by hash, and spare tasks make it rare for one to get several.
-_TASKS_PER_FILE = 4
-_MIN_ROWS_PER_FILE = 100_000
-_MONTH_FOLDER = re.compile(r"year=([0-9]{4})/month=([0-9]{1,2})")
+_DATED_FOLDER = re.compile(r"year=([0-9]{4})/month=([0-9]{1,2})(?:/day=([0-9]{1,2}))?")
 _STAGED = "_changes/staged"
 _APPLIED = "_changes/applied"
 _MANIFEST = "_manifest.json"
 
 
+class UnfinishedChangeError(RuntimeError):
+    """A rewrite of the table is under way or has stopped, so days may be missing."""
+
+
+def folder_date(name: str) -> date | None:
+    """The date of a day folder, or the first of a month folder. None if it names no real date."""
+    if parts := _DATED_FOLDER.fullmatch(name):
+        try:
+            return date(*map(int, parts.groups(1)))
+        except ValueError:
+            pass
+    return None
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A Parquet table under ``year=/month=[/day=]`` folders, which any Spark job can read.
 
     ``date_column`` is the date or clock time that decides a row's folder, unless the row brings
-    its folder's values along. ``padded`` spells April as ``month=04``. A table has one writer at
-    a time.
+    its folder's values along. ``padded`` spells April as ``month=04``. A write gives each day
+    exactly one file, and each month as many as its size calls for. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -52,15 +56,19 @@ class DatedTable:
     date_column: str = "date"
     levels: tuple[str, ...] = BY_DAY
     padded: bool = False
-    rows_per_file: int = ROWS_PER_FILE
 
     @cached_property
     def folder(self) -> Folder:
         """The table's root folder, which need not exist yet."""
         return Folder(self.spark, self.path)
 
+    def months(self) -> dict[str, date]:
+        """The first date of each month folder, by the folder's name."""
+        names = self.folder.glob("year=*/month=*")
+        return {name: month for name in names if (month := folder_date(name))}
+
     def partition_of(self, day: date) -> date:
-        """The partition that holds a date."""
+        """The partition that holds a date. A partition is named by its first date."""
         return day if self.levels == BY_DAY else day.replace(day=1)
 
     def partition_folder(self, partition: date) -> str:
@@ -77,7 +85,7 @@ class DatedTable:
         return day if self.levels == BY_DAY else F.trunc(day, "month")
 
     def sizes(self, rows: DataFrame) -> dict[date, int]:
-        """How many of ``rows`` belong in each partition."""
+        """How many of ``rows`` belong in each partition. The calendar bounds the result."""
         counts = rows.groupBy(self.partition_column(rows)).count().collect()
         return {partition: size for partition, size in counts if partition}
 
@@ -87,9 +95,11 @@ class DatedTable:
         Other months are not even listed. The files of other days are not opened, and neither are
         those under an impossible date.
         """
-        earliest, latest = (first.year, first.month), (last.year, last.month)
-        rows = self._scan_months(lambda month: earliest <= month <= latest)
-        return rows.where(f"{self._folder_date} BETWEEN '{self.partition_of(first)}' AND '{last}'")
+        first = self.partition_of(first)
+        rows = self._scan(
+            lambda month: first.replace(day=1) <= month <= last, lambda day: first <= day <= last
+        )
+        return rows.where(f"{self._folder_date} BETWEEN '{first}' AND '{last}'")
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows of the partitions that hold ``first`` through ``last``; by default all."""
@@ -99,119 +109,114 @@ class DatedTable:
         """The rows of the given partitions. One that is not stored has none."""
         if not partitions:
             return empty_table(self.spark, self.schema)
-        months = {(partition.year, partition.month) for partition in partitions}
+        months = {partition.replace(day=1) for partition in partitions}
         dates = ", ".join(f"DATE '{self.partition_of(day)}'" for day in partitions)
-        rows = self._scan_months(lambda month: month in months)
+        rows = self._scan(lambda month: month in months, lambda day: day in partitions)
         return rows.where(f"{self._folder_date} IN ({dates})").select(self.schema.names)
 
-    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Add ``rows`` to their partitions. ``sizes`` is as for :meth:`replace`."""
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to their partitions. Rows without a date are not stored."""
         self.recover()
-        sizes = self.sizes(rows) if sizes is None else sizes
-        if any(sizes.values()):
-            self._writer(rows, sizes).mode("append").save(self.path)
+        self._writer(rows).mode("append").save(self.path)
 
-    def replace(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in, each in one step, and no others.
+    def replace(self, rows: DataFrame, partitions: Collection[date] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, each in one step.
 
-        A caller that knows the partitions' sizes, or upper bounds, saves a pass by giving them. A
-        partition of size 0 is emptied. Rows without a date are not stored.
+        Any of ``partitions`` that gets no rows is emptied, and all others stay as they are. Rows
+        without a date are not stored.
         """
         self.recover()
-        self._overwrite(rows, self.sizes(rows) if sizes is None else sizes)
+        self._overwrite(rows, partitions)
 
     def rewrite(
         self, rows: DataFrame, partitions: Collection[date] = (), change: str | None = None
-    ) -> Sizes:
-        """Replace partitions with rows that were computed from the table itself.
+    ) -> None:
+        """As :meth:`replace`, for rows that were computed from the table itself.
 
         An overwrite that stops halfway can lose the very rows that a retry would need, so the new
-        content is staged first and :meth:`recover` can finish the job. Call that before reading
-        the rows to change. Any of ``partitions`` left without rows is emptied. ``change`` names
-        the change for :meth:`has_applied`.
+        content is staged first. Until :meth:`recover` has finished such a change, the table refuses
+        to be read. ``change`` names it for :meth:`applied_changes`.
         """
         change = change or uuid4().hex
         stage = OwnedFolder(self.spark, f"{self.path}/{_STAGED}", change)
         staged = create_table(rows.select(self.schema.names), stage.path)
-        sizes = dict.fromkeys(partitions, 0) | self.sizes(staged)
-        manifest = {"change": change, "sizes": {str(day): size for day, size in sizes.items()}}
+        manifest = {"change": change, "partitions": [str(day) for day in partitions]}
         stage.write_text(_MANIFEST, json.dumps(manifest))
-        self._apply(change, staged, sizes)
+        self._apply(change, staged, partitions)
         stage.discard()
-        return sizes
 
     def recover(self) -> None:
         """Finish a :meth:`rewrite` that stopped after it had staged its rows."""
-        for name in self.folder.glob(f"{_STAGED}/*/{_MANIFEST}"):
-            manifest = json.loads(self.folder.read_text(name))
-            if not self.has_applied(manifest["change"]):
-                staged = self.spark.read.parquet(f"{self.path}/{name.removesuffix(_MANIFEST)}")
-                sizes = {date.fromisoformat(day): n for day, n in manifest["sizes"].items()}
-                self._apply(manifest["change"], staged, sizes)
-
-    def has_applied(self, change: str) -> bool:
-        """Whether the :meth:`rewrite` of this name is complete."""
-        return self.folder.exists(f"{_APPLIED}/{change}")
-
-    def _apply(self, change: str, staged: DataFrame, sizes: Sizes) -> None:
-        self._overwrite(staged, sizes)
+        for stage, manifest in self._unfinished_changes().items():
+            partitions = [date.fromisoformat(day) for day in manifest["partitions"]]
+            self._apply(manifest["change"], self.spark.read.parquet(stage), partitions)
+
+    def applied_changes(self, pattern: str) -> list[str]:
+        """The names of the finished rewrites that match a glob pattern."""
+        return [name.rpartition("/")[2] for name in self.folder.glob(f"{_APPLIED}/{pattern}")]
+
+    def _unfinished_changes(self) -> dict[str, dict]:
+        """The manifest of each change that is staged but not applied, by the path of its rows."""
+        names = self.folder.glob(f"{_STAGED}/*/{_MANIFEST}")
+        manifests = {name: json.loads(self.folder.read_text(name)) for name in names}
+        return {
+            f"{self.path}/{name.removesuffix(_MANIFEST)}": manifest
+            for name, manifest in manifests.items()
+            if not self.applied_changes(manifest["change"])
+        }
+
+    def _apply(self, change: str, staged: DataFrame, partitions: Collection[date]) -> None:
+        self._overwrite(staged, partitions)
         self.folder.write_text(f"{_APPLIED}/{change}", "")
 
-    def _overwrite(self, rows: DataFrame, sizes: Sizes) -> None:
-        if any(sizes.values()):
-            overwrite = self._writer(rows, sizes).mode("overwrite")
-            overwrite.option("partitionOverwriteMode", "dynamic").save(self.path)
-        for name in (self.partition_folder(day) for day, size in sizes.items() if size == 0):
-            if self.folder.exists(name):
-                nothing = empty_table(self.spark, self.schema).drop(*self.levels)
-                writer(nothing).mode("overwrite").save(f"{self.path}/{name}")
+    def _overwrite(self, rows: DataFrame, partitions: Collection[date]) -> None:
+        before = {partition: self._file_names(partition) for partition in partitions}
+        overwrite = self._writer(rows).mode("overwrite")
+        overwrite.option("partitionOverwriteMode", "dynamic").save(self.path)
+        for partition, names in before.items():
+            if names and names == self._file_names(partition):
+                nothing = writer(empty_table(self.spark, self.schema).drop(*self.levels))
+                nothing.mode("overwrite").save(f"{self.path}/{self.partition_folder(partition)}")
+
+    def _file_names(self, partition: date) -> list[str]:
+        """Every write picks new names, so these tell whether a write has reached the partition."""
+        return self.folder.glob(f"{self.partition_folder(partition)}/*{DATA_SUFFIX}")
 
     @property
     def _folder_date(self) -> str:
         day = "day" if self.levels == BY_DAY else 1
         return f"date(try_make_timestamp_ntz(year, month, {day}, 0, 0, 0))"
 
-    def _scan_months(self, wanted: Callable[[tuple[int, int]], bool]) -> DataFrame:
+    def _scan(
+        self, wants_month: Callable[[date], bool], wants_day: Callable[[date], bool]
+    ) -> DataFrame:
+        if self._unfinished_changes():
+            raise UnfinishedChangeError(f"{self.path} has an unfinished rewrite; rerun its job")
         folder_columns = {level: INT for level in self.levels if level not in self.schema.names}
         schema = struct(self.schema, **folder_columns)
-        matches = map(_MONTH_FOLDER.fullmatch, self.folder.glob("year=*/month=*"))
-        paths = [f"{self.path}/{m[0]}" for m in matches if m and wanted((int(m[1]), int(m[2])))]
-        if not paths:
+        months = [name for name, month in self.months().items() if wants_month(month)]
+        if not months:
             return empty_table(self.spark, schema)
+        return self._scan_months(months, wants_day, schema)
+
+    def _scan_months(
+        self, months: list[str], wants_day: Callable[[date], bool], schema: StructType
+    ) -> DataFrame:
+        """The rows under these month folders, or at least those of the wanted days."""
         reader = self.spark.read.schema(schema).option("basePath", self.path)
+        paths = [f"{self.path}/{month}" for month in months]
         return reader.parquet(*paths, pathGlobFilter=f"*{DATA_SUFFIX}")
 
-    def _writer(self, rows: DataFrame, sizes: Sizes) -> DataFrameWriter:
-        """A writer that hands each file's rows to one task."""
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition = self.partition_column(rows)
         parts = date_parts(partition)
         if self.padded:
             parts |= {level: F.lpad(parts[level], 2, "0") for level in ("month", "day")}
-        placement = {level: parts[level] for level in self.levels}
-        placement["file_number"] = self._file_number(rows, sizes)
-        full_files = sum(sizes.values()) // self._file_size(sizes)
-        tasks = max(self.spark.sparkContext.defaultParallelism, _TASKS_PER_FILE * full_files)
-        placed = rows.where(partition.isNotNull()).withColumns(placement)
-        by_file = placed.repartition(tasks, *placement).drop("file_number")
-        return writer(by_file).partitionBy(*self.levels)
-
-    def _file_size(self, sizes: Sizes) -> int:
-        """Days stay whole as long as possible. Months are split as soon as that uses more cores."""
-        if self.levels == BY_DAY:
-            return self.rows_per_file
-        per_core = sum(sizes.values()) // self.spark.sparkContext.defaultParallelism
-        return min(self.rows_per_file, max(per_core, _MIN_ROWS_PER_FILE))
-
-    def _file_number(self, rows: DataFrame, sizes: Sizes) -> Column:
-        """Deal the rows of each oversized partition, identical ones too, over several files."""
-        file_size = self._file_size(sizes)
-        file_counts = ", ".join(
-            f"DATE '{partition}', {math.ceil(size / file_size)}"
-            for partition, size in sizes.items()
-            if size > file_size
-        )
-        if not file_counts:
-            return F.lit(0)
-        files = F.try_element_at(F.expr(f"map({file_counts})"), self.partition_column(rows))
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return F.pmod(spread, F.coalesce(files, F.lit(1)))
+        placed = rows.where(partition.isNotNull())
+        placed = placed.withColumns({level: parts[level] for level in self.levels})
+        if self.levels == BY_MONTH:
+            return writer(placed.hint("rebalance", *self.levels)).partitionBy(*self.levels)
+        # A stated number of tasks keeps Spark from leaving thousands of small days to a single one.
+        shuffle_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(shuffle_tasks, self.spark.sparkContext.defaultParallelism)
+        return writer(placed.repartition(tasks, *self.levels)).partitionBy(*self.levels)

@@ -1,10 +1,20 @@
 """Folder handling on whatever file system Spark is configured for."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's name within a folder, its bytes, and its last change in epoch milliseconds."""
+
+    name: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder reached through Hadoop's file system API. Names are relative to it."""
 
@@ -20,8 +30,22 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
+        return sorted(map(self._name, self._fs.globStatus(self._entry(pattern)) or ()))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern, by name."""
         found = self._fs.globStatus(self._entry(pattern)) or ()
-        return sorted(entry.getPath().toString().removeprefix(f"{self.path}/") for entry in found)
+        return {self._name(status): status.getLen() for status in found}
+
+    def walk(self) -> Iterator[File]:
+        """Every file at any depth, empty and hidden ones too. A missing folder has none."""
+        folders = [self._entry("")] if self.exists() else []
+        while folders:
+            for status in self._fs.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    yield File(self._name(status), status.getLen(), status.getModificationTime())
 
     def make(self, name: str) -> None:
         """Create a subfolder and its parents."""
@@ -54,6 +78,9 @@ class Folder:
         finally:
             stream.close()
 
+    def _name(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.path}/")
+
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 

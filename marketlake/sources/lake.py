@@ -1,9 +1,11 @@
 """The lake: a raw layer, bronze, and a cleaned layer with indicators, silver."""
 
-import re
+import dataclasses
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.lake_keys import key_date
-from marketlake.schemas import BRONZE, PROVIDER_NAMES, SILVER
-from marketlake.settings import BRONZE_PREFIX, SILVER_PREFIX
-from marketlake.sources.dated_table import ROWS_PER_FILE, DatedTable, Sizes
-from marketlake.sources.listing import list_parquet_files
+from marketlake.schemas import BRONZE, BRONZE_NAMES, CORRECTIONS, FULL_BRONZE, INT, SILVER, struct
+from marketlake.settings import BRONZE_PREFIX, CORRECTIONS_PREFIX, SILVER_PREFIX
+from marketlake.sources.dated_table import BY_DAY, BY_MONTH, DatedTable, folder_date
+from marketlake.sources.layouts import Layout, column_of, group_by_layout
+from marketlake.sources.listing import DATA_FILES, DataFolder, finished_files
 
 _UNPADDED = "{month=[0-9]/day=[0-9],month=[0-9]/day=[0-9][0-9],month=[0-9][0-9]/day=[0-9]}"
 _SUPERSEDED = "_superseded"
@@ -22,54 +25,90 @@ _SUPERSEDED = "_superseded"
 
 def to_bronze_names(raw_bars: DataFrame) -> DataFrame:
     """Give raw bars the column names of the bronze files."""
-    return raw_bars.withColumnsRenamed(PROVIDER_NAMES)
+    return raw_bars.withColumnsRenamed(BRONZE_NAMES)
 
 
 def from_bronze_names(bronze_rows: DataFrame) -> DataFrame:
     """Turn rows of the bronze files into raw bars."""
-    return bronze_rows.withColumnsRenamed({stored: name for name, stored in PROVIDER_NAMES.items()})
+    return bronze_rows.withColumnsRenamed({stored: name for name, stored in BRONZE_NAMES.items()})
 
 
 @dataclass(frozen=True)
 class BronzeTable(DatedTable):
     """Raw bars under the provider's column names, in zero-padded day folders.
 
-    Other tools may have stored a day as ``month=4`` too, and reads take in every spelling. When a
-    day is replaced such a folder would double it, so it is kept aside under ``_superseded``. Sizes
-    given to this table must therefore name no day that the rows lack.
+    Other tools may have written days with other columns and types, and reads convert those on the
+    way. A wanted day's file that is empty or unreadable is an error, never a missing day.
+
+    They may also have stored a day as ``month=4``, and reads take in every spelling. When a day is
+    replaced such a folder would double it, so it is kept aside under ``_superseded``.
     """
 
     schema: StructType = BRONZE
-    date_column: str = PROVIDER_NAMES["bar_time"]
+    date_column: str = BRONZE_NAMES["bar_time"]
     padded: bool = True
 
     def files(self) -> DataFrame:
-        """The ``object_key``, ``size_bytes`` and ``date`` of every file in a real day's folder."""
-        files = list_parquet_files(self.spark, self.path).withColumn("date", key_date("object_key"))
+        """The ``object_key``, ``size_bytes`` and ``date`` of every real day's finished files."""
+        files = finished_files(self.spark, self.path).withColumn("date", key_date("object_key"))
         return files.where(F.col("date").isNotNull())
 
     def stored_days(self) -> set[date]:
-        """The days that have a finished data file, known from file names alone."""
+        """The days that have a finished data file, known from the listing alone."""
         return {row.date for row in self.files().select("date").distinct().collect()}
 
-    def _overwrite(self, rows: DataFrame, sizes: Sizes) -> None:
-        super()._overwrite(rows, sizes)
-        unpadded = self._unpadded_folders(sizes)
-        if unpadded:
-            archive = f"{_SUPERSEDED}/{uuid4().hex}"
-            self.folder.make(archive)
-            for name in unpadded:
+    def with_columns(self, schema: StructType) -> "BronzeTable":
+        """The same folders, read and written with another schema."""
+        return dataclasses.replace(self, schema=schema)
+
+    def stored_columns(self, days: Collection[date]) -> StructType:
+        """All columns that the files of these days have, and the folders' values."""
+        declared = {column_of(field.name): field for field in FULL_BRONZE}
+        layouts = self._layouts(list(self.months()), lambda day: day in days)
+        stored = {column_of(field.name): field for layout in layouts for field in layout.fields}
+        fields = [declared.get(name, field) for name, field in stored.items() if name not in BY_DAY]
+        return struct(StructType(fields), **dict.fromkeys(BY_DAY, INT))
+
+    def _scan_months(
+        self, months: list[str], wants_day: Callable[[date], bool], schema: StructType
+    ) -> DataFrame:
+        layouts = self._layouts(months, wants_day)
+        if all(layout.fits(self.schema) for layout in layouts):
+            return super()._scan_months(months, wants_day, schema)
+        stored = [field for field in schema if field.name not in BY_DAY]
+        scans = (
+            layout.scan(self.spark, paths, *BY_DAY, basePath=self.path).select(
+                *map(layout.converted, stored), *BY_DAY
+            )
+            for layout, paths in layouts.items()
+        )
+        return reduce(DataFrame.union, scans)
+
+    def _layouts(
+        self, months: list[str], wants_day: Callable[[date], bool]
+    ) -> dict[Layout, list[str]]:
+        files = defaultdict(list)
+        for month in months:
+            for name, size in self.folder.sizes(f"{month}/day=*/{DATA_FILES}").items():
+                folder = name.rpartition("/")[0]
+                if (day := folder_date(folder)) and wants_day(day):
+                    if not size:
+                        raise OSError(f"{self.path}/{name} is empty; load {day} again")
+                    files[f"{self.folder.path}/{folder}"].append(f"{self.folder.path}/{name}")
+        folders = [DataFolder(path, min(names), len(names)) for path, names in files.items()]
+        return group_by_layout(self.spark, folders)
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection[date]) -> None:
+        names = self.folder.glob(f"year=*/{_UNPADDED}")
+        unpadded = {name: day for name in names if (day := folder_date(name))}
+        before = {day: self._file_names(day) for day in unpadded.values()}
+        super()._overwrite(rows, partitions)
+        archive = f"{_SUPERSEDED}/{uuid4().hex}"
+        for name, day in unpadded.items():
+            if self._file_names(day) != before[day]:
+                self.folder.make(archive)
                 self.folder.move(name, f"{archive}/{name.replace('/', ',')}")
 
-    def _unpadded_folders(self, days: Sizes) -> list[str]:
-        wanted = {(day.year, day.month, day.day) for day in days}
-        return [
-            name
-            for year in {day.year for day in days}
-            for name in self.folder.glob(f"year={year}/{_UNPADDED}")
-            if tuple(map(int, re.findall("[0-9]+", name))) in wanted
-        ]
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -77,23 +116,30 @@ class Lake:
 
     spark: SparkSession
     root: str
-    rows_per_file: int = ROWS_PER_FILE
 
     @cached_property
     def bronze(self) -> BronzeTable:
         """The raw layer."""
-        path = f"{self.root}/{BRONZE_PREFIX}"
-        return BronzeTable(self.spark, path, rows_per_file=self.rows_per_file)
+        return BronzeTable(self.spark, f"{self.root}/{BRONZE_PREFIX}")
 
     @cached_property
     def silver(self) -> DatedTable:
         """The cleaned bars with their 14 indicators, in unpadded day folders."""
-        path = f"{self.root}/{SILVER_PREFIX}"
-        return DatedTable(self.spark, path, SILVER, rows_per_file=self.rows_per_file)
+        return DatedTable(self.spark, f"{self.root}/{SILVER_PREFIX}", SILVER)
+
+    @cached_property
+    def corrections(self) -> DatedTable:
+        """The late and revised bars that take the place of bronze's, by the month of the bar."""
+        path = f"{self.root}/{CORRECTIONS_PREFIX}"
+        return DatedTable(self.spark, path, CORRECTIONS, levels=BY_MONTH)
+
+    def report_table(self, name: str, schema: StructType, date_column: str) -> DatedTable:
+        """A table under ``reports`` with a day folder for each run."""
+        return DatedTable(self.spark, f"{self.root}/reports/{name}", schema, date_column)
 
-    def store_raw_bars(self, raw_bars: DataFrame, sizes: Sizes | None = None) -> None:
+    def store_raw_bars(self, raw_bars: DataFrame) -> None:
         """Make raw bars the content of their days in bronze. Other days stay as they are."""
-        self.bronze.replace(to_bronze_names(raw_bars).select(BRONZE.names), sizes)
+        self.bronze.replace(to_bronze_names(raw_bars).select(BRONZE.names))
 
     def raw_bars(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """Bronze's rows from ``first`` through ``last``, with the values of their folders."""
@@ -104,4 +150,4 @@ class Lake:
 
         A day that is not stored gives no rows. A stored file that cannot be read is an error.
         """
-        return from_bronze_names(self.bronze.read_partitions(days))
+        return from_bronze_names(self.bronze.read_partitions(set(days)))

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import schemas
+from marketlake.sources.lake import Lake, from_bronze_names
+from marketlake.sources.listing import list_parquet_files
 
 TABLE_SCHEMAS = {
     "listings": schemas.LISTINGS,
@@ -25,13 +27,24 @@ def with_short_price_names(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with one ``<table>.parquet`` file or folder for each input table."""
+    """A folder with one ``<table>.parquet`` file or folder for each input table.
+
+    With a ``lake``, bronze and the inventory are that lake's own, not the landed exports.
+    """
 
     spark: SparkSession
-    folder: str
+    folder: str | None
+    lake: Lake | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, tables: "Tables") -> "Landing":
+        """The landing itself, or that of a folder."""
+        return tables if isinstance(tables, cls) else cls(spark, tables)
 
     def path(self, table: str) -> str:
         """Where a table lies."""
+        if self.folder is None:
+            raise ValueError(f"reading {table} needs a landing folder")
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
@@ -62,6 +75,8 @@ class Landing:
     @property
     def bronze_bars(self) -> DataFrame:
         """The bronze layer as one flat table of raw bars, with dividends and splits."""
+        if self.lake:
+            return from_bronze_names(self.lake.bronze.with_columns(schemas.FULL_BRONZE).read())
         return self.read("bronze_bars")
 
     @property
@@ -72,9 +87,15 @@ class Landing:
     @property
     def lake_objects(self) -> DataFrame:
         """An inventory of the lake's object store."""
+        if self.lake:
+            return list_parquet_files(self.spark, self.lake.root)
         return self.read("lake_objects")
 
     @property
     def run_requests(self) -> DataFrame:
         """Scheduled and manual requests to start a job."""
         return self.read("run_requests")
+
+
+# What a ready-made query reads: a landing folder, or a landing that may also have a lake.
+Tables = str | Landing

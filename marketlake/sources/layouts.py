@@ -1,93 +1,192 @@
-"""Bronze files of any age, read as raw bars of one schema.
+"""Bronze files of any age, read where they lie as rows of one schema.
 
 Older files differ in their columns and stored types: all text, nanosecond dates, volume widened to
-double. No single Spark scan reads such a mix, so the files are grouped by what their footers say
-and each group is scanned with its own schema.
+double. No single Spark scan reads such a mix, so folders are grouped by what their footers say and
+each group is scanned with its own schema. All access goes through the session's file systems.
 """
 
 import json
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import quote
 
-import pandas as pd
-import pyarrow as pa
-from pyarrow import fs, parquet
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from marketlake.functions.clock import clock_time, local_time
+from marketlake.functions.lake_keys import DATA_SUFFIX
 from marketlake.functions.numbers import whole_number
 from marketlake.functions.parsing import parse_date, parse_number, parse_whole_number
-from marketlake.schemas import LANDED_NAMES, PROVIDER_NAMES, RAW_BARS
-from marketlake.sources.listing import parquet_paths
+from marketlake.schemas import BRONZE_NAMES, FULL_RAW_BARS, INT, LANDED_NAMES, STRING, struct
+from marketlake.sources.folder import Folder
+from marketlake.sources.listing import DATA_FILES, DataFolder, data_folders
 from marketlake.sources.parquet import empty_table
 
+CONVERTED_BARS = struct(FULL_RAW_BARS, unreadable=INT, original=STRING)
+
 # Every name, in lower case, under which a column of a raw bar has been stored.
 _COLUMN_OF = {
     stored.lower(): name
-    for name, provider_name in PROVIDER_NAMES.items()
-    for stored in (name, provider_name, LANDED_NAMES.get(name, name))
+    for name, bronze_name in BRONZE_NAMES.items()
+    for stored in (name, bronze_name, LANDED_NAMES.get(name, name))
 }
 
 # Spark has no nanosecond type, but reads such a column when it is declared as a bigint.
-_NANO_CLOCK = "nano_clock"
-_NANO_INSTANT = "nano_instant"
+_NANO_CLOCK = "TIMESTAMP(NANOS,false)"
+_NANO_INSTANT = "TIMESTAMP(NANOS,true)"
+_FOOTERS_AT_ONCE = 8
+
+
+def column_of(stored_name: str) -> str:
+    """The raw bar's column that a stored name stands for. Any other name stands for itself."""
+    return _COLUMN_OF.get(stored_name.lower(), stored_name)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The columns of a file as Spark can read them, and the kind of value that each holds."""
+
+    fields: tuple[StructField, ...]
+    kinds: tuple[str, ...]
+
+    def fits(self, schema: StructType) -> bool:
+        """Whether a plain scan with ``schema`` reads such a file right."""
+        stored = {column_of(field.name): field for field in self.fields}
+        return all(stored.get(column_of(field.name), field) == field for field in schema)
+
+    def scan(
+        self, spark: SparkSession, paths: list[str], *levels: str, **options: str
+    ) -> DataFrame:
+        """The stored rows of files and folders, with the values of these ``levels`` of folders."""
+        schema = struct(StructType(list(self.fields)), **dict.fromkeys(levels, INT))
+        reader = spark.read.schema(schema).options(pathGlobFilter=f"*{DATA_SUFFIX}", **options)
+        return reader.parquet(*map(_literally, paths))
+
+    def stored(self, name: str) -> tuple[Column, str]:
+        """The stored column that stands for ``name`` and its kind; null if there is none."""
+        for field, kind in zip(self.fields, self.kinds):
+            if column_of(field.name) == column_of(name):
+                return F.col(f"`{field.name}`"), kind
+        return F.lit(None), "void"
+
+    def converted(self, field: StructField) -> Column:
+        """The stored column for ``field`` in that field's type; null where it is unreadable."""
+        value = _convert(column_of(field.name), *self.stored(field.name))
+        return value.try_cast(field.dataType).alias(field.name)
+
+
+def group_by_layout(spark: SparkSession, folders: list[DataFolder]) -> dict[Layout, list[str]]:
+    """The paths to scan with each layout: whole folders, and single files only where these differ.
+
+    One footer per folder is read here. Whether a folder's other files agree is for the executors
+    to find out.
+    """
+    footers, by_first_file, paths = _Footers(spark), defaultdict(list), defaultdict(list)
+    for folder, layout in zip(folders, footers.layouts(folder.first_file for folder in folders)):
+        by_first_file[layout].append(folder)
+
+    def place(layout: Layout, crowded: list[str]) -> None:
+        if not crowded or footers.agree(crowded, layout):
+            paths[layout] += crowded
+        elif len(crowded) > 1:
+            place(layout, crowded[: len(crowded) // 2])
+            place(layout, crowded[len(crowded) // 2 :])
+        else:
+            files = [f"{crowded[0]}/{name}" for name in Folder(spark, crowded[0]).glob(DATA_FILES)]
+            for file, own_layout in zip(files, footers.layouts(files)):
+                paths[own_layout].append(file)
+
+    for layout, alike in by_first_file.items():
+        paths[layout] += [folder.first_file for folder in alike if folder.files == 1]
+        place(layout, [folder.path for folder in alike if folder.files > 1])
+    return paths
 
 
 def read_any_layout(spark: SparkSession, path: str) -> DataFrame:
-    """The raw bars in all Parquet files under ``path``. Absent columns are null."""
-    layouts = parquet_paths(spark, path).mapInPandas(_read_footers, "path string, layout string")
-    files_by_layout: dict[str, list[str]] = {}
-    for file, layout in layouts.collect():
-        files_by_layout.setdefault(layout, []).append(file)
+    """The raw bars, with dividends and splits, in all Parquet files under ``path``.
+
+    Absent columns are null. ``unreadable`` counts a row's values that could not be converted, and
+    if there are any, ``original`` holds the stored row as JSON.
+    """
+
+    def read(layout: Layout, paths: list[str]) -> DataFrame:
+        values = {field.name: layout.converted(field) for field in FULL_RAW_BARS}
+        unreadable = sum(
+            (value.isNull() & layout.stored(name)[0].isNotNull()).cast("int")
+            for name, value in values.items()
+        )
+        rows = layout.scan(spark, paths).select(
+            *values.values(), unreadable.alias("unreadable"), F.struct("*").alias("original")
+        )
+        return rows.withColumn("original", F.when(F.col("unreadable") > 0, F.to_json("original")))
+
     groups = [
-        _read_group(spark, files, columns)
-        for layout, files in files_by_layout.items()
-        if (columns := json.loads(layout))
+        read(layout, paths)
+        for layout, paths in group_by_layout(spark, data_folders(spark, path)).items()
+        if any(field.name.lower() in _COLUMN_OF for field in layout.fields)
     ]
-    return reduce(DataFrame.unionByName, groups, empty_table(spark, RAW_BARS))
-
-
-def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield batch.assign(layout=[json.dumps(_stored_types(path)) for path in batch["path"]])
-
-
-def _stored_types(path: str) -> dict[str, str]:
-    """The stored name and type of each bar column in one file."""
-    file_system, location = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://"), ":/@"))
-    with parquet.ParquetFile(location, filesystem=file_system) as file:
-        int96 = {column.name for column in file.schema if column.physical_type == "INT96"}
-        return {
-            field.name: "timestamp" if field.name in int96 else _type_name(field.type)
-            for field in file.schema_arrow
-            if field.name.lower() in _COLUMN_OF and not pa.types.is_null(field.type)
+    return reduce(DataFrame.unionByName, groups, empty_table(spark, CONVERTED_BARS))
+
+
+class _Footers:
+    """Reads schemas with Spark's own Parquet classes, in a copy of the session that takes nanos."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm, self._session = spark.sparkContext._jvm, spark._jsparkSession.cloneSession()
+        self._session.conf().set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        self._known: dict[str, Layout] = {}
+
+    def layouts(self, files: Iterable[str]) -> list[Layout]:
+        parquet, path_class = self._jvm.org.apache.parquet, self._jvm.org.apache.hadoop.fs.Path
+        read_footer = parquet.hadoop.ParquetFileReader.readFooter
+        schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        settings = self._session.sessionState().newHadoopConf()
+
+        def layout_of(file: str) -> Layout:
+            footer = read_footer(settings, path_class(file), schema_only)
+            stored = footer.getFileMetaData().getSchema()
+            if (text := stored.toString()) not in self._known:
+                self._known[text] = self._describe(stored)
+            return self._known[text]
+
+        with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+            return list(pool.map(layout_of, files))
+
+    def agree(self, folders: list[str], layout: Layout) -> bool:
+        reader = self._session.read().option("mergeSchema", True)
+        reader = reader.option("pathGlobFilter", f"*{DATA_SUFFIX}")
+        try:
+            merged = reader.parquet(self._jvm.PythonUtils.toSeq(list(map(_literally, folders))))
+        except (Py4JJavaError, PySparkException):
+            # Whatever else may be wrong shows when the files are then read one by one.
+            return False
+        return set(_fields(merged.schema())) == set(layout.fields)
+
+    def _describe(self, stored) -> Layout:
+        package = self._jvm.org.apache.spark.sql.execution.datasources.parquet
+        converter = package.ParquetToSparkSchemaConverter(self._session.sessionState().conf())
+        notes = [str(column.getLogicalTypeAnnotation()) for column in stored.getFields()]
+        columns = {
+            field: note if note in (_NANO_CLOCK, _NANO_INSTANT) else field.dataType.simpleString()
+            for field, note in zip(_fields(converter.convert(stored)), notes)
+            if note != "UNKNOWN"
         }
+        return Layout(tuple(columns), tuple(columns.values()))
 
 
-def _type_name(stored: pa.DataType) -> str:
-    if pa.types.is_timestamp(stored) and stored.unit == "ns":
-        return _NANO_INSTANT if stored.tz else _NANO_CLOCK
-    return from_arrow_type(stored, prefer_timestamp_ntz=True).simpleString()
+def _fields(jvm_schema) -> list[StructField]:
+    schema = StructType.fromJson(json.loads(jvm_schema.json()))
+    return [StructField(field.name, field.dataType) for field in schema]
 
 
-def _read_group(spark: SparkSession, files: list[str], stored: dict[str, str]) -> DataFrame:
-    schema = ", ".join(
-        f"`{name}` {'bigint' if kind in (_NANO_CLOCK, _NANO_INSTANT) else kind}"
-        for name, kind in stored.items()
-    )
-    columns = {}
-    for stored_name, kind in stored.items():
-        name = _COLUMN_OF[stored_name.lower()]
-        columns[name] = _convert(name, F.col(stored_name), kind)
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file) for file in files]
-    rows = spark.read.schema(schema).parquet(*literal_paths)
-    return rows.select(
-        *(columns.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in RAW_BARS)
-    )
+def _literally(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def _convert(name: str, value: Column, kind: str) -> Column:
@@ -95,9 +194,11 @@ def _convert(name: str, value: Column, kind: str) -> Column:
     if kind in (_NANO_CLOCK, _NANO_INSTANT):
         micros = F.call_function("div", value - F.pmod(value, 1000), F.lit(1000))
         return clock_time(micros) if kind == _NANO_CLOCK else local_time(F.timestamp_micros(micros))
+    if name not in BRONZE_NAMES or name == "symbol":
+        return value
     if kind == "timestamp":
         return local_time(value)
-    if kind == "string" and name != "symbol":
+    if kind == "string":
         return {"bar_time": parse_date, "volume": parse_whole_number}.get(name, parse_number)(value)
     if name == "volume" and kind in ("float", "double"):
         return whole_number(value)

@@ -1,9 +1,8 @@
-"""File listings as DataFrames.
+"""File listings. No file is opened."""
 
-No file is opened. Like any Spark scan, a listing leaves out empty files and names that start with
-``_`` or ``.``, which is where unfinished writes live.
-"""
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +11,31 @@ from marketlake.schemas import LAKE_OBJECTS
 from marketlake.sources.folder import Folder
 from marketlake.sources.parquet import empty_table
 
+# The files of a folder that a scan reads. Unfinished writes hide behind ``_`` and ``.``.
+DATA_FILES = f"[^_.]*{DATA_SUFFIX}"
 
-def parquet_paths(spark: SparkSession, path: str) -> DataFrame:
-    """The full ``path`` of one Parquet file, or of those at any depth under a folder."""
-    return _scan_names(spark, path).select("path")
+
+class DataFolder(NamedTuple):
+    """A folder's full path, that of its first data file, and how many data files it has."""
+
+    path: str
+    first_file: str
+    files: int
 
 
 def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
-    """The Parquet files under ``root``, shaped like a store inventory with keys relative to it.
+    """Every Parquet key under ``root``, relative to it, as a store inventory would have it.
 
-    A missing root has no files.
+    That includes empty files and hidden names. A missing root has no files.
     """
+    files = [file for file in Folder(spark, root).walk() if file.name.endswith(DATA_SUFFIX)]
+    kinds = (pa.string(), pa.int64(), pa.timestamp("ms", "UTC"))
+    columns = [pa.array([file[place] for file in files], kind) for place, kind in enumerate(kinds)]
+    return spark.createDataFrame(pa.table(columns, names=LAKE_OBJECTS.names), LAKE_OBJECTS)
+
+
+def finished_files(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`list_parquet_files`, without what a stopped write leaves: empty or hidden files."""
     folder = Folder(spark, root)
     if not folder.exists():
         return empty_table(spark, LAKE_OBJECTS)
@@ -33,6 +46,12 @@ def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def data_folders(spark: SparkSession, path: str) -> list[DataFolder]:
+    """The folders that hold the finished Parquet files at or under ``path``."""
+    by_folder = _scan_names(spark, path).groupBy(F.regexp_replace("path", "/[^/]*$", ""))
+    return sorted(DataFolder(*row) for row in by_folder.agg(F.min("path"), F.count("*")).collect())
+
+
 def _scan_names(spark: SparkSession, path: str) -> DataFrame:
     """Spark would size the tasks by the files' bytes, of which none is read here."""
     files = spark.read.load(

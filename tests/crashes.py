@@ -17,10 +17,10 @@ def crash_while_overwriting(after: int = 0) -> Iterator[None]:
     """Let ``after`` overwrites succeed; the next one clears its partitions and then stops."""
     overwrite, calls = DatedTable._overwrite, count()
 
-    def failing(table, rows, sizes):
+    def failing(table, rows, partitions):
         if next(calls) < after:
-            return overwrite(table, rows, sizes)
-        overwrite(table, rows, dict.fromkeys(sizes, 0))
+            return overwrite(table, rows, partitions)
+        overwrite(table, rows.limit(0), table.sizes(rows))
         raise Crash
 
     with patch.object(DatedTable, "_overwrite", failing):

@@ -1,5 +1,6 @@
 """The lake's folders and files: layout, reading, and writes that stop halfway."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.catalog import bronze_files
 from marketlake.schemas import BARS
-from marketlake.sources.dated_table import BY_MONTH, DatedTable
-from marketlake.sources.lake import BronzeTable, Lake
-from marketlake.sources.layouts import read_any_layout
-from marketlake.sources.listing import list_parquet_files
+from marketlake.sources.dated_table import BY_MONTH, DatedTable, UnfinishedChangeError
+from marketlake.sources.lake import BronzeTable
+from marketlake.sources.layouts import group_by_layout, read_any_layout
+from marketlake.sources.listing import data_folders, list_parquet_files
 from marketlake.sources.scratch import materialize, materialized, shared_folder
 from tests.builders import FIRST_DAY, april, at, daily_bars, data_files, raw_bar, raw_bars, values
 from tests.crashes import Crash, crash_while_overwriting
@@ -38,13 +39,14 @@ def test_bronze_has_one_file_of_provider_columns_per_padded_folder(spark, lake):
     assert stored.names == ["Date", "Symbol", "Open", "High", "Low", "Close", "Adj Close", "Volume"]
 
 
-def test_only_an_oversized_day_is_split_even_if_its_rows_are_identical(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path), rows_per_file=100)
-    rows = [raw_bar("2024-04-04", "HOT", 1.0)] * 1000 + [raw_bar("2024-04-05", "A", 1.0)] * 100
-    lake.store_raw_bars(raw_bars(spark, *rows).repartition(8))
-    hot, ordinary = data_files(lake.bronze.path).values()
-    assert 1 < len(hot) <= 10 and len(ordinary) == 1
-    assert lake.raw_bars().count() == 1100
+def test_a_day_is_one_file_however_large_and_its_rows_are_computed_once(spark, lake, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB"})
+    passes = spark.sparkContext.accumulator(0)
+    rows = [raw_bar("2024-04-04", "HOT", n) for n in range(20_000)]
+    rows = raw_bars(spark, *rows, raw_bar("2024-04-05", "A", 1.0)).repartition(8)
+    lake.store_raw_bars(rows.mapInArrow(lambda batches: passes.add(1) or batches, rows.schema))
+    assert [len(files) for files in data_files(lake.bronze.path).values()] == [1, 1]
+    assert lake.raw_bars().count() == 20_001 and passes.value == 8
 
 
 def test_a_missing_day_or_lake_is_empty_with_the_same_columns(spark, lake):
@@ -54,11 +56,13 @@ def test_a_missing_day_or_lake_is_empty_with_the_same_columns(spark, lake):
     assert before.count() == lake.raw_bars_on(april(4)).count() == 0
 
 
-def test_an_unreadable_file_fails_only_the_reads_of_its_day(spark, lake):
+@pytest.mark.parametrize(("size", "complaint"), [(0, "is empty"), (15, "not a Parquet file")])
+def test_an_empty_or_unreadable_file_fails_only_the_reads_of_its_day(spark, lake, size, complaint):
     lake.store_raw_bars(raw_bars(spark, raw_bar("2024-04-05", "A", 1.0)))
     plant(lake.bronze.path, "year=2024/month=04/day=04/data.parquet")
+    os.truncate(f"{lake.bronze.path}/year=2024/month=04/day=04/data.parquet", size)
     assert lake.raw_bars_on(april(5)).count() == lake.raw_bars(first=april(5)).count() == 1
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=complaint):
         lake.raw_bars_on(april(4)).collect()
 
 
@@ -82,11 +86,12 @@ def test_stray_and_unfinished_files_are_no_part_of_bronze(spark, lake):
 def test_a_real_folder_lists_like_an_inventory(spark, tmp_path):
     root = str(tmp_path / "my lake")
     keys = [
-        "a b.parquet",
+        "_a b.parquet",
         "year=2024/month=04/day=05/data.parquet",
-        "year=2024/month=4/day=4/x/y.parquet",
+        "year=2024/month=4/day=4/.x/y.parquet",
     ]
     plant(f"{root}/bronze/stocks", *keys, "notes.txt")
+    os.truncate(f"{root}/bronze/stocks/{keys[1]}", 0)
     files = bronze_files(list_parquet_files(spark, root))
     assert values(files, "object_key", "date", "canonical") == [
         (f"bronze/stocks/{keys[0]}", None, False),
@@ -108,7 +113,8 @@ def test_a_rewrite_that_lost_its_partitions_is_finished_once(spark, tmp_path):
     table.replace(daily_bars(spark, {"A": [1, 2]}))
     with pytest.raises(Crash), crash_while_overwriting():
         table.rewrite(table.read().withColumn("close", F.col("close") * 10))
-    assert table.read().count() == 0
+    with pytest.raises(UnfinishedChangeError):
+        table.read()
     table.replace(daily_bars(spark, {"A": [7]}))
     table.recover()
     assert values(table.read(), "close") == [(7.0,), (20.0,)]
@@ -139,6 +145,21 @@ def test_files_of_any_layout_are_read_alike(spark, tmp_path):
     ]
 
 
+def test_folders_are_scanned_whole_unless_their_files_differ(spark, tmp_path):
+    nanos = pa.array([datetime(2024, 4, 5)], pa.timestamp("ns"))
+    for folder, volumes in {"even": [1] * 40, "mixed": [1, 2.0]}.items():
+        (tmp_path / folder).mkdir()
+        for n, volume in enumerate(volumes):
+            table = pa.table({"Date": nanos, "Volume": [volume]})
+            pq.write_table(table, tmp_path / folder / f"{n}.parquet")
+    groups = group_by_layout(spark, data_folders(spark, str(tmp_path))).values()
+    assert [[path.split(f"{tmp_path}/")[1] for path in paths] for paths in groups] == [
+        ["even", "mixed/0.parquet"],
+        ["mixed/1.parquet"],
+    ]
+    assert read_any_layout(spark, str(tmp_path)).agg(F.sum("volume")).first()[0] == 43
+
+
 def test_working_tables_lie_in_the_shared_folder_and_a_block_removes_only_its_own(spark):
     def files(rows) -> list[Path]:
         return [Path(urlparse(file).path) for file in rows.inputFiles()]
