@@ -1,14 +1,69 @@
-"""Taking over bronze data that other tools wrote."""
+"""Taking over bronze data that other tools wrote, with an account of every row."""
 
-from marketlake.sources.lake import Lake
-from marketlake.sources.layouts import read_any_layout
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from urllib.parse import quote
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def import_bronze(lake: Lake, source: str) -> None:
-    """Store the raw bars of Parquet files of any layout as the lake's bronze days.
+from marketlake.plans.unify import read_sources
+from marketlake.schemas import FULL_BRONZE, INT, STRING, struct
+from marketlake.sources.folder import Folder
+from marketlake.sources.lake import Lake, from_bronze_names, to_bronze_names
+from marketlake.sources.parquet import replace_table
+from marketlake.sources.scratch import materialized
 
-    ``source`` may be a flat export or an older lake, such as one that pandas wrote with nanosecond
-    dates, which Spark cannot scan as they are. It is only read. Days that it lacks are untouched,
-    and a row without a readable date belongs to no day and is not stored.
+log = logging.getLogger(__name__)
+
+IMPORTED = struct(FULL_BRONZE, origin=STRING, unreadable=INT, original=STRING)
+
+_UNDATED = "bronze/undated"
+
+
+@dataclass(frozen=True)
+class ImportReport:
+    """What became of one origin's rows. ``damaged`` ones have a value that could not be read."""
+
+    origin: str
+    read: int = 0
+    stored: int = 0
+    set_aside: int = 0
+    damaged: int = 0
+
+
+def import_files(lake: Lake, sources: Mapping[str, str]) -> list[ImportReport]:
+    """Store the rows of Parquet files of any layout in bronze, with their dividends and splits.
+
+    ``sources`` maps an origin's name to a flat export or an older lake, which is only read. This is
+    not cleaning: every row stays. A value that cannot be read becomes null, and its row keeps the
+    ``original`` text. Rows without a date are set aside under ``bronze/undated``.
+
+    In the days that it reaches, an import replaces the rows of its own origins and keeps all
+    others, so running it again, also after a stop, neither adds nor loses a row.
     """
-    lake.store_raw_bars(read_any_layout(lake.spark, source))
+    bronze, dated = lake.bronze.with_columns(IMPORTED), F.col("Date").isNotNull()
+    bronze.recover()
+    with materialized(to_bronze_names(read_sources(lake.spark, sources))) as rows:
+        counts = rows.groupBy("origin").agg(
+            F.count("*"), F.count_if(dated), F.count_if(~dated), F.count("original")
+        )
+        reports = {row.origin: ImportReport(*row) for row in counts.collect()}
+        foreign = F.col("origin").isNull() | ~F.col("origin").isin(*sources)
+        bronze.rewrite(bronze.read_partitions(bronze.sizes(rows)).where(foreign).unionByName(rows))
+        for origin in sources:
+            undated = rows.where(~dated & (F.col("origin") == origin))
+            replace_table(undated, f"{lake.root}/{_UNDATED}/from-{quote(origin, safe='')}")
+    ordered = [reports.get(origin, ImportReport(origin)) for origin in sources]
+    log.info("%s", ordered)
+    return ordered
+
+
+def imported_rows(lake: Lake) -> DataFrame:
+    """Every row that an import brought, as a raw bar whose ``route`` is stored or undated."""
+    stored = lake.bronze.with_columns(IMPORTED).read().where(F.col("origin").isNotNull())
+    folder = Folder(lake.spark, f"{lake.root}/{_UNDATED}")
+    paths = [f"{folder.path}/{name}" for name in folder.glob("from-*")]
+    undated = lake.spark.read.schema(IMPORTED).parquet(*paths).withColumn("route", F.lit("undated"))
+    return from_bronze_names(stored.withColumn("route", F.lit("stored")).unionByName(undated))
