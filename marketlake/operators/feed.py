@@ -64,11 +64,20 @@ def period_starts(feed: DataFrame, periods: tuple[str, ...], as_of: date) -> dic
     return {period: start(period) for period in periods}
 
 
+def is_in_period(feed: DataFrame, period: str, as_of: date) -> Column:
+    """Whether a feed row's bar lies in a period that ends on ``as_of``."""
+    start = period_starts(feed, (period,), as_of)[period]
+    return on_or_after("bar_ts", start) & on_or_before("bar_ts", as_of)
+
+
 def deliveries_in(feed: DataFrame, period: str, as_of: date) -> DataFrame:
     """Every delivery for this exchange in a period that ends on ``as_of``, as a raw bar."""
-    start = period_starts(feed, (period,), as_of)[period]
-    in_period = on_or_after("bar_ts", start) & on_or_before("bar_ts", as_of)
-    return feed.where(in_period & is_exchange_ticker("ticker")).select(
+    return as_raw_bars(feed.where(is_in_period(feed, period, as_of)))
+
+
+def as_raw_bars(feed: DataFrame) -> DataFrame:
+    """The deliveries for this exchange as raw bars."""
+    return feed.where(is_exchange_ticker("ticker")).select(
         local_time("bar_ts").alias("bar_time"),
         symbol_of("ticker").alias("symbol"),
         *(nan_to_null(price).alias(price) for price in PRICES),

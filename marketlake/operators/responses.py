@@ -1,44 +1,53 @@
 """The provider's wide answers, with a column per ticker and field, as long bars."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import local_date, local_time
+from marketlake.functions.clock import date_array, local_date, local_time
 from marketlake.functions.numbers import nan_to_null, whole_number
 from marketlake.functions.tickers import is_exchange_ticker, symbol_of
 from marketlake.operators.cleaning import bar_date, complete_rows, greatest_per_day
 from marketlake.operators.sessions import sessions
-from marketlake.operators.universe import batch_members, list_entries, only_listed
+from marketlake.operators.universe import batch_members, list_entries, listed_symbols, only_listed
 from marketlake.schemas import PRICES, PROVIDER_NAMES, RAW_BARS, VALUES
 from marketlake.settings import DAILY_BATCH_SIZE
 
+# What a day's responses can do for a ticker, from worst to best.
+_OUTCOMES = ["not_requested", "failed_response", "absent", "out_of_range", "loaded"]
+
 
 def run_date() -> Column:
     """The date of the daily load that a response answered."""
     return local_date("fetched_at").alias("run_date")
 
 
-def unpivot(responses: DataFrame) -> DataFrame:
+def unpivot(responses: DataFrame, wanted: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per response, ticker and bar time, with the six values and the ``run_date``.
 
     ``bar_index`` numbers the bar times from 1. Absent, null and NaN cells give null, and a bar
     without any value stays. Of a field that comes twice the first counts. Each response is reshaped
-    where it lies, without a shuffle.
+    where it lies, without a shuffle. ``wanted`` picks bar times before any row is made for them.
     """
+    rows = F.transform("bar_times", lambda at, row: F.struct(row.alias("row"), at.alias("bar_ts")))
+    if wanted:
+        rows = F.filter(rows, lambda row: wanted(row["bar_ts"]))
     per_ticker = (
-        responses.withColumn("columns", _columns_by_ticker())
+        responses.withColumns({"rows": rows, "columns": _columns_by_ticker()})
         .withColumn("borders", _ticker_borders(F.col("columns")))
         .withColumn("own", F.explode(_slices(F.col("columns"), F.col("borders"))))
         .select(
             "response_id",
             F.col("own")[0]["ticker"].alias("ticker"),
             run_date(),
-            "bar_times",
+            "rows",
             *(_first_cells(F.col("own"), PROVIDER_NAMES[value]).alias(value) for value in VALUES),
         )
     )
     row = F.col("row")
-    return per_ticker.select("*", F.posexplode("bar_times").alias("row", "bar_ts")).select(
+    return per_ticker.select("*", F.inline("rows")).select(
         "response_id",
         "ticker",
         (row + 1).alias("bar_index"),
@@ -51,7 +60,7 @@ def unpivot(responses: DataFrame) -> DataFrame:
 
 def same_day_bars(responses: DataFrame) -> DataFrame:
     """The raw bars that are dated the day they were fetched. A daily load keeps the listed ones."""
-    return _exchange_bars(responses).where(bar_date() == F.col("run_date")).select(RAW_BARS.names)
+    return _exchange_bars(responses, _is_same_day).select(RAW_BARS.names)
 
 
 def earlier_day_bars(responses: DataFrame, listings: DataFrame, index_bars: DataFrame) -> DataFrame:
@@ -60,7 +69,7 @@ def earlier_day_bars(responses: DataFrame, listings: DataFrame, index_bars: Data
     Up to four later responses repeat a bar, and cleaning's precedence picks one with its
     ``bar_time``.
     """
-    earlier = complete_rows(_exchange_bars(responses)).where(F.col("date") < F.col("run_date"))
+    earlier = complete_rows(_exchange_bars(responses, lambda at: local_date(at) < run_date()))
     on_sessions = earlier.join(F.broadcast(sessions(index_bars)), "date", "left_semi")
     return only_listed(greatest_per_day(on_sessions, "bar_time"), listings)
 
@@ -70,18 +79,40 @@ def missing_tickers(responses: DataFrame) -> DataFrame:
 
     A ticker with a column is present, even if its cells are null or its dates old.
     """
-    has_rows = (F.size("bar_times") > 0) & (F.size("series") > 0)
-    empty = ~F.coalesce(has_rows, F.lit(False))
-    present = F.transform(F.array_compact("series"), _ticker_of_column)
-    lacking = F.array_except("requested", F.when(empty, F.array()).otherwise(present))
+    lacking = F.array_except("requested", _answered_tickers())
     return responses.select(
         "response_id",
         F.explode(F.array_compact(lacking)).alias("ticker"),
         run_date(),
-        empty.alias("empty_response"),
+        _is_empty().alias("empty_response"),
     )
 
 
+def failed_symbols(responses: DataFrame, listings: DataFrame, run_dates: list[date]) -> DataFrame:
+    """For each ``run_date``, the listed symbols that got no bar of that day, with the ``reason``.
+
+    Of a day's responses the one that came closest decides: it had the ticker only for other days
+    (``out_of_range``), answered without it (``absent``) or was empty (``failed_response``). If none
+    asked for it, the symbol was ``not_requested``.
+    """
+
+    def outcomes(tickers: Column, condition: Column, if_so: str, if_not: str) -> DataFrame:
+        outcome = F.when(condition, _OUTCOMES.index(if_so)).otherwise(_OUTCOMES.index(if_not))
+        judged = responses.select(run_date(), outcome.alias("outcome"), tickers.alias("tickers"))
+        return judged.select("run_date", "outcome", F.explode("tickers").alias("ticker"))
+
+    closest = (
+        outcomes(_answered_tickers(), F.exists("bar_times", _is_same_day), "loaded", "out_of_range")
+        .union(outcomes(F.col("requested"), _is_empty(), "failed_response", "absent"))
+        .groupBy("run_date", symbol_of("ticker").alias("symbol"))
+        .agg(F.max("outcome").alias("outcome"))
+    )
+    wanted = listed_symbols(listings).withColumn("run_date", F.explode(date_array(run_dates)))
+    reason = F.lit(_OUTCOMES)[F.zeroifnull("outcome")].alias("reason")
+    judged = wanted.join(closest, ["run_date", "symbol"], "left")
+    return judged.select("run_date", "symbol", reason).where(F.col("reason") != "loaded")
+
+
 def load_totals(run_days: DataFrame, fetched: DataFrame, listings: DataFrame) -> DataFrame:
     """The totals of daily loads, for ``run_days`` with a ``run_date`` and whether it ``traded``.
 
@@ -112,8 +143,21 @@ def load_totals(run_days: DataFrame, fetched: DataFrame, listings: DataFrame) ->
     )
 
 
-def _exchange_bars(responses: DataFrame) -> DataFrame:
-    bars = unpivot(responses).where(is_exchange_ticker("ticker"))
+def _is_same_day(bar_ts: Column) -> Column:
+    return local_date(bar_ts) == run_date()
+
+
+def _is_empty() -> Column:
+    return ~F.coalesce((F.size("bar_times") > 0) & (F.size("series") > 0), F.lit(False))
+
+
+def _answered_tickers() -> Column:
+    present = F.transform(F.array_compact("series"), _ticker_of_column)
+    return F.when(_is_empty(), F.array()).otherwise(F.array_distinct(present))
+
+
+def _exchange_bars(responses: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+    bars = unpivot(responses, wanted).where(is_exchange_ticker("ticker"))
     return bars.withColumn("symbol", symbol_of("ticker"))
 
 

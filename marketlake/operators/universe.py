@@ -34,6 +34,11 @@ def list_preview(listings: DataFrame, length: int = 20) -> DataFrame:
     )
 
 
+def listed_symbols(listings: DataFrame) -> DataFrame:
+    """The list's distinct non-null symbols."""
+    return listings.select("symbol").dropna().distinct()
+
+
 def only_listed(rows: DataFrame, listings: DataFrame) -> DataFrame:
     """The rows whose ``symbol`` is listed."""
     return rows.join(listings.select("symbol"), "symbol", "left_semi").select(rows.columns)

@@ -4,16 +4,24 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import falls_on, today
+from marketlake.functions.clock import falls_on, local_date, on_or_after, on_or_before, today
 from marketlake.functions.periods import DEFAULT_PERIOD
-from marketlake.operators.cleaning import bar_date
-from marketlake.operators.feed import deliveries_in
-from marketlake.operators.universe import coverage_by_batch, list_entries, only_listed
+from marketlake.functions.tickers import symbol_of
+from marketlake.operators.feed import as_raw_bars, is_in_period
+from marketlake.operators.universe import (
+    coverage_by_batch,
+    list_entries,
+    listed_symbols,
+    only_listed,
+)
+from marketlake.plans.failures import BACKFILL, record_failures
 from marketlake.settings import BACKFILL_BATCH_SIZE
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import Landing
+from marketlake.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -35,29 +43,53 @@ def backfill(
     period: str = DEFAULT_PERIOD,
     as_of: date | None = None,
     max_days: int | None = None,
+    days_per_commit: int = 250,
 ) -> BackfillReport:
     """Load the period that ends on ``as_of`` into every day that bronze does not hold yet.
 
-    A stored day is skipped however incomplete it is; :mod:`marketlake.plans.repair` mends those.
-    A day's folder appears in one step, so a stopped backfill is simply started again. ``max_days``
-    cuts a long backfill into several runs, oldest days first.
+    A stored day is skipped however incomplete it is; :mod:`marketlake.plans.top_up` fills holes in
+    those. Days are committed ``days_per_commit`` at a time, oldest first, so a stopped backfill
+    keeps what it has done and is simply started again. ``max_days`` ends a run after so many. The
+    listed symbols without a bar in the period are stored by name.
     """
-    delivered = deliveries_in(landing.quote_feed, period, as_of or today())
-    bars = only_listed(delivered, landing.listings)
-    sizes = dict(bars.groupBy(bar_date()).count().collect())
+    as_of = as_of or today()
+    with materialized(_dates_by_symbol(landing, period, as_of)) as offered:
+        dates = {day for (day,) in offered.select(F.explode("dates")).distinct().collect()}
+        has_bars = F.coalesce(F.size("dates") > 0, F.lit(False))
+        entries = list_entries(landing.listings)
+        batches = coverage_by_batch(entries, offered.where(has_bars), BACKFILL_BATCH_SIZE)
+        succeeded, failed = batches.agg(F.sum("returned"), F.sum("failed")).first()
+        reason = F.when(F.col("dates").isNull(), "absent").otherwise("out_of_range")
+        judged = offered.withColumns({"run_date": F.lit(as_of), "reason": reason})
+        record_failures(lake, BACKFILL, judged.where(~has_bars), [as_of])
+
     lake.bronze.recover()
-    missing = sorted(sizes.keys() - lake.bronze.stored_days())
-    chosen = {day: sizes[day] for day in missing[:max_days]}
-    lake.store_raw_bars(bars.where(falls_on("bar_time", chosen)), chosen)
+    missing = sorted(dates - lake.bronze.stored_days())
+    chosen = missing[:max_days]
+    for start in range(0, len(chosen), days_per_commit):
+        _load_days(landing, lake, chosen[start : start + days_per_commit])
 
-    batches = coverage_by_batch(list_entries(landing.listings), delivered, BACKFILL_BATCH_SIZE)
-    succeeded, failed = batches.agg(F.sum("returned"), F.sum("failed")).first()
     report = BackfillReport(
         succeeded=succeeded or 0,
         failed=failed or 0,
         dates_written=len(chosen),
-        dates_skipped=len(sizes) - len(missing),
+        dates_skipped=len(dates) - len(missing),
         dates_left=len(missing) - len(chosen),
     )
     log.info("%s", report)
     return report
+
+
+def _dates_by_symbol(landing: Landing, period: str, as_of: date) -> DataFrame:
+    """Each listed symbol's ``dates`` in the period; null if the feed does not know it at all."""
+    feed = landing.quote_feed
+    in_period = F.when(is_in_period(feed, period, as_of), local_date("bar_ts"))
+    delivered = feed.groupBy(symbol_of("ticker").alias("symbol"))
+    dates = delivered.agg(F.collect_set(in_period).alias("dates"))
+    return listed_symbols(landing.listings).join(dates, "symbol", "left")
+
+
+def _load_days(landing: Landing, lake: Lake, days: list[date]) -> None:
+    stretch = on_or_after("bar_ts", days[0]) & on_or_before("bar_ts", days[-1])
+    bars = as_raw_bars(landing.quote_feed.where(stretch)).where(falls_on("bar_time", days))
+    lake.store_raw_bars(only_listed(bars, landing.listings))

@@ -7,9 +7,15 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import calendar_days, falls_on, on_or_after, on_or_before, today
-from marketlake.operators.responses import load_totals, missing_tickers, same_day_bars
+from marketlake.operators.responses import (
+    failed_symbols,
+    load_totals,
+    missing_tickers,
+    same_day_bars,
+)
 from marketlake.operators.sessions import sessions
 from marketlake.operators.universe import only_listed
+from marketlake.plans.failures import DAILY, record_failures
 from marketlake.schemas import BOOLEAN, DATE, LONG, STRING, struct
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.lake import Lake
@@ -39,9 +45,8 @@ class IngestReport:
 
 
 def missing_tickers_table(lake: Lake) -> DatedTable:
-    """Where the load lists, for each day that it wrote, the tickers that responses lacked."""
-    path = f"{lake.root}/reports/missing_tickers"
-    return DatedTable(lake.spark, path, MISSING_TICKERS, date_column="run_date")
+    """Where the load lists, for each trading day, the tickers that each response lacked."""
+    return lake.report_table("missing_tickers", MISSING_TICKERS, "run_date")
 
 
 def ingest_day(landing: Landing, lake: Lake, as_of: date | None = None) -> IngestReport:
@@ -53,8 +58,8 @@ def ingest_day(landing: Landing, lake: Lake, as_of: date | None = None) -> Inges
 def ingest_days(landing: Landing, lake: Lake, first: date, last: date) -> list[IngestReport]:
     """Do the daily loads of ``first`` through ``last`` in one pass, and report on each.
 
-    A day on which the market was closed, or that yields no bars, is left as it is. Failed
-    responses only lower the totals.
+    A day on which the market was closed, or that yields no bars, is left as it is. A failed
+    response never stops the load, and the symbols that it cost are stored by name.
     """
     if first > last:
         raise ValueError(f"the first day, {first}, is after the last, {last}")
@@ -82,14 +87,13 @@ def _load_sessions(
     fresh = same_day_bars(responses).where(falls_on("bar_time", traded))
     with materialized(only_listed(fresh, landing.listings)) as bars:
         totals = load_totals(run_days, bars, landing.listings).collect()
-        written = {day.run_date: day.rows_written for day in totals if day.rows_written}
-        lake.store_raw_bars(bars, written)
+        if any(day.rows_written for day in totals):
+            lake.store_raw_bars(bars)
 
-    missing, missing_table = missing_tickers(responses), missing_tickers_table(lake)
-    missing_counts = dict.fromkeys(traded, 0) | missing_table.sizes(missing)
-    missing_table.replace(
-        missing.where(falls_on("run_date", written)), {day: missing_counts[day] for day in written}
-    )
+    record_failures(lake, DAILY, failed_symbols(responses, landing.listings, traded), traded)
+    missing = missing_tickers_table(lake)
+    missing.replace(missing_tickers(responses).where(falls_on("run_date", traded)), traded)
+    missing_counts = dict.fromkeys(traded, 0) | missing.sizes(missing.scan(first, last))
     return {
         day.run_date: IngestReport(**day.asDict(), missing=missing_counts[day.run_date])
         for day in totals

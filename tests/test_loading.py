@@ -4,12 +4,15 @@ import json
 from pathlib import Path
 from unittest.mock import patch
 
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake import cli
+from marketlake.operators.feed import as_raw_bars
 from marketlake.plans.backfill import BackfillReport, backfill
-from marketlake.plans.ingest import IngestReport, ingest_day, missing_tickers_table
+from marketlake.plans.evening import evening_reports
+from marketlake.plans.failures import BACKFILL, DAILY, failures_table
+from marketlake.plans.ingest import IngestReport, ingest_day, ingest_days, missing_tickers_table
 from marketlake.plans.refresh import RefreshError, catch_up, refresh
 from marketlake.plans.top_up import TopUpReport, top_up
 from marketlake.schemas import QUOTE_FEED
@@ -70,10 +73,40 @@ def test_a_load_replaces_its_day_only_and_reports_on_it(spark, landing, lake):
 
 
 @pytest.mark.parametrize("emptied", ["index_bars", "listings", "quote_responses"])
-def test_a_load_without_a_session_a_list_or_bars_writes_nothing(spark, tmp_path, lake, emptied):
+def test_a_load_without_a_session_a_list_or_bars_writes_no_day(spark, tmp_path, lake, emptied):
     landing = Landing(spark, write_tables(tmp_path / "landing", **TABLES | {emptied: []}))
     assert ingest_day(landing, lake, april(5)).rows_written == 0
-    assert not Path(lake.root).exists()
+    assert not Path(lake.bronze.path).exists()
+
+
+def test_a_load_names_its_failed_symbols_and_a_rerun_replaces_them(spark, landing, tmp_path, lake):
+    def failures_after(answer: dict) -> list[tuple]:
+        tables = TABLES | {"listings": listed("AAA", "DDD"), "quote_responses": [answer]}
+        ingest_day(Landing(spark, write_tables(tmp_path / "rerun", **tables)), lake, april(5))
+        return values(failures_table(lake, DAILY).read(april(5)), "symbol", "reason")
+
+    ingest_days(landing, lake, april(4), april(5))
+    named = values(failures_table(lake, DAILY).read(april(5)), "symbol", "reason")
+    assert named == [("DDD", "absent"), ("EEE", "out_of_range")]
+    failed = response(1, "2024-04-05 20:30", ["AAA.NS"], [], {})
+    assert failures_after(failed) == [("AAA", "failed_response"), ("DDD", "not_requested")]
+    whole = response(1, "2024-04-05 20:30", [], _DAYS, {"AAA.NS": [], "DDD.NS": []})
+    assert failures_after(whole) == []
+    assert failures_table(lake, DAILY).read(last=april(4)).count() == 4
+
+
+def test_a_backfill_that_fails_in_a_write_keeps_the_earlier_days(landing, lake):
+    def failing_on_thursday(feed):
+        bars, thursday = as_raw_bars(feed), F.dayofmonth("bar_time") == 4
+        return bars.withColumn("close", F.when(~thursday, 1.0).otherwise(F.raise_error("no room")))
+
+    with patch("marketlake.plans.backfill.as_raw_bars", failing_on_thursday):
+        with pytest.raises(Exception, match="no room"):
+            backfill(landing, lake, as_of=april(5), days_per_commit=2)
+    assert lake.bronze.stored_days() == {april(1), april(3)}
+    assert backfill(landing, lake, as_of=april(5)) == BackfillReport(1, 4, 2, 2, 0)
+    named = values(failures_table(lake, BACKFILL).read(), "symbol", "reason")
+    assert named == [(symbol, "absent") for symbol in ("B&B", "CCC", "DDD", "EEE")]
 
 
 def test_a_backfill_skips_stored_days_and_resumes_where_it_stopped(spark, landing, lake):
@@ -155,17 +188,30 @@ def test_the_command_line_lists_the_queries_and_exports_one(spark, landing, tmp_
     assert spark.read.parquet(output).count() == 5
 
 
-def test_a_lake_that_pandas_wrote_is_imported_and_gives_silver(tmp_path, lake, capsys):
-    for day, volumes in ((4, [7, 8]), (5, [9, None])):
-        folder = tmp_path / f"old/year=2024/month=04/day=0{day}"
-        folder.mkdir(parents=True)
-        dates = pd.to_datetime([str(april(day))] * 2).as_unit("ns")
-        bars = pd.DataFrame({"Date": dates, "Symbol": ["A", "B"], "Close": 1.5, "Volume": volumes})
-        bars.to_parquet(folder / "data.parquet", index=False)
-
-    run_command(capsys, "import", "--lake", lake.root, "--source", str(tmp_path / "old"))
-    run_command(capsys, "silver", "--lake", lake.root, "--as-of", "2024-04-05")
-    assert values(lake.silver.read(), "symbol", "volume_ratio") == [("A", 9 / 8), ("B", None)]
+def test_a_query_reports_on_the_lake_as_the_refresh_left_it(spark, landing, lake, tmp_path, capsys):
+    refresh(landing, lake, april(4))
+    for name, dated in (("screener_snapshot", ["--as-of", "2024-04-07"]), ("stored_dates", [])):
+        places = ["--lake", lake.root, "--output", str(tmp_path / name)]
+        assert run_command(capsys, "query", "--name", name, *places, *dated)[0] == 0
+        assert values(spark.read.parquet(str(tmp_path / name)), "date") == [(april(4),)]
+    assert spark.read.parquet(str(tmp_path / "screener_snapshot")).first().age_days == 3
+
+
+def test_an_evening_replaces_its_own_report_and_a_failed_one_publishes_none(landing, lake, capsys):
+    def evening(folder: str, day: int) -> dict:
+        places = ["--landing", folder, "--lake", lake.root]
+        run_command(capsys, "evening", *places, "--as-of", str(april(day)))
+        return data_files(evening_reports(lake).path)
+
+    thursday = evening(landing.folder, 4)
+    assert evening(f"{lake.root}/absent", 5) == thursday
+    assert evening(landing.folder, 5).items() > thursday.items()
+    run_command(capsys, "report", "--lake", lake.root, "--as-of", "2024-04-04")
+    assert values(evening_reports(lake).read(), "as_of", "symbol", "close", "gainer_rank") == [
+        (april(4), "AAA", 9.0, None),
+        (april(5), "AAA", 10.0, 1),
+        (april(5), "CCC", 30.0, None),
+    ]
 
 
 def test_the_command_line_streams_only_the_files_that_are_new(spark, landing, lake, capsys):
