@@ -36,6 +36,6 @@ def absent_bars(raw_bars: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The bars of both sides. Where both have one, the incoming bar wins, nulls and all."""
-    kept = stored.select(BARS.names).join(incoming.select(BAR_KEY), BAR_KEY, "left_anti")
-    return incoming.select(BARS.names).unionByName(kept)
+    """The bars of both sides in the stored columns. An incoming bar wins, nulls and all."""
+    kept = stored.join(incoming.select(BAR_KEY), BAR_KEY, "left_anti")
+    return incoming.select(stored.columns).unionByName(kept)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_parts
 from marketlake.functions.frames import co_spread, places, recent, total
-from marketlake.functions.windows import history, recency, trailing
+from marketlake.functions.windows import history, trailing
 from marketlake.schemas import SILVER
 
 # Silver's mean prices by frame length.
@@ -114,12 +114,6 @@ def to_silver(bars: DataFrame) -> DataFrame:
     return silver_columns(add_indicators(bars))
 
 
-def last_frame(bars: DataFrame) -> DataFrame:
-    """Each symbol's last 200 closes and volumes: enough to continue all its indicators."""
-    ranked = bars.select("symbol", *FRAME_COLUMNS, recency().alias("recency"))
-    return ranked.where(F.col("recency") <= LONGEST_FRAME).drop("recency")
-
-
 def _bar(bars: DataFrame) -> Column:
     return F.struct(*(name for name in bars.columns if name != "symbol"))
 

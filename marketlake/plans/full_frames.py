@@ -8,15 +8,17 @@ is being written leaves the other to continue from.
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from marketlake.functions.clock import today
+from marketlake.operators.changes import upsert
 from marketlake.operators.cleaning import clean
+from marketlake.operators.feed import latest_versions
 from marketlake.operators.indicators import (
     FRAME_COLUMNS,
     LONGEST_FRAME,
@@ -24,6 +26,7 @@ from marketlake.operators.indicators import (
     latest_with_frame,
     silver_columns,
 )
+from marketlake.plans.corrections import last_batch, with_corrections
 from marketlake.plans.silver import SilverReport
 from marketlake.schemas import BARS, CLOSES, STRING, struct
 from marketlake.sources.folder import Folder
@@ -40,10 +43,11 @@ _ONE_DAY = timedelta(days=1)
 
 @dataclass(frozen=True, order=True)
 class _Saved:
-    """One saved set of frames, which covers bronze up to and including ``through``."""
+    """One set of frames, which covers bronze ``through`` a date and ``corrections`` batches."""
 
     generation: int
     through: date
+    corrections: int = 0
 
     @property
     def slot(self) -> str:
@@ -57,6 +61,7 @@ def extend_silver(lake: Lake, as_of: date | None = None) -> SilverReport:
     repeated, and a day without bars writes nothing.
     """
     as_of = as_of or today()
+    lake.bronze.recover()
     saved = _latest(lake)
     if saved is None or saved.through > as_of:
         rebuild_frames(lake, as_of - _ONE_DAY)
@@ -64,35 +69,47 @@ def extend_silver(lake: Lake, as_of: date | None = None) -> SilverReport:
 
     first_unread = min(saved.through + _ONE_DAY, as_of)
     raw_bars = lake.raw_bars(first_unread, as_of)
-    sizes = lake.silver.sizes(raw_bars)
-    if as_of in sizes:
+    unseen = (F.col("date") >= first_unread) | (F.col("batch") > saved.corrections)
+    corrections = lake.corrections.read(last=as_of).where(unseen & (F.col("date") <= as_of))
+    loaded = lake.silver.sizes(raw_bars)
+    if as_of in loaded or not corrections.where(F.col("date") == as_of).isEmpty():
+        bars = upsert(clean(raw_bars), latest_versions(corrections))
         carried = lake.spark.read.schema(_FRAMES).parquet(f"{_folder(lake).path}/{saved.slot}")
-        with _saving(lake, _continued(carried, clean(raw_bars), first_unread), as_of) as framed:
+        with _saving(lake, _continued(carried, bars, first_unread), as_of) as framed:
             rows = indicators_from_frame(framed.where(F.col("date") == as_of))
-            lake.silver.replace(silver_columns(rows), {as_of: sizes[as_of]})
+            lake.silver.replace(silver_columns(rows))
 
-    report = SilverReport(as_of, sum(sizes.values()))
+    report = SilverReport(as_of, sum(loaded.values()))
     log.info("%s", report)
     return report
 
 
 def rebuild_frames(lake: Lake, through: date, bronze: DataFrame | None = None) -> None:
-    """Take the frames anew from all history. Do this after a change to past days.
+    """Take the frames anew from all history. Do this after a change to past days of bronze.
 
     The history is the lake's own bronze layer, unless ``bronze`` supplies the raw bars as a table.
+    Recorded corrections need no rebuild: the next run folds them in.
     """
+    lake.bronze.recover()
     raw_bars = lake.raw_bars(last=through) if bronze is None else bronze
-    bars = clean(raw_bars, CLOSES).where(F.col("date") <= through)
+    bars = with_corrections(clean(raw_bars, CLOSES), lake).where(F.col("date") <= through)
     with _saving(lake, latest_with_frame(bars), through):
         log.info("rebuilt the frames through %s", through)
 
 
 def _continued(carried: DataFrame, bars: DataFrame, first: date) -> DataFrame:
-    """Every symbol's frame with ``bars`` as its days from ``first`` on, and the latest of them."""
-    earlier = F.filter("frame", lambda bar: bar["date"] < first).alias("earlier")
-    both = latest_with_frame(bars).join(carried.select("symbol", earlier), "symbol", "full")
-    frame = F.flatten(F.array_compact(F.array("frame", "earlier")))
-    return both.withColumn("frame", frame).drop("earlier")
+    """Every symbol's frame with ``bars`` in it, and the latest of them.
+
+    They are all its days from ``first`` on, and replace or add single days before that.
+    """
+
+    def stays(bar: Column) -> Column:
+        replaced = F.coalesce(F.array_contains("frame.date", bar["date"]), F.lit(False))
+        return (bar["date"] < first) & ~replaced
+
+    both = latest_with_frame(bars).join(carried.toDF("symbol", "carried"), "symbol", "full")
+    frame = F.flatten(F.array_compact(F.array("frame", F.filter("carried", stays))))
+    return both.withColumn("frame", F.sort_array(frame, asc=False)).drop("carried")
 
 
 def _folder(lake: Lake) -> Folder:
@@ -102,14 +119,15 @@ def _folder(lake: Lake) -> Folder:
 def _latest(lake: Lake) -> _Saved | None:
     folder = _folder(lake)
     markers = [folder.read_text(name).split() for name in folder.glob(f"slot=*/{_MARKER}")]
-    return max((_Saved(int(n), date.fromisoformat(day)) for n, day in markers), default=None)
+    saved = (_Saved(int(n), date.fromisoformat(day), *map(int, more)) for n, day, *more in markers)
+    return max(saved, default=None)
 
 
 @contextmanager
 def _saving(lake: Lake, framed: DataFrame, through: date) -> Iterator[DataFrame]:
     """Write frames to the spare folder. They take over only once the block has succeeded."""
     latest, folder = _latest(lake), _folder(lake)
-    saved = _Saved(latest.generation + 1 if latest else 0, through)
+    saved = _Saved(latest.generation + 1 if latest else 0, through, last_batch(lake))
     trimmed = framed.withColumn("frame", F.slice("frame", 1, LONGEST_FRAME))
     yield replace_table(trimmed, f"{folder.path}/{saved.slot}")
-    folder.write_text(f"{saved.slot}/{_MARKER}", f"{saved.generation} {through}")
+    folder.write_text(f"{saved.slot}/{_MARKER}", " ".join(map(str, astuple(saved))))

@@ -5,19 +5,29 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.clock import date_literal
+from marketlake.functions.windows import so_far
 from marketlake.operators.changes import changed_bars, upsert
 from marketlake.operators.feed import late_corrections
-from marketlake.operators.indicators import add_indicators, last_frame, silver_columns
+from marketlake.operators.indicators import LONGEST_FRAME, add_indicators, silver_columns
+from marketlake.plans.corrections import record_corrections
+from marketlake.schemas import BARS, DOUBLE, struct
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import Landing
-from marketlake.sources.scratch import materialize, materialized
+from marketlake.sources.parquet import empty_table
+from marketlake.sources.scratch import Store, materialize, materialized, working_tables
 
 log = logging.getLogger(__name__)
 
+# So many calendar days hold 199 sessions with some to spare.
+_USUAL_REACH_DAYS = 330
+_WIDENING = 8
+_NEARBY = struct(BARS, bollinger_upper=DOUBLE)
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -60,20 +70,28 @@ def restate_silver(
 ) -> RestateReport:
     """Put bars into silver and correct the later indicators of their symbols.
 
-    ``select_changes`` picks, from the stored and the incoming bars, those that take effect. Nothing
-    before the earliest of them is written.
+    ``select_changes`` picks, from the stored and the incoming bars, those that take effect. A
+    change reaches its own bar and the symbol's next 199, and only the days of those are written.
     """
-    with materialized(select_changes(_stored_beside(silver, incoming), incoming)) as changes:
-        changed, start = changes.agg(F.count("*"), F.min("date")).first()
-        rewritten = silver.rewrite(_restated(silver, changes, start)) if changed else {}
-    report = RestateReport(changed, len(rewritten))
+    with working_tables() as store:
+        changes = store(select_changes(_stored_beside(silver, incoming), incoming))
+        changed, partitions = changes.count(), ()
+        if changed:
+            restated = store(_restated(_surroundings(silver, changes, store), changes))
+            partitions = silver.sizes(restated)
+            silver.rewrite(upsert(silver.read_partitions(partitions), restated))
+    report = RestateReport(changed, len(partitions))
     log.info("%s", report)
     return report
 
 
 def apply_late_corrections(landing: Landing, lake: Lake, fetched_since: date) -> RestateReport:
-    """Restate silver with the bars that were delivered late or revised from a date on."""
-    return restate_silver(lake.silver, late_corrections(landing.quote_feed, fetched_since))
+    """Record the bars that were delivered late or revised from a date on, and restate silver.
+
+    Bronze stays as it is. Every later silver job honours the record.
+    """
+    with materialized(late_corrections(landing.quote_feed, fetched_since)) as versions:
+        return restate_silver(lake.silver, record_corrections(lake, versions))
 
 
 def _stored_beside(table: DatedTable, incoming: DataFrame) -> DataFrame:
@@ -82,17 +100,61 @@ def _stored_beside(table: DatedTable, incoming: DataFrame) -> DataFrame:
     return table.read_partitions(table.sizes(incoming))
 
 
-def _restated(silver: DatedTable, changes: DataFrame, start: date) -> DataFrame:
-    """Silver from the partition of ``start`` on, as it is with the changes.
+def _surroundings(silver: DatedTable, changes: DataFrame, store: Store) -> DataFrame:
+    """Each changed symbol's stored bars, from 199 before its first change to 199 after its last.
 
-    A symbol is computed anew only from its own earliest change. Of its history before that, just
-    the last frame is shuffled.
+    The search starts with the days that usually hold so many, and goes further only for symbols
+    that still lack some and only as far as the table goes.
     """
-    earliest = changes.groupBy("symbol").agg(F.min("date").alias("earliest"))
-    outdated = F.coalesce(F.col("date") >= F.col("earliest"), F.lit(False))
-    recent = silver.read(first=start).join(earliest, "symbol", "left")
-    lead_in = last_frame(silver.read().join(earliest, "symbol").where(~outdated))
-    bars = upsert(recent.where(outdated), changes).withColumn("is_restated", F.lit(True))
-    restated = add_indicators(bars.unionByName(lead_in, allowMissingColumns=True))
-    kept = recent.where(~outdated).drop("earliest")
-    return silver_columns(restated.where("is_restated")).unionByName(kept)
+    found, months = empty_table(silver.spark, _NEARBY), silver.months().values()
+    if not months:
+        return found
+    start, end = date_literal(min(months)), F.last_day(date_literal(max(months)))
+    extent = (F.min("date").alias("earliest"), F.max("date").alias("latest"))
+    spans, reach = changes.groupBy("symbol").agg(*extent), _USUAL_REACH_DAYS
+    wanted = spans.selectExpr("symbol", f"earliest - {reach} AS first", f"latest + {reach} AS last")
+    while True:
+        wanted = store(wanted)
+        first, last = F.greatest(F.min("first"), start), F.least(F.max("last"), end)
+        stretches, first, last = wanted.agg(F.count("*"), first, last).first()
+        if not stretches:
+            return found
+        more = silver.read(first, last).join(wanted, "symbol").where("date BETWEEN first AND last")
+        found = found.union(store(more.select(_NEARBY.names)))
+        wanted = _further_stretches(spans, found, reach, start, end)
+        reach *= _WIDENING
+
+
+def _further_stretches(
+    spans: DataFrame, found: DataFrame, reach: int, start: Column, end: Column
+) -> DataFrame:
+    """The ``first`` and ``last`` of the days beyond ``reach`` where a symbol must still look."""
+    earliest, latest, day = F.col("earliest"), F.col("latest"), F.col("date")
+    before, after = earliest - reach - 1, latest + reach + 1
+
+    def lacks(side: Column) -> Column:
+        return F.count_if(side) < LONGEST_FRAME - 1
+
+    def stretch(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    # Only a symbol's very first bar has no Bollinger bands.
+    has_start = F.bool_or(day.isNotNull() & F.col("bollinger_upper").isNull())
+    looks_back = lacks(day < earliest) & ~has_start & (before >= start)
+    looks_ahead = lacks(day > latest) & (after <= end)
+    stretches = F.array(
+        F.when(looks_back, stretch(earliest - reach * _WIDENING, before)),
+        F.when(looks_ahead, stretch(after, latest + reach * _WIDENING)),
+    )
+    by_symbol = spans.join(found, "symbol", "left").groupBy(spans.columns)
+    lacking = by_symbol.agg(F.array_compact(stretches).alias("stretches"))
+    return lacking.select("symbol", F.inline("stretches"))
+
+
+def _restated(surroundings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Silver's rows for the changed bars and for those whose frames hold one."""
+    stored = surroundings.select(*BARS.names, F.lit(False).alias("changed"))
+    bars = add_indicators(upsert(stored, changes.withColumn("changed", F.lit(True))))
+    last_change = F.max(F.when(F.col("changed"), F.col("bar_number"))).over(so_far())
+    reached = bars.withColumn("reached", F.col("bar_number") - last_change < LONGEST_FRAME)
+    return silver_columns(reached.where("reached"))

@@ -4,12 +4,14 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import calendar_days, date_literal, date_parts, today
 from marketlake.operators.cleaning import bar_date, clean
 from marketlake.operators.indicators import lookback_indicators, silver_columns, to_silver
+from marketlake.plans.corrections import with_corrections
+from marketlake.schemas import RAW_BARS
 from marketlake.settings import DEFAULT_SILVER_MODE, LOOKBACK_DAYS, SILVER_MODES
 from marketlake.sources.dated_table import BY_DAY
 from marketlake.sources.lake import Lake
@@ -34,7 +36,7 @@ def run_silver(
     """Build the day ``as_of`` in mode ``daily``, or every day in mode ``backfill``.
 
     Only days that have bars are replaced. The input is the lake's own bronze layer, unless
-    ``bronze`` supplies the raw bars as a table.
+    ``bronze`` supplies the raw bars as a table. The lake's recorded corrections hold over both.
     """
     if mode not in SILVER_MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(SILVER_MODES)}")
@@ -42,10 +44,11 @@ def run_silver(
         as_of = as_of or today()
         return build_days(lake, as_of, as_of, bronze=bronze)[0]
 
-    raw_bars = _raw_bars_from(date.min, lake, bronze)
-    sizes = lake.silver.sizes(raw_bars)
-    lake.silver.replace(to_silver(clean(raw_bars)), sizes)
-    report = SilverReport(None, sum(sizes.values()))
+    raw_bars, loaded = _raw_bars_from(date.min, lake, bronze), Observation()
+    bars = clean(raw_bars.select(RAW_BARS.names).observe(loaded, F.count("*").alias("rows")))
+    lake.silver.replace(to_silver(with_corrections(bars, lake)))
+    # If no row passes cleaning, Spark prunes the plan and the observed count with it.
+    report = SilverReport(None, loaded.get["rows"] if _has_result(loaded) else raw_bars.count())
     log.info("%s", report)
     return report
 
@@ -65,10 +68,10 @@ def build_days(
     lookback = timedelta(days=lookback_days)
     raw_bars = _raw_bars_from(first - lookback, lake, bronze)
     loaded = lake.silver.sizes(raw_bars)
-    sizes = {day: size for day, size in loaded.items() if first <= day <= last}
-    if sizes:
-        rows = lookback_indicators(clean(raw_bars.where(bar_date() <= last)), first, lookback_days)
-        lake.silver.replace(silver_columns(rows), sizes)
+    if any(first <= day <= last for day in loaded) or lake.corrections.months():
+        bars = clean(raw_bars.where(bar_date() <= last))
+        bars = with_corrections(bars, lake, first - lookback, last)
+        lake.silver.replace(silver_columns(lookback_indicators(bars, first, lookback_days)))
 
     reports = [
         SilverReport(as_of, sum(size for day, size in loaded.items() if day >= as_of - lookback))
@@ -90,9 +93,14 @@ def rows_loaded_by_mode(lake: Lake, as_of: date) -> DataFrame:
     return loaded("backfill", date.min).unionByName(loaded("daily", cutoff))
 
 
+def _has_result(observation: Observation) -> bool:
+    return observation._jo.getRow().size() > 0
+
+
 def _raw_bars_from(first: date, lake: Lake, bronze: DataFrame | None) -> DataFrame:
     """Raw bars with year, month and day, by which a lake's rows are counted from footers alone."""
     if bronze is None:
+        lake.bronze.recover()
         return lake.raw_bars(first)
     recent = bronze.where(F.col("bar_time") >= date_literal(first).cast("timestamp_ntz"))
     return recent.withColumns(date_parts("bar_time"))

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from marketlake.analytics.queries import screener_snapshot
 from marketlake.functions.clock import on_or_before
+from marketlake.operators.changes import upsert
 from marketlake.operators.feed import usable_quotes
 from marketlake.operators.indicators import to_silver
 from marketlake.operators.revisions import bar_versions
-from marketlake.plans.compaction import compact_bronze
+from marketlake.plans.compaction import compact_bronze, day_inventory
+from marketlake.plans.full_frames import extend_silver
 from marketlake.plans.quarantine import quarantine
 from marketlake.plans.repair import RestateReport, merge_bars, restate_silver
 from marketlake.plans.revision_history import revision_table, update_revisions
+from marketlake.plans.silver import run_silver
 from marketlake.schemas import BARS, SILVER
 from marketlake.sources.dated_table import BY_MONTH, DatedTable
 from marketlake.sources.lake import BronzeTable, Lake, to_bronze_names
 from marketlake.sources.landing import Landing
-from tests.builders import april, daily_bars, data_files, raw_bar, raw_bars, values
+from tests.builders import FIRST_DAY, april, daily_bars, data_files, raw_bar, raw_bars, values
 from tests.compare import assert_same_rows
 from tests.crashes import Crash, crash_while_overwriting
 
@@ -68,6 +71,29 @@ def test_restating_equals_a_backfill_and_spares_earlier_partitions(spark, tmp_pa
     assert_same_rows(silver.read(), to_silver(corrected))
 
 
+def test_a_change_rewrites_only_the_200_days_that_it_reaches(spark, lake):
+    """B is halted for longer than the first search for its surrounding bars reaches."""
+    closes, day = [n * n % 97 + 1 for n in range(600)], F.datediff("date", F.lit(FIRST_DAY))
+    every_day = daily_bars(spark, {"A": closes[:230], "B": closes})
+    is_a = F.col("symbol") == "A"
+    bars = every_day.where(F.when(is_a, day != 10).otherwise((day < 3) | (day > 597)))
+    lake.silver.replace(to_silver(bars))
+
+    for change, days in ((is_a & (day == 10), 200), (~is_a & (day == 1), 4), (day == 599, 1)):
+        incoming = every_day.where(change).withColumn("close", F.lit(500.0))
+        bars, before = upsert(bars, incoming), data_files(lake.silver.path)
+        assert restate_silver(lake.silver, incoming) == RestateReport(1, days)
+        assert len(rewritten(before, lake.silver)) == days
+    assert_same_rows(lake.silver.read(), to_silver(bars))
+
+
+def test_a_bar_years_after_the_last_stored_day_continues_its_history(spark, lake):
+    bars = daily_bars(spark, {"A": range(1, 1_001)}).where("close IN (1, 1000)")
+    lake.silver.replace(to_silver(bars.where("close = 1")))
+    restate_silver(lake.silver, bars.where("close = 1000"))
+    assert_same_rows(lake.silver.read(), to_silver(bars))
+
+
 @pytest.fixture
 def fragmented(spark, lake) -> Lake:
     """3 April is compact, 4 April has two files, and 5 April lies under two spellings."""
@@ -79,7 +105,8 @@ def fragmented(spark, lake) -> Lake:
     for day, padded in ((3, True), (4, True), (4, True), (5, True), (5, False)):
         add(day, padded)
     misfiled = raw_bars(spark, raw_bar(None, "A", 1.0), raw_bar("2024-04-03", "A", 1.0))
-    to_bronze_names(misfiled).write.parquet(f"{lake.bronze.path}/year=2024/month=04/day=5")
+    misfiled = to_bronze_names(misfiled).coalesce(1)
+    misfiled.write.parquet(f"{lake.bronze.path}/year=2024/month=04/day=5")
     return lake
 
 
@@ -100,10 +127,22 @@ def test_compaction_keeps_every_row_and_column_in_its_day(spark, fragmented, cra
     assert compact_bronze(fragmented) == [] and data_files(path) == compact
 
 
-def test_compaction_leaves_a_day_that_needs_several_files(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path), rows_per_file=10)
-    lake.store_raw_bars(raw_bars(spark, *(raw_bar("2024-04-05", "A", n) for n in range(60))))
-    assert compact_bronze(lake) == []
+def test_the_inventory_counts_each_days_files_and_rows(fragmented):
+    columns = ("date", "files", "bars", "symbols", "null_closes")
+    days = [(april(3), 1, 2, 0, 0), (april(4), 2, 4, 0, 0), (april(5), 3, 6, 1, 0)]
+    assert values(day_inventory(fragmented), *columns) == days
+    compact_bronze(fragmented)
+    assert values(day_inventory(fragmented), *columns) == [(d, 1, *rest) for d, _, *rest in days]
+
+
+@pytest.mark.parametrize("job", [run_silver, extend_silver])
+def test_silver_finishes_a_stopped_compaction_before_it_reads(spark, lake, job):
+    for day, close in ((4, 10.0), (4, 10.0), (5, 20.0)):
+        lake.bronze.append(to_bronze_names(raw_bars(spark, raw_bar(f"2024-04-0{day}", "A", close))))
+    with pytest.raises(Crash), crash_while_overwriting():
+        compact_bronze(lake)
+    job(lake, as_of=april(5))
+    assert values(lake.silver.read(), "sma_20") == [(15.0,)]
 
 
 def test_quarantine_accounts_for_every_row_and_a_rerun_replaces_it(spark, odd_dir, tmp_path):
