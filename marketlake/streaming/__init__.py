@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 A bar can be months late and must still count, so no job has a watermark. Without one, Spark's state
-store would keep every delivery for ever. What a job must remember therefore lies in its own dated
-tables, of which an increment rewrites only the partitions that it can affect.
+store would keep every delivery for ever. What a job must remember therefore lies in its own tables
+of day folders, of which an increment reads only the days that it holds.
 """

@@ -1,13 +1,13 @@
 """Streams that raise alerts: quotes outside their Bollinger bands, and revised closes."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import MICROSECOND, is_local_midnight, time_slot
+from marketlake.functions.clock import MICROSECOND, date_literal, is_local_midnight, time_slot
 from marketlake.functions.numbers import PRICE_TOLERANCE, is_finite
 from marketlake.functions.windows import history
 from marketlake.operators.feed import usable_quotes
@@ -15,7 +15,8 @@ from marketlake.operators.skew import for_skewed_join
 from marketlake.schemas import BAR_KEY, DATE, DOUBLE, INSTANT, LONG, STRING, struct
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.scratch import materialize, materialized
-from marketlake.streaming.job import StreamJob, append_new, merge_once
+from marketlake.streaming.job import StreamJob, append_new
+from marketlake.streaming.merging import MergingTable
 
 # The provider's answers reach five days back, so it can revise a bar for that long.
 REVISION_DEPTH = timedelta(days=5)
@@ -35,6 +36,7 @@ REVISIONS = struct(
 )
 
 _QUOTE = ["quote_id", "symbol", "date", "close", "fetched_at"]
+_SLOT_KEY = [*BAR_KEY, "slot"]
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,9 @@ class BandAlerts(StreamJob):
     silver: DataFrame
 
     @cached_property
-    def table(self) -> DatedTable:
+    def table(self) -> MergingTable:
         """The alerts, each with its quote's fetch time so that an earlier one can replace it."""
-        return self._table("band_alerts", BAND_ALERTS)
+        return self._merging_table("band_alerts", BAND_ALERTS, _first_breaks)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_quotes(stream).select(_QUOTE)
@@ -54,45 +56,54 @@ class BandAlerts(StreamJob):
     def store(self, rows: DataFrame, increment: int) -> None:
         close, bands = F.col("close"), F.col("bands")
         above = _is_above(close, bands)
-        breaks = (
-            rows.join(self._broken_bands(rows), BAR_KEY)
-            .where(above | _is_below(close, bands))
-            .select(
-                *_QUOTE,
-                F.when(above, "above").otherwise("below").alias("side"),
-                F.when(above, bands["upper"]).otherwise(bands["lower"]).alias("band"),
-                bands["date"].alias("band_date"),
-            )
+        ranges = rows.groupBy(BAR_KEY).agg(
+            F.max(close).alias("highest"), F.min(close).alias("lowest")
         )
-        with materialized(breaks) as found:
-            merge_once(self.table, found, _first_breaks, increment)
+        with materialized(ranges) as days, materialized(self._broken_bands(days)) as broken:
+            breaks = (
+                rows.join(broken, BAR_KEY)
+                .where(above | _is_below(close, bands))
+                .select(
+                    *_QUOTE,
+                    F.when(above, "above").otherwise("below").alias("side"),
+                    F.when(above, bands["upper"]).otherwise(bands["lower"]).alias("band"),
+                    bands["date"].alias("band_date"),
+                )
+            )
+            self.table.add(breaks, increment)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("fetched_at")
 
     @cached_property
     def _bands(self) -> DataFrame:
-        """Each bar's bands, with the last date to which they apply."""
+        """Each bar's bands with the last date to which they apply, stored in the order of dates."""
         bands = F.struct(
             "date", F.col("bollinger_upper").alias("upper"), F.col("bollinger_lower").alias("lower")
         )
-        until = F.lead("date").over(history())
-        return materialize(self.silver.select(*BAR_KEY, bands.alias("bands"), until.alias("until")))
+        until = F.coalesce(F.lead("date").over(history()), date_literal(date.max))
+        spans = self.silver.select(*BAR_KEY, bands.alias("bands"), until.alias("until"))
+        return materialize(spans.sortWithinPartitions("until"))
 
-    def _broken_bands(self, quotes: DataFrame) -> DataFrame:
+    def _broken_bands(self, days: DataFrame) -> DataFrame:
         """The ``bands`` in force on each symbol and date on which some quote breaks them.
 
-        This is an as-of join. A day's quotes, however many, enter it as one row with their range.
+        This is an as-of join. A day's quotes, however many, enter it as one row with their range,
+        and of the bands only those that apply between a symbol's first and last such day.
         """
-        first, last = quotes.agg(F.min("date"), F.max("date")).first()
-        in_force = (F.col("date") < last) & F.coalesce(F.col("until") >= first, F.lit(True))
+        extent = (F.min("date").alias("first"), F.max("date").alias("last"))
+        first, last = days.agg(*extent).first()
+        in_force = (
+            self._bands.where((F.col("date") < last) & (F.col("until") >= first))
+            .join(days.groupBy("symbol").agg(*extent), "symbol")
+            .where("date < last AND until >= first")
+            .select(*BAR_KEY, "bands")
+        )
         by_day = Window.partitionBy("symbol").orderBy(F.unix_date("date"))
         earlier_days = by_day.rangeBetween(Window.unboundedPreceding, -1)
         bands = F.col("bands")
         return (
-            quotes.groupBy(BAR_KEY)
-            .agg(F.max("close").alias("highest"), F.min("close").alias("lowest"))
-            .unionByName(self._bands.where(in_force), allowMissingColumns=True)
+            days.unionByName(in_force, allowMissingColumns=True)
             .withColumn("bands", F.last(bands, ignorenulls=True).over(earlier_days))
             .where(is_finite(bands["upper"]) & is_finite(bands["lower"]))
             .where(_is_above(F.col("highest"), bands) | _is_below(F.col("lowest"), bands))
@@ -144,25 +155,39 @@ def _of_revised_bars(known: DataFrame) -> DataFrame:
 def _new_revisions(known: DataFrame) -> DataFrame:
     """The pairs in which at least one delivery ``is_new``.
 
-    Deliveries are never joined on their bar alone, which is quadratic for a bar that is sent
-    unchanged over and over. A new delivery first looks up the *other* closes that its bar had
-    around that time, and only then the deliveries of those closes.
+    Deliveries are never joined on their bar alone, which is quadratic for a flooded bar even if it
+    has no pair. A new delivery first looks up the groups of its bar that can hold a partner, and
+    only then the deliveries of those.
     """
-    timed = known.withColumn("slot", time_slot("fetched_at", REVISION_DEPTH))
-    delivery = F.struct(F.unix_micros("fetched_at").alias("at"), "quote_id", "close", "is_new")
-    group = [*BAR_KEY, "slot", "close"]
+    arrival, partner, depth = F.col("arrival"), F.col("partner"), REVISION_DEPTH // MICROSECOND
+    delivery = F.struct("at", "quote_id", "close", "is_new")
+    timed = known.withColumns(
+        {"at": F.unix_micros("fetched_at"), "slot": time_slot("fetched_at", REVISION_DEPTH)}
+    )
     nearby_slots = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
     arrivals = timed.where("is_new").select(
         *BAR_KEY, nearby_slots.alias("slot"), delivery.alias("arrival")
     )
-    old, new = F.least("arrival", "partner"), F.greatest("arrival", "partner")
+    grouped, group = _in_groups_without_pairs(timed), [*_SLOT_KEY, "group"]
+    groups = grouped.groupBy(group).agg(
+        F.min("at").alias("first"),
+        F.max("at").alias("last"),
+        F.min("close").alias("lowest"),
+        F.max("close").alias("highest"),
+    )
+    may_hold_a_partner = (
+        ((F.col("lowest") != arrival["close"]) | (F.col("highest") != arrival["close"]))
+        & ((F.col("first") != arrival["at"]) | (F.col("last") != arrival["at"]))
+        & arrival["at"].between(F.col("first") - depth, F.col("last") + depth)
+    )
+    old, new = F.least(arrival, partner), F.greatest(arrival, partner)
     # Two new deliveries find each other, so only the later of them reports the pair.
-    reports = ~F.col("partner.is_new") | (F.col("arrival.at") > F.col("partner.at"))
+    reports = ~partner["is_new"] | (arrival["at"] > partner["at"])
     return (
-        arrivals.join(timed.select(group).distinct(), [*BAR_KEY, "slot"])
-        .where(F.col("close") != F.col("arrival.close"))
-        .join(timed.select(*group, delivery.alias("partner")), group)
-        .where(reports & (new["at"] - old["at"]).between(1, REVISION_DEPTH // MICROSECOND))
+        arrivals.join(for_skewed_join(groups), _SLOT_KEY)
+        .where(may_hold_a_partner)
+        .join(grouped.select(*group, delivery.alias("partner")), group)
+        .where(reports & (old["close"] != new["close"]) & (new["at"] - old["at"]).between(1, depth))
         .select(
             old["quote_id"].alias("old_id"),
             new["quote_id"].alias("new_id"),
@@ -171,3 +196,14 @@ def _new_revisions(known: DataFrame) -> DataFrame:
             new["close"].alias("new_close"),
         )
     )
+
+
+def _in_groups_without_pairs(timed: DataFrame) -> DataFrame:
+    """Add a ``group`` of equal closes or of equal fetch times, whichever a slot has fewer of.
+
+    If a slot has many of both, its deliveries also form about as many pairs as they look up groups.
+    """
+    by_close = (F.count_distinct("close") <= F.count_distinct("at")).alias("by_close")
+    choices = for_skewed_join(timed.groupBy(_SLOT_KEY).agg(by_close))
+    close, at = F.when(F.col("by_close"), F.col("close")), F.when(~F.col("by_close"), F.col("at"))
+    return timed.join(choices, _SLOT_KEY).withColumn("group", F.struct(close, at))

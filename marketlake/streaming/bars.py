@@ -13,11 +13,23 @@ from marketlake.operators.cleaning import bar_date, complete_rows, greatest_per_
 from marketlake.operators.feed import latest_versions, usable_quotes
 from marketlake.operators.universe import with_listing
 from marketlake.plans.repair import restate_silver
-from marketlake.schemas import BAR_VALUES, BARS, BRONZE, DATE, INSTANT, LONG, SILVER, STRING, struct
+from marketlake.schemas import (
+    BAR_VALUES,
+    BAR_VERSIONS,
+    BARS,
+    BRONZE,
+    DATE,
+    INSTANT,
+    LONG,
+    SILVER,
+    STRING,
+    struct,
+)
 from marketlake.settings import BRONZE_PREFIX
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.lake import BronzeTable, from_bronze_names, to_bronze_names
-from marketlake.streaming.job import StreamJob, append_new, merge_once
+from marketlake.streaming.job import StreamJob, append_new
+from marketlake.streaming.merging import MergingTable
 
 STREAMED_BRONZE = struct(BRONZE, quote_id=LONG)
 SET_ASIDE = struct(
@@ -27,7 +39,6 @@ SET_ASIDE = struct(
     fetch_date=DATE,
     route=STRING,
 )
-LATEST_BARS = struct(BARS, quote_id=LONG, fetched_at=INSTANT)
 
 
 @dataclass(frozen=True)
@@ -79,15 +90,15 @@ class LatestBars(StreamJob):
     """Keeps the provider's latest version of every bar, in whatever order versions arrive."""
 
     @cached_property
-    def table(self) -> DatedTable:
+    def table(self) -> MergingTable:
         """The bars, each with the delivery that it came from."""
-        return self._table("latest_bars", LATEST_BARS)
+        return self._merging_table("latest_bars", BAR_VERSIONS, latest_versions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_quotes(stream).select(LATEST_BARS.names)
+        return usable_quotes(stream).select(BAR_VERSIONS.names)
 
     def store(self, rows: DataFrame, increment: int) -> None:
-        merge_once(self.table, rows, latest_versions, increment)
+        self.table.add(rows, increment)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("fetched_at")

@@ -4,69 +4,41 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.clock import local_date
 from marketlake.operators.feed import is_usable
 from marketlake.schemas import DATE, INSTANT, LONG, struct
-from marketlake.sources.dated_table import DatedTable
-from marketlake.streaming.job import StreamJob, merge_once
+from marketlake.streaming.job import StreamJob
+from marketlake.streaming.merging import MergingTable
 
 _COUNTS = ("deliveries", "unusable", "late")
 WINDOWS = struct(window_start=INSTANT, **dict.fromkeys(_COUNTS, LONG), date=DATE)
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_PARTITIONS = 4
-
 
 class FeedHealth(StreamJob):
-    """Counts deliveries, unusable rows and late rows in hours that start every 15 minutes.
-
-    The counts live in Spark's state store, which here grows only by 96 windows a day.
-    """
+    """Counts deliveries, unusable rows and late rows in hours that start every 15 minutes."""
 
     @cached_property
-    def table(self) -> DatedTable:
+    def table(self) -> MergingTable:
         """The counts of every window that has a delivery."""
-        return self._table("health", WINDOWS)
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with few state partitions, since every increment writes a file for each of them.
-
-        A stream takes their number from the session at its start; the setting is then put back.
-        """
-        settings = stream.sparkSession.conf
-        before = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS)
-        try:
-            return super().start(stream, every)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, before)
+        return self._merging_table("health", WINDOWS, _summed_counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         after_its_day = local_date("fetched_at") > local_date("bar_ts")
-        counts = stream.groupBy(F.window("fetched_at", "60 minutes", "15 minutes")).agg(
-            F.count("*").alias("deliveries"),
-            F.count_if(~is_usable()).alias("unusable"),
-            F.count_if(is_usable() & after_its_day).alias("late"),
+        counted = stream.select(
+            F.window("fetched_at", "60 minutes", "15 minutes")["start"].alias("window_start"),
+            F.lit(1).alias("deliveries"),
+            F.when(is_usable(), 0).otherwise(1).alias("unusable"),
+            F.when(is_usable() & after_its_day, 1).otherwise(0).alias("late"),
         )
-        start = F.col("window.start")
-        return counts.select(start.alias("window_start"), *_COUNTS, local_date(start).alias("date"))
+        return counted.withColumn("date", local_date("window_start"))
 
     def store(self, rows: DataFrame, increment: int) -> None:
-        rows.persist()
-        try:
-            # The state store advances only if the increment is read, even one already stored.
-            rows.count()
-            merge_once(self.table, rows, _latest_counts, increment)
-        finally:
-            rows.unpersist()
+        self.table.add(rows, increment)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
 
 
-def _latest_counts(windows: DataFrame) -> DataFrame:
-    """A window's counts only grow, so its greatest are its latest."""
-    greatest = (F.max(count).alias(count) for count in _COUNTS)
-    return windows.groupBy("window_start", "date").agg(*greatest)
+def _summed_counts(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("window_start", "date").agg(*(F.sum(c).alias(c) for c in _COUNTS))

@@ -7,11 +7,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import MICROSECOND, is_local_midnight, local_date, time_slot
+from marketlake.functions.clock import (
+    MICROSECOND,
+    date_array,
+    is_local_midnight,
+    local_date,
+    on_or_after,
+    time_slot,
+)
 from marketlake.operators.feed import usable_quotes
 from marketlake.schemas import DATE, DOUBLE, INSTANT, LONG, STRING, struct
 from marketlake.sources.dated_table import DatedTable
-from marketlake.streaming.job import StreamJob, merge_once
+from marketlake.streaming.job import StreamJob
+from marketlake.streaming.merging import MergingTable
 
 CANDLE_LENGTH = timedelta(minutes=15)
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -37,9 +45,9 @@ class IntradayCandles(StreamJob):
     """Builds 15-minute candles from the closes of running bars."""
 
     @cached_property
-    def table(self) -> DatedTable:
+    def table(self) -> MergingTable:
         """The candles, with the ticks of their open and close so that late quotes can move them."""
-        return self._table("candles", CANDLES)
+        return self._merging_table("candles", CANDLES, _combine_candles)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         running = usable_quotes(stream).where(~is_local_midnight("bar_ts"))
@@ -55,7 +63,7 @@ class IntradayCandles(StreamJob):
             "day_volume": F.col("volume"),
         }
         candles = self._remember(rows, increment).where("is_new").withColumns(one_quote_candle)
-        merge_once(self.table, candles, _combine_candles, increment)
+        self.table.add(candles, increment)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date", "first_tick", "last_tick")
@@ -68,9 +76,9 @@ class PollingSpells(StreamJob):
     """
 
     @cached_property
-    def table(self) -> DatedTable:
+    def table(self) -> MergingTable:
         """The spells, by the date on which they began."""
-        return self._table("spells", SPELLS)
+        return self._merging_table("spells", SPELLS, _combine_spells, days_touched=_days_in_reach)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         polls = stream.where(F.col("ticker").isNotNull() & ~is_local_midnight("bar_ts"))
@@ -81,22 +89,24 @@ class PollingSpells(StreamJob):
         fetched_at = F.col("fetched_at")
         one_poll_spell = {"first_fetch": fetched_at, "last_fetch": fetched_at, "quotes": F.lit(1)}
         spells = self._remember(rows, increment).where("is_new").withColumns(one_poll_spell)
-        merge_once(self.table, spells, _combine_spells, increment, self._partitions_in_reach)
+        self.table.add(spells, increment)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
 
-    def _partitions_in_reach(self, polls: DataFrame) -> Collection[date]:
-        """The polls' partitions, and those of stored spells that they could extend."""
-        pause, fetched = LONGEST_PAUSE // MICROSECOND, F.unix_micros("fetched_at")
-        earliest, latest = polls.agg(F.min(fetched) - pause, F.max(fetched) + pause).first()
-        if earliest is None:
-            return ()
-        in_reach = self.table.read().where(
-            (F.col("last_fetch") >= F.timestamp_micros(F.lit(earliest)))
-            & (F.col("first_fetch") <= F.timestamp_micros(F.lit(latest)))
-        )
-        return self.table.sizes(polls.select("date").union(in_reach.select("date")))
+
+def _days_in_reach(settled: DatedTable, spells: DataFrame) -> Collection[date]:
+    """The days on which new spells begin, and those of the settled spells that they could join."""
+    pause = F.lit(LONGEST_PAUSE)
+    near = F.sequence(
+        local_date(F.col("first_fetch") - pause), local_date(F.col("last_fetch") + pause)
+    )
+    days = [day for (day,) in spells.select(F.explode(near)).distinct().collect()]
+    if not days:
+        return ()
+    lasts = F.sequence("date", local_date("last_fetch"))
+    in_reach = settled.read(last=max(days)).where(on_or_after("last_fetch", min(days)))
+    return {*days, *settled.sizes(in_reach.where(F.arrays_overlap(lasts, date_array(days))))}
 
 
 def _combine_candles(candles: DataFrame) -> DataFrame:

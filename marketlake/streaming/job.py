@@ -11,20 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketlake.schemas import LONG, struct
-from marketlake.sources.dated_table import BY_MONTH, DatedTable
+from marketlake.sources.dated_table import DatedTable
+from marketlake.streaming.merging import MergingTable
 
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in ``folder``.
 
-    Started again on the same folder, it resumes. ``levels`` partitions its tables: a month is
-    rewritten whole when one of its rows changes, so choose ``BY_DAY`` once months grow large.
+    Started again on the same folder, it resumes. A job whose results merge keeps its last
+    ``fold_every`` increments apart, and then folds them into its day folders in one go.
     """
 
     spark: SparkSession
     folder: str
-    levels: tuple[str, ...] = field(default=BY_MONTH, kw_only=True)
+    fold_every: int = field(default=64, kw_only=True)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -43,8 +44,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.store)
             .start()
@@ -56,10 +56,15 @@ class StreamJob(ABC):
         return self.read()
 
     def _table(self, name: str, schema: StructType, date_column: str = "date") -> DatedTable:
-        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date_column, self.levels)
+        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date_column)
+
+    def _merging_table(
+        self, name: str, schema: StructType, combine: Callable[[DataFrame], DataFrame], **options
+    ) -> MergingTable:
+        return MergingTable(self._table(name, schema), combine, self.fold_every, **options)
 
     def _remember(self, quotes: DataFrame, increment: int) -> DataFrame:
-        """Record each ``quote_id`` once, and return all known quotes of the touched partitions.
+        """Record each ``quote_id`` once, and return all known quotes of the touched days.
 
         ``is_new`` marks those that this increment brought, also when it is replayed.
         """
@@ -77,26 +82,6 @@ def append_new(table: DatedTable, rows: DataFrame, *key: str) -> Collection[date
     sizes = table.sizes(rows)
     stored = table.read_partitions(sizes).select(*key)
     new = rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti")
-    table.append(new.to(table.schema), sizes)
+    if sizes:
+        table.append(new.to(table.schema))
     return sizes.keys()
-
-
-def merge_once(
-    table: DatedTable,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    increment: int,
-    partitions_of: Callable[[DataFrame], Collection[date]] | None = None,
-) -> None:
-    """Replace the partitions that ``rows`` touch with ``combine`` of their old and new rows.
-
-    The change is named after the increment, so a replay does not add its rows a second time.
-    """
-    change = f"increment-{increment}"
-    table.recover()
-    if table.has_applied(change):
-        return
-    partitions = (partitions_of or table.sizes)(rows)
-    if partitions:
-        old_and_new = table.read_partitions(partitions).unionByName(rows.select(table.schema.names))
-        table.rewrite(combine(old_and_new), partitions, change)

@@ -1,6 +1,5 @@
 """Starting a streaming job by name, on a landing folder and a lake."""
 
-from marketlake.sources.dated_table import BY_DAY
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import Landing
 from marketlake.streaming.alerts import BandAlerts, RevisionAlerts
@@ -26,9 +25,9 @@ def stream_job(landing: Landing, lake: Lake, name: str) -> StreamJob:
     """The job of a name. All but ``bronze`` keep their day folders under ``streams/<name>``."""
     kind = STREAM_JOBS[name]
     if kind is BronzeIngest:
-        return BronzeIngest(lake.spark, lake.root, landing.listings, levels=BY_DAY)
+        return BronzeIngest(lake.spark, lake.root, landing.listings)
     static = [lake.silver.read()] if kind is BandAlerts else []
-    return kind(lake.spark, f"{lake.root}/streams/{name}", *static, levels=BY_DAY)
+    return kind(lake.spark, f"{lake.root}/streams/{name}", *static)
 
 
 def run_stream(landing: Landing, lake: Lake, job: str, every: str | None = None) -> None:

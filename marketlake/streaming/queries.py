@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.indicators import to_silver
 from marketlake.operators.queries import clean_bars
-from marketlake.sources.landing import Landing
+from marketlake.sources.landing import Landing, Tables
 from marketlake.sources.scratch import scratch_path
 from marketlake.streaming.alerts import BandAlerts, RevisionAlerts
 from marketlake.streaming.bars import BronzeIngest, LatestBars, LiveSilver
@@ -16,49 +16,49 @@ from marketlake.streaming.intraday import IntradayCandles, PollingSpells
 from marketlake.streaming.replay import replay
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every delivery once, with its route: into bronze, or aside as invalid, unlisted or late."""
-    job = BronzeIngest(spark, scratch_path(spark, "lake"), Landing(spark, data_dir).listings)
-    return job.drain(_feed(spark, data_dir))
+    job = BronzeIngest(spark, scratch_path(spark, "lake"), Landing.of(spark, tables).listings)
+    return job.drain(_feed(spark, tables))
 
 
-def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_bars(spark: SparkSession, tables: Tables) -> DataFrame:
     """The provider's latest version of every daily bar."""
-    return LatestBars(spark, scratch_path(spark, "latest-bars")).drain(_feed(spark, data_dir))
+    return LatestBars(spark, scratch_path(spark, "latest-bars")).drain(_feed(spark, tables))
 
 
-def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver(spark: SparkSession, tables: Tables) -> DataFrame:
     """Silver, kept current as bronze rows arrive."""
-    raw_bars = replay(Landing(spark, data_dir), "bronze_bars")
+    raw_bars = replay(Landing.of(spark, tables), "bronze_bars")
     return LiveSilver(spark, scratch_path(spark, "live-silver")).drain(raw_bars)
 
 
-def stream_intraday_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_intraday_candles(spark: SparkSession, tables: Tables) -> DataFrame:
     """15-minute candles from the running bars."""
-    return IntradayCandles(spark, scratch_path(spark, "candles")).drain(_feed(spark, data_dir))
+    return IntradayCandles(spark, scratch_path(spark, "candles")).drain(_feed(spark, tables))
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(spark: SparkSession, tables: Tables) -> DataFrame:
     """Deliveries, unusable rows and late rows over a sliding hour."""
-    return FeedHealth(spark, scratch_path(spark, "feed-health")).drain(_feed(spark, data_dir))
+    return FeedHealth(spark, scratch_path(spark, "feed-health")).drain(_feed(spark, tables))
 
 
-def stream_polling_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_polling_spells(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each ticker's unbroken spells of intraday polling."""
-    return PollingSpells(spark, scratch_path(spark, "spells")).drain(_feed(spark, data_dir))
+    return PollingSpells(spark, scratch_path(spark, "spells")).drain(_feed(spark, tables))
 
 
-def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_band_alerts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The first quote per day and side that breaks the symbol's latest earlier Bollinger bands."""
-    silver = to_silver(clean_bars(spark, data_dir))
+    silver = to_silver(clean_bars(spark, tables))
     job = BandAlerts(spark, scratch_path(spark, "band-alerts"), silver)
-    return job.drain(_feed(spark, data_dir))
+    return job.drain(_feed(spark, tables))
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_alerts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Closing bars paired with the later deliveries that change their close."""
-    return RevisionAlerts(spark, scratch_path(spark, "revisions")).drain(_feed(spark, data_dir))
+    return RevisionAlerts(spark, scratch_path(spark, "revisions")).drain(_feed(spark, tables))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(Landing(spark, data_dir), "quote_feed")
+def _feed(spark: SparkSession, tables: Tables) -> DataFrame:
+    return replay(Landing.of(spark, tables), "quote_feed")

@@ -12,7 +12,6 @@ from marketlake.operators.cleaning import clean
 from marketlake.operators.indicators import to_silver
 from marketlake.plans.silver import run_silver
 from marketlake.schemas import BRONZE_BARS
-from marketlake.sources.dated_table import BY_DAY
 from marketlake.sources.landing import TABLE_SCHEMAS, Landing
 from marketlake.streaming.alerts import BandAlerts, RevisionAlerts
 from marketlake.streaming.bars import BronzeIngest, LatestBars, LiveSilver
@@ -21,7 +20,7 @@ from marketlake.streaming.intraday import IntradayCandles, PollingSpells
 from marketlake.streaming.job import StreamJob
 from marketlake.streaming.launch import STREAM_JOBS, run_stream, stream_job
 from marketlake.streaming.replay import follow, replay
-from tests.builders import arrow, data_files, frame, listed, quote, raw_bar, values
+from tests.builders import april, arrow, data_files, frame, listed, quote, raw_bar, values
 from tests.compare import assert_same_rows, run_sql
 from tests.crashes import Crash, crash_while_overwriting
 
@@ -69,12 +68,23 @@ def test_an_increment_stored_just_before_a_stop_is_not_stored_twice(spark, odd_d
     assert_same_rows(result, run_sql(sql_definition(name), odd_dir))
 
 
-def test_a_stop_in_the_middle_of_a_merge_loses_no_earlier_increment(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("name", ["stream_intraday_candles", "stream_polling_spells"])
+def test_a_stop_in_the_middle_of_a_fold_loses_no_earlier_increment(spark, odd_dir, tmp_path, name):
     stream = replay(Landing(spark, odd_dir), "quote_feed")
     with pytest.raises(StreamingQueryException), crash_while_overwriting(after=1):
-        IntradayCandles(spark, str(tmp_path)).drain(stream)
-    result = IntradayCandles(spark, str(tmp_path)).drain(stream)
-    assert_same_rows(result, run_sql(sql_definition("stream_intraday_candles"), odd_dir))
+        JOBS[name](spark, str(tmp_path), fold_every=1).drain(stream)
+    result = JOBS[name](spark, str(tmp_path), fold_every=1).drain(stream)
+    assert_same_rows(result, run_sql(sql_definition(name), odd_dir))
+
+
+def test_an_increment_writes_only_its_rows_and_a_fold_only_their_days(spark, tmp_path):
+    job, settled = LatestBars(spark, str(tmp_path), fold_every=2), []
+    for n, day in enumerate([3, 4, 4, 4, 5]):
+        latest = deliver(job, quote(n, "A.NS", f"2024-04-0{day}", "2024-04-09", n))
+        settled.append(list(data_files(job.table.settled.path).values()))
+    assert settled[:2] == [[], []] and settled[3] == settled[2]
+    assert [old == new for old, new in zip(settled[3], settled[4])] == [True, False]
+    assert values(latest, "date", "close") == [(april(3), 0), (april(4), 3), (april(5), 4)]
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
@@ -119,13 +129,12 @@ def test_every_job_can_be_started_by_name_on_one_lake(spark, tmp_path, lake):
     }
 
 
-def test_feed_health_keeps_its_small_state_in_few_partitions(spark, odd_dir, tmp_path, settings):
-    settings({"spark.sql.shuffle.partitions": 200})
+def test_feed_health_needs_neither_state_nor_session_settings(spark, odd_dir, tmp_path):
     stream = replay(Landing(spark, odd_dir), "quote_feed", increments=1)
-    query = FeedHealth(spark, str(tmp_path)).start(stream)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    with patch.object(type(spark.conf), "set", side_effect=AssertionError):
+        query = FeedHealth(spark, str(tmp_path)).start(stream)
+        query.awaitTermination()
+    assert not query.lastProgress.stateOperators
 
 
 def test_streamed_bronze_has_the_layout_of_the_daily_load(spark, lake):
@@ -152,7 +161,7 @@ def test_a_late_poll_joins_two_spells_across_the_turn_of_a_month(spark, tmp_path
 
 
 def test_live_silver_is_right_after_every_increment(spark, tmp_path):
-    job, seen = LiveSilver(spark, str(tmp_path), levels=BY_DAY), []
+    job, seen = LiveSilver(spark, str(tmp_path)), []
     for rows in (
         [raw_bar("2024-04-04", "A", 10.0, volume=5), raw_bar("2024-04-05", "A", 20.0, volume=5)],
         [raw_bar("2024-04-01", "A", 90.0), raw_bar("2024-04-05", "A", 99.0, volume=4)],
@@ -171,3 +180,9 @@ def test_a_bar_sent_unchanged_over_and_over_is_not_paired_with_itself(spark, tmp
     too_late = quote(-2, "A.NS", "2024-04-01", "2024-04-06 20:30:01", 2.0)
     pairs = deliver(RevisionAlerts(spark, str(tmp_path)), *flood, revised, too_late)
     assert values(pairs.groupBy("new_id").count(), "new_id", "count") == [(-1, 100_000)]
+
+
+def test_a_bar_with_many_closes_at_one_instant_has_no_pairs_to_look_for(spark, tmp_path):
+    """Looking up each delivery's other closes would compare ten billion pairs."""
+    flood = [quote(n, "A.NS", "2024-04-01", "2024-04-01 20:30", n) for n in range(100_000)]
+    assert deliver(RevisionAlerts(spark, str(tmp_path)), *flood).isEmpty()
