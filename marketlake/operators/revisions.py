@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import time_slot
-from marketlake.operators.skew import split_hot_keys
 from marketlake.schemas import BAR_KEY, DATE, DOUBLE, INSTANT, INT, LONG, STRING, struct
+from marketlake.sources.scratch import materialize
 
 VERSIONS = struct(
     symbol=STRING,
@@ -19,45 +19,18 @@ VERSIONS = struct(
     valid_to=INSTANT,
 )
 
-# A symbol with more deliveries than this may have a bar that is too large for one task.
-FLOOD_DELIVERIES = 250_000
-
 _SLOT = timedelta(minutes=1)
 _SLOT_KEY = [*BAR_KEY, "slot"]
 
 
-def bar_versions(quotes: DataFrame, flood_deliveries: int = FLOOD_DELIVERIES) -> DataFrame:
+def bar_versions(quotes: DataFrame) -> DataFrame:
     """One row for each change of a bar's close or volume, valid until the next change.
 
-    Of simultaneous fetches the highest ``quote_id`` counts. Symbols that flood the feed take a
-    longer way to the same result.
+    Of simultaneous fetches the highest ``quote_id`` counts. A polled bar may be too large for one
+    task, so deliveries are compared minute by minute, in a single pass over ``quotes``, and only a
+    summary of each minute meets the rest of its bar.
     """
-    ordinary, flooding = split_hot_keys(quotes, "symbol", flood_deliveries)
-    return _versions_by_bar(ordinary).unionByName(_versions_by_slot(flooding))
-
-
-def _states(quotes: DataFrame) -> DataFrame:
-    """One ``state`` per bar and fetch time."""
-    values = (F.max_by(value, "quote_id").alias(value) for value in ("close", "volume"))
-    return quotes.groupBy(*BAR_KEY, "fetched_at").agg(F.struct(*values).alias("state"))
-
-
-def _versions_by_bar(quotes: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(BAR_KEY).orderBy("fetched_at")
-    changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
-    starts = _states(quotes.repartition(*BAR_KEY)).withColumn("changed", changed).where("changed")
-    return starts.select(
-        *BAR_KEY,
-        F.row_number().over(in_order).alias("version"),
-        "state.*",
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(in_order).alias("valid_to"),
-    )
-
-
-def _versions_by_slot(quotes: DataFrame) -> DataFrame:
-    """Compare deliveries minute by minute; only a summary per minute meets the rest of its bar."""
-    deliveries = _changes_within_slots(quotes)
+    deliveries = materialize(_changes_within_slots(quotes))
     starts = deliveries.join(_slot_borders(deliveries), _SLOT_KEY).where(
         F.col("changed") | (F.col("opens_slot") & F.col("opens_with_change"))
     )
@@ -72,17 +45,17 @@ def _versions_by_slot(quotes: DataFrame) -> DataFrame:
 
 
 def _changes_within_slots(quotes: DataFrame) -> DataFrame:
-    """Each state with its ``slot``, and whether it differs from the one before it there."""
+    """The ``state`` at each fetch that opens its ``slot`` or has ``changed`` within it."""
+    values = (F.max_by(value, "quote_id").alias(value) for value in ("close", "volume"))
     previous = F.lag("state").over(Window.partitionBy(_SLOT_KEY).orderBy("fetched_at"))
+    changed = previous.isNotNull() & (previous != F.col("state"))
     return (
-        _states(quotes)
-        .withColumn("slot", time_slot("fetched_at", _SLOT))
-        .withColumns(
-            {
-                "opens_slot": previous.isNull(),
-                "changed": previous.isNotNull() & (previous != F.col("state")),
-            }
-        )
+        quotes.withColumn("slot", time_slot("fetched_at", _SLOT))
+        .repartition(*_SLOT_KEY)
+        .groupBy(*_SLOT_KEY, "fetched_at")
+        .agg(F.struct(*values).alias("state"))
+        .withColumns({"opens_slot": previous.isNull(), "changed": changed})
+        .where("opens_slot OR changed")
     )
 
 

@@ -10,7 +10,6 @@ from marketlake.sources.scratch import materialize
 
 SALTS = 4096
 
-_MAX_HOT_KEYS = 100_000
 _COPIES_PER_CHUNK = 100_000
 # A sketch of this accuracy places a quantile within a tenth of the margin around the median.
 _SKETCH_ACCURACY = 10_000
@@ -22,17 +21,6 @@ def salt(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
 
 
-def split_hot_keys(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of keys with more than ``limit`` rows.
-
-    A hot key must also hold a 100,000th of all rows. That bounds the list, which is broadcast.
-    """
-    counts = rows.groupBy(key).count()
-    least = F.greatest(counts.agg(F.sum("count")).scalar() / _MAX_HOT_KEYS, F.lit(limit))
-    hot = F.broadcast(counts.where(F.col("count") > least).select(key))
-    return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
-
-
 def for_skewed_join(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join, on its own key, with rows among which one key may be hot.
 

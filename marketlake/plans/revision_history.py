@@ -29,4 +29,4 @@ def update_revisions(table: DatedTable, feed: DataFrame, fetched_since: date | N
         quotes = quotes.where(
             on_or_after("bar_ts", min(touched)) & table.partition_column(quotes).isin(*touched)
         )
-    table.replace(bar_versions(quotes), table.sizes(quotes))
+    table.replace(bar_versions(quotes))

@@ -1,17 +1,20 @@
 """Properties of the physical plans that small inputs would never reveal."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.analytics.queries import top_movers
-from marketlake.operators.feed import history_bars
+from marketlake.operators.feed import history_bars, usable_quotes
 from marketlake.operators.indicators import to_silver
 from marketlake.operators.queries import clean_bars, rsi_components, unpivot_quotes
+from marketlake.operators.revisions import bar_versions
 from marketlake.operators.universe import only_listed, with_listing
 from marketlake.sources.landing import Landing
+from marketlake.sources.scratch import materialize
 from tests.builders import april
 
 
@@ -58,6 +61,19 @@ def test_a_period_reaches_the_feed_scan(spark, market_dir, settings):
     assert re.search(r"PushedFilters.*GreaterThanOrEqual\(bar_ts.*LessThan\(bar_ts", plan)
 
 
+def test_bar_versions_scan_the_feed_once(spark, odd_dir):
+    plans = []
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    with patch("marketlake.operators.revisions.materialize", noted):
+        noted(bar_versions(usable_quotes(Landing(spark, odd_dir).quote_feed)))
+    assert len(re.findall(r"FileScan parquet \[quote_id", "".join(plans))) == 1
+    assert "".join(plans).count("Exchange hash") <= 5
+
+
 @pytest.mark.parametrize("join", [only_listed, with_listing])
 def test_a_flooding_ticker_is_split_when_the_list_is_too_long_to_broadcast(spark, settings, join):
     settings(
