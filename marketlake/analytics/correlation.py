@@ -16,13 +16,11 @@ from marketlake.operators.tiles import Tile, compare_in_tiles
 from marketlake.operators.vectors import MIN_RETURNS, ReturnVectors, unit_vectors
 from marketlake.sources.scratch import materialize
 
-# Vectors per block of a tile, and rows of one block that are multiplied at a time (64 MB).
-_MAX_BLOCK = 32_768
+# Rows of one block that are multiplied at a time.
 _STRIP_ROWS = 256
 _LIQUID_BLOCK = 50
 _HYPERPLANE_SEED = 7
-# Correlations that agree to this many decimals are a tie.
-_PEER_DECIMALS = 9
+_FEWEST_BITS = 4
 
 
 def liquid_matrix(
@@ -51,27 +49,8 @@ def liquid_matrix(
     return pairs.select(*_ordered_pair(), "common_dates", "correlation")
 
 
-def nearest_peers(vectors: ReturnVectors, min_correlation: float = 0.5) -> DataFrame:
-    """Each stock's most correlated ``peer``, or null if none reaches ``min_correlation``.
-
-    No index finds neighbours this distant exactly, so the arithmetic is quadratic. It runs as
-    dense matrix products, and each tile returns at most one candidate per stock and side.
-    """
-    tasks = vectors.rows.sparkSession.sparkContext.defaultParallelism
-    block_size = min(_MAX_BLOCK, 1 + int(vectors.count / math.sqrt(2 * tasks)))
-    candidates = compare_in_tiles(
-        _one_bucket(vectors.rows, vectors.count),
-        partial(_best_in_tile, min_correlation=min_correlation),
-        "symbol string, peer string, correlation double",
-        block_size,
-    )
-    best = F.min_by("peer", F.struct(-F.col("correlation"), "peer")).alias("peer")
-    peers = candidates.groupBy("symbol").agg(best)
-    return vectors.rows.select("symbol").join(peers, "symbol", "left")
-
-
 def peer_groups(peers: DataFrame) -> DataFrame:
-    """The families that the links of :func:`nearest_peers` form, named by their smallest symbol.
+    """The families that links to the nearest ``peer`` form, named by their smallest symbol.
 
     Correlation never falls along a chain of best peers, so every chain ends at two stocks that
     chose each other. Pointer jumping reaches that pair in logarithmically many joins.
@@ -107,11 +86,12 @@ def close_pairs(
 ) -> DataFrame:
     """Nearly all pairs of at least ``min_correlation``, each with its exact correlation.
 
-    Random hyperplanes (Charikar, 2002) sort the stocks into buckets of about ``bucket_size``, and
-    only stocks that share one are compared. That is repeated in enough independent bands for a
-    pair at the threshold to be overlooked with no more than ``miss_chance``.
+    Random hyperplanes (Charikar, 2002) sort the stocks into at least 16 buckets, and into enough
+    for them to average ``bucket_size`` at most. Only stocks that share one are compared. That is
+    repeated in enough independent bands for a pair at the threshold to be overlooked with no more
+    than ``miss_chance``.
     """
-    bits = math.ceil(math.log2(max(vectors.count / bucket_size, 1)))
+    bits = math.ceil(math.log2(max(vectors.count / bucket_size, 2**_FEWEST_BITS)))
     collision_chance = (1 - math.acos(min_correlation) / math.pi) ** bits
     bands = math.ceil(math.log(miss_chance, 1 - collision_chance)) if collision_chance < 1 else 1
     shape = (len(vectors.dates), bands, bits)
@@ -125,8 +105,9 @@ def close_pairs(
     hashed = materialize(vectors.rows.withColumn("buckets", bucket_per_band("returns")))
     places = hashed.select("symbol", F.posexplode("buckets").alias("band", "bucket"))
     sized = with_group_aggregates(places, "bucket", "symbol", bucket_size=(F.sum, F.lit(1)))
+    earlier = F.slice("buckets", 1, F.col("band")).alias("earlier")
     pairs = compare_in_tiles(
-        sized.join(hashed, "symbol"),
+        sized.join(hashed, "symbol").select("symbol", "returns", "bucket", "bucket_size", earlier),
         partial(_pairs_in_tile, min_correlation=min_correlation),
         "one string, other string, correlation double",
         block_size=2 * bucket_size,
@@ -160,31 +141,10 @@ def _strips(tile: Tile) -> Iterator[tuple[int, np.ndarray]]:
         yield start, strip
 
 
-def _best_in_tile(tile: Tile, min_correlation: float) -> pd.DataFrame:
-    """Each stock's best peer in the other block, if it reaches ``min_correlation``."""
-    symbols = np.concatenate([tile.left["symbol"], tile.right["symbol"]])
-    best, peers = np.full(len(symbols), -np.inf), np.zeros(len(symbols), dtype=int)
-
-    def improve(cells: np.ndarray, first_row: int, first_column: int) -> None:
-        # Symbols are sorted, so the first maximum is also the smallest symbol among ties.
-        highest = cells.max(axis=1).round(_PEER_DECIMALS)
-        known = best[first_row : first_row + len(cells)]
-        rows = np.flatnonzero((highest > known) & (highest >= min_correlation))
-        best[first_row + rows] = highest[rows]
-        peers[first_row + rows] = first_column + cells[rows].round(_PEER_DECIMALS).argmax(axis=1)
-
-    for start, strip in _strips(tile):
-        improve(strip, start, len(tile.left))
-        improve(strip.T, len(tile.left), start)
-    candidates = pd.DataFrame({"symbol": symbols, "peer": symbols[peers], "correlation": best})
-    return candidates[best >= min_correlation]
-
-
 def _pairs_in_tile(tile: Tile, min_correlation: float) -> pd.DataFrame:
     """The tile's close pairs, except those that an earlier band has already brought together."""
-    band = tile.left["band"].iloc[0]
-    left_earlier = np.stack(tile.left["buckets"].to_numpy())[:, :band]
-    right_earlier = np.stack(tile.right["buckets"].to_numpy())[:, :band]
+    left_earlier = np.stack(tile.left["earlier"].to_numpy())
+    right_earlier = np.stack(tile.right["earlier"].to_numpy())
     found = []
     for start, strip in _strips(tile):
         rows, columns = np.nonzero(strip >= min_correlation)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # A tile is far more work than its bytes suggest, so Spark must not size these tasks by bytes.
@@ -48,3 +48,42 @@ def compare_in_tiles(
         .groupBy(*tile)
         .applyInPandas(run, schema)
     )
+
+
+def visit_in_tiles(
+    guests: DataFrame,
+    hosts: DataFrame,
+    place: str,
+    visit: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+    block_size: int,
+) -> DataFrame:
+    """Apply ``visit`` to each block of guests with each block of the hosts of the same ``place``.
+
+    Hosts come sorted by symbol. The places must be few, since their sizes are broadcast.
+    """
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(place).agg(F.ceil(F.count("*") / block_size).alias(f"{name}s"))
+
+    sizes = F.broadcast(blocks(guests, "guest_block").join(blocks(hosts, "host_block"), place))
+    tile = (place, "guest_block", "host_block")
+    tasks = _TASKS_PER_CORE * hosts.sparkSession.sparkContext.defaultParallelism
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            rows.join(sizes, place)
+            .withColumn(own, F.pmod(F.xxhash64("symbol"), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(*(F.col(name).alias(name) for name in (*rows.columns, own, other)))
+            .repartition(tasks, *tile)
+            .groupBy(*tile)
+        )
+
+    def run(visiting: pd.DataFrame, visited: pd.DataFrame) -> pd.DataFrame:
+        if visiting.empty or visited.empty:
+            return pd.DataFrame()
+        return visit(visiting, visited.sort_values("symbol"))
+
+    both = dealt(guests, *tile[1:]).cogroup(dealt(hosts, *reversed(tile[1:])))
+    return both.applyInPandas(run, schema)

@@ -1,16 +1,19 @@
 """Peers, families, close pairs and factors, against the full correlation matrix."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from marketlake.analytics.correlation import close_pairs, liquid_matrix, nearest_peers, peer_groups
+from marketlake.analytics.correlation import close_pairs, liquid_matrix, peer_groups
+from marketlake.analytics.peers import Cones, nearest_peers
 from marketlake.definitions import sql_definition
 from marketlake.models.factors import principal_factors
 from marketlake.operators.queries import clean_bars
+from marketlake.operators.tiles import compare_in_tiles
 from marketlake.operators.vectors import return_vectors, year_to_date_vectors
 from marketlake.schemas import STRING, struct
 from tests.builders import FIRST_DAY, april, daily_bars, frame, values
@@ -66,6 +69,27 @@ def test_peers_and_their_families(vectors, returns):
     ]
 
 
+def test_stocks_in_tight_sectors_skip_the_cones_of_other_sectors(spark):
+    chance = np.random.default_rng(6)
+    matrix = np.repeat(chance.standard_normal((16, DAYS)), 50, axis=0)
+    matrix += 0.3 * chance.standard_normal(matrix.shape)
+    stocks = spark.createDataFrame(zip(SYMBOLS, matrix.tolist()), ["symbol", "returns"])
+    cones = Cones.around(stocks, 16)
+    at_home = cones.best_peers(cones.members, 0.5)
+    assert len(cones.axes) == 16 and cones.worth_visiting(at_home, 0.5).isEmpty()
+    best = (np.corrcoef(matrix) - np.eye(len(matrix))).argmax(axis=1)
+    assert values(at_home, "symbol", "peer") == [(s, SYMBOLS[n]) for s, n in zip(SYMBOLS, best)]
+
+
+def test_a_small_market_is_hashed_too_and_keeps_its_pairs(spark, market_dir):
+    vectors = year_to_date_vectors(clean_bars(spark, market_dir), april(5))
+    with patch("marketlake.analytics.correlation.compare_in_tiles", wraps=compare_in_tiles) as spy:
+        found = close_pairs(vectors).count()
+    matrix = np.corrcoef([row.returns for row in vectors.rows.collect()])
+    assert found >= 0.9 * np.triu(matrix >= 0.9, k=1).sum() > 0
+    assert spy.call_args.args[0].agg(F.max("bucket_size")).first()[0] < vectors.count
+
+
 def test_a_long_chain_of_peers_is_one_family(spark):
     chain = SYMBOLS[:70]
     links = [{"symbol": s, "peer": peer} for s, peer in zip(chain, [*chain[1:], chain[-2]])]
