@@ -11,7 +11,6 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import clamp
 from marketlake.functions.windows import history, so_far, trailing
 from marketlake.models.features import Evaluation, feature_vector
 from marketlake.operators.returns import log_returns
@@ -23,27 +22,35 @@ log = logging.getLogger(__name__)
 PAST_RETURNS = 20
 FUTURE_RETURNS = 5
 
-# The floor gives a flat stretch a logarithm. Moves beyond the cap are mostly provider errors.
+# Larger daily moves are mostly provider errors.
+LARGEST_MOVE = 0.2
+
+# Gives a flat stretch a logarithm.
 _FLOOR = 0.005
-_CAP = 0.2
 
 
-def train_and_evaluate(bars: DataFrame, split: date, model_path: str) -> Evaluation:
+def train_and_evaluate(
+    bars: DataFrame, split: date, model_path: str, largest_move: float = LARGEST_MOVE
+) -> Evaluation:
     """Learn from outcomes known before ``split``, save the model, and score the bars from then on.
 
     The metric is the mean absolute error, and the baseline is the volatility of the last 20
     returns. With nothing to learn from, no model is saved and the baseline is the forecast.
+
+    Features and training labels are clipped at ``largest_move``, which may be infinite. The
+    forecast, the baseline and the outcome that they are held against are never clipped.
     """
     outcome = {
         "actual": _root_mean_square(history().rowsBetween(1, FUTURE_RETURNS)),
         "known_on": F.lead("date", FUTURE_RETURNS).over(history()),
     }
     cases = materialize(
-        _with_features(log_returns(bars).withColumns(outcome))
+        _with_features(log_returns(bars).withColumns(outcome), largest_move)
         .where(F.col("known_on").isNotNull())
         .select(*BAR_KEY, "baseline", *outcome, "features")
     )
-    training = cases.where(F.col("known_on") < split).withColumn("label", _to_log(F.col("actual")))
+    label = _to_log(F.least("actual", F.lit(largest_move)))
+    training = cases.where(F.col("known_on") < split).withColumn("label", label)
     held_out = cases.where(F.col("date") >= split)
     if training.isEmpty():
         scored = held_out.withColumn("forecast", F.col("baseline"))
@@ -61,14 +68,15 @@ def train_and_evaluate(bars: DataFrame, split: date, model_path: str) -> Evaluat
     return evaluation
 
 
-def score(bars: DataFrame, model_path: str) -> DataFrame:
+def score(bars: DataFrame, model_path: str, largest_move: float = LARGEST_MOVE) -> DataFrame:
     """A saved model's ``forecast`` for every bar that has 20 returns, the latest included."""
     model = LinearRegressionModel.load(model_path)
-    return _with_forecast(_with_features(log_returns(bars)), model).select(*BAR_KEY, "forecast")
+    cases = _with_features(log_returns(bars), largest_move)
+    return _with_forecast(cases, model).select(*BAR_KEY, "forecast")
 
 
-def _with_features(returns: DataFrame) -> DataFrame:
-    size = F.least(F.abs("log_return"), F.lit(_CAP))
+def _with_features(returns: DataFrame, largest_move: float) -> DataFrame:
+    size = F.least(F.abs("log_return"), F.lit(largest_move))
     frames = (trailing(2), trailing(FUTURE_RETURNS), trailing(PAST_RETURNS), so_far())
     return returns.select(
         "*",
@@ -83,9 +91,9 @@ def _root_mean_square(frame: WindowSpec) -> Column:
 
 
 def _to_log(volatility: Column) -> Column:
-    return F.log(F.least(volatility, F.lit(_CAP)) + _FLOOR)
+    return F.log(volatility + _FLOOR)
 
 
 def _with_forecast(rows: DataFrame, model: LinearRegressionModel) -> DataFrame:
-    forecast = clamp(F.exp("prediction") - _FLOOR, 0.0, _CAP)
+    forecast = F.greatest(F.exp("prediction") - _FLOOR, F.lit(0.0))
     return model.transform(rows).withColumn("forecast", forecast)

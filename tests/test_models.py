@@ -83,6 +83,12 @@ def test_models_cope_with_a_history_in_which_nothing_moves(spark, tmp_path, mode
     assert evaluation.predictions.toPandas().iloc[:, -1].to_numpy() == approx(0)
 
 
+def test_a_wild_stock_gets_a_wild_forecast(spark, tmp_path):
+    bars, split = daily_bars(spark, {"WILD": [1, 2] * 30}), FIRST_DAY + timedelta(days=40)
+    evaluation = volatility.train_and_evaluate(bars, split, str(tmp_path), largest_move=np.inf)
+    assert evaluation.predictions.toPandas()["forecast"].to_numpy() == approx(np.log(2))
+
+
 def test_symbols_lie_nearest_to_their_own_segment(spark, market_dir):
     segments = queries.symbol_clusters(spark, market_dir)
     assert_has_cases(segments, "symbol_profiles", market_dir)
