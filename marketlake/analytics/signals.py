@@ -1,5 +1,7 @@
 """Events in a stock's history: crossing averages, RSI spells and trend reversals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def crossovers(bars: DataFrame) -> DataFrame:
 
     Only full frames count, and lines that merely touch have not crossed.
     """
+    return crosses(add_indicators(bars), ["sma", "macd"])
+
+
+def crosses(silver: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Some kinds of :func:`crossovers`, for bars that have their indicators and ``bar_number``."""
     side_of = {
         "sma": _side(F.col("sma_50") - F.col("sma_200"), LONGEST_FRAME),
         "macd": _side(F.col("macd_histogram"), _FIRST_FULL_MACD_SIGNAL),
@@ -37,24 +44,28 @@ def crossovers(bars: DataFrame) -> DataFrame:
     crossed_to = {
         kind: F.when(side != F.last(side, ignorenulls=True).over(before()), side)
         for kind, side in side_of.items()
+        if kind in kinds
     }
     return (
-        add_indicators(bars)
-        .withColumns(crossed_to)
+        silver.withColumns(crossed_to)
         .unpivot(["symbol", "date", "close"], list(crossed_to), "kind", "direction")
         .where(F.col("direction").isNotNull())
         .select("symbol", "kind", "date", "direction", "close")
     )
 
 
+def rsi_zone() -> Column:
+    """``overbought`` or ``oversold`` by a bar's RSI, or null for neither."""
+    rsi = F.round(nan_to_null("rsi_14"), 6)
+    return F.when(rsi > OVERBOUGHT_ABOVE, "overbought").when(rsi < OVERSOLD_BELOW, "oversold")
+
+
 def rsi_spells(bars: DataFrame) -> DataFrame:
     """Each stock's unbroken overbought and oversold spells, once the RSI's frame is full."""
-    rsi = F.round(nan_to_null("rsi_14"), 6)
-    zone = F.when(rsi > OVERBOUGHT_ABOVE, "overbought").when(rsi < OVERSOLD_BELOW, "oversold")
     zoned = (
         add_indicators(bars)
         .where(F.col("bar_number") > RSI_BARS)
-        .withColumns({"zone": zone, "is_last": F.lead("date").over(history()).isNull()})
+        .withColumns({"zone": rsi_zone(), "is_last": F.lead("date").over(history()).isNull()})
     )
     extreme = F.when(F.col("zone") == "overbought", F.max("rsi_14")).otherwise(F.min("rsi_14"))
     spells = group_by_run(zoned, "zone").agg(
