@@ -15,14 +15,17 @@ from marketlake.schemas import BAR_KEY
 from marketlake.sources.scratch import materialize
 
 INDEX_BASE = 100
+SCREENED = ("close", "sma_50", "sma_200", "rsi_14", "volume_ratio")
 
 
 def screener(bars: DataFrame, as_of: date) -> DataFrame:
     """Each symbol's latest indicators up to ``as_of``, with the share of symbols of lower RSI."""
-    shown = ["close", "sma_50", "sma_200", "rsi_14", "volume_ratio"]
-    latest = latest_indicators(bars.where(F.col("date") <= as_of)).select(
-        *BAR_KEY, *shown, F.round("rsi_14", 6).alias("rsi_level")
-    )
+    return screen(latest_indicators(bars.where(F.col("date") <= as_of)), as_of)
+
+
+def screen(latest: DataFrame, as_of: date) -> DataFrame:
+    """As :func:`screener`, for one bar per symbol that already has its indicators."""
+    latest = latest.select(*BAR_KEY, *SCREENED, F.round("rsi_14", 6).alias("rsi_level"))
     ordered = with_position(materialize(latest), ["rsi_level", "symbol"])
     ranked = with_group_aggregates(
         ordered, "rsi_level", "symbol", lower=(F.min, F.col("position") - 1)
@@ -30,13 +33,18 @@ def screener(bars: DataFrame, as_of: date) -> DataFrame:
     return ranked.select(
         *BAR_KEY,
         F.datediff(F.lit(as_of), "date").alias("age_days"),
-        *shown,
+        *SCREENED,
         (F.col("lower") / F.col("group_total")).alias("rsi_percentile"),
     )
 
 
 def leader_boards(bars: DataFrame, places: int = 10) -> DataFrame:
-    """Each day's biggest ``gainers``, ``losers`` and ``volume`` surges.
+    """Each day's biggest ``gainers``, ``losers`` and ``volume`` surges."""
+    return board_places(add_indicators(bars), places)
+
+
+def board_places(silver: DataFrame, places: int = 10) -> DataFrame:
+    """As :func:`leader_boards`, for bars that already have their indicators.
 
     Spark applies the limit on the rank in every task before the shuffle, so no day is ever sorted
     whole.
@@ -52,8 +60,7 @@ def leader_boards(bars: DataFrame, places: int = 10) -> DataFrame:
     )
     board = Window.partitionBy("date", "board").orderBy(F.round("strength", 9).desc(), "symbol")
     return (
-        add_indicators(bars)
-        .select(*BAR_KEY, F.inline(entries))
+        silver.select(*BAR_KEY, F.inline(entries))
         .where(is_finite_positive("strength"))
         .select("date", "board", F.row_number().over(board).alias("rank"), "symbol", "value")
         .where(F.col("rank") <= places)

@@ -3,6 +3,7 @@
 Those that keep a table replace the one at ``path``, or else make it in the session's shared folder.
 """
 
+import logging
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.analytics import (
     correlation,
     market,
+    peers,
     performance,
+    portfolio,
     recursive,
+    risk,
     series,
     signals,
     sketches,
@@ -22,169 +26,187 @@ from marketlake.operators.queries import clean_bars
 from marketlake.operators.vectors import year_to_date_vectors
 from marketlake.schemas import ADJUSTED_CLOSES, CLOSES
 from marketlake.settings import AS_OF, UTC_OFFSET
-from marketlake.sources.landing import Landing
+from marketlake.sources.landing import Landing, Tables
 from marketlake.sources.parquet import replace_table
-from marketlake.sources.scratch import scratch_path
+from marketlake.sources.scratch import materialize, scratch_path
+
+log = logging.getLogger(__name__)
 
 MIDDAY = datetime.combine(AS_OF, time(12), timezone(UTC_OFFSET))
 
 
-def silver_as_known(spark: SparkSession, data_dir: str, known_at: datetime = MIDDAY) -> DataFrame:
+def silver_as_known(spark: SparkSession, tables: Tables, known_at: datetime = MIDDAY) -> DataFrame:
     """Each symbol's latest close and indicators as they could be known at a past instant."""
-    return series.latest_as_known(Landing(spark, data_dir).quote_feed, known_at)
+    return series.latest_as_known(Landing.of(spark, tables).quote_feed, known_at)
 
 
-def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_filled_closes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every symbol on the trading calendar, with the last close carried over missing sessions."""
-    bars = clean_bars(spark, data_dir, CLOSES)
-    return series.fill_sessions(bars, Landing(spark, data_dir).index_bars)
+    bars = clean_bars(spark, tables, CLOSES)
+    return series.fill_sessions(bars, Landing.of(spark, tables).index_bars)
 
 
-def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_bars(spark: SparkSession, tables: Tables) -> DataFrame:
     """Weekly and monthly bars."""
-    return series.resample(clean_bars(spark, data_dir))
+    return series.resample(clean_bars(spark, tables))
 
 
-def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_adjusted_bars(spark: SparkSession, tables: Tables) -> DataFrame:
     """History restated in today's shares, from bronze's split and dividend columns."""
-    return series.adjust_for_splits(Landing(spark, data_dir).bronze_bars)
+    return series.adjust_for_splits(Landing.of(spark, tables).bronze_bars)
 
 
-def adjusted_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_indicators(spark: SparkSession, tables: Tables) -> DataFrame:
     """Silver's price indicators on the adjusted close."""
-    return technical.on_adjusted_close(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
+    return technical.on_adjusted_close(clean_bars(spark, tables, ADJUSTED_CLOSES))
 
 
-def range_volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_volume_indicators(spark: SparkSession, tables: Tables) -> DataFrame:
     """True range, stochastic position and on-balance volume."""
-    return technical.range_and_volume(clean_bars(spark, data_dir))
+    return technical.range_and_volume(clean_bars(spark, tables))
 
 
-def yearly_highs_lows(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_highs_lows(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each bar's 52-week closing high and low, with new ones flagged."""
-    return technical.yearly_extremes(clean_bars(spark, data_dir, CLOSES))
+    return technical.yearly_extremes(clean_bars(spark, tables, CLOSES))
 
 
-def recursive_ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_ema_macd(spark: SparkSession, tables: Tables) -> DataFrame:
     """True exponential averages and their MACD."""
-    return recursive.exponential_macd(clean_bars(spark, data_dir, CLOSES))
+    return recursive.exponential_macd(clean_bars(spark, tables, CLOSES))
 
 
-def smoothed_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_rsi(spark: SparkSession, tables: Tables) -> DataFrame:
     """The textbook RSI, with recursive smoothing."""
-    return recursive.wilder_rsi(clean_bars(spark, data_dir, CLOSES))
+    return recursive.wilder_rsi(clean_bars(spark, tables, CLOSES))
 
 
-def crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossover_signals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Golden and death crosses, and crosses of the MACD's signal line."""
-    return signals.crossovers(clean_bars(spark, data_dir, CLOSES))
+    return signals.crossovers(clean_bars(spark, tables, CLOSES))
 
 
-def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_episodes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's overbought and oversold spells."""
-    return signals.rsi_spells(clean_bars(spark, data_dir, CLOSES))
+    return signals.rsi_spells(clean_bars(spark, tables, CLOSES))
 
 
-def trend_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_reversals(spark: SparkSession, tables: Tables) -> DataFrame:
     """The turns between rising and falling legs under a 10% trailing stop."""
-    return signals.reversals(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
+    return signals.reversals(clean_bars(spark, tables, ADJUSTED_CLOSES))
 
 
 def screener_snapshot(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, path: str | None = None
+    spark: SparkSession, tables: Tables, as_of: date = AS_OF, path: str | None = None
 ) -> DataFrame:
     """The stored snapshot of each symbol's latest indicators and market-wide RSI percentile."""
-    snapshot = market.screener(clean_bars(spark, data_dir, CLOSES), as_of)
+    snapshot = market.screener(clean_bars(spark, tables, CLOSES), as_of)
     return replace_table(snapshot, path or scratch_path(spark, "screener"))
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each day's ten biggest gainers, losers and volume surges."""
-    return market.leader_boards(clean_bars(spark, data_dir, CLOSES))
+    return market.leader_boards(clean_bars(spark, tables, CLOSES))
 
 
-def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_breadth(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each day's advances, declines and stocks above their averages."""
-    return market.breadth(clean_bars(spark, data_dir, CLOSES))
+    return market.breadth(clean_bars(spark, tables, CLOSES))
 
 
-def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Traded value by month, by year and overall."""
-    return market.turnover_by_period(clean_bars(spark, data_dir, CLOSES))
+    return market.turnover_by_period(clean_bars(spark, tables, CLOSES))
 
 
-def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def equal_weight_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """An equal-weighted geometric index of all stocks."""
-    return market.geometric_index(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
+    return market.geometric_index(clean_bars(spark, tables, ADJUSTED_CLOSES))
 
 
-def trailing_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def trailing_returns(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Each symbol's adjusted return over periods from one month to ten years."""
-    return performance.period_returns(clean_bars(spark, data_dir, ADJUSTED_CLOSES), as_of)
+    return performance.period_returns(clean_bars(spark, tables, ADJUSTED_CLOSES), as_of)
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each symbol's worst fall from a peak, and when it recovered."""
-    return performance.drawdowns(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
+    return performance.drawdowns(clean_bars(spark, tables, ADJUSTED_CLOSES))
 
 
-def rolling_volatility_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_volatility_beta(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's volatility and beta to the index over 60 returns."""
-    index_bars = Landing(spark, data_dir).index_bars
-    return performance.volatility_and_beta(clean_bars(spark, data_dir, ADJUSTED_CLOSES), index_bars)
+    index_bars = Landing.of(spark, tables).index_bars
+    return performance.volatility_and_beta(clean_bars(spark, tables, ADJUSTED_CLOSES), index_bars)
+
+
+def value_at_risk(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each stock's daily value at risk and expected shortfall, beside the loss that followed."""
+    rows = materialize(risk.historical_risk(clean_bars(spark, tables, ADJUSTED_CLOSES)))
+    log.info("shares of breaches: %s", sorted(risk.breach_shares(rows).collect()))
+    return rows
 
 
-def breakout_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_backtest(spark: SparkSession, tables: Tables, path: str | None = None) -> DataFrame:
+    """The daily book of a portfolio that trades the RSI's signals. Its positions are stored."""
+    traded = materialize(portfolio.trade_rsi_signals(clean_bars(spark, tables, ADJUSTED_CLOSES)))
+    replace_table(portfolio.positions(traded), path or scratch_path(spark, "positions"))
+    return portfolio.daily_book(traded)
+
+
+def breakout_forward_returns(spark: SparkSession, tables: Tables) -> DataFrame:
     """What prices did 1, 5 and 20 bars after closing outside or inside the Bollinger bands."""
-    return studies.returns_after_breakouts(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
+    return studies.returns_after_breakouts(clean_bars(spark, tables, ADJUSTED_CLOSES))
 
 
-def crossover_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossover_window_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
     """Moving-average crossover rules over all pairs of silver's frame lengths, per symbol."""
-    return studies.crossover_rules(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
+    return studies.crossover_rules(clean_bars(spark, tables, ADJUSTED_CLOSES))
 
 
-def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def momentum_deciles(spark: SparkSession, tables: Tables) -> DataFrame:
     """How each month's deciles by three-month momentum did in the next month."""
-    return studies.momentum_by_decile(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
+    return studies.momentum_by_decile(clean_bars(spark, tables, ADJUSTED_CLOSES))
 
 
-def similar_chart_shapes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def similar_chart_shapes(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The 100 stretches of 20 bars that look most like the market's latest."""
-    bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
-    index_bars = Landing(spark, data_dir).index_bars
+    bars = clean_bars(spark, tables, ADJUSTED_CLOSES)
+    index_bars = Landing.of(spark, tables).index_bars
     return studies.stretches_like_the_market(bars, index_bars, as_of)
 
 
-def liquid_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def liquid_correlations(spark: SparkSession, tables: Tables) -> DataFrame:
     """The return correlation matrix of the 200 most traded stocks."""
-    return correlation.liquid_matrix(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
+    return correlation.liquid_matrix(clean_bars(spark, tables, ADJUSTED_CLOSES))
 
 
-def comovement_groups(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def comovement_groups(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Families of stocks that moved together this year, chained by their closest peers."""
-    vectors = year_to_date_vectors(clean_bars(spark, data_dir, ADJUSTED_CLOSES), as_of)
-    return correlation.peer_groups(correlation.nearest_peers(vectors))
+    vectors = year_to_date_vectors(clean_bars(spark, tables, ADJUSTED_CLOSES), as_of)
+    return correlation.peer_groups(peers.nearest_peers(vectors))
 
 
-def approx_correlated_pairs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def approx_correlated_pairs(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Nearly all pairs of stocks whose returns this year correlate at 0.9 or more."""
-    bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
+    bars = clean_bars(spark, tables, ADJUSTED_CLOSES)
     return correlation.close_pairs(year_to_date_vectors(bars, as_of))
 
 
-def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated percentiles of all daily returns, per month and overall."""
-    return sketches.return_quantiles(clean_bars(spark, data_dir, CLOSES))
+    return sketches.return_quantiles(clean_bars(spark, tables, CLOSES))
 
 
-def approx_active_symbols(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def approx_active_symbols(
+    spark: SparkSession, tables: Tables, path: str | None = None
+) -> DataFrame:
     """Estimated symbols traded per day, month, year and overall, from stored daily sketches."""
-    daily = sketches.daily_symbol_sketches(Landing(spark, data_dir).bronze_bars)
+    daily = sketches.daily_symbol_sketches(Landing.of(spark, tables).bronze_bars)
     stored = replace_table(daily, path or scratch_path(spark, "symbol-sketches"))
     return sketches.active_symbols(stored)
 
 
-def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_tickers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The tickers that flood the feed each year, with estimated row counts."""
-    return sketches.heavy_tickers(Landing(spark, data_dir).quote_feed)
+    return sketches.heavy_tickers(Landing.of(spark, tables).quote_feed)

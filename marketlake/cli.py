@@ -2,6 +2,7 @@
 
 import argparse
 import dataclasses
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -9,10 +10,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from marketlake.functions.clock import today
 from marketlake.functions.periods import DEFAULT_PERIOD, PERIODS
-from marketlake.plans.adoption import import_bronze
+from marketlake.plans.adoption import ImportReport, import_files
+from marketlake.plans.audit import audit_silver
 from marketlake.plans.backfill import backfill
 from marketlake.plans.compaction import compact_bronze
+from marketlake.plans.evening import publish_report, refresh_and_publish
 from marketlake.plans.full_frames import extend_silver, rebuild_frames
 from marketlake.plans.ingest import ingest_day
 from marketlake.plans.refresh import bootstrap, catch_up, refresh
@@ -29,9 +33,24 @@ from marketlake.streaming.launch import STREAM_JOBS, run_stream
 log = logging.getLogger(__name__)
 
 
-def export_query(landing: Landing, name: str, output: str) -> None:
-    """Write the result of a ready-made query to a new Parquet folder."""
-    writer(named_queries()[name](landing.spark, landing.folder)).save(output)
+def export_query(
+    landing: Landing | None, lake: Lake | None, name: str, output: str, as_of: date | None = None
+) -> None:
+    """Write the result of a ready-made query to a new Parquet folder.
+
+    With a lake, its bronze, corrections and files stand in for the landed exports.
+    """
+    query, spark = named_queries()[name], SparkSession.active()
+    is_dated = "as_of" in inspect.signature(query).parameters
+    if as_of and not is_dated:
+        raise ValueError(f"{name} does not report on one date")
+    tables = Landing(spark, landing and landing.folder, lake)
+    writer(query(spark, tables, **({"as_of": as_of or today()} if is_dated else {}))).save(output)
+
+
+def import_source(lake: Lake, source: str, origin: str | None = None) -> ImportReport:
+    """Take over Parquet files of any layout as bronze days, and account for every row."""
+    return import_files(lake, {origin or source.rstrip("/").rpartition("/")[2]: source})[0]
 
 
 _REQUIRED_DATE = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
@@ -47,6 +66,7 @@ _OPTIONS = {
     "mode": {"choices": SILVER_MODES, "default": DEFAULT_SILVER_MODE},
     "max_days": {"type": int, "help": "write at most this many days in this run"},
     "source": {"required": True, "help": "Parquet file, or folder of such files"},
+    "origin": {"help": "name to store with the rows; default: the source's last part"},
     "job": {"required": True, "choices": STREAM_JOBS},
     "every": {"metavar": "INTERVAL", "help": "such as '1 minute'; default: stop when up to date"},
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "QUERY"},
@@ -56,6 +76,8 @@ _OPTIONS = {
 # Each command's job, and the options that become its arguments.
 _COMMANDS = {
     "refresh": (refresh, ["landing", "lake", "as_of"]),
+    "evening": (refresh_and_publish, ["landing", "lake", "as_of"]),
+    "report": (publish_report, ["lake", "as_of"]),
     "catch-up": (catch_up, ["landing", "lake", "first", "last"]),
     "ingest": (ingest_day, ["landing", "lake", "as_of"]),
     "backfill": (backfill, ["landing", "lake", "period", "as_of", "max_days"]),
@@ -65,10 +87,11 @@ _COMMANDS = {
     "restate": (apply_late_corrections, ["landing", "lake", "fetched_since"]),
     "bootstrap": (bootstrap, ["landing", "lake", "as_of"]),
     "top-up": (top_up, ["landing", "lake", "fetched_since"]),
-    "import": (import_bronze, ["lake", "source"]),
+    "import": (import_source, ["lake", "source", "origin"]),
+    "audit": (audit_silver, ["lake"]),
     "compact": (compact_bronze, ["lake"]),
     "stream": (run_stream, ["landing", "lake", "job", "every"]),
-    "query": (export_query, ["landing", "name", "output"]),
+    "query": (export_query, ["landing", "lake", "name", "output", "as_of"]),
 }
 
 
@@ -81,7 +104,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("marketlake").getOrCreate()
     for name, source in (("landing", Landing), ("lake", Lake)):
-        if name in options:
+        if options.get(name):
             options[name] = source(spark, options[name])
     try:
         report = job(**options)
@@ -99,7 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         for option in options:
-            command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+            argument = command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+            if job is export_query and option in ("landing", "lake"):
+                argument.required = False
         if job is export_query:
             command.formatter_class = argparse.RawDescriptionHelpFormatter
             command.epilog = _query_catalogue()
@@ -116,4 +141,6 @@ def _summary(job: Callable) -> str:
 
 
 def _plain(value: object) -> object:
-    return dataclasses.asdict(value) if dataclasses.is_dataclass(value) else str(value)
+    if not dataclasses.is_dataclass(value):
+        return str(value)
+    return {f.name: getattr(value, f.name) for f in dataclasses.fields(value) if f.repr}

@@ -14,7 +14,7 @@ from marketlake.operators.queries import clean_bars
 from marketlake.operators.vectors import year_to_date_vectors
 from marketlake.schemas import ADJUSTED_CLOSES, CLOSES
 from marketlake.settings import AS_OF
-from marketlake.sources.landing import Landing
+from marketlake.sources.landing import Landing, Tables
 from marketlake.sources.parquet import replace_table
 from marketlake.sources.scratch import scratch_path
 
@@ -22,49 +22,49 @@ HELD_OUT_FROM = date(AS_OF.year, 1, 1)
 
 
 def next_bar_direction(
-    spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM, path: str | None = None
+    spark: SparkSession, tables: Tables, split: date = HELD_OUT_FROM, path: str | None = None
 ) -> DataFrame:
     """The learned chance that each held-out bar's next close is higher, beside the outcome."""
-    bars = clean_bars(spark, data_dir, CLOSES)
+    bars = clean_bars(spark, tables, CLOSES)
     path = path or scratch_path(spark, "direction-model")
     return direction.train_and_evaluate(bars, split, path).predictions
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, split: date = HELD_OUT_FROM, path: str | None = None
+    spark: SparkSession, tables: Tables, split: date = HELD_OUT_FROM, path: str | None = None
 ) -> DataFrame:
     """The forecast five-bar volatility of each held-out bar, beside a baseline and the outcome."""
-    bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
+    bars = clean_bars(spark, tables, ADJUSTED_CLOSES)
     path = path or scratch_path(spark, "volatility-model")
     return volatility.train_and_evaluate(bars, split, path).predictions
 
 
-def volume_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_model_per_symbol(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stock's line from one bar's log volume to the next."""
-    return volume.fit_volume_lines(clean_bars(spark, data_dir, CLOSES))
+    return volume.fit_volume_lines(clean_bars(spark, tables, CLOSES))
 
 
-def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     """Stocks in five groups by price level, trading volume and typical daily move."""
-    return clustering.segment_symbols(clean_bars(spark, data_dir, ADJUSTED_CLOSES))
+    return clustering.segment_symbols(clean_bars(spark, tables, ADJUSTED_CLOSES))
 
 
 def return_factors(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, path: str | None = None
+    spark: SparkSession, tables: Tables, as_of: date = AS_OF, path: str | None = None
 ) -> DataFrame:
     """Each stock's exposure to the three factors that explain most of this year's returns."""
-    bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
+    bars = clean_bars(spark, tables, ADJUSTED_CLOSES)
     factors = principal_factors(year_to_date_vectors(bars, as_of))
     replace_table(factors.values, path or scratch_path(spark, "factor-values"))
     return factors.loadings
 
 
-def bad_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_bar_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """How unusual each bar is."""
-    return anomalies.score_bars(clean_bars(spark, data_dir))
+    return anomalies.score_bars(clean_bars(spark, tables))
 
 
-def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_regimes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every session labelled as calm, trending or stressed."""
-    bars = clean_bars(spark, data_dir, ADJUSTED_CLOSES)
-    return regimes.label_sessions(bars, Landing(spark, data_dir).index_bars)
+    bars = clean_bars(spark, tables, ADJUSTED_CLOSES)
+    return regimes.label_sessions(bars, Landing.of(spark, tables).index_bars)

@@ -10,29 +10,30 @@ from marketlake.functions.clock import on_or_after, on_or_before
 from marketlake.functions.periods import DEFAULT_PERIOD
 from marketlake.functions.tickers import ticker_of
 from marketlake.operators import catalog, feed, responses, run_requests, universe
+from marketlake.operators.changes import upsert
 from marketlake.operators.cleaning import clean, parse_text_bars
 from marketlake.operators.indicators import BAND_BARS, BAND_DEVIATIONS, add_indicators
 from marketlake.operators.sessions import with_last_session
 from marketlake.schemas import CLOSES, VALUES
 from marketlake.settings import AS_OF, BACKFILL_BATCH_SIZE, BRONZE_PREFIX, DAILY_BATCH_SIZE
-from marketlake.sources.landing import Landing
+from marketlake.sources.landing import Landing, Tables
 
 
-def resolve_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_run_requests(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether each job request is valid, with its business date and first date to read."""
-    return run_requests.resolve(Landing(spark, data_dir).run_requests)
+    return run_requests.resolve(Landing.of(spark, tables).run_requests)
 
 
-def market_traded(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_traded(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether the market traded on each request's business date."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     runs = run_requests.with_business_date(landing.run_requests).select("run_id", "as_of")
     return with_last_session(runs, landing.index_bars)
 
 
-def symbol_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_universe(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every entry of the symbol list with its position, its ticker and its two request batches."""
-    return universe.list_entries(Landing(spark, data_dir).listings).select(
+    return universe.list_entries(Landing.of(spark, tables).listings).select(
         "position",
         "symbol",
         ticker_of("symbol").alias("ticker"),
@@ -41,42 +42,42 @@ def symbol_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def first_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_symbols(spark: SparkSession, tables: Tables) -> DataFrame:
     """The first 20 entries of the symbol list, with the list's length."""
-    return universe.list_preview(Landing(spark, data_dir).listings)
+    return universe.list_preview(Landing.of(spark, tables).listings)
 
 
-def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_manifest(spark: SparkSession, tables: Tables) -> DataFrame:
     """The provider requests of a daily load and of a backfill."""
-    entries = universe.list_entries(Landing(spark, data_dir).listings)
+    entries = universe.list_entries(Landing.of(spark, tables).listings)
     return universe.request_batches(entries, (DAILY_BATCH_SIZE, BACKFILL_BATCH_SIZE))
 
 
-def unpivot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_quotes(spark: SparkSession, tables: Tables) -> DataFrame:
     """All wide and one-ticker responses as long bars."""
-    return responses.unpivot(Landing(spark, data_dir).quote_responses).drop("run_date")
+    return responses.unpivot(Landing.of(spark, tables).quote_responses).drop("run_date")
 
 
-def quotes_recent(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def quotes_recent(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The listed symbols' deliveries for the feed's last five dates, as raw bars."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     return feed.history_bars(landing.quote_feed, landing.listings, "5d", as_of)
 
 
-def quotes_by_period(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def quotes_by_period(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The history that each backfill period selects for each listed symbol."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     return feed.history_by_period(landing.quote_feed, landing.listings, as_of)
 
 
-def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_symbols(spark: SparkSession, tables: Tables) -> DataFrame:
     """The requested tickers that each response lacks."""
-    return responses.missing_tickers(Landing(spark, data_dir).quote_responses)
+    return responses.missing_tickers(Landing.of(spark, tables).quote_responses)
 
 
-def batch_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def batch_coverage(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The symbols returned and failed in each batch of a day's load and of a default backfill."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     entries = universe.list_entries(landing.listings)
     fetched = on_or_after("fetched_at", as_of) & on_or_before("fetched_at", as_of)
     daily = responses.same_day_bars(landing.quote_responses.where(fetched))
@@ -91,9 +92,9 @@ def batch_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     )
 
 
-def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """The totals of the daily load for every date on which responses were fetched."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     fetch_dates = landing.quote_responses.select(responses.run_date().alias("as_of")).distinct()
     run_days = with_last_session(fetch_dates, landing.index_bars)
     return responses.load_totals(
@@ -104,45 +105,49 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_plan(
-    spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, as_of: date = AS_OF
+    spark: SparkSession, tables: Tables, period: str = DEFAULT_PERIOD, as_of: date = AS_OF
 ) -> DataFrame:
     """A backfill's dry run against the store inventory."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     history = feed.history_bars(landing.quote_feed, landing.listings, period, as_of)
     return catalog.plan_backfill(history, landing.lake_objects)
 
 
-def lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_files(spark: SparkSession, tables: Tables) -> DataFrame:
     """Bronze's Parquet objects in the store inventory, each with the day in its key."""
-    return catalog.bronze_files(Landing(spark, data_dir).lake_objects)
+    return catalog.bronze_files(Landing.of(spark, tables).lake_objects)
 
 
-def stored_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """The days that bronze holds according to the store inventory."""
-    objects = Landing(spark, data_dir).lake_objects
+    objects = Landing.of(spark, tables).lake_objects
     return catalog.layer_days(objects, BRONZE_PREFIX).drop("modified_at")
 
 
-def clean_bars(spark: SparkSession, data_dir: str, values: Sequence[str] = VALUES) -> DataFrame:
+def clean_bars(spark: SparkSession, tables: Tables, values: Sequence[str] = VALUES) -> DataFrame:
     """One typed bar per symbol and date, with the given values: the base of every analysis."""
-    return clean(Landing(spark, data_dir).bronze_bars, values)
+    landing = Landing.of(spark, tables)
+    bars = clean(landing.bronze_bars, values)
+    if landing.lake:
+        return upsert(bars, feed.latest_versions(landing.lake.corrections.read()))
+    return bars
 
 
-def clean_text_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_text_bars(spark: SparkSession, tables: Tables) -> DataFrame:
     """The same for the old bronze rows that are stored as text."""
-    return clean(parse_text_bars(Landing(spark, data_dir).bronze_text))
+    return clean(parse_text_bars(Landing.of(spark, tables).bronze_text))
 
 
-def rsi_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_components(spark: SparkSession, tables: Tables) -> DataFrame:
     """Silver's RSI with the working values that silver drops."""
-    return add_indicators(clean_bars(spark, data_dir, CLOSES)).select(
+    return add_indicators(clean_bars(spark, tables, CLOSES)).select(
         "symbol", "date", "price_change", "gain", "loss", "avg_gain", "avg_loss", "rsi_14"
     )
 
 
-def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def bollinger_bands(spark: SparkSession, tables: Tables) -> DataFrame:
     """Silver's Bollinger bands with their standard deviation and their width over the mean."""
-    return add_indicators(clean_bars(spark, data_dir, CLOSES)).select(
+    return add_indicators(clean_bars(spark, tables, CLOSES)).select(
         "symbol",
         "date",
         F.least("bar_number", F.lit(BAND_BARS)).alias("frame_bars"),

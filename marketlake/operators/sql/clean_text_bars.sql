@@ -1,20 +1,2 @@
-WITH texts AS (
-  SELECT symbol, trim(volume) AS volume_text,
-         regexp_extract(
-           trim(bar_time), '(?s)^(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\z', ['y', 'm', 'd']
-         ) AS parts,
-         [CASE WHEN regexp_full_match(
-                      trim(x), '[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)|NaN')
-               THEN try_cast(trim(x) AS DOUBLE) END
-          FOR x IN [open_price, high_price, low_price, close_price, adj_close, volume]] AS numbers
-  FROM bronze_text
-), to_clean AS (
-  SELECT try(make_date(parts.y::INT, coalesce(nullif(parts.m, '')::INT, 1),
-                       coalesce(nullif(parts.d, '')::INT, 1))) AS bar_time,
-         symbol, numbers[1] AS open, numbers[2] AS high, numbers[3] AS low, numbers[4] AS close,
-         numbers[5] AS adj_close,
-         CASE WHEN regexp_full_match(volume_text, '[+-]?\d+') THEN try_cast(volume_text AS BIGINT)
-              ELSE try_cast(trunc(numbers[6]) AS BIGINT) END AS volume
-  FROM texts
-)
+WITH to_clean AS ($parsed_text_bars)
 SELECT * FROM ($cleaning)

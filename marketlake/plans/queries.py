@@ -10,113 +10,152 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import calendar_days, week_of
 from marketlake.functions.periods import DEFAULT_PERIOD
-from marketlake.operators.cleaning import bar_date, clean, complete_rows
-from marketlake.operators.feed import late_corrections, latest_versions, usable_quotes
+from marketlake.operators.cleaning import bar_date, clean
+from marketlake.operators.feed import latest_versions, usable_quotes
+from marketlake.operators.responses import run_date
 from marketlake.operators.universe import only_listed
+from marketlake.plans.adoption import import_files, imported_rows
 from marketlake.plans.backfill import backfill
+from marketlake.plans.corrections import corrections_in_force
+from marketlake.plans.evening import evening_reports, refresh_and_publish
+from marketlake.plans.failures import BACKFILL, DAILY, failures_table
 from marketlake.plans.full_frames import extend_silver, rebuild_frames
-from marketlake.plans.ingest import ingest_day
+from marketlake.plans.ingest import ingest_day, ingest_days
 from marketlake.plans.quarantine import quarantine
 from marketlake.plans.refresh import bootstrap, catch_up, refresh
-from marketlake.plans.repair import merge_bars, restate_silver
+from marketlake.plans.repair import apply_late_corrections, merge_bars
 from marketlake.plans.revision_history import revision_table, update_revisions
 from marketlake.plans.silver import rows_loaded_by_mode, run_silver
 from marketlake.plans.unify import unify_layouts
-from marketlake.schemas import BAR_KEY, BARS, SILVER
+from marketlake.schemas import BAR_KEY, BARS, INDICATORS, SILVER, VALUES
 from marketlake.settings import AS_OF
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.lake import Lake
-from marketlake.sources.landing import Landing
-from marketlake.sources.scratch import scratch_path
+from marketlake.sources.landing import Landing, Tables
+from marketlake.sources.scratch import materialize, scratch_path
 
 CORRECTIONS_SINCE = date(2024, 3, 1)
+LAST_SESSION = date(2024, 4, 9)
 
 
-def ingest_daily(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def ingest_daily(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The bronze rows that the daily load writes for one day."""
     lake = _new_lake(spark)
-    ingest_day(Landing(spark, data_dir), lake, as_of)
+    ingest_day(Landing.of(spark, tables), lake, as_of)
     return lake.raw_bars_on(as_of)
 
 
 def backfill_bronze(
-    spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, as_of: date = AS_OF
+    spark: SparkSession, tables: Tables, period: str = DEFAULT_PERIOD, as_of: date = AS_OF
 ) -> DataFrame:
     """The days that a backfill adds to the existing bronze layer."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     lake = _lake_holding(landing.bronze_bars)
     stored = lake.bronze.stored_days()
     backfill(landing, lake, period, as_of)
     return lake.raw_bars_on(*(lake.bronze.stored_days() - stored))
 
 
-def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_backfill(spark: SparkSession, tables: Tables) -> DataFrame:
     """All of silver: every cleaned bar with its 14 indicators."""
     lake = _new_lake(spark)
-    run_silver(lake, "backfill", bronze=Landing(spark, data_dir).bronze_bars)
+    run_silver(lake, "backfill", bronze=Landing.of(spark, tables).bronze_bars)
     return lake.silver.read()
 
 
-def silver_daily(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def silver_daily(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """One day of silver, computed from a 200-day lookback."""
     lake = _new_lake(spark)
-    run_silver(lake, as_of=as_of, bronze=Landing(spark, data_dir).bronze_bars)
+    run_silver(lake, as_of=as_of, bronze=Landing.of(spark, tables).bronze_bars)
     return lake.silver.read()
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def daily_refresh(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The day's silver after the evening run on the existing bronze layer."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     lake = _lake_holding(landing.bronze_bars)
     refresh(landing, lake, as_of)
     return lake.silver.read()
 
 
-def lake_bootstrap(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def lake_bootstrap(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The silver layer of a lake that is set up from the provider's whole history."""
     lake = _new_lake(spark)
-    bootstrap(Landing(spark, data_dir), lake, as_of=as_of)
+    bootstrap(Landing.of(spark, tables), lake, as_of=as_of)
     return lake.silver.read()
 
 
-def refresh_catch_up(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def refresh_catch_up(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Silver after catching up on the week of ``as_of``, in a lake that ends before that week."""
     monday, sunday = week_of(as_of)
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     lake = _lake_holding(landing.bronze_bars.where(bar_date() < monday))
     catch_up(landing, lake, monday, sunday)
     return lake.silver.read()
 
 
-def read_day_or_empty(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def read_day_or_empty(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Bronze's rows for each calendar day in the week of ``as_of``, stored or not."""
-    lake = _lake_holding(Landing(spark, data_dir).bronze_bars)
+    lake = _lake_holding(Landing.of(spark, tables).bronze_bars)
     return lake.raw_bars_on(*calendar_days(*week_of(as_of)))
 
 
-def bronze_lookback_scan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def bronze_lookback_scan(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The raw rows that each mode of the silver job loads from each day folder."""
-    return rows_loaded_by_mode(_lake_holding(Landing(spark, data_dir).bronze_bars), as_of)
+    return rows_loaded_by_mode(_lake_holding(Landing.of(spark, tables).bronze_bars), as_of)
 
 
-def unify_bronze_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unify_bronze_layouts(spark: SparkSession, tables: Tables) -> DataFrame:
     """One clean history from the typed bronze rows and the older ones stored as text."""
-    landing = Landing(spark, data_dir)
-    sources = {"typed": landing.path("bronze_bars"), "text": landing.path("bronze_text")}
+    sources = _bronze_exports(Landing.of(spark, tables))
     return unify_layouts(spark, sources, scratch_path(spark, "history"))
 
 
-def quarantine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every typed and text bronze row after an import into one lake: stored, or set aside."""
+    lake = _new_lake(spark)
+    import_files(lake, _bronze_exports(Landing.of(spark, tables)))
+    return imported_rows(lake).select(
+        "origin", "route", bar_date(), "symbol", *VALUES, "dividends", "stock_splits", "unreadable"
+    )
+
+
+def failed_symbols(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
+    """The listed symbols that each daily load and a backfill failed to get, with the reason."""
+    landing, lake = Landing.of(spark, tables), _new_lake(spark)
+    backfill(landing, lake, as_of=as_of)
+    days = [day for (day,) in landing.quote_responses.select(run_date()).distinct().collect()]
+    if days:
+        ingest_days(landing, lake, min(days), max(days))
+    daily, backfilled = (
+        failures_table(lake, job).read_partitions(runs).select(F.lit(job).alias("job"), "*")
+        for job, runs in ((DAILY, days), (BACKFILL, [as_of]))
+    )
+    return daily.union(backfilled)
+
+
+def evening_report(spark: SparkSession, tables: Tables, as_of: date = LAST_SESSION) -> DataFrame:
+    """The reports of the evening runs from Monday through ``as_of``, in a lake that ends before."""
+    landing, (monday, _) = Landing.of(spark, tables), week_of(as_of)
+    history = landing.bronze_bars.where(bar_date() < monday)
+    lake = _lake_holding(history)
+    run_silver(lake, "backfill", bronze=history)
+    for day in calendar_days(monday, as_of):
+        refresh_and_publish(landing, lake, day)
+    return evening_reports(lake).read()
+
+
+def quarantine_bars(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every bronze row that cleaning removes, with the reason."""
-    raw_bars = Landing(spark, data_dir).bronze_bars
+    raw_bars = Landing.of(spark, tables).bronze_bars
     return quarantine(raw_bars, scratch_path(spark, "quarantine")).rejected
 
 
-def bronze_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_repair_merge(spark: SparkSession, tables: Tables) -> DataFrame:
     """The cleaned history after the provider's latest bars are merged in, with each ``action``."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     table = DatedTable(spark, scratch_path(spark, "bars"), BARS)
-    table.replace(clean(landing.bronze_bars), table.sizes(complete_rows(landing.bronze_bars)))
+    table.replace(clean(landing.bronze_bars))
     latest = only_listed(latest_versions(usable_quotes(landing.quote_feed)), landing.listings)
     actions = merge_bars(table, latest).changes.select(*BAR_KEY, "action")
     action = F.coalesce("action", F.lit("unchanged")).alias("action")
@@ -124,24 +163,45 @@ def bronze_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_restate(
-    spark: SparkSession, data_dir: str, fetched_since: date = CORRECTIONS_SINCE
+    spark: SparkSession, tables: Tables, fetched_since: date = CORRECTIONS_SINCE
 ) -> DataFrame:
     """Restated silver rows: each corrected symbol's, from its earliest correction on."""
-    landing, lake = Landing(spark, data_dir), _new_lake(spark)
+    landing, lake = Landing.of(spark, tables), _new_lake(spark)
     run_silver(lake, "backfill", bronze=landing.bronze_bars)
-    corrections = late_corrections(landing.quote_feed, fetched_since)
-    restate_silver(lake.silver, corrections)
-    earliest = corrections.groupBy("symbol").agg(F.min("date").alias("earliest"))
+    apply_late_corrections(landing, lake, fetched_since)
+    earliest = lake.corrections.read().groupBy("symbol").agg(F.min("date").alias("earliest"))
     corrected = lake.silver.read().join(earliest, "symbol")
     return corrected.where(F.col("date") >= F.col("earliest")).select(SILVER.names)
 
 
-def silver_daily_full_frames(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def lasting_corrections(
+    spark: SparkSession,
+    tables: Tables,
+    as_of: date = LAST_SESSION,
+    fetched_since: date = CORRECTIONS_SINCE,
+) -> DataFrame:
+    """What a daily run and then a backfill write after a restatement, given only the lake."""
+    landing = Landing.of(spark, tables)
+    lake = _lake_holding(landing.bronze_bars)
+    run_silver(lake, "backfill", bronze=landing.bronze_bars)
+    apply_late_corrections(landing, lake, fetched_since)
+
+    run_silver(lake, "daily", as_of)
+    daily = materialize(lake.silver.read(as_of, as_of).withColumn("run", F.lit("daily")))
+    run_silver(lake, "backfill")
+    runs = daily.union(lake.silver.read().withColumn("run", F.lit("backfill")))
+    recorded = corrections_in_force(lake).select(*BAR_KEY, "quote_id")
+    return runs.join(recorded, BAR_KEY, "left").select(
+        "run", "date", "symbol", "quote_id", *VALUES, *INDICATORS
+    )
+
+
+def silver_daily_full_frames(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Silver extended one day at a time, from Monday through ``as_of``, with full frames.
 
     The history before Monday enters as carried frames, and the days from then on as day folders.
     """
-    raw_bars, (monday, _) = Landing(spark, data_dir).bronze_bars, week_of(as_of)
+    raw_bars, (monday, _) = Landing.of(spark, tables).bronze_bars, week_of(as_of)
     lake = _lake_holding(raw_bars.where(bar_date() >= monday))
     rebuild_frames(lake, monday - timedelta(days=1), raw_bars)
     for day in calendar_days(monday, as_of):
@@ -149,13 +209,17 @@ def silver_daily_full_frames(spark: SparkSession, data_dir: str, as_of: date = A
     return lake.silver.read()
 
 
-def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_revision_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every version of every bar, with the time span in which it was the provider's latest."""
     table = revision_table(spark, scratch_path(spark, "revisions"))
-    update_revisions(table, Landing(spark, data_dir).quote_feed)
+    update_revisions(table, Landing.of(spark, tables).quote_feed)
     return table.read()
 
 
+def _bronze_exports(landing: Landing) -> dict[str, str]:
+    return {"typed": landing.path("bronze_bars"), "text": landing.path("bronze_text")}
+
+
 def _new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_path(spark, "lake"))
 

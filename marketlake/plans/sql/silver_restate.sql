@@ -1,13 +1,4 @@
-WITH corrections AS (
-  SELECT date, symbol, open, high, low, close, adj_close, volume
-  FROM ($usable_quotes)
-  WHERE fetch_date >= '2024-03-01' AND fetch_date > date
-  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, quote_id DESC) = 1
-), history AS (
-  SELECT * FROM corrections
-  UNION ALL
-  SELECT * FROM ($clean_bars) ANTI JOIN corrections USING (symbol, date)
-)
+WITH corrections AS ($late_corrections), history AS ($corrected_bars)
 SELECT *
 FROM ($indicators) AS silver
 WHERE date >= (SELECT min(date) FROM corrections WHERE corrections.symbol = silver.symbol)

@@ -10,65 +10,65 @@ from marketlake.operators.responses import earlier_day_bars
 from marketlake.quality import bars, completeness, deliveries, splits
 from marketlake.schemas import BARS, CLOSES
 from marketlake.settings import AS_OF
-from marketlake.sources.landing import Landing
+from marketlake.sources.landing import Landing, Tables
 
 
-def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The symbol-days whose repeated bronze rows disagree."""
-    return bars.conflicting_duplicates(Landing(spark, data_dir).bronze_bars)
+    return bars.conflicting_duplicates(Landing.of(spark, tables).bronze_bars)
 
 
-def bar_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_rule_violations(spark: SparkSession, tables: Tables) -> DataFrame:
     """The price and calendar rules that cleaned bars break."""
-    return bars.rule_violations(clean_bars(spark, data_dir), Landing(spark, data_dir).index_bars)
+    return bars.rule_violations(clean_bars(spark, tables), Landing.of(spark, tables).index_bars)
 
 
-def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_sessions(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stretches of trading days that are missing inside each symbol's history."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     return bars.session_gaps(landing.bronze_bars, landing.index_bars)
 
 
-def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_price_runs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Runs of five or more bars with an unchanged close."""
-    return bars.stale_runs(clean_bars(spark, data_dir, CLOSES))
+    return bars.stale_runs(clean_bars(spark, tables, CLOSES))
 
 
-def lookback_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def lookback_drift(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """How far the daily job's lookback moves the long averages away from a backfill's."""
-    return bars.lookback_effect(clean_bars(spark, data_dir, CLOSES), as_of)
+    return bars.lookback_effect(clean_bars(spark, tables, CLOSES), as_of)
 
 
-def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """The splits that the adjusted close implies, and whether bronze announces them."""
-    return splits.implied_splits(Landing(spark, data_dir).bronze_bars)
+    return splits.implied_splits(Landing.of(spark, tables).bronze_bars)
 
 
-def reconcile_feed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_feed_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
     """The differences between the lake and the provider's latest word on every bar."""
-    stored = clean_bars(spark, data_dir, CLOSES)
-    return deliveries.reconcile(Landing(spark, data_dir).quote_feed, stored)
+    stored = clean_bars(spark, tables, CLOSES)
+    return deliveries.reconcile(Landing.of(spark, tables).quote_feed, stored)
 
 
-def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per trading day, the closing bars that came too late for the same-day load."""
-    return deliveries.lateness_by_day(Landing(spark, data_dir).quote_feed)
+    return deliveries.lateness_by_day(Landing.of(spark, tables).quote_feed)
 
 
-def recoverable_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def recoverable_bars(spark: SparkSession, tables: Tables) -> DataFrame:
     """The bars that bronze lacks although a later day's five-day response carried them."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     offered = earlier_day_bars(landing.quote_responses, landing.listings, landing.index_bars)
     return absent_bars(landing.bronze_bars, offered).select(BARS.names)
 
 
-def universe_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def universe_drift(spark: SparkSession, tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The symbol list against the lake: symbols never loaded, silent, unlisted or misspelt."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     return completeness.symbol_status(landing.listings, landing.bronze_bars, as_of)
 
 
-def lake_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_partition_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """The state of each day in both layers, judged from the store inventory."""
-    landing = Landing(spark, data_dir)
+    landing = Landing.of(spark, tables)
     return completeness.partition_status(landing.lake_objects, landing.index_bars)

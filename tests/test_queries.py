@@ -30,6 +30,7 @@ NEED_A_LARGE_MARKET = [
     "silver_daily",
     "split_audit",
     "top_movers",
+    "value_at_risk",
     "yearly_highs_lows",
 ]
 
