@@ -34,11 +34,14 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Madame Monsieur Mme Señor Señora Sr
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _NOT_IN_A_NUMBER = r"(?<!\d[.-])"
+# Scripts without case need no space before a number or an address, so their letters end one.
+_ALPHANUMERIC = r"\p{LC}\p{M}\p{N}"
 
-# The kinds that their form gives away. Where several fit, the first holds.
+# The kinds that their form gives away. Where several fit, the first holds. No checksum is asked
+# for, because a mistyped number is nearly as telling as a right one.
 FORMS = {
-    "email": r"(?<![%+-])(?<![\p{L}\p{N}]\.)[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]*+"
-    r"@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}+",
+    "email": rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,254}}+"
+    rf"@(?:[{_ALPHANUMERIC}-]++\.){{1,8}}\p{{LC}}{{2,}}+",
     "ipv4": rf"{_NOT_IN_A_NUMBER}{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"{_HEXTET}(?::{_HEXTET}){{7}}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
@@ -48,7 +51,7 @@ FORMS = {
     r"|\+(?=(?:[ ().-]{0,2}\d){8})\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{1,4})){1,5})",
 }
 
-_WORD_START, _WORD_END = r"(?<![\p{L}\p{M}\p{N}_])", r"(?![\p{L}\p{M}\p{N}_])"
+_WORD_START, _WORD_END = f"(?<![{_ALPHANUMERIC}])", f"(?![{_ALPHANUMERIC}])"
 _NAME = r"\p{Lu}(?:\p{Ll}++|['’]\p{Lu}\p{Ll}++)(?:-?\p{Lu}\p{Ll}++){0,2}"
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 _GIVEN = f"(?:{'|'.join(_ALL_GIVEN)})"
@@ -71,7 +74,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def may_hold_personal_data(text: Column) -> Column:
     """A cheap test that only texts without any mention fail."""
-    return text.rlike("[0-9@]") | text.rlike(_PERSON)
+    return text.rlike("[0-9@:]") | text.rlike(_PERSON)
 
 
 def parse(text: Column) -> Column:

@@ -16,7 +16,6 @@ ATTEMPTS_IN_FORMAT = 8
 _LETTERS = {
     "Cyrillic": ("бвгдзклмнпрстф", "аеиоу"),
     "Greek": ("βγδζκλμνπρτφ", "αειου"),
-    "Han": ("王李张刘陈杨黄赵周吴徐孙", "伟芳敏静丽强磊军洋勇"),
     "Latin": ("bcdfghklmnprstvz", "aeiou"),
 }
 # Surname endings that show gender, and so are kept.

@@ -24,6 +24,7 @@ TEXTS = {
     "people": "Mary Okafor met Dr. Quill and John Okafor. Later Quill called Mary in Paris.",
     "elsewhere": "Ms. Okafor, jo.smith7@mail.example.com",
     "scripts": "Ольга Смирнова; Иван Смирнов; Ελένη Παππά",
+    "glued": f"请联系jo@example.com或192.168.0.1 -al@example.com _bo@example.com_ {'a..' * 50_000}",
     "long": f"{ODD_TEXTS[-1]}192.168.0.1",
 }
 
@@ -62,6 +63,11 @@ def test_addresses_keep_their_shape_script_case_and_common_domain(after):
     assert re.fullmatch("(?!иван)[а-я]{4}@[а-я]{5}.рф", after["cyrillic_email"])
 
 
+def test_mentions_are_found_without_spaces_around_them(after):
+    shape = r"请联系\w\w@(\w{7})\.com或[\d.]+ -\w\w@\1\.com _\w\w@\1\.com_ [a.]+"
+    assert re.fullmatch(shape, after["glued"]) and not re.search("example|192.168", after["glued"])
+
+
 def test_one_number_has_one_surrogate_in_every_layout(after):
     phones = r"\+1 \((\d{3})\) (\d{3})-(\d{4}); \1\.\2\.\3; \+44 \d\d \d{4} \d{4}"
     assert re.fullmatch(phones, after["phone"]) and not re.search("0134|0958", after["phone"])
