@@ -7,20 +7,23 @@ row. A corpus repeats few of them very often, and each needs encoding only once.
 import json
 import os
 import re
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from marketlake.llm import batches
 
 ID_TYPE = np.dtype("<u4")
+CACHE_BYTES = 16 << 20
 
 _UNSEEN, _LETTER, _NUMBER, _SYMBOL, _SPACE = range(5)
 _EXAMPLES = {_LETTER: "a", _NUMBER: "1", _SYMBOL: "!"}
-_LONGEST_CACHED = 64
+_BYTES = pa.large_binary()
+_MOST_CHUNKS = 256
 _ENCODED_AT_ONCE = 4096
 
 
@@ -30,17 +33,16 @@ def default_tokenizer_path() -> str:
 
 
 class PretokenEncoder:
-    """A tokenizer with a cache of at most ``cache_entries`` pre-tokens, for one worker.
+    """A tokenizer with a cache of pre-tokens and their ids of about ``cache_bytes``.
 
     The file is read where the application starts, so executors need no copy of it.
     """
 
-    def __init__(self, tokenizer_path: str, cache_entries: int = 500_000):
+    def __init__(self, tokenizer_path: str, cache_bytes: int = CACHE_BYTES):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         specials = _special_strings(json.loads(self._definition))
         self._special = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
-        self._cache_entries = cache_entries
-        self._cache: dict[bytes, bytes] = {}
+        self._cache, self._cache_bytes = self._encode_anew(pa.array([], _BYTES)), cache_bytes
         self._classes = np.zeros(0x110000, np.uint8)
         self._loaded: Tokenizer | None = None
 
@@ -108,27 +110,33 @@ class PretokenEncoder:
         return np.array(spans, np.int64).reshape(-1, 2)
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        pretokens = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._cache.get, pretokens))
-        misses = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(misses), _ENCODED_AT_ONCE):
-            places = misses[start : start + _ENCODED_AT_ONCE]
-            for place, ids in zip(places, self._encode_anew(pretokens[places])):
-                packed[place] = ids
-                if len(pretokens[place]) <= _LONGEST_CACHED:
-                    self._cache[pretokens[place]] = ids
-        if len(self._cache) > self._cache_entries:
+        """The ids of each of some distinct pre-tokens, as bytes."""
+        found = pc.index_in(self._cache["pretoken"], distinct)
+        hits = self._cache["ids"].filter(found.is_valid())
+        sources = np.full(len(distinct), -1)
+        sources[found.drop_null().to_numpy()] = np.arange(len(hits))
+        misses = np.flatnonzero(sources < 0)
+        sources[misses] = len(hits) + np.arange(len(misses))
+
+        new = self._encode_anew(distinct.take(misses))
+        cache = pa.concat_tables([self._cache, new])
+        while cache.nbytes > self._cache_bytes and len(cache):
             # Frequent pre-tokens turn up early, so it is the latest entries that go.
-            self._cache = dict(islice(self._cache.items(), self._cache_entries * 3 // 4))
-        return pa.array(packed, pa.large_binary())
-
-    def _encode_anew(self, pretokens: np.ndarray) -> np.ndarray:
-        texts = [pretoken.decode() for pretoken in pretokens]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        starts = batches.offsets_of(list(map(len, ids)))[:-1] * ID_TYPE.itemsize
-        data = np.fromiter(chain.from_iterable(ids), ID_TYPE).view(np.uint8)
-        return batches.cut_bytes(data, starts).to_numpy(zero_copy_only=False)
+            cache = cache[: len(cache) * 7 // 8]
+        self._cache = cache.combine_chunks() if cache["ids"].num_chunks > _MOST_CHUNKS else cache
+        both = pa.chunked_array(hits.chunks + new["ids"].chunks, _BYTES)
+        return both.combine_chunks().take(sources)
+
+    def _encode_anew(self, pretokens: pa.Array) -> pa.Table:
+        packed = []
+        for start in range(0, len(pretokens), _ENCODED_AT_ONCE):
+            texts = pretokens.slice(start, _ENCODED_AT_ONCE).cast(pa.large_string()).tolist()
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            starts = batches.offsets_of(list(map(len, ids)))[:-1] * ID_TYPE.itemsize
+            data = np.fromiter(chain.from_iterable(ids), ID_TYPE).view(np.uint8)
+            packed.append(batches.cut_bytes(data, starts))
+        return pa.table({"pretoken": pretokens, "ids": pa.chunked_array(packed, _BYTES)})
 
 
 def _special_strings(definition: dict) -> list[bytes]:

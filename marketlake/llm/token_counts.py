@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketlake.llm import batches
-from marketlake.llm.pretokens import PretokenEncoder
+from marketlake.llm.pretokens import CACHE_BYTES, PretokenEncoder
 from marketlake.llm.tables import text_or_empty
 
 _KEY_BYTES = 15
@@ -63,7 +63,7 @@ def with_token_counts(
     text_col: str = "text",
     sample_docs: int = 10_000,
     slot_bits: int = 18,
-    cache_entries: int = 500_000,
+    cache_bytes: int = CACHE_BYTES,
 ) -> DataFrame:
     """Add ``n_tokens``: the ids that the tokenizer gives a text without adding special ones.
 
@@ -71,7 +71,7 @@ def with_token_counts(
     and repeated rows are all counted. The table is filled from about ``sample_docs`` documents.
     """
     spark = docs.sparkSession
-    encoder = batches.PerWorker(spark, PretokenEncoder(tokenizer_path, cache_entries))
+    encoder = batches.PerWorker(spark, PretokenEncoder(tokenizer_path, cache_bytes))
     texts = docs.sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=1)
     texts = texts.select(text_or_empty(text_col).alias("text")).repartition(_SAMPLE_TASKS)
     table = batches.PerWorker(spark, _frequent_lengths(texts, encoder, slot_bits))

@@ -32,7 +32,7 @@ def ids_of():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return PretokenEncoder(default_tokenizer_path(), cache_entries=50)
+    return PretokenEncoder(default_tokenizer_path(), cache_bytes=2_000)
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -54,7 +54,7 @@ def test_the_table_never_confuses_pretokens():
     assert table.look_up(pa.array(held + others)).tolist() == [1, 2, 3, 0, 0, 0, 0, 0]
 
 
-@pytest.mark.parametrize("tiers", [{}, {"slot_bits": 3, "cache_entries": 10, "sample_docs": 5}])
+@pytest.mark.parametrize("tiers", [{}, {"slot_bits": 3, "cache_bytes": 400, "sample_docs": 5}])
 def test_counts_are_exact_whatever_the_tiers_hold(spark, ids_of, tiers):
     docs = materialize(made_up.with_clashing_columns(documents(spark, TEXTS * 2)))
     counted = with_token_counts(docs, default_tokenizer_path(), **tiers)
