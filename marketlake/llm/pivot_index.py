@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from marketlake.llm.vectors import as_matrix, count_and_width, vectors_by_id
 from marketlake.sources.scratch import materialize, working_tables
 
 _SCORES_AT_ONCE = 1_000_000
+_PATCH_ROWS = 1_024
 
 
 @dataclass(frozen=True)
@@ -31,14 +33,14 @@ class PivotIndex:
 
     A vector is described by its ``nearest`` pivots, and candidates have ``shared`` of them in
     common. Pivots come from a sample that grows with the square root of the table up to
-    ``max_pivots`` rows. A tile compares two blocks of about ``block_rows`` vectors.
+    ``max_pivots`` rows. A tile compares two blocks of about ``block_components`` numbers.
     """
 
     min_cosine: float = 0.9
     nearest: int = 8
     shared: int = 2
     max_pivots: int = 16_384
-    block_rows: int = 1_024
+    block_components: int = 2_000_000
 
 
 def near_duplicate_vectors(
@@ -99,8 +101,8 @@ def link_recall(
         vectors = store(_with_direction(vectors_by_id(rows, id_col, vector_col)))
         total, width = count_and_width(vectors)
         asked = F.col("id") % every == 0
-        asked_blocks = math.ceil(vectors.where(asked).count() / index.block_rows) or 1
-        other_blocks = math.ceil(total / index.block_rows) or 1
+        asked_blocks = math.ceil(vectors.where(asked).count() * width / index.block_components) or 1
+        other_blocks = math.ceil(total * width / index.block_components) or 1
         tiles = in_tiles(
             vectors,
             F.when(asked, share_of("id", asked_blocks)).otherwise(
@@ -110,10 +112,11 @@ def link_recall(
         )
 
         def count_links(tile: pa.Table) -> pa.Table:
-            probes, targets, pairs = _sides(tile)
             counted, matrix = tile["id"].to_numpy() % every == 0, as_matrix(tile["vector"], width)
-            linked = pairs & (_cosines(matrix[probes], matrix[targets]) >= index.min_cosine)
-            ends = linked[counted[probes]].sum() + linked[:, counted[targets]].sum()
+            ends = 0
+            for probes, targets, pairs in _patches(tile):
+                linked = pairs & (_cosines(matrix[probes], matrix[targets]) >= index.min_cosine)
+                ends += linked[counted[probes]].sum() + linked[:, counted[targets]].sum()
             return pa.table({"links": [ends]})
 
         true = tiles.groupBy("low", "high").applyInArrow(count_links, "links long")
@@ -171,55 +174,64 @@ def _with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, index: PivotInd
 
 
 def _search_lists(described: DataFrame, width: int, index: PivotIndex) -> DataFrame:
-    """For each tile's linked vectors: ``id``, its ``links`` there and the ``label`` it reaches."""
-    postings = described.withColumn("pivot", F.explode("pivots"))
-    blocks = F.ceil(F.count("*") / index.block_rows)
-    lists = with_group_totals(postings, "pivot", "id", blocks=blocks)
+    """For each tile's linked vectors: ``id``, its ``links`` there and the ``label`` it reaches.
+
+    A pair is taken by the list of its lowest common pivot. That cannot be one of a vector's highest
+    few if they are to share more, so it is not posted to those.
+    """
+    listed = F.greatest(F.size("pivots") - index.shared + 1, F.lit(1))
+    postings = described.withColumn("pivot", F.explode(F.slice(F.sort_array("pivots"), 1, listed)))
+    blocks = F.ceil(F.count("*") * width / index.block_components).alias("blocks")
+    lists = postings.join(F.broadcast(postings.groupBy("pivot").agg(blocks)), "pivot")
     tiles = in_tiles(lists, share_of("id", F.col("blocks")), F.col("blocks")).drop("blocks")
 
     def link(tile: pa.Table) -> pa.Table:
-        probes, targets, pairs = _sides(tile)
-        pairs &= _retrieved(tile, probes, targets, index)
-        across, down = pairs.any(axis=1), pairs.any(axis=0)
-        probes, targets, pairs = probes[across], targets[down], pairs[across][:, down]
-        matrix = as_matrix(tile["vector"], width)
-        linked = pairs & (_cosines(matrix[probes], matrix[targets]) >= index.min_cosine)
-
-        row, column = np.nonzero(linked)
-        ends = np.concatenate([probes[row], targets[column]])
-        partners = np.concatenate([targets[column], probes[row]])
         ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(ends, copies[partners], len(ids)).astype(np.int64)
-        labels = _smallest_reachable(ids, ends, partners)
+        matrix, own_pivot = as_matrix(tile["vector"], width), tile["pivot"][0].as_py()
+        pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
+        labels, links = ids, np.zeros(len(ids), np.int64)
+        for probes, targets, pairs in _patches(tile):
+            pairs &= _retrieved(pivots[probes], pivots[targets], own_pivot, index.shared)
+            across, down = pairs.any(axis=1), pairs.any(axis=0)
+            probes, targets, pairs = probes[across], targets[down], pairs[across][:, down]
+            linked = pairs & (_cosines(matrix[probes], matrix[targets]) >= index.min_cosine)
+            if linked.any():
+                row, column = np.nonzero(linked)
+                ends = np.concatenate([probes[row], targets[column]])
+                partners = np.concatenate([targets[column], probes[row]])
+                np.add.at(links, ends, copies[partners])
+                labels = _smallest_reachable(labels, ends, partners)
         return pa.table({"id": ids, "links": links, "label": labels}).filter(links > 0)
 
     by_tile = tiles.groupBy("pivot", "low", "high")
     return by_tile.applyInArrow(link, "id long, links long, label long")
 
 
-def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's probe rows, its target rows, and a mask that holds each pair of them once."""
+def _patches(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some probe rows with some target rows at a time, and masks that hold each pair once."""
     probes, targets = (np.flatnonzero(tile[side].to_numpy()) for side in ("probe", "target"))
-    return probes, targets, (probes[:, None] < targets) | (tile["low"][0] != tile["high"][0])
-
-
-def _retrieved(
-    tile: pa.Table, probes: np.ndarray, targets: np.ndarray, index: PivotIndex
-) -> np.ndarray:
-    """Which pairs share enough pivots. Only the list of their lowest common pivot takes them."""
-    pivots = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    numbers, codes = np.unique(pivots, return_inverse=True)
-    codes, nearest = codes.reshape(pivots.shape), pivots.shape[1]
+    diagonal = tile["low"][0] == tile["high"][0]
+    for across in range(0, len(probes), _PATCH_ROWS):
+        for down in range(across if diagonal else 0, len(targets), _PATCH_ROWS):
+            left, right = probes[across:][:_PATCH_ROWS], targets[down:][:_PATCH_ROWS]
+            yield left, right, (left[:, None] < right) | (not diagonal)
+
+
+def _retrieved(probes: np.ndarray, targets: np.ndarray, own_pivot: int, least: int) -> np.ndarray:
+    """Which two rows of pivots share ``least`` of them, of which ``own_pivot`` is the lowest."""
+    numbers, codes = np.unique(np.vstack([probes, targets]), return_inverse=True)
+    nearest = probes.shape[1]
+    probes, targets = np.split(codes.reshape(-1, nearest), [len(probes)])
     # A lower pivot in common weighs more than all others together, and so shows in the sum.
-    weights = np.where(numbers < tile["pivot"][0].as_py(), nearest + 1, 1)
+    weights = np.where(numbers < own_pivot, nearest + 1, 1)
     posted = np.zeros((len(numbers), len(targets)), np.min_scalar_type(nearest * (nearest + 1)))
-    posted[codes[targets], np.arange(len(targets))[:, None]] = weights[codes[targets]]
-    shared = sum(posted[place] for place in codes[probes].T)
-    return (shared >= min(index.shared, nearest)) & (shared <= nearest)
+    posted[targets, np.arange(len(targets))[:, None]] = weights[targets]
+    shared = sum(posted[place] for place in probes.T)
+    return (shared >= min(least, nearest)) & (shared <= nearest)
 
 
 def _smallest_reachable(ids: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """Each row's smallest connected id, given the tile's links in both directions."""
+    """Each row's smallest connected id, given links between rows in both directions."""
     ordered, places = np.unique(ids, return_inverse=True)
     roots, ends, partners = np.arange(len(ordered)), places[ends], places[partners]
     while len(ends):

@@ -78,8 +78,9 @@ def planted() -> np.ndarray:
     return np.vstack([base, 5 * partners, cluster, copies]).astype(np.float32)
 
 
-def test_links_are_true_and_nearly_complete_even_at_the_threshold(spark, planted):
-    rows, index = embeddings(spark, planted), PivotIndex(block_rows=200)
+def test_links_are_true_and_nearly_complete_even_at_the_threshold(spark, planted, monkeypatch):
+    monkeypatch.setattr("marketlake.llm.pivot_index._PATCH_ROWS", 70)
+    rows, index = embeddings(spark, planted), PivotIndex(block_components=200 * 64)
     groups = near_duplicate_vectors(rows, index)
     found, components = (np.array(in_order(groups, c, "vec_id")) for c in groups.columns[1:3])
 
