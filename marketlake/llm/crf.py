@@ -10,6 +10,9 @@ import numpy as np
 
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
+# Added to every token's scores, so that one whose features were never seen is tagged outside.
+_PRIOR = np.array([4, 0, 0], np.float32)
+
 
 @dataclass(frozen=True)
 class ChainCrf:
@@ -21,7 +24,7 @@ class ChainCrf:
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The likeliest tags for ``features[template, token]``."""
         emissions = sum(table.take(row, axis=0) for table, row in zip(self.weights, features))
-        return viterbi(emissions, self.transitions, offsets)
+        return viterbi(emissions + _PRIOR, self.transitions, offsets)
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -85,7 +88,7 @@ def fit_crf(
         present = places < lengths[texts]
         tokens = (offsets[texts] + places)[present]
         emissions = np.zeros((*present.shape, len(TAGS)))
-        emissions[present] = parameters[cells[:, tokens]].sum(axis=0)
+        emissions[present] = parameters[cells[:, tokens]].sum(axis=0) + _PRIOR
 
         errors = _pair_marginals(emissions, transitions, present)[present]
         previous = np.where(np.nonzero(present)[0] == 0, OUTSIDE, tags[tokens - 1])

@@ -125,7 +125,7 @@ def _issued_token(random: Random) -> str:
 
 
 def _harmless(random: Random) -> str:
-    """Numbers, addresses, dates, identifiers and talk about secrets."""
+    """Numbers, addresses, dates, identifiers, rare words and talk about secrets."""
 
     def digits(shortest: int, longest: int = 0) -> str:
         return _drawn(random, string.digits, shortest, longest)
@@ -143,7 +143,8 @@ def _harmless(random: Random) -> str:
         lambda: f"https://{word()}.org/{word()}/{word()}-{digits(1, 6)}.html",
         lambda: "-".join(_drawn(random, _HEX, length) for length in (8, 4, 4, 4, 12)),
         lambda: word() + "".join(word().title() for _ in range(random.randint(1, 3))),
-        lambda: random.choice([str.lower, str.upper, str.title])(word(36)),
+        lambda: random.choice([str.lower, str.upper, str.title])(f"{word(45)} {word(20)}"),
+        lambda: " ".join(word(30) for _ in range(8)),
         lambda: f"{word()}_{word()}{digits(0, 3)}",
         lambda: f"{random.choice(_SECRET_NAMES)} {random.choice(['is', word()])} {word()}",
     )

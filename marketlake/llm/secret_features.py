@@ -14,7 +14,9 @@ from marketlake.llm import batches
 
 TABLE_SIZE = 1 << 15
 
-_SPACE, _LOWER, _UPPER, _DIGIT, _SYMBOL, _NOT_HEX, _NOT_ASCII = 0, 1, 2, 4, 8, 16, 32
+_SPACE, _LOWER, _UPPER, _DIGIT, _SYMBOL, _NOT_HEX = 0, 1, 2, 4, 8, 16
+_FIRST_WORD = 2
+_LEAST_WORD_COUNT = 5
 _WORD_REACH = range(-4, 3)
 _SHAPE_REACH = range(-2, 5)
 _LENGTH_EDGES = (2, 3, 5, 8, 12, 16, 20, 28, 40)
@@ -35,7 +37,7 @@ _ASCII_CLASSES = np.array([_ascii_class(chr(point)) for point in range(128)])
 
 def _classify(points: np.ndarray) -> np.ndarray:
     """Accented, Greek and Cyrillic letters continue a word; all other characters stand alone."""
-    beyond = np.where((points >= 0xC0) & (points < 0x2000), _LOWER, _SYMBOL) | _NOT_ASCII
+    beyond = np.where((points >= 0xC0) & (points < 0x2000), _LOWER | _NOT_HEX, _SYMBOL)
     return np.where(points < 128, _ASCII_CLASSES[points % 128], beyond)
 
 
@@ -50,14 +52,21 @@ class Tokens:
     shapes: np.ndarray
     file_kinds: np.ndarray
 
-    def features(self) -> np.ndarray:
-        """``features[template, token]``. A neighbour beyond the text's ends has feature 0."""
+    def common_words(self) -> np.ndarray:
+        """The hashes of the words that occur often enough to learn from, up to a tableful."""
+        words, counts = np.unique(self.words, return_counts=True)
+        commonest = np.argsort(-counts, kind="stable")[: TABLE_SIZE - _FIRST_WORD]
+        return words[commonest][counts[commonest] >= _LEAST_WORD_COUNT]
+
+    def features(self, vocabulary: np.ndarray) -> np.ndarray:
+        """``features[template, token]``, with 0 beyond a text's ends and 1 for an unknown word."""
+        words = pc.index_in(self.words, pa.array(vocabulary)).fill_null(-1).to_numpy() + _FIRST_WORD
         counts, gap = np.diff(self.offsets), max(-_WORD_REACH[0], _SHAPE_REACH[-1])
         owners = np.repeat(np.arange(len(counts)), counts)
         places = np.arange(len(owners)) + gap * (owners + 1)
         rows = [self.file_kinds[owners]]
         rows.append((rows[0] * 7919 + self.shapes) % TABLE_SIZE)
-        for values, reach in ((self.words, _WORD_REACH), (self.shapes, _SHAPE_REACH)):
+        for values, reach in ((words, _WORD_REACH), (self.shapes, _SHAPE_REACH)):
             spaced = np.zeros(len(owners) + gap * (len(counts) + 1), np.uint16)
             spaced[places] = values
             rows += [np.roll(spaced, -distance)[places] for distance in reach]
@@ -86,7 +95,7 @@ def tokenize(texts: pa.Array) -> Tokens:
         mixture * 2 + spaced[starts], (np.diff(edges), _LENGTH_EDGES), (switches, _SWITCH_EDGES)
     )
     lowered = pc.ascii_lower(batches.cut_bytes(data, starts).view(pa.large_string()))
-    words = batches.hash_values(lowered) % (TABLE_SIZE - 1)
+    words = batches.hash_values(lowered)
 
     # Prose, code and settings differ in their shares of symbols, line breaks and assignments.
     leads, counts = data[starts], np.maximum(np.diff(firsts), 1)
@@ -96,7 +105,7 @@ def tokenize(texts: pa.Array) -> Tokens:
 
     origins = np.repeat(offsets[:-1], np.diff(firsts))
     first_bytes, last_bytes = filled[starts] - origins, filled[edges[1:] - 1] - origins
-    return Tokens(firsts, first_bytes, last_bytes + 1, words + 1, shapes + 1, kinds)
+    return Tokens(firsts, first_bytes, last_bytes + 1, words, shapes + 1, kinds)
 
 
 def _combine(code: np.ndarray | int, *measures: tuple[np.ndarray, tuple]) -> np.ndarray:

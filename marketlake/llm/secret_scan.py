@@ -56,13 +56,20 @@ class Span(NamedTuple):
     end: int
 
 
+class SecretTagger(NamedTuple):
+    """The hashes of the words that the tagger knows, and its weights."""
+
+    vocabulary: np.ndarray
+    crf: ChainCrf
+
+
 def fit_secret_tagger(
     docs: DataFrame,
     sample_docs: int = 2_000,
     examples: int = 8_000,
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> ChainCrf:
+) -> SecretTagger:
     """Train the tagger on at most ``examples`` short excerpts of about ``sample_docs`` documents.
 
     Null and empty texts give examples without surroundings. Without rows, nothing is ever tagged.
@@ -87,10 +94,12 @@ def fit_secret_tagger(
     tokens, kinds = tokenize(chosen["text"].combine_chunks()), chosen["file_kind"].to_numpy()
     tokens = replace(tokens, file_kinds=np.where(kinds == _OWN_FILE, tokens.file_kinds, kinds))
     tags = _true_tags(tokens, chosen["text"].to_pylist(), chosen["spans"].to_pylist())
-    return fit_crf(tokens.features(), tags, tokens.offsets, TABLE_SIZE)
+    vocabulary = tokens.common_words()
+    crf = fit_crf(tokens.features(vocabulary), tags, tokens.offsets, TABLE_SIZE)
+    return SecretTagger(vocabulary, crf)
 
 
-def with_secrets(docs: DataFrame, tagger: ChainCrf, text_col: str = "text") -> DataFrame:
+def with_secrets(docs: DataFrame, tagger: SecretTagger, text_col: str = "text") -> DataFrame:
     """Add ``secrets``, the spans ``(kind, start, end)`` in code points, ordered by start and kind.
 
     Each of ``PATTERNS`` gives its leftmost matches that do not overlap, and different kinds may
@@ -125,10 +134,10 @@ def _matched(texts: pa.Array) -> list[list[Span]]:
     return found
 
 
-def _tagged(texts: pa.Array, tagger: ChainCrf) -> Iterator[tuple[int, list[Span]]]:
+def _tagged(texts: pa.Array, tagger: SecretTagger) -> Iterator[tuple[int, list[Span]]]:
     """The number of each text in which the tagger finds secrets, with their spans."""
     tokens = tokenize(texts)
-    tags = tagger.decode(tokens.features(), tokens.offsets)
+    tags = tagger.crf.decode(tokens.features(tagger.vocabulary), tokens.offsets)
     marked = np.flatnonzero(tags != OUTSIDE)
     owners = np.searchsorted(tokens.offsets, marked, side="right") - 1
     apart = (np.diff(marked, prepend=-2) > 1) | (np.diff(owners, prepend=-1) > 0)

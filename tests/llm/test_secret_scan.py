@@ -74,7 +74,8 @@ def test_prose_and_look_alikes_are_left_alone(spark, tagger):
         "order 4000123412341234 on 2024-04-05T10:00:00Z, the password is unknown",
     ]
     texts = [*(f"{prose(3)} {line} {prose(4)}" for line in harmless), *map(prose, range(200, 400))]
-    assert not any(scan(spark, tagger, texts))
+    stuttering = " ".join(f"{word} " * 9 for word in prose(5, 30_000, "bb").split())
+    assert not any(scan(spark, tagger, [*texts, stuttering]))
 
 
 def test_odd_texts_have_no_secrets_and_a_long_one_is_read_to_its_end(spark, tagger):
