@@ -138,7 +138,7 @@ def _gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _unit_vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     features, counts = _gram_counts(text)
-    weights = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
+    weights = np.sqrt(counts, dtype=np.float32) * idf.take(features)
     return features, weights / np.linalg.norm(weights)
 
 
