@@ -99,6 +99,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_values(words)[filled], run_sums(filled, split.offsets.to_numpy())
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, whose hash table is slower and larger where few values repeat."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The integer sum of the values from each offset to the next; 0 for an empty run."""
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[offsets])

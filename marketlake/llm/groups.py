@@ -64,8 +64,10 @@ class SaltedGroups:
 
     def __init__(self, rows: DataFrame, key: Column, order: Sequence[str]):
         salt = share_of(F.struct(*order), _RANK_SALTS)
-        self._order, self._part = order, F.struct(key.alias("key"), salt.alias("salt"))
-        self._parts = materialize(rows.groupBy(self._part.alias("part")).count())
+        part = F.struct(key.alias("key"), salt.alias("salt"))
+        self._parts = materialize(rows.groupBy(part.alias("part")).count())
+        # With the very type that is stored, the join can keep the window's partitioning.
+        self._order, self._part = order, part.cast(self._parts.schema["part"].dataType)
 
     def sizes(self) -> DataFrame:
         """Each ``key`` with its number of ``rows``."""

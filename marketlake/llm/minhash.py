@@ -61,7 +61,7 @@ class MinHash:
             shingles = shingles * _GOLDEN_RATIO + padded[place : place + len(shingles)]
         sizes = np.maximum(counts - width + 1, counts > 0)
         starts = batches.offsets_of(counts + width)
-        return [_distinct(shingles[start : start + size]) for start, size in zip(starts, sizes)]
+        return [batches.sorted_distinct(shingles[at : at + n]) for at, n in zip(starts, sizes)]
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """Each set's minima under ``bands * band_rows`` multiply-add-shift hash functions."""
@@ -140,11 +140,6 @@ def drop_near_duplicates(
     return single.unionByName(chosen.drop(place)).to(docs.schema)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-
-
 def _sketch(minhash: MinHash) -> Column:
     def kernel(texts: pa.Array) -> pa.Array:
         sets = minhash.shingle_sets(texts)

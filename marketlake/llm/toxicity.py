@@ -28,7 +28,7 @@ _LEAST_COUNT = 2
 # Weights are binary fractions, whose sums do not depend on the order of the terms.
 _WEIGHT_STEPS = 2**20
 # Prior deviations of the calibration's slope and intercept; they keep a perfect fit finite.
-_PRIOR_DEVIATIONS = np.array([200.0, 20.0])
+_PRIOR_DEVIATIONS = np.array([1_000.0, 50.0])
 
 
 @dataclass(frozen=True)
@@ -149,7 +149,7 @@ def _weighted_examples(labelled: DataFrame, store: Store) -> DataFrame:
     families = store(examples.groupBy("family", "part").count().where("count > 1"))
     weight = F.ceil(_WEIGHT_STEPS / F.coalesce("count", F.lit(1))) / _WEIGHT_STEPS
     joined = examples.join(broadcast_if_small(families), ["family", "part"], "left")
-    return joined.select("text", "part", weight.alias("weight"))
+    return joined.select("text", F.col("part").cast("byte"), weight.cast("float").alias("weight"))
 
 
 def _count(
@@ -158,12 +158,12 @@ def _count(
     """Each expression's ``key`` with its count in each part. Tasks count before they shuffle."""
 
     def tally(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        keys, parts, weights = map(np.concatenate, zip(*found))
-        coded = pa.array(keys).dictionary_encode()
-        cells = parts * len(coded.dictionary) + coded.indices.to_numpy()
-        counts = np.bincount(cells, weights, len(_PARTS) * len(coded.dictionary)).astype(float)
-        columns = [coded.dictionary, *np.split(counts, len(_PARTS))]
-        return pa.record_batch(columns, names=["key", *_PARTS])
+        distinct = batches.sorted_distinct(np.concatenate([keys for keys, _, _ in found]))
+        counts = np.zeros((len(_PARTS), len(distinct)))
+        for keys, parts, weights in found:
+            order = keys.argsort()
+            np.add.at(counts, (parts[order], distinct.searchsorted(keys[order])), weights[order])
+        return pa.record_batch([distinct, *counts], names=["key", *_PARTS])
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
