@@ -91,12 +91,14 @@ def hash_values(values: pa.Array) -> np.ndarray:
     return hashes[coded.indices.to_numpy()]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array, hashed: Callable[[pa.Array], np.ndarray] = hash_values
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words between ASCII white space, text after text, and each text's count."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
-    return hash_values(words)[filled], run_sums(filled, split.offsets.to_numpy())
+    return hashed(words)[filled], run_sums(filled, split.offsets.to_numpy())
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:

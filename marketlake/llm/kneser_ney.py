@@ -1,12 +1,14 @@
 """Two interpolated Kneser-Ney bigram models, ordinary and toxic, that back off to shared counts.
 
     P(word | previous) = (kept pair count + freed(previous) * P(word)) / count(previous)
-    P(word)            = (kept continuation count + freed * P_shared(word)) / all continuations
+    P(word)            = (kept continuation count + kept count of its stem * P_shared(word | stem)
+                          + freed * P_shared(word)) / all continuations
 
 An expression keeps its count less a discount, and hands the discount down as a continuation count
 of the order below. That makes the lower order count contexts rather than occurrences. A pruned
-expression hands down its whole count (Siivola et al., 2007). The lowest order pools what both
-classes hand down, so an expression that is too rare to tell them apart is equally likely in both.
+expression hands down its whole count (Siivola et al., 2007). Words hand down to their stem, so rare
+forms of one word speak for each other. The lowest order pools what both classes hand down, so an
+expression that is too rare to tell them apart is equally likely in both.
 
 Counts have a row per expression and a column per class: ordinary, then toxic.
 """
@@ -37,7 +39,8 @@ class ClassBigrams:
     """The two models over words numbered from 0.
 
     ``words`` counts each word and ``contexts`` how often it precedes another. ``pairs`` counts the
-    frequent pairs, whose ``pair_keys``, previous * vocabulary size + word, are sorted.
+    frequent pairs, whose ``pair_keys``, previous * vocabulary size + word, are sorted. ``stems``
+    numbers each word's stem; without it, no two words share one.
     """
 
     def __init__(
@@ -46,9 +49,11 @@ class ClassBigrams:
         contexts: np.ndarray,
         pair_keys: np.ndarray,
         pairs: np.ndarray,
+        stems: np.ndarray | None = None,
         discount: float = 0.75,
     ):
         self._size = len(words)
+        stems = np.arange(self._size) if stems is None else stems
         telling = tells_classes_apart(pairs, contexts[pair_keys // self._size])
         pair_keys, kept_pairs = pair_keys[telling], np.maximum(pairs[telling] - discount, 0)
         previous, word = np.divmod(pair_keys, self._size)
@@ -56,14 +61,7 @@ class ClassBigrams:
         # The extra last entry answers every search that passes the largest key.
         self._pair_keys = np.append(pair_keys, self._size**2)
         self._pair_shares = np.vstack([_ratio(kept_pairs, contexts[previous], 0), [0, 0]])
-
-        continuations = words - self._sums(word, kept_pairs)
-        total = continuations.sum(axis=0)
-        telling = tells_classes_apart(continuations, total)
-        kept_words = np.maximum(continuations - discount, 0) * telling[:, None]
-        shared = (continuations - kept_words).sum(axis=1, keepdims=True) + discount
-        freed = 1 - _ratio(kept_words.sum(axis=0), total, 0)
-        self._unigrams = _ratio(kept_words, total, 0) + freed * shared / shared.sum()
+        self._unigrams = self._lower_orders(words - self._sums(word, kept_pairs), stems, discount)
 
     def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
         """P(word | previous) in each class."""
@@ -74,6 +72,25 @@ class ClassBigrams:
         result[known] += self._pair_shares[places[known]]
         return result
 
+    def _lower_orders(self, counts: np.ndarray, stems: np.ndarray, discount: float) -> np.ndarray:
+        """P(word) in each class, from the continuation counts that the pairs hand down."""
+        total = counts.sum(axis=0)
+
+        def kept(counts: np.ndarray) -> np.ndarray:
+            return np.maximum(counts - discount, 0) * tells_classes_apart(counts, total)[:, None]
+
+        kept_words = kept(counts)
+        stem_counts = self._sums(stems, counts - kept_words)
+        kept_stems = kept(stem_counts)
+        pooled = (counts - kept_words).sum(axis=1, keepdims=True) + discount
+        within_stem = pooled / self._sums(stems, pooled)[stems]
+
+        own = kept_words + kept_stems[stems] * within_stem
+        left = (stem_counts - kept_stems).sum(axis=1, keepdims=True)
+        shared = left[stems] * within_stem + discount
+        freed = 1 - _ratio(own.sum(axis=0), total, 0)
+        return _ratio(own, total, 0) + freed * shared / shared.sum()
+
     def _sums(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.stack([np.bincount(words, column, self._size) for column in counts.T], axis=1)
 

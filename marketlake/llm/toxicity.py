@@ -14,26 +14,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import batches
+from marketlake.llm.groups import share_of
 from marketlake.llm.kneser_ney import ClassBigrams
 from marketlake.llm.minhash import MinHash
-from marketlake.llm.tables import broadcast_if_small, text_or_empty, uniform_draw
+from marketlake.llm.tables import broadcast_if_small, text_or_empty
 from marketlake.sources.scratch import Store, working_tables
 
 _START, _RARE, _FIRST_WORD = range(3)
-# Counts are kept by class, and apart for the texts that are spared to calibrate the score.
-_PARTS = ("ordinary", "toxic", "spared_ordinary", "spared_toxic")
-_SPARED_SHARE = 0.25
-_KEYS_PER_FLUSH = 2_000_000
+# Cutting words after five letters stems most alphabetic languages (McNamee et al., 2008).
+_STEM_LETTERS = 5
+# These bits of a word's key come from its stem, and the others from the whole word.
+_STEM_BITS = -1 << 24
+# Counts are kept by fold and class, so that each fold can be scored by models built without it.
+_FOLDS = 4
+_PARTS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("ordinary", "toxic")]
+_KEYS_PER_FLUSH = 1_000_000
 _LEAST_COUNT = 2
 # Weights are binary fractions, whose sums do not depend on the order of the terms.
 _WEIGHT_STEPS = 2**20
 # Prior deviations of the calibration's slope and intercept; they keep a perfect fit finite.
 _PRIOR_DEVIATIONS = np.array([1_000.0, 50.0])
+_PLAIN_STEPS, _EM_STEPS = 50, 200
+_FIRST_FLIPPED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known words, the two language models, and the calibration."""
+    """The sorted keys of the known words and stems, the language models, and the calibration."""
 
     vocabulary: np.ndarray
     bigrams: ClassBigrams
@@ -66,7 +73,7 @@ def fit_toxicity(
 
     Expressions below ``min_share`` of both classes are modelled by shared counts alone. A text's
     length is taken as ``prior_words`` more than it is, so that one chance word cannot condemn a
-    short one. The score is calibrated on a quarter of the texts, by models built without them.
+    short one. The score is calibrated on all the texts, each judged by models built without it.
 
     Copies and near copies share one vote, so that a much-copied text cannot pass its wording off
     as typical of its class. That holds for repeated rows too. Null and other labels teach nothing,
@@ -79,14 +86,14 @@ def fit_toxicity(
     with working_tables() as store:
         marks = store(marks.groupBy("id").agg(F.max("toxic").alias("toxic")))
         examples = _weighted_examples(texts.join(broadcast_if_small(marks), "id"), store)
-        word_counts = store(_count(examples, _words))
-        vocabulary = np.sort(_frequent(word_counts, min_share).select("key").toArrow()["key"])
-        size = len(vocabulary) + _FIRST_WORD
+        vocabulary = _vocabulary(store(_count(examples, _words)), min_share)
         pair_counts = store(_count(examples, lambda batch: _distinct_pairs(batch, vocabulary)))
-        whole, unspared = _language_models(pair_counts, size, min_share)
-        probe = ToxicityModel(vocabulary, unspared, prior_words)
-        slope, intercept = _calibrate(examples.where("part >= 2"), probe)
-    return replace(probe, bigrams=whole, slope=slope, intercept=intercept)
+        whole, *without_fold = (
+            ToxicityModel(vocabulary, bigrams, prior_words)
+            for bigrams in _language_models(pair_counts, vocabulary, min_share)
+        )
+        slope, intercept = _calibrate(_unseen_evidence(examples, without_fold))
+    return replace(whole, slope=slope, intercept=intercept)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -94,12 +101,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
 
     A null or empty text offers no evidence and scores at most one half. Repeated rows score alike.
     """
-    return docs.withColumn("toxicity", _measured(docs, model.scores, text_col))
-
-
-def _measured(docs: DataFrame, measure: Callable[[pa.Array], np.ndarray], text_col: str) -> Column:
-    shared = batches.PerWorker(docs.sparkSession, measure)
-    return batches.map_texts(lambda texts: pa.array(shared.get()(texts)), text_col, "double")
+    shared = batches.PerWorker(docs.sparkSession, model)
+    score = batches.map_texts(lambda part: pa.array(shared.get().scores(part)), text_col, "double")
+    return docs.withColumn("toxicity", score)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -107,17 +111,30 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each lower-cased run of letters and digits, the number of its text and its hash."""
+    """For each lower-cased run of letters and digits, the number of its text and its key."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
-    hashes, counts = batches.word_hashes(spaced)
-    return np.repeat(np.arange(len(texts)), counts), hashes.view(np.int64)
+    keys, counts = batches.word_hashes(spaced, _word_keys)
+    return np.repeat(np.arange(len(texts)), counts), keys
+
+
+def _word_keys(words: pa.Array) -> np.ndarray:
+    coded = words.dictionary_encode()
+    stems = pc.utf8_slice_codeunits(coded.dictionary, 0, _STEM_LETTERS)
+    stem, whole = (batches.hash_values(part).view(np.int64) for part in (stems, coded.dictionary))
+    return (stem & _STEM_BITS | whole & ~_STEM_BITS)[coded.indices.to_numpy()]
 
 
 def _word_pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each word, the number of its text, of the word before it, and of itself."""
-    owners, hashes = _words(texts)
-    places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(_RARE - _FIRST_WORD)
-    words = places.to_numpy().astype(np.int64) + _FIRST_WORD
+    """For each word, the number of its text, of the word before it, and of itself.
+
+    An unknown word goes by its stem, if that is known.
+    """
+    owners, keys = _words(texts)
+    coded = pa.array(keys).dictionary_encode()
+    whole = coded.dictionary.to_numpy()
+    places = pc.index_in(np.concatenate([whole, whole & _STEM_BITS]), pa.array(vocabulary))
+    places = pc.coalesce(places[: len(whole)], places[len(whole) :]).fill_null(_RARE - _FIRST_WORD)
+    words = places.take(coded.indices).to_numpy().astype(np.int64) + _FIRST_WORD
     previous = np.where(np.diff(owners, prepend=-1) == 0, np.roll(words, 1), _START)
     return owners, previous, words
 
@@ -143,7 +160,7 @@ def _weighted_examples(labelled: DataFrame, store: Store) -> DataFrame:
         least = [shingles[:1].sum() for shingles in minhash.shingle_sets(texts)]
         return pa.array(np.array(least, np.uint64).view(np.int64))
 
-    part = 2 * (uniform_draw("family") < _SPARED_SHARE).cast("int") + F.col("toxic")
+    part = 2 * share_of("family", _FOLDS) + F.col("toxic")
     examples = labelled.withColumn("family", batches.map_texts(least_shingles, "text", "long"))
     examples = store(examples.select("text", "family", part.alias("part")))
     families = store(examples.groupBy("family", "part").count().where("count > 1"))
@@ -186,14 +203,26 @@ def _summed(counts: DataFrame, key: Column) -> DataFrame:
 
 def _frequent(counts: DataFrame, min_share: float) -> DataFrame:
     """The expressions that make up ``min_share`` of a class: 2 / ``min_share`` of them at most."""
-    classes = [F.col(part) + F.col(f"spared_{part}") for part in _PARTS[:2]]
+    classes = [sum(map(F.col, _PARTS[toxic::2])) for toxic in (0, 1)]
     totals = counts.agg(*map(F.sum, classes)).first()
     least = [max(min_share * (total or 0), _LEAST_COUNT) for total in totals]
     return counts.where((classes[0] >= least[0]) | (classes[1] >= least[1]))
 
 
-def _language_models(pair_counts: DataFrame, size: int, min_share: float) -> list[ClassBigrams]:
-    """The models of all examples, and of those that are not spared for the calibration."""
+def _vocabulary(word_counts: DataFrame, min_share: float) -> np.ndarray:
+    """The sorted keys of the frequent words and stems."""
+    stem_counts = _summed(word_counts, F.col("key").bitwiseAND(_STEM_BITS))
+    known = _frequent(word_counts, min_share).union(_frequent(stem_counts, min_share))
+    return np.unique(known.select("key").toArrow()["key"])
+
+
+def _language_models(
+    pair_counts: DataFrame, vocabulary: np.ndarray, min_share: float
+) -> list[ClassBigrams]:
+    """The models of all examples, and then those without each fold."""
+    size = len(vocabulary) + _FIRST_WORD
+    first_of_stem = vocabulary.searchsorted(vocabulary & _STEM_BITS)
+    stems = np.concatenate([np.arange(_FIRST_WORD), first_of_stem + _FIRST_WORD])
 
     def fetch(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         table = counts.toArrow().sort_by("key")
@@ -206,23 +235,49 @@ def _language_models(pair_counts: DataFrame, size: int, min_share: float) -> lis
 
     words, contexts = totals(F.col("key") % size), totals(F.expr(f"key div {size}"))
     keys, pairs = fetch(_frequent(pair_counts, min_share))
-    whole, unspared = np.vstack([np.eye(2), np.eye(2)]), np.eye(len(_PARTS), 2)
-    return [ClassBigrams(words @ by, contexts @ by, keys, pairs @ by) for by in (whole, unspared)]
+    chosen_folds = [np.ones(_FOLDS), *(1 - np.eye(_FOLDS))]
+    by_class = [np.kron(chosen[:, None], np.eye(2)) for chosen in chosen_folds]
+    return [ClassBigrams(words @ by, contexts @ by, keys, pairs @ by, stems) for by in by_class]
+
+
+def _unseen_evidence(examples: DataFrame, without_fold: list[ToxicityModel]) -> DataFrame:
+    """Whether each example is ``toxic``, and its ``evidence`` to the models that never saw it."""
+    shared = batches.PerWorker(examples.sparkSession, without_fold)
+
+    def judge(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches.row_slices(rows, "text"):
+            folds, toxic = np.divmod(batch["part"].to_numpy(), 2)
+            evidence = np.zeros(len(batch))
+            for fold in np.unique(folds):
+                own = folds == fold
+                evidence[own] = shared.get()[fold].evidence(batch["text"].filter(own))
+            yield pa.record_batch({"evidence": evidence, "toxic": toxic})
+
+    return examples.mapInArrow(judge, "evidence double, toxic byte")
 
 
-def _calibrate(spared: DataFrame, model: ToxicityModel) -> tuple[float, float]:
-    """The slope and intercept of a logistic fit to the histogram of the spared texts' evidence."""
-    evidence = _measured(spared, model.evidence, "text")
-    bins = spared.select(F.round(evidence, 3).alias("evidence"), (F.col("part") % 2).alias("toxic"))
-    bins = bins.groupBy("evidence", "toxic").count().toArrow()
+def _calibrate(judged: DataFrame) -> tuple[float, float]:
+    """The slope and intercept of a logistic fit to the histogram of the examples' evidence.
+
+    A few labels that contradict their texts' wording would flatten the curve for all others, so
+    expectation maximization allows for a share of flipped labels in each class. The slope is at
+    least 1, so that evidence ranks the texts even where examples are few.
+    """
+    bins = judged.groupBy(F.round("evidence", 3).alias("evidence"), "toxic").count().toArrow()
     bins = bins.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
     values, toxic, counts = (column.to_numpy() for column in bins.columns)
 
     inputs, fit = np.stack([values, np.ones(len(values))], axis=1), np.zeros(2)
     prior = np.diag(_PRIOR_DEVIATIONS**-2)
-    for _ in range(50):
+    labelled = np.stack([1 - toxic, toxic], axis=1)
+    believed, flipped = labelled, np.full(2, _FIRST_FLIPPED_SHARE)
+    for step in range(_PLAIN_STEPS + _EM_STEPS):
         predicted = _logistic(inputs @ fit)
-        gradient = inputs.T @ (counts * (predicted - toxic)) + prior @ fit
+        if step >= _PLAIN_STEPS:
+            believed = np.stack([1 - predicted, predicted], axis=1) * np.abs(labelled - flipped)
+            believed /= believed.sum(axis=1, keepdims=True)
+            flipped = (counts @ (believed * (1 - labelled)) + 0.5) / (counts @ believed + 1)
+        gradient = inputs.T @ (counts * (predicted - believed[:, 1])) + prior @ fit
         hessian = (inputs.T * counts * predicted * (1 - predicted)) @ inputs + prior
         fit -= np.linalg.solve(hessian, gradient)
-    return max(float(fit[0]), 0.0), min(float(fit[1]), 0.0)
+    return max(float(fit[0]), 1.0), min(float(fit[1]), 0.0)

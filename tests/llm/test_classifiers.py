@@ -62,6 +62,17 @@ def test_bigram_models_are_distributions_that_differ_only_where_the_counts_do():
     assert ratios[0, 4] == approx(ratios[0, 1])
 
 
+def test_forms_too_rare_to_tell_alone_do_so_through_their_stem():
+    words = np.array([[5_000.0, 500]] * 2 + [[0, 1]] * 8 + [[0, 0]])
+    no_pairs, everyone = (np.zeros(0, int), np.zeros((0, 2))), np.arange(len(words))
+    apart, together = (
+        ClassBigrams(words, words, *no_pairs, stems).probabilities(everyone * 0, everyone)
+        for stems in (everyone, np.minimum(everyone, 2))
+    )
+    assert together.sum(axis=0) == approx(1) and apart[:, 0] == approx(apart[:, 1])
+    assert (together[2:, 1] > 5 * together[2:, 0]).all()
+
+
 def labels(spark, marks: list[tuple]):
     return frame(spark, [{"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in marks], LABELS)
 
@@ -92,6 +103,24 @@ def test_odd_texts_score_low_and_a_long_one_is_read_to_its_end(spark, toxicity):
     made_up.assert_clashing_columns_survive(scored)
 
 
+def test_an_insult_is_caught_in_forms_that_no_example_has(spark):
+    def inflected(seed: int) -> str:
+        return " ".join(f"{prose(3 * seed + n, 30)} nitwit{seed}x{n}" for n in range(3))
+
+    docs = documents(spark, (prose(n) if n % 5 else inflected(n + 1_000) for n in range(300)))
+    model = fit_toxicity(docs, labels(spark, [(n, int(n % 5 == 0)) for n in range(200)]))
+    scores = in_order(with_toxicity(docs, model), "toxicity")
+    assert [score > 0.7 for score in scores[200:]] == [n % 5 == 0 for n in range(200, 300)]
+
+
+def test_toxic_labels_on_harmless_texts_do_not_blunt_the_score(spark):
+    texts = [prose(n, 30 + n % 7 * 40) for n in range(600)]
+    docs = documents(spark, (text if n % 5 else insulting(text, n) for n, text in enumerate(texts)))
+    marks = [(n, int(n % 5 == 0 or n % 20 == 1)) for n in range(500)]
+    scores = in_order(with_toxicity(docs, fit_toxicity(docs, labels(spark, marks))), "toxicity")
+    assert [score > 0.7 for score in scores[500:]] == [n % 5 == 0 for n in range(500, 600)]
+
+
 @pytest.mark.parametrize("marks", [[], [(n, 1) for n in range(20)]])
 def test_without_both_classes_nothing_is_rejected(spark, marks):
     docs = documents(spark, map(prose, range(20)))
