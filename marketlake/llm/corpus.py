@@ -12,6 +12,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 TOXIC_FROM = 0.7
 SURROGATE_KEY_SETTING = "spark.marketlake.surrogate.secret"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Anyone can read this key, so it is good for trials only.
 _TRIAL_KEY = "marketlake-trial-key"
@@ -27,6 +28,16 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let 4 MB of rows go to Python at a time, unless the session names a size of its own.
+
+    Spark's default is 64 MB, and each task holds several copies of a batch outside the heap. The
+    setting stays, because it is read only when a result is computed; it changes no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4MB")
+
+
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, repeating, for the sources by code point, null last."""
     sources = docs.select("source", F.isnull("source").alias("unnamed")).distinct()
@@ -36,11 +47,17 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Corpus:
-    """A folder with a ``<table>.parquet`` file or folder for each table."""
+    """A folder with a ``<table>.parquet`` file or folder for each table.
+
+    Opening one applies :func:`bound_batches` to the session.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        bound_batches(self.spark)
+
     @property
     def documents(self) -> DataFrame:
         """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketlake.definitions import sql_definition
 from marketlake.llm import queries
-from marketlake.llm.corpus import Corpus
+from marketlake.llm.corpus import BATCH_BYTES_SETTING, Corpus
 from marketlake.sources.scratch import materialize
 from tests.builders import arrow, values
 from tests.compare import assert_same_rows
@@ -59,6 +59,13 @@ def test_languages_and_toxicity_of_held_out_documents(spark, market_dir):
     assert rejected[0] < 0.02 and rejected[1] > 0.7
 
 
+def test_batches_are_bounded_unless_the_session_names_a_size(spark, tmp_path):
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_BYTES_SETTING, "32MB")
+    for session, size in ((plain, "4MB"), (tuned, "32MB")):
+        assert Corpus(session, str(tmp_path)).spark.conf.get(BATCH_BYTES_SETTING) == size
+
+
 def test_secrets_are_listed_by_start_and_kind(spark, tmp_path):
     # The token is made up for the test.
     folder = write_corpus(tmp_path, documents=[{"doc_id": 1, "text": f"é token={'a1' * 16}"}])
