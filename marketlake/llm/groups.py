@@ -37,6 +37,16 @@ def with_group_totals(
     return salted.join(groups, [key, "salt"]).drop("salt", "salts")
 
 
+def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join in which each key's ``facts`` are sent once to each salt that its rows have."""
+    salted = rows.withColumn("salt", share_of(spread_by, _MASK_BITS))
+    wanted = salted.groupBy(key).agg(F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
+    salts = F.expr(f"filter(sequence(0, {_MASK_BITS - 1}), n -> bit_get(salts, n) = 1)")
+    facts = facts.join(wanted, key).withColumn("salt", F.explode(salts)).drop("salts")
+    # The planner would judge a broadcast by the size of the facts before they are repeated.
+    return salted.join(facts.hint("merge"), [key, "salt"]).drop("salt")
+
+
 def in_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
     """Send each row to the tiles in which its block meets the blocks 0 to ``partners`` - 1.
 

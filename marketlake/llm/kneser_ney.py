@@ -16,9 +16,10 @@ Counts have a row per expression and a column per class: ordinary, then toxic.
 import numpy as np
 
 # The G statistic that chance exceeds once in a hundred times.
-_SIGNIFICANT = 6.63
+SIGNIFICANT = 6.63
 # Classes also differ in their mix of languages and topics, which shifts common words up to so much.
-_INCIDENTAL_FACTOR = 3
+INCIDENTAL_FACTOR = 3
+DISCOUNT = 0.75
 
 
 def tells_classes_apart(counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
@@ -27,11 +28,11 @@ def tells_classes_apart(counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
     ``chances`` counts the places where it could have occurred.
     """
     telling = np.zeros(len(counts), bool)
-    for favoured, factors in enumerate(([_INCIDENTAL_FACTOR, 1], [1, _INCIDENTAL_FACTOR])):
+    for favoured, factors in enumerate(([INCIDENTAL_FACTOR, 1], [1, INCIDENTAL_FACTOR])):
         odds = chances * factors
         expected = counts.sum(1, keepdims=True) * _ratio(odds, odds.sum(-1, keepdims=True), 0)
         statistic = 2 * (counts * np.log(_ratio(counts, expected * (counts > 0), 1))).sum(1)
-        telling |= (counts > expected)[:, favoured] & (statistic >= _SIGNIFICANT)
+        telling |= (counts > expected)[:, favoured] & (statistic >= SIGNIFICANT)
     return telling
 
 
@@ -50,7 +51,7 @@ class ClassBigrams:
         pair_keys: np.ndarray,
         pairs: np.ndarray,
         stems: np.ndarray | None = None,
-        discount: float = 0.75,
+        discount: float = DISCOUNT,
     ):
         self._size = len(words)
         stems = np.arange(self._size) if stems is None else stems

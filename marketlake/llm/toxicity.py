@@ -1,35 +1,37 @@
 """Toxicity scores from how much likelier a text is under a toxic than an ordinary language model.
 
-Spark counts words and word pairs over all labelled rows. What is broadcast is bounded whatever the
-corpus: only 1 / ``min_share`` expressions can each make up that share of a class.
+Spark counts every word and word pair of all labelled rows, and the model is a table that grows with
+them. Only its frequent head is broadcast; texts find the rest by a join.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import batches
+from marketlake.llm.bigram_tables import ANY, LEAST_COUNT, STEM_BITS, log_ratio_terms, pair_keys
 from marketlake.llm.groups import share_of
-from marketlake.llm.kneser_ney import ClassBigrams
 from marketlake.llm.minhash import MinHash
-from marketlake.llm.tables import broadcast_if_small, text_or_empty
-from marketlake.sources.scratch import Store, working_tables
+from marketlake.llm.tables import broadcast_if_small, spare_name, text_or_empty
+from marketlake.llm.weight_table import text_digest, weight_sums
+from marketlake.sources.scratch import Store, materialize, working_tables
 
-_START, _RARE, _FIRST_WORD = range(3)
+# The key of what precedes a text's first word. Its bits look as random as those of a word's key.
+_START = 0x243F6A8885A308D3
 # Cutting words after five letters stems most alphabetic languages (McNamee et al., 2008).
 _STEM_LETTERS = 5
-# These bits of a word's key come from its stem, and the others from the whole word.
-_STEM_BITS = -1 << 24
 # Counts are kept by fold and class, so that each fold can be scored by models built without it.
 _FOLDS = 4
 _PARTS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("ordinary", "toxic")]
+_WITHOUT_FOLD = [f"without_{fold}" for fold in range(_FOLDS)]
 _KEYS_PER_FLUSH = 1_000_000
-_LEAST_COUNT = 2
+# Counts take more room than their texts, so more tasks add them up than read the texts.
+_SUMMING_TASKS_PER_READER, _BUCKETS_PER_TASK = 2, 8
 # Weights are binary fractions, whose sums do not depend on the order of the terms.
 _WEIGHT_STEPS = 2**20
 # Prior deviations of the calibration's slope and intercept; they keep a perfect fit finite.
@@ -40,24 +42,12 @@ _FIRST_FLIPPED_SHARE = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted keys of the known words and stems, the language models, and the calibration."""
+    """The stored log-likelihood ratios of words, stems and pairs, and the calibration."""
 
-    vocabulary: np.ndarray
-    bigrams: ClassBigrams
+    weights: DataFrame
     prior_words: int
-    slope: float = 0.0
-    intercept: float = 0.0
-
-    def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Each text's toxic less its ordinary log-likelihood, per word."""
-        owners, previous, words = _word_pairs(texts, self.vocabulary)
-        ordinary, toxic = self.bigrams.probabilities(previous, words).T
-        lengths = np.bincount(owners, minlength=len(texts)) + self.prior_words
-        return np.bincount(owners, np.log(toxic / ordinary), len(texts)) / np.maximum(lengths, 1)
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        return _logistic(self.slope * self.evidence(texts) + self.intercept)
+    slope: float
+    intercept: float
 
 
 def fit_toxicity(
@@ -71,9 +61,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from every document that ``labels`` marks with 1 for toxic or 0 for ordinary.
 
-    Expressions below ``min_share`` of both classes are modelled by shared counts alone. A text's
-    length is taken as ``prior_words`` more than it is, so that one chance word cannot condemn a
-    short one. The score is calibrated on all the texts, each judged by models built without it.
+    An expression can speak for a class that has it twice, however large the corpus. Those that make
+    up ``min_share`` of a class are broadcast, which changes no score. A text's length is taken as
+    ``prior_words`` more than it is, so that one chance word cannot condemn a short one. The score
+    is calibrated on all the texts, each judged by models built without it.
 
     Copies and near copies share one vote, so that a much-copied text cannot pass its wording off
     as typical of its class. That holds for repeated rows too. Null and other labels teach nothing,
@@ -86,24 +77,25 @@ def fit_toxicity(
     with working_tables() as store:
         marks = store(marks.groupBy("id").agg(F.max("toxic").alias("toxic")))
         examples = _weighted_examples(texts.join(broadcast_if_small(marks), "id"), store)
-        vocabulary = _vocabulary(store(_count(examples, _words)), min_share)
-        pair_counts = store(_count(examples, lambda batch: _distinct_pairs(batch, vocabulary)))
-        whole, *without_fold = (
-            ToxicityModel(vocabulary, bigrams, prior_words)
-            for bigrams in _language_models(pair_counts, vocabulary, min_share)
-        )
-        slope, intercept = _calibrate(_unseen_evidence(examples, without_fold))
-    return replace(whole, slope=slope, intercept=intercept)
+        weights = _weights(examples, min_share)
+        slope, intercept = _calibrate(_unseen_evidence(examples, weights, prior_words, store))
+    return ToxicityModel(weights.drop(*_WITHOUT_FOLD), prior_words, slope, intercept)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``toxicity`` from 0 to 1, which depends on the whole text and nothing else.
 
     A null or empty text offers no evidence and scores at most one half. Repeated rows score alike.
+    The texts are scored at once, and ``docs`` must have the same ones when it is read again.
     """
-    shared = batches.PerWorker(docs.sparkSession, model)
-    score = batches.map_texts(lambda part: pa.array(shared.get().scores(part)), text_col, "double")
-    return docs.withColumn("toxicity", score)
+    digest, score = spare_name(docs, "digest"), spare_name(docs, "score")
+    probability = 1 / (1 + F.exp(-model.slope * F.col("whole") - model.intercept))
+    with working_tables() as store:
+        evidence = _evidence(docs, text_col, model.weights, model.prior_words, store)
+        scores = evidence.select(F.col("digest").alias(digest), probability.alias(score))
+        scores = broadcast_if_small(materialize(scores))
+    scored = docs.withColumn(digest, text_digest(text_col)).join(scores, digest, "left")
+    return scored.withColumn("toxicity", F.col(score)).drop(digest, score)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -121,32 +113,32 @@ def _word_keys(words: pa.Array) -> np.ndarray:
     coded = words.dictionary_encode()
     stems = pc.utf8_slice_codeunits(coded.dictionary, 0, _STEM_LETTERS)
     stem, whole = (batches.hash_values(part).view(np.int64) for part in (stems, coded.dictionary))
-    return (stem & _STEM_BITS | whole & ~_STEM_BITS)[coded.indices.to_numpy()]
+    # The last bit keeps a word's key apart from that of its stem.
+    return (stem & STEM_BITS | whole & ~STEM_BITS | 1)[coded.indices.to_numpy()]
 
 
-def _word_pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each word, the number of its text, of the word before it, and of itself.
+def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """For each word, the number of its text, the key of the word before it, and its own."""
+    owners, words = _words(texts)
+    return owners, np.where(np.diff(owners, prepend=-1) == 0, np.roll(words, 1), _START), words
 
-    An unknown word goes by its stem, if that is known.
-    """
-    owners, keys = _words(texts)
-    coded = pa.array(keys).dictionary_encode()
-    whole = coded.dictionary.to_numpy()
-    places = pc.index_in(np.concatenate([whole, whole & _STEM_BITS]), pa.array(vocabulary))
-    places = pc.coalesce(places[: len(whole)], places[len(whole) :]).fill_null(_RARE - _FIRST_WORD)
-    words = places.take(coded.indices).to_numpy().astype(np.int64) + _FIRST_WORD
-    previous = np.where(np.diff(owners, prepend=-1) == 0, np.roll(words, 1), _START)
-    return owners, previous, words
-
-
-def _distinct_pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's pair keys. Known pairs count once per text, so that none can stuff the counts."""
-    owners, previous, words = _word_pairs(texts, vocabulary)
-    size = len(vocabulary) + _FIRST_WORD
-    keys = previous * size + words
-    counted = (previous == _RARE) | (words == _RARE)
-    counted[np.unique(owners * size**2 + keys, return_index=True)[1]] = True
-    return owners[counted], keys[counted]
+
+def _distinct_pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """As :func:`_word_pairs`, with each pair once per text, so that none can stuff the counts."""
+    owners, previous, words = _word_pairs(texts)
+    codes = pa.array(pair_keys(previous, words)).dictionary_encode().indices.to_numpy()
+    counted = np.unique(owners * len(codes) + codes, return_index=True)[1]
+    return owners[counted], previous[counted], words[counted]
+
+
+def _expressions(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text number and key of each word's five terms, and each text's number of words."""
+    owners, previous, words = _word_pairs(texts)
+    anything = np.full_like(words, ANY)
+    keys = [pair_keys(anything, last) for last in (anything, words & STEM_BITS, words)]
+    keys += [pair_keys(previous, last) for last in (anything, words)]
+    lengths = np.bincount(owners, minlength=len(texts))
+    return np.tile(owners, len(keys)), np.concatenate(keys), lengths
 
 
 def _weighted_examples(labelled: DataFrame, store: Store) -> DataFrame:
@@ -169,91 +161,86 @@ def _weighted_examples(labelled: DataFrame, store: Store) -> DataFrame:
     return joined.select("text", F.col("part").cast("byte"), weight.cast("float").alias("weight"))
 
 
-def _count(
-    examples: DataFrame, expressions: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-) -> DataFrame:
-    """Each expression's ``key`` with its count in each part. Tasks count before they shuffle."""
+def _count(examples: DataFrame) -> DataFrame:
+    """Each part's count of each ``previous`` and ``word``, and of either with any other word.
 
-    def tally(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        distinct = batches.sorted_distinct(np.concatenate([keys for keys, _, _ in found]))
-        counts = np.zeros((len(_PARTS), len(distinct)))
-        for keys, parts, weights in found:
-            order = keys.argsort()
-            np.add.at(counts, (parts[order], distinct.searchsorted(keys[order])), weights[order])
-        return pa.record_batch([distinct, *counts], names=["key", *_PARTS])
+    Tasks count before they shuffle, and send arrays, which are smaller than rows. A pair that is
+    too rare to keep a count needs no row, since the rows of its two words include it.
+    """
+    tasks = _SUMMING_TASKS_PER_READER * max(examples.rdd.getNumPartitions(), 1)
+    buckets = _BUCKETS_PER_TASK * tasks
+
+    def tally(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        previous, words, parts, weights = map(np.concatenate, zip(*found))
+        found.clear()
+        anything = np.full_like(words, ANY)
+        for left, right in ((previous, words), (anything, words), (previous, anything)):
+            keys = pair_keys(left, right)
+            in_part = np.unique(keys, return_inverse=True)[1] * len(_PARTS) + parts
+            _, first, places = np.unique(in_part, return_index=True, return_inverse=True)
+            bucket = (keys[first] >> 1) % buckets
+            order = bucket.argsort(kind="stable")
+            columns = [column[first[order]] for column in (left, right, parts)]
+            columns.append(np.bincount(places, weights).astype(float)[order])
+            filled, sizes = np.unique(bucket, return_counts=True)
+            lists = (batches.list_array(column, sizes) for column in columns)
+            yield pa.record_batch([filled, *lists], names=["bucket", *kinds])
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for batch in batches.row_slices(rows, "text"):
-            owners, keys = expressions(batch["text"])
-            found.append((keys, *(batch[name].to_numpy()[owners] for name in ("part", "weight"))))
-            if sum(len(keys) for keys, _, _ in found) >= _KEYS_PER_FLUSH:
-                yield tally(found)
-                found = []
+            owners, *pairs = _distinct_pairs(batch["text"])
+            found.append((*pairs, *(batch[name].to_numpy()[owners] for name in ("part", "weight"))))
+            if sum(len(keys) for keys, *_ in found) >= _KEYS_PER_FLUSH:
+                yield from tally(found)
         if found:
-            yield tally(found)
-
-    schema = ", ".join(["key long", *(f"{part} double" for part in _PARTS)])
-    return _summed(examples.mapInArrow(count, schema), F.col("key"))
-
-
-def _summed(counts: DataFrame, key: Column) -> DataFrame:
-    return counts.groupBy(key.alias("key")).agg(*(F.sum(part).alias(part) for part in _PARTS))
-
-
-def _frequent(counts: DataFrame, min_share: float) -> DataFrame:
-    """The expressions that make up ``min_share`` of a class: 2 / ``min_share`` of them at most."""
-    classes = [sum(map(F.col, _PARTS[toxic::2])) for toxic in (0, 1)]
-    totals = counts.agg(*map(F.sum, classes)).first()
-    least = [max(min_share * (total or 0), _LEAST_COUNT) for total in totals]
-    return counts.where((classes[0] >= least[0]) | (classes[1] >= least[1]))
-
-
-def _vocabulary(word_counts: DataFrame, min_share: float) -> np.ndarray:
-    """The sorted keys of the frequent words and stems."""
-    stem_counts = _summed(word_counts, F.col("key").bitwiseAND(_STEM_BITS))
-    known = _frequent(word_counts, min_share).union(_frequent(stem_counts, min_share))
-    return np.unique(known.select("key").toArrow()["key"])
-
-
-def _language_models(
-    pair_counts: DataFrame, vocabulary: np.ndarray, min_share: float
-) -> list[ClassBigrams]:
-    """The models of all examples, and then those without each fold."""
-    size = len(vocabulary) + _FIRST_WORD
-    first_of_stem = vocabulary.searchsorted(vocabulary & _STEM_BITS)
-    stems = np.concatenate([np.arange(_FIRST_WORD), first_of_stem + _FIRST_WORD])
-
-    def fetch(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        table = counts.toArrow().sort_by("key")
-        return table["key"].to_numpy(), np.stack([table[part] for part in _PARTS], axis=1)
-
-    def totals(word: Column) -> np.ndarray:
-        (keys, counts), dense = fetch(_summed(pair_counts, word)), np.zeros((size, len(_PARTS)))
-        dense[keys] = counts
-        return dense
-
-    words, contexts = totals(F.col("key") % size), totals(F.expr(f"key div {size}"))
-    keys, pairs = fetch(_frequent(pair_counts, min_share))
-    chosen_folds = [np.ones(_FOLDS), *(1 - np.eye(_FOLDS))]
-    by_class = [np.kron(chosen[:, None], np.eye(2)) for chosen in chosen_folds]
-    return [ClassBigrams(words @ by, contexts @ by, keys, pairs @ by, stems) for by in by_class]
+            yield from tally(found)
+
+    kinds = {"previous": "long", "word": "long", "part": "byte", "weight": "double"}
+    schema = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in kinds.items())])
+    tallies = examples.mapInArrow(count, schema).repartition(tasks, "bucket")
+    tallies = tallies.select("bucket", F.inline(F.arrays_zip(*kinds)))
+    counts = tallies.groupBy("bucket", "previous", "word").agg(
+        *(F.expr(f"sum(if(part = {n}, weight, 0))").alias(part) for n, part in enumerate(_PARTS))
+    )
+    most = F.greatest(*(sum(map(F.col, _PARTS[toxic::2])) for toxic in (0, 1)))
+    needed = (F.col("previous") == ANY) | (F.col("word") == ANY) | (most >= LEAST_COUNT)
+    return counts.where(needed).drop("bucket")
+
+
+def _weights(examples: DataFrame, min_share: float) -> DataFrame:
+    """Each ``key``'s term in the models without each fold, and in the ``whole`` one."""
+    names = [*_WITHOUT_FOLD, "whole"]
+    chosen = [_PARTS[: 2 * fold] + _PARTS[2 * fold + 2 :] for fold in range(len(names))]
+    models = [[parts[::2], parts[1::2]] for parts in chosen]
+    columns = [F.expr(f"sum(if(model = {n}, term, 0))").alias(name) for n, name in enumerate(names)]
+    with working_tables() as store:
+        terms = log_ratio_terms(store(_count(examples)), models, store)
+        terms = terms.withColumn("term", F.rint(F.col("term") * _WEIGHT_STEPS) / _WEIGHT_STEPS)
+        frequent = (F.max("share") >= min_share).alias("frequent")
+        return materialize(terms.where("term != 0").groupBy("key").agg(frequent, *columns))
 
 
-def _unseen_evidence(examples: DataFrame, without_fold: list[ToxicityModel]) -> DataFrame:
-    """Whether each example is ``toxic``, and its ``evidence`` to the models that never saw it."""
-    shared = batches.PerWorker(examples.sparkSession, without_fold)
+def _evidence(
+    rows: DataFrame, text_col: str, weights: DataFrame, prior_words: int, store: Store
+) -> DataFrame:
+    """Each distinct text's ``digest``, and each model's log-likelihood ratio per word."""
+    sums = weight_sums(rows, text_col, _expressions, weights, store)
+    length = F.greatest(F.col("length") + prior_words, F.lit(1))
+    names = sums.drop("digest", "length").columns
+    return sums.select("digest", *((F.col(name) / length).alias(name) for name in names))
 
-    def judge(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.row_slices(rows, "text"):
-            folds, toxic = np.divmod(batch["part"].to_numpy(), 2)
-            evidence = np.zeros(len(batch))
-            for fold in np.unique(folds):
-                own = folds == fold
-                evidence[own] = shared.get()[fold].evidence(batch["text"].filter(own))
-            yield pa.record_batch({"evidence": evidence, "toxic": toxic})
 
-    return examples.mapInArrow(judge, "evidence double, toxic byte")
+def _unseen_evidence(
+    examples: DataFrame, weights: DataFrame, prior_words: int, store: Store
+) -> DataFrame:
+    """Each distinct example's ``count``, ``toxic``, and ``evidence`` to models without its fold."""
+    evidence = _evidence(examples, "text", weights.drop("whole"), prior_words, store)
+    copies = examples.groupBy(text_digest("text").alias("digest"), "part").count()
+    own = F.get(F.array(*_WITHOUT_FOLD), F.shiftright("part", 1))
+    return copies.join(evidence, "digest").select(
+        own.alias("evidence"), (F.col("part") % 2).alias("toxic"), "count"
+    )
 
 
 def _calibrate(judged: DataFrame) -> tuple[float, float]:
@@ -263,7 +250,7 @@ def _calibrate(judged: DataFrame) -> tuple[float, float]:
     expectation maximization allows for a share of flipped labels in each class. The slope is at
     least 1, so that evidence ranks the texts even where examples are few.
     """
-    bins = judged.groupBy(F.round("evidence", 3).alias("evidence"), "toxic").count().toArrow()
+    bins = judged.groupBy(F.round("evidence", 3).alias("evidence"), "toxic").sum("count").toArrow()
     bins = bins.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
     values, toxic, counts = (column.to_numpy() for column in bins.columns)
 

@@ -1,12 +1,17 @@
 """Language and toxicity: accuracy on texts that the models have not seen, and odd rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from marketlake.llm.bigram_tables import ANY, STEM_BITS, log_ratio_terms, pair_keys
 from marketlake.llm.kneser_ney import ClassBigrams
 from marketlake.llm.language import fit_languages, with_language
 from marketlake.llm.toxicity import fit_toxicity, with_toxicity
+from marketlake.sources.scratch import materialize
 from tests.builders import frame
 from tests.llm import texts as made_up
 from tests.llm.texts import LABELS, ODD_TEXTS, documents, in_order, insulting, prose
@@ -113,6 +118,59 @@ def test_an_insult_is_caught_in_forms_that_no_example_has(spark):
     assert [score > 0.7 for score in scores[200:]] == [n % 5 == 0 for n in range(200, 300)]
 
 
+def test_a_rare_insult_is_caught_however_much_else_is_toxic(spark):
+    """The made-up insult is 4 of over 500,000 toxic words, too rare to be broadcast."""
+    texts = [insulting(prose(n), n) if n % 5 == 0 else prose(n) for n in range(400)]
+    texts += [f"{prose(n)} zounderkite" for n in range(400, 404)]
+    texts += [prose(n, 25_000) for n in range(404, 604)]
+    marks = [(n, int(n % 5 == 0 if n < 400 else n < 426)) for n in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), labels(spark, marks))
+    unseen = documents(spark, [prose(999, 10), prose(999, 10) + " zounderkite" * 8])
+    clean, rude = in_order(with_toxicity(unseen, model), "toxicity")
+    assert clean < 0.3 and rude > 0.7
+
+
+def test_scores_are_the_same_whichever_weights_are_broadcast(spark, toxicity):
+    docs = documents(spark, [None, *(insulting(prose(n), n) for n in (1, 1, 2)), prose(3)])
+    joined, broadcast = (
+        replace(toxicity, weights=toxicity.weights.withColumn("frequent", F.lit(frequent)))
+        for frequent in (False, True)
+    )
+    scores = in_order(with_toxicity(docs, joined), "toxicity")
+    assert scores == in_order(with_toxicity(docs, broadcast), "toxicity")
+    assert [score > 0.7 for score in scores] == [False, True, True, True, False]
+
+
+def test_the_stored_terms_add_up_to_the_models_in_memory(spark):
+    """Ten stems have four counted forms and an unseen one each. The last stem is unseen."""
+    chance, numbers = np.random.default_rng(0), np.arange(51)
+    stems, seen = numbers // 5 * 5, numbers % 5 > 0
+    keys = chance.integers(-(2**63), 2**63, 51)
+    keys = keys[stems] & STEM_BITS | keys & ~STEM_BITS | 1
+    grid = chance.poisson([1.0, 0.3], (51, 51, 2)).astype(float)
+    grid[:, 7, 1] += 3
+    grid[:, 11:15], grid[1, 11:15, 1] = 0, 3
+    grid[2, 3, 1], grid[21, 22, 0], grid[21, 23, 1] = 90, 400, 60
+    grid *= np.outer(seen, seen)[:, :, None]
+    previous, words = np.divmod(np.arange(51**2), 51)
+    pairs, anything = grid.reshape(-1, 2), np.full(51**2, ANY)
+    known = np.flatnonzero(pairs.max(axis=1) >= 2)
+    in_memory = ClassBigrams(grid.sum(axis=0), grid.sum(axis=1), known, pairs[known], stems)
+    ordinary, toxic = in_memory.probabilities(previous, words).T
+
+    rows = [(keys[previous[n]], keys[words[n]], pairs[n]) for n in known]
+    rows += [(ANY, keys[n], grid[:, n].sum(axis=0)) for n in numbers[seen]]
+    rows += [(keys[n], ANY, grid[n].sum(axis=0)) for n in numbers[seen]]
+    rows = [(int(first), int(last), *counts.tolist()) for first, last, counts in rows]
+    counts = spark.createDataFrame(rows, "previous long, word long, a double, b double")
+    stored = log_ratio_terms(counts, [[["a"], ["b"]]], materialize)
+    terms = dict(stored.select("key", "term").collect())
+    asked = [pair_keys(anything, last) for last in (anything, keys[words] & STEM_BITS, keys[words])]
+    asked += [pair_keys(keys[previous], last) for last in (anything, keys[words])]
+    sums = np.sum([[terms.get(key, 0) for key in part.tolist()] for part in asked], axis=0)
+    assert sums == approx(np.log(toxic / ordinary), abs=1e-9)
+
+
 def test_toxic_labels_on_harmless_texts_do_not_blunt_the_score(spark):
     texts = [prose(n, 30 + n % 7 * 40) for n in range(600)]
     docs = documents(spark, (text if n % 5 else insulting(text, n) for n, text in enumerate(texts)))
