@@ -25,14 +25,15 @@ from marketlake.sources.scratch import materialize, working_tables
 
 _SCORES_AT_ONCE = 1_000_000
 _PATCH_ROWS = 1_024
+_FEW_PIVOTS = 256
 
 
 @dataclass(frozen=True)
 class PivotIndex:
     """The cosine that links two vectors, and the shape of the index.
 
-    A vector is described by its ``nearest`` pivots, and candidates have ``shared`` of them in
-    common. Pivots come from a sample that grows with the square root of the table up to
+    A vector is described by at least its ``nearest`` pivots, and candidates have ``shared`` of them
+    in common. Pivots come from a sample that grows with the square root of the table up to
     ``max_pivots`` rows. A tile compares two blocks of about ``block_components`` numbers.
     """
 
@@ -42,6 +43,15 @@ class PivotIndex:
     max_pivots: int = 16_384
     block_components: int = 2_000_000
 
+    def nearest_of(self, pivots: int) -> int:
+        """How many of so many pivots describe a vector.
+
+        The more pivots there are, the less two linked vectors agree on the nearest few. Beyond 256
+        pivots, ``nearest`` therefore grows with their logarithm.
+        """
+        growth = math.log2(max(pivots, _FEW_PIVOTS)) / math.log2(_FEW_PIVOTS)
+        return min(math.ceil(self.nearest * growth), pivots)
+
 
 def near_duplicate_vectors(
     rows: DataFrame,
@@ -157,7 +167,7 @@ def _choose_pivots(vectors: DataFrame, total: int, width: int, index: PivotIndex
 def _with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
     """Add ``pivots``, the numbers of each vector's nearest pivots, nearest first."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-    (count, width), nearest = pivots.shape, min(index.nearest, len(pivots))
+    (count, width), nearest = pivots.shape, index.nearest_of(len(pivots))
 
     def permutations(column: pa.Array) -> Iterator[np.ndarray]:
         step = max(_SCORES_AT_ONCE // count, 1)

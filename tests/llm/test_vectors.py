@@ -94,6 +94,18 @@ def test_links_are_true_and_nearly_complete_even_at_the_threshold(spark, planted
     assert recall == approx(found[::10].sum() / true[::10].sum(), rel=1e-12)
 
 
+def test_links_at_the_threshold_are_found_among_the_most_pivots(spark, monkeypatch):
+    """The pairs meet as many pivots as a table of 17 million rows would have."""
+    chance = np.random.default_rng(4)
+    pivots = units(chance.standard_normal((PivotIndex().max_pivots, 64)))
+    monkeypatch.setattr("marketlake.llm.pivot_index._choose_pivots", lambda *_: pivots)
+    base, away = units(chance.standard_normal((1_000, 64))), chance.standard_normal((1_000, 64))
+    away = units(away - base * (away * base).sum(axis=1, keepdims=True))
+    partners = 0.9001 * base + math.sqrt(1 - 0.9001**2) * away
+    rows = embeddings(spark, np.vstack([base, partners]).astype(np.float32))
+    assert 0.98 <= link_recall(rows, near_duplicate_vectors(rows), every=1) <= 1
+
+
 def test_odd_vectors_keep_their_rows_and_link_with_nothing(spark):
     chain = [[math.cos(angle), math.sin(angle)] for angle in (0.8, 0.4)] + [[3e38], [3e38]]
     vectors = [*chain, [1.0], [0.0, -0.0], [0.0, 0.0], [], *UNUSABLE]
