@@ -1,19 +1,29 @@
 """File listings. No file is opened."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.lake_keys import DATA_SUFFIX
 from marketlake.schemas import LAKE_OBJECTS
-from marketlake.sources.folder import Folder
+from marketlake.sources.folder import File, Folder
 from marketlake.sources.parquet import empty_table
+from marketlake.sources.scratch import materialize, scratch_path
 
 # The files of a folder that a scan reads. Unfinished writes hide behind ``_`` and ``.``.
 DATA_FILES = f"[^_.]*{DATA_SUFFIX}"
 
+# Layers, tables, years and months are dealt out anew. Below them a task lists whole subtrees.
+_DEALT_LEVELS = 4
+_FILES_AT_ONCE = 50_000
+
 
 class DataFolder(NamedTuple):
     """A folder's full path, that of its first data file, and how many data files it has."""
@@ -26,12 +36,20 @@ class DataFolder(NamedTuple):
 def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
     """Every Parquet key under ``root``, relative to it, as a store inventory would have it.
 
-    That includes empty files and hidden names. A missing root has no files.
+    That includes empty files and hidden names. A missing root has no files. Tasks list the folders
+    into a working table. A store that Arrow cannot open is walked by the application instead, which
+    holds one batch of files at a time.
     """
-    files = [file for file in Folder(spark, root).walk() if file.name.endswith(DATA_SUFFIX)]
-    kinds = (pa.string(), pa.int64(), pa.timestamp("ms", "UTC"))
-    columns = [pa.array([file[place] for file in files], kind) for place, kind in enumerate(kinds)]
-    return spark.createDataFrame(pa.table(columns, names=LAKE_OBJECTS.names), LAKE_OBJECTS)
+    folder = Folder(spark, root)
+    if not folder.exists():
+        return empty_table(spark, LAKE_OBJECTS)
+    if spark.sparkContext.parallelize([folder.path], 1).map(_can_open).first():
+        return materialize(_listed_by_tasks(spark, folder.path))
+    path = scratch_path(spark, "inventory")
+    empty_table(spark, LAKE_OBJECTS).write.parquet(path)
+    for batch in _batches(file for file in folder.walk() if file.name.endswith(DATA_SUFFIX)):
+        spark.createDataFrame(pa.table(batch), LAKE_OBJECTS).write.parquet(path, mode="append")
+    return spark.read.schema(LAKE_OBJECTS).parquet(path)
 
 
 def finished_files(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +70,55 @@ def data_folders(spark: SparkSession, path: str) -> list[DataFolder]:
     return sorted(DataFolder(*row) for row in by_folder.agg(F.min("path"), F.count("*")).collect())
 
 
+def _open(root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a Hadoop path, which is a URI without escapes."""
+    return fs.FileSystem.from_uri(quote(root, safe="/:@"))
+
+
+def _can_open(root: str) -> bool:
+    try:
+        system, path = _open(root)
+        return system.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _listed_by_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Start from the root, and replace the folders, which have no size, with their entries."""
+    entries = spark.createDataFrame([("", None, None)], LAKE_OBJECTS)
+    for level in range(_DEALT_LEVELS + 1):
+        dealt = entries.repartition(spark.sparkContext.defaultParallelism, "object_key")
+        entries = dealt.mapInArrow(partial(_expand, root, level == _DEALT_LEVELS), LAKE_OBJECTS)
+    return entries
+
+
+def _expand(root: str, recursive: bool, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = _open(root)
+    base = f"{base.rstrip('/')}/"
+
+    def entries(folders: list[str]) -> Iterator[File]:
+        while folders:
+            for entry in system.get_file_info(fs.FileSelector(base + folders.pop())):
+                name = entry.path.removeprefix(base)
+                if entry.type == fs.FileType.Directory and recursive:
+                    folders.append(name)
+                elif entry.type == fs.FileType.Directory:
+                    yield File(name, None, None)
+                elif entry.is_file and name.endswith(DATA_SUFFIX):
+                    yield File(name, entry.size, entry.mtime_ns // 1_000_000)
+
+    for batch in rows:
+        yield batch.filter(batch["size_bytes"].is_valid())
+        folders = batch["object_key"].filter(batch["size_bytes"].is_null()).to_pylist()
+        yield from (found.cast(batch.schema) for found in _batches(entries(folders)))
+
+
+def _batches(files: Iterator[File]) -> Iterator[pa.RecordBatch]:
+    kinds = (pa.string(), pa.int64(), pa.timestamp("ms", "UTC"))
+    while some := list(islice(files, _FILES_AT_ONCE)):
+        yield pa.record_batch(list(map(pa.array, zip(*some), kinds)), names=LAKE_OBJECTS.names)
+
+
 def _scan_names(spark: SparkSession, path: str) -> DataFrame:
     """Spark would size the tasks by the files' bytes, of which none is read here."""
     files = spark.read.load(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.catalog import bronze_files
 from marketlake.schemas import BARS
 from marketlake.sources.dated_table import BY_MONTH, DatedTable, UnfinishedChangeError
+from marketlake.sources.folder import Folder
 from marketlake.sources.lake import BronzeTable
 from marketlake.sources.layouts import group_by_layout, read_any_layout
 from marketlake.sources.listing import data_folders, list_parquet_files
@@ -100,6 +101,30 @@ def test_a_real_folder_lists_like_an_inventory(spark, tmp_path):
     ]
 
 
+def inventory(spark, root: str) -> list[tuple]:
+    files = list_parquet_files(spark, root).withColumn("millis", F.unix_millis("modified_at"))
+    return values(files, "object_key", "size_bytes", "millis")
+
+
+def test_tasks_list_what_a_walk_of_the_folder_finds(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "é 100%25 #1")
+    plant(root, *(f"{'_a b/' * depth}.{n}%20é.parquet" for depth in range(8) for n in range(2)))
+    os.truncate(f"{root}/.0%20é.parquet", 0)
+    walked = sorted(Folder(spark, root).walk())
+    monkeypatch.delattr(Folder, "walk")
+    assert inventory(spark, root) == walked and len(walked) == 16
+    assert inventory(spark, f"{root}/missing") == []
+
+
+def test_a_store_that_only_hadoop_opens_is_listed_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketlake.sources.listing._FILES_AT_ONCE", 2)
+    plant(str(tmp_path), "a.parquet", "_b/c.parquet", "d/e/.f.parquet")
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.inventory.link./lake", tmp_path.as_uri())
+    walked = sorted(Folder(spark, str(tmp_path)).walk())
+    assert inventory(session, "viewfs://inventory/lake") == walked
+
+
 def test_replacing_a_day_sets_its_other_spelling_aside(spark, lake):
     lake.store_raw_bars(raw_bars(spark, *(raw_bar(f"2024-04-0{d}", "OLD", 1.0) for d in (4, 5))))
     BronzeTable(spark, lake.bronze.path, padded=False).append(lake.bronze.read())
