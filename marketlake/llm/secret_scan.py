@@ -81,7 +81,8 @@ def fit_secret_tagger(
 
     def excerpts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.row_slices(rows, "text"):
-            matches, kinds, made = _matched(batch["text"]), tokenize(batch["text"]).file_kinds, []
+            matches = _matched(batch["text"], secret_only=True)
+            kinds, made = tokenize(batch["text"]).file_kinds, []
             for row, known, kind in zip(batch.to_pylist(), matches, kinds):
                 spans, random = sorted({span[1:] for span in known}), Random(row["draw"])
                 for example in examples_from(row["text"], spans, per_doc, random):
@@ -103,8 +104,9 @@ def with_secrets(docs: DataFrame, tagger: SecretTagger, text_col: str = "text")
     """Add ``secrets``, the spans ``(kind, start, end)`` in code points, ordered by start and kind.
 
     Each of ``PATTERNS`` gives its leftmost matches that do not overlap, and different kinds may
-    cover the same place. The tagger adds spans of kind ``tagged`` that reach beyond those. Null and
-    empty texts have no spans. Texts of any length and repeated rows are all scanned.
+    cover the same place. A span is the whole match, so an assignment's starts at its keyword. The
+    tagger adds spans of kind ``tagged`` that reach beyond those. Null and empty texts have no
+    spans. Texts of any length and repeated rows are all scanned.
     """
     shared = batches.PerWorker(docs.sparkSession, tagger)
 
@@ -123,14 +125,21 @@ def with_secrets(docs: DataFrame, tagger: SecretTagger, text_col: str = "text")
     return docs.withColumn("secrets", batches.map_texts(scan, text_col, result_type))
 
 
-def _matched(texts: pa.Array) -> list[list[Span]]:
-    """Each text's pattern matches. A fast automaton first tells which texts have any."""
+def _matched(texts: pa.Array, secret_only: bool = False) -> list[list[Span]]:
+    """Each text's pattern matches, whole or only the secret in them.
+
+    A fast automaton first tells which texts have any.
+    """
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in PATTERNS.items():
         exact = re.compile(pattern, re.ASCII)
+        group = exact.groups if secret_only else 0
         for number in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
-            spans = (match.span(exact.groups) for match in exact.finditer(texts[number].as_py()))
-            found[number] += [Span(kind, *span) for span in spans if span[1] - span[0] >= shortest]
+            found[number] += [
+                Span(kind, *match.span(group))
+                for match in exact.finditer(texts[number].as_py())
+                if len(match[exact.groups]) >= shortest
+            ]
     return found
 
 

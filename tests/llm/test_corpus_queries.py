@@ -71,7 +71,7 @@ def test_secrets_are_listed_by_start_and_kind(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[{"doc_id": 1, "text": f"é token={'a1' * 16}"}])
     found = queries.secret_spans(spark, folder).where("base_sha256 = sha2(spans, 256)")
     counted = values(found, "n_assign", "n_access", "n_hex", "spans")
-    assert counted == [(1, 0, 1, "assign:8:40,hex:8:40")]
+    assert counted == [(1, 0, 1, "assign:2:40,hex:8:40")]
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):

@@ -45,8 +45,11 @@ def test_viterbi_finds_the_best_of_all_taggings_of_each_text(seed):
 
 def test_patterns_match_by_code_point_and_drop_what_is_too_short(spark, tagger):
     cases = {
-        f'é\U0001f600 "API_Key"  : \'{HEX}\'': [("assign", HEX), ("hex", HEX)],
-        "myPassWD=1234567 secret:12345678 token\t=12345678": [("assign", "12345678")],
+        f'é\U0001f600 "API_Key"  : \'{HEX}\'': [
+            ("assign", f"API_Key\"  : '{HEX}"),
+            ("hex", HEX),
+        ],
+        "myPassWD=1234567 secret:12345678 token\t=12345678": [("assign", "secret:12345678")],
         "token=token:12345678 ſecret=12345678 toKen=12345678": [],
         "xAKIA01234567890 AKIA012345678901z": [("access", "AKIA012345678901")],
         f"{HEX[1:]} g{HEX}0G": [("hex", f"{HEX}0")],
@@ -56,6 +59,12 @@ def test_patterns_match_by_code_point_and_drop_what_is_too_short(spark, tagger):
     assert matched == list(cases.values())
 
 
+def test_an_assignment_is_spanned_whole_but_only_its_value_must_be_long(spark, tagger):
+    found = scan(spark, tagger, ["my password = '12345678'", "my password = '1234567'"])
+    matched = [[span for span in spans if span[0] != TAGGED] for spans in found]
+    assert matched == [[("assign", "password = '12345678")], []]
+
+
 def test_the_tagger_adds_secrets_that_follow_no_pattern(spark, tagger):
     secrets = {
         "{}": "ghp_x7Kq2LmN9pRt4VwY8zA1bC3dE5fG6hJ0kM2n",
