@@ -33,7 +33,7 @@ def train_and_evaluate(bars: DataFrame, split: date, model_path: str) -> Evaluat
     else:
         model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(training)
         model.write().overwrite().save(model_path)
-        scored = _with_chance(held_out, model)
+        scored = _with_chance(held_out, model_path)
     scored = materialize(scored.select(*BAR_KEY, "went_up", "label", "baseline", "p_up"))
     evaluation = Evaluation(
         "area under the ROC curve",
@@ -46,8 +46,7 @@ def train_and_evaluate(bars: DataFrame, split: date, model_path: str) -> Evaluat
 
 def score(silver: DataFrame, model_path: str) -> DataFrame:
     """A saved model's ``p_up`` for rows of silver, such as today's."""
-    model = LogisticRegressionModel.load(model_path)
-    return _with_chance(silver.select(*BAR_KEY, _features()), model).select(*BAR_KEY, "p_up")
+    return _with_chance(silver.select(*BAR_KEY, _features()), model_path).select(*BAR_KEY, "p_up")
 
 
 def _features() -> Column:
@@ -85,7 +84,13 @@ def _cases(bars: DataFrame) -> DataFrame:
     )
 
 
-def _with_chance(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def _with_chance(rows: DataFrame, model_path: str) -> DataFrame:
+    """Score with the model as saved.
+
+    A freshly fitted one holds the session in its training summary, and a session that has ever
+    observed a metric cannot be sent to tasks.
+    """
+    model = LogisticRegressionModel.load(model_path)
     return model.transform(rows).withColumn("p_up", vector_to_array("probability")[1])
 
 

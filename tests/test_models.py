@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -50,6 +51,14 @@ def test_the_direction_model_keeps_up_with_the_last_return(spark, market_dir, tm
     assert_same_rows(rescored, predictions.drop("went_up"))
 
 
+def test_the_direction_model_scores_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    bars = daily_bars(session, {"A": [n * n % 97 + 1 for n in range(60)]})
+    evaluation = direction.train_and_evaluate(bars, FIRST_DAY + timedelta(days=40), str(tmp_path))
+    assert evaluation.predictions.where("p_up > 0 AND p_up < 1").count() == 19
+
+
 def test_the_volatility_model_beats_its_baseline_and_any_constant(spark, market_dir, tmp_path):
     bars = clean_bars(spark, market_dir)
     evaluation = volatility.train_and_evaluate(bars, SPLIT, str(tmp_path))
