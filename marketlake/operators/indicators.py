@@ -5,6 +5,7 @@ they hold, and silver's readers depend on that: ``ema_12``, ``ema_26`` and the a
 ``rsi_14`` are plain means. The recursive forms are in :mod:`marketlake.analytics.recursive`.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import cache
 from itertools import pairwise
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.clock import date_parts
 from marketlake.functions.frames import co_spread, places, recent, total
 from marketlake.functions.windows import history, trailing
-from marketlake.schemas import SILVER
+from marketlake.schemas import BARS, INDICATORS, SILVER
 
 # Silver's mean prices by frame length.
 _SHORT_MEANS = {12: "ema_12", 20: "sma_20", 26: "ema_26"}
@@ -114,6 +115,19 @@ def to_silver(bars: DataFrame) -> DataFrame:
     return silver_columns(add_indicators(bars))
 
 
+def shuffled_silver(
+    bars_with_indicators: DataFrame, shuffle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The bars and their 14 indicators after a ``shuffle``.
+
+    Indicators hardly compress, so the five that follow from a row's other values do not travel.
+    """
+    derived = {"macd": _macd()} | _offsets()
+    carried = [name for name in INDICATORS if name not in derived]
+    arrived = shuffle(bars_with_indicators.select(*BARS.names, *carried, "std_20"))
+    return arrived.withColumns(derived).select(*BARS.names, *INDICATORS)
+
+
 def _bar(bars: DataFrame) -> Column:
     return F.struct(*(name for name in bars.columns if name != "symbol"))
 
@@ -152,11 +166,14 @@ def _short_statistics() -> dict[str, Column]:
     }
 
 
+def _macd() -> Column:
+    return F.col("ema_12") - F.col("ema_26")
+
+
 @cache
 def _moves(price: str) -> dict[str, Column]:
     change = F.col(price) - F.col("previous_price")
-    macd = F.col("ema_12") - F.col("ema_26")
-    return {"macd": macd, "price_change": change, **gain_and_loss(change)}
+    return {"macd": _macd(), "price_change": change, **gain_and_loss(change)}
 
 
 @cache
@@ -178,13 +195,20 @@ def _long_means() -> dict[str, Column]:
 
 @cache
 def _ratios() -> dict[str, Column]:
+    return _offsets() | {
+        "rsi_14": relative_strength_index(F.col("avg_gain"), F.col("avg_loss")),
+        "daily_return": F.try_divide("price_change", "previous_price"),
+    }
+
+
+@cache
+def _offsets() -> dict[str, Column]:
+    """The indicators that are measured from one of the means."""
     spread = BAND_DEVIATIONS * F.col("std_20")
     return {
-        "macd_histogram": F.col("macd") - F.col("macd_signal"),
-        "rsi_14": relative_strength_index(F.col("avg_gain"), F.col("avg_loss")),
+        "macd_histogram": _macd() - F.col("macd_signal"),
         "bollinger_upper": F.col("sma_20") + spread,
         "bollinger_lower": F.col("sma_20") - spread,
-        "daily_return": F.try_divide("price_change", "previous_price"),
         "volume_ratio": F.try_divide("volume", "volume_sma_20"),
     }
 

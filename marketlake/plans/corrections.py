@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.changes import upsert
+from marketlake.operators.cleaning import clean_histories
 from marketlake.operators.feed import latest_versions
 from marketlake.schemas import BAR_KEY, CORRECTIONS
 from marketlake.sources.lake import Lake
@@ -46,3 +47,11 @@ def with_corrections(
     if not lake.corrections.months():
         return bars
     return upsert(bars, corrections_in_force(lake, first, last))
+
+
+def corrected_histories(
+    raw_bars: DataFrame, lake: Lake, first: date = date.min, last: date = date.max
+) -> DataFrame:
+    """Cleaning and :func:`with_corrections` in one shuffle, which gathers each symbol's bars."""
+    corrections = corrections_in_force(lake, first, last) if lake.corrections.months() else None
+    return clean_histories(raw_bars, corrections)

@@ -4,14 +4,18 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import calendar_days, date_literal, date_parts, today
 from marketlake.operators.cleaning import bar_date, clean
-from marketlake.operators.indicators import lookback_indicators, silver_columns, to_silver
-from marketlake.plans.corrections import with_corrections
-from marketlake.schemas import RAW_BARS
+from marketlake.operators.indicators import (
+    add_indicators,
+    lookback_indicators,
+    shuffled_silver,
+    silver_columns,
+)
+from marketlake.plans.corrections import corrected_histories, with_corrections
 from marketlake.settings import DEFAULT_SILVER_MODE, LOOKBACK_DAYS, SILVER_MODES
 from marketlake.sources.dated_table import BY_DAY
 from marketlake.sources.lake import Lake
@@ -44,11 +48,10 @@ def run_silver(
         as_of = as_of or today()
         return build_days(lake, as_of, as_of, bronze=bronze)[0]
 
-    raw_bars, loaded = _raw_bars_from(date.min, lake, bronze), Observation()
-    bars = clean(raw_bars.select(RAW_BARS.names).observe(loaded, F.count("*").alias("rows")))
-    lake.silver.replace(to_silver(with_corrections(bars, lake)))
-    # If no row passes cleaning, Spark prunes the plan and the observed count with it.
-    report = SilverReport(None, loaded.get["rows"] if _has_result(loaded) else raw_bars.count())
+    raw_bars = _raw_bars_from(date.min, lake, bronze)
+    bars = add_indicators(corrected_histories(raw_bars, lake))
+    lake.silver.replace(shuffled_silver(bars, lake.silver.gathered))
+    report = SilverReport(None, raw_bars.count())
     log.info("%s", report)
     return report
 
@@ -93,10 +96,6 @@ def rows_loaded_by_mode(lake: Lake, as_of: date) -> DataFrame:
     return loaded("backfill", date.min).unionByName(loaded("daily", cutoff))
 
 
-def _has_result(observation: Observation) -> bool:
-    return observation._jo.getRow().size() > 0
-
-
 def _raw_bars_from(first: date, lake: Lake, bronze: DataFrame | None) -> DataFrame:
     """Raw bars with year, month and day, by which a lake's rows are counted from footers alone."""
     if bronze is None:
