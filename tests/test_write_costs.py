@@ -1,7 +1,9 @@
 """What the lake's jobs shuffle and write on the way to their results."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketlake.operators.cleaning import clean, clean_histories
@@ -48,3 +50,10 @@ def test_a_flooding_symbol_shrinks_before_its_history_is_gathered(spark, monkeyp
     bars = clean_histories(rows)
     assert re.findall("Exchange|partial_max", plan_of(bars))[-2:] == ["Exchange", "partial_max"]
     assert_same_rows(bars, clean(rows))
+
+
+def test_both_layers_are_compressed_with_zstandard(spark, lake):
+    lake.store_raw_bars(raw_bars(spark, *WEEK))
+    run_silver(lake, "backfill")
+    footers = map(pq.read_metadata, Path(lake.root).rglob("*.parquet"))
+    assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 10
