@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import calendar_days, date_literal, date_parts, today
-from marketlake.operators.cleaning import bar_date, clean
-from marketlake.operators.indicators import (
-    add_indicators,
-    lookback_indicators,
-    shuffled_silver,
-    silver_columns,
-)
-from marketlake.plans.corrections import corrected_histories, with_corrections
+from marketlake.operators.cleaning import bar_date
+from marketlake.operators.indicators import add_indicators, lookback_indicators, shuffled_silver
+from marketlake.plans.corrections import corrected_histories
 from marketlake.settings import DEFAULT_SILVER_MODE, LOOKBACK_DAYS, SILVER_MODES
 from marketlake.sources.dated_table import BY_DAY
 from marketlake.sources.lake import Lake
@@ -72,9 +67,9 @@ def build_days(
     raw_bars = _raw_bars_from(first - lookback, lake, bronze)
     loaded = lake.silver.sizes(raw_bars)
     if any(first <= day <= last for day in loaded) or lake.corrections.months():
-        bars = clean(raw_bars.where(bar_date() <= last))
-        bars = with_corrections(bars, lake, first - lookback, last)
-        lake.silver.replace(silver_columns(lookback_indicators(bars, first, lookback_days)))
+        bars = corrected_histories(raw_bars.where(bar_date() <= last), lake, first - lookback, last)
+        bars = lookback_indicators(bars, first, lookback_days)
+        lake.silver.replace(shuffled_silver(bars, lake.silver.gathered))
 
     reports = [
         SilverReport(as_of, sum(size for day, size in loaded.items() if day >= as_of - lookback))

@@ -9,7 +9,7 @@ import pytest
 from marketlake.operators.cleaning import clean, clean_histories
 from marketlake.plans.silver import run_silver
 from marketlake.sources.parquet import writer
-from tests.builders import raw_bar, raw_bars
+from tests.builders import april, raw_bar, raw_bars
 from tests.compare import assert_same_rows
 from tests.test_physical_plans import plan_of
 
@@ -57,3 +57,9 @@ def test_both_layers_are_compressed_with_zstandard(spark, lake):
     run_silver(lake, "backfill")
     footers = map(pq.read_metadata, Path(lake.root).rglob("*.parquet"))
     assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 10
+
+
+def test_a_daily_run_shuffles_its_lookback_once(spark, lake, writes):
+    run_silver(lake, "daily", april(5), raw_bars(spark, *WEEK))
+    (shuffles,) = writes
+    assert ["sma_200" in columns for columns in shuffles] == [False, True]
