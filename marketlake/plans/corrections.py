@@ -34,6 +34,11 @@ def last_batch(lake: Lake) -> int:
     return lake.corrections.read().agg(F.max("batch")).first()[0] or 0
 
 
+def first_corrected_month(lake: Lake) -> date:
+    """A date before which no bar has a recorded correction, known from the listing alone."""
+    return min(lake.corrections.months().values(), default=date.max)
+
+
 def corrections_in_force(lake: Lake, first: date = date.min, last: date = date.max) -> DataFrame:
     """The latest recorded version of each corrected bar from ``first`` through ``last``."""
     recorded = lake.corrections.read(first, last).where(f"date BETWEEN '{first}' AND '{last}'")

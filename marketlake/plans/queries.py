@@ -16,7 +16,7 @@ from marketlake.operators.responses import run_date
 from marketlake.operators.universe import only_listed
 from marketlake.plans.adoption import import_files, imported_rows
 from marketlake.plans.backfill import backfill
-from marketlake.plans.corrections import corrections_in_force
+from marketlake.plans.corrections import corrections_in_force, first_corrected_month
 from marketlake.plans.evening import evening_reports, refresh_and_publish
 from marketlake.plans.failures import BACKFILL, DAILY, failures_table
 from marketlake.plans.full_frames import extend_silver, rebuild_frames
@@ -170,7 +170,7 @@ def silver_restate(
     run_silver(lake, "backfill", bronze=landing.bronze_bars)
     apply_late_corrections(landing, lake, fetched_since)
     earliest = lake.corrections.read().groupBy("symbol").agg(F.min("date").alias("earliest"))
-    corrected = lake.silver.read().join(earliest, "symbol")
+    corrected = lake.silver.read(first_corrected_month(lake)).join(earliest, "symbol")
     return corrected.where(F.col("date") >= F.col("earliest")).select(SILVER.names)
 
 

@@ -14,11 +14,11 @@ from marketlake.operators.changes import changed_bars, upsert
 from marketlake.operators.feed import late_corrections
 from marketlake.operators.indicators import LONGEST_FRAME, add_indicators, silver_columns
 from marketlake.plans.corrections import record_corrections
-from marketlake.schemas import BARS, DOUBLE, struct
+from marketlake.schemas import BAR_KEY, BARS, DOUBLE, struct
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import Landing
-from marketlake.sources.parquet import empty_table
+from marketlake.sources.parquet import COMPACT, empty_table
 from marketlake.sources.scratch import Store, materialize, materialized, working_tables
 
 log = logging.getLogger(__name__)
@@ -73,13 +73,12 @@ def restate_silver(
     ``select_changes`` picks, from the stored and the incoming bars, those that take effect. A
     change reaches its own bar and the symbol's next 199, and only the days of those are written.
     """
-    with working_tables() as store:
+    with working_tables(**COMPACT) as store:
         changes = store(select_changes(_stored_beside(silver, incoming), incoming))
         changed, partitions = changes.count(), ()
         if changed:
-            restated = store(_restated(_surroundings(silver, changes, store), changes))
-            partitions = silver.sizes(restated)
-            silver.rewrite(upsert(silver.read_partitions(partitions), restated))
+            restated = _restated(_surroundings(silver, changes, store), changes)
+            partitions = silver.upsert(restated, BAR_KEY)
     report = RestateReport(changed, len(partitions))
     log.info("%s", report)
     return report

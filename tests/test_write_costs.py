@@ -7,8 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlake.operators.cleaning import clean, clean_histories
+from marketlake.operators.indicators import to_silver
+from marketlake.plans.repair import restate_silver
 from marketlake.plans.silver import run_silver
+from marketlake.schemas import BAR_KEY, BARS
+from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.parquet import writer
+from tests import builders
 from tests.builders import april, raw_bar, raw_bars
 from tests.compare import assert_same_rows
 from tests.test_physical_plans import plan_of
@@ -63,3 +68,21 @@ def test_a_daily_run_shuffles_its_lookback_once(spark, lake, writes):
     run_silver(lake, "daily", april(5), raw_bars(spark, *WEEK))
     (shuffles,) = writes
     assert ["sma_200" in columns for columns in shuffles] == [False, True]
+
+
+def test_a_restatement_shuffles_indicators_once(spark, lake, writes):
+    lake.silver.replace(to_silver(builders.daily_bars(spark, {"A": [1, 2], "B": [3, 4]})))
+    writes.clear()
+    restate_silver(lake.silver, builders.daily_bars(spark, {"A": [5]}))
+    assert shuffles_of("sma_200", writes) == 1
+    corrected = builders.daily_bars(spark, {"A": [5, 2], "B": [3, 4]})
+    assert_same_rows(lake.silver.read(), to_silver(corrected))
+
+
+def test_an_upsert_keeps_other_rows_with_repeated_or_null_keys(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), BARS)
+    stored = builders.daily_bars(spark, {"A": [1], "B": [2], None: [3]})
+    table.replace(stored.union(stored))
+    table.upsert(builders.daily_bars(spark, {"A": [4], None: [5]}), BAR_KEY)
+    kept = builders.values(table.read(), "symbol", "close")
+    assert kept == [(None, 3), (None, 3), (None, 5), ("A", 4), ("B", 2), ("B", 2)]
