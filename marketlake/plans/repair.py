@@ -14,7 +14,7 @@ from marketlake.operators.changes import changed_bars, upsert
 from marketlake.operators.feed import late_corrections
 from marketlake.operators.indicators import LONGEST_FRAME, add_indicators, silver_columns
 from marketlake.plans.corrections import record_corrections
-from marketlake.schemas import BAR_KEY, BARS, DOUBLE, struct
+from marketlake.schemas import BAR_KEY, BARS, DOUBLE, VALUES, struct
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import Landing
@@ -153,7 +153,9 @@ def _further_stretches(
 def _restated(surroundings: DataFrame, changes: DataFrame) -> DataFrame:
     """Silver's rows for the changed bars and for those whose frames hold one."""
     stored = surroundings.select(*BARS.names, F.lit(False).alias("changed"))
-    bars = add_indicators(upsert(stored, changes.withColumn("changed", F.lit(True))))
+    both = stored.union(changes.select(*BARS.names, F.lit(True))).repartition("symbol")
+    newest = both.groupBy(BAR_KEY).agg(F.max(F.struct("changed", *VALUES)).alias("bar"))
+    bars = add_indicators(newest.select(*BAR_KEY, "bar.*"))
     last_change = F.max(F.when(F.col("changed"), F.col("bar_number"))).over(so_far())
     reached = bars.withColumn("reached", F.col("bar_number") - last_change < LONGEST_FRAME)
     return silver_columns(reached.where("reached"))

@@ -13,10 +13,12 @@ from marketlake.plans.silver import run_silver
 from marketlake.schemas import BAR_KEY, BARS
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.parquet import writer
+from marketlake.streaming.bars import LiveSilver
 from tests import builders
 from tests.builders import april, raw_bar, raw_bars
 from tests.compare import assert_same_rows
 from tests.test_physical_plans import plan_of
+from tests.test_streaming import deliver
 
 WEEK = [raw_bar(f"2024-04-0{day}", symbol, day) for day in range(1, 6) for symbol in "ABC"]
 
@@ -86,3 +88,17 @@ def test_an_upsert_keeps_other_rows_with_repeated_or_null_keys(spark, tmp_path):
     table.upsert(builders.daily_bars(spark, {"A": [4], None: [5]}), BAR_KEY)
     kept = builders.values(table.read(), "symbol", "close")
     assert kept == [(None, 3), (None, 3), (None, 5), ("A", 4), ("B", 2), ("B", 2)]
+
+
+def test_live_silver_stages_no_row_that_an_increment_replaces(spark, tmp_path, monkeypatch):
+    job, staged, staged_rows = LiveSilver(spark, str(tmp_path)), [], DatedTable._staged_rows
+
+    def counted(table, stage, manifest):
+        staged.append(spark.read.parquet(stage).count())
+        return staged_rows(table, stage, manifest)
+
+    monkeypatch.setattr(DatedTable, "_staged_rows", counted)
+    deliver(job, *WEEK[3:], table="bronze_bars")
+    silver = deliver(job, *WEEK[:3], table="bronze_bars")
+    assert staged == [12, 15]
+    assert_same_rows(silver, to_silver(clean(raw_bars(spark, *WEEK))))
