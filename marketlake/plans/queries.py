@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import calendar_days, week_of
 from marketlake.functions.periods import DEFAULT_PERIOD
-from marketlake.operators.cleaning import bar_date, clean
+from marketlake.operators.cleaning import bar_date, clean_days
 from marketlake.operators.feed import latest_versions, usable_quotes
 from marketlake.operators.responses import run_date
 from marketlake.operators.universe import only_listed
@@ -155,7 +155,7 @@ def bronze_repair_merge(spark: SparkSession, tables: Tables) -> DataFrame:
     """The cleaned history after the provider's latest bars are merged in, with each ``action``."""
     landing = Landing.of(spark, tables)
     table = DatedTable(spark, scratch_path(spark, "bars"), BARS)
-    table.replace(clean(landing.bronze_bars))
+    table.replace(clean_days(landing.bronze_bars, table.gathered))
     latest = only_listed(latest_versions(usable_quotes(landing.quote_feed)), landing.listings)
     actions = merge_bars(table, latest).changes.select(*BAR_KEY, "action")
     action = F.coalesce("action", F.lit("unchanged")).alias("action")

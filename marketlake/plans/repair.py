@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_literal
 from marketlake.functions.windows import so_far
-from marketlake.operators.changes import changed_bars, upsert
+from marketlake.operators.changes import changed_bars
 from marketlake.operators.feed import late_corrections
 from marketlake.operators.indicators import LONGEST_FRAME, add_indicators, silver_columns
 from marketlake.plans.corrections import record_corrections
@@ -57,7 +57,7 @@ def merge_bars(table: DatedTable, incoming: DataFrame) -> MergeReport:
     unchanged = table.read().count() - updated
     partitions = {partition for partition, _, _ in counts}
     if partitions:
-        table.rewrite(upsert(table.read_partitions(partitions), changes))
+        table.upsert(changes, BAR_KEY)
     report = MergeReport(inserted, updated, unchanged, len(partitions), changes)
     log.info("%s", report)
     return report

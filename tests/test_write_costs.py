@@ -8,6 +8,7 @@ import pytest
 
 from marketlake.operators.cleaning import clean, clean_histories
 from marketlake.operators.indicators import to_silver
+from marketlake.plans.queries import bronze_repair_merge
 from marketlake.plans.repair import restate_silver
 from marketlake.plans.silver import run_silver
 from marketlake.schemas import BAR_KEY, BARS
@@ -90,6 +91,12 @@ def test_an_upsert_keeps_other_rows_with_repeated_or_null_keys(spark, tmp_path):
     assert kept == [(None, 3), (None, 3), (None, 5), ("A", 4), ("B", 2), ("B", 2)]
 
 
+def test_a_merge_cleans_and_replaces_bars_in_the_shuffle_of_each_write(spark, odd_dir, writes):
+    bronze_repair_merge(spark, odd_dir)
+    history_written, _, *merged = map(len, writes)
+    assert history_written == 1 and sum(merged) == 1
+
+
 def test_live_silver_stages_no_row_that_an_increment_replaces(spark, tmp_path, monkeypatch):
     job, staged, staged_rows = LiveSilver(spark, str(tmp_path)), [], DatedTable._staged_rows
 
