@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.clock import date_literal
 from marketlake.operators.changes import upsert
 from marketlake.operators.cleaning import clean_histories
 from marketlake.operators.feed import latest_versions
@@ -45,6 +46,14 @@ def corrections_in_force(lake: Lake, first: date = date.min, last: date = date.m
     return latest_versions(recorded)
 
 
+def with_quote_ids(bars: DataFrame, lake: Lake) -> DataFrame:
+    """Add the ``quote_id`` of each bar's correction. Bars older than the record are not joined."""
+    in_reach = F.col("date") >= date_literal(first_corrected_month(lake))
+    recorded = corrections_in_force(lake).select(*BAR_KEY, "quote_id")
+    joined = bars.where(in_reach).join(recorded, BAR_KEY, "left")
+    return joined.unionByName(bars.where(~in_reach | F.isnull("date")), allowMissingColumns=True)
+
+
 def with_corrections(
     bars: DataFrame, lake: Lake, first: date = date.min, last: date = date.max
 ) -> DataFrame:

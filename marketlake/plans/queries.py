@@ -16,7 +16,7 @@ from marketlake.operators.responses import run_date
 from marketlake.operators.universe import only_listed
 from marketlake.plans.adoption import import_files, imported_rows
 from marketlake.plans.backfill import backfill
-from marketlake.plans.corrections import corrections_in_force, first_corrected_month
+from marketlake.plans.corrections import first_corrected_month, with_quote_ids
 from marketlake.plans.evening import evening_reports, refresh_and_publish
 from marketlake.plans.failures import BACKFILL, DAILY, failures_table
 from marketlake.plans.full_frames import extend_silver, rebuild_frames
@@ -190,8 +190,7 @@ def lasting_corrections(
     daily = materialize(lake.silver.read(as_of, as_of).withColumn("run", F.lit("daily")))
     run_silver(lake, "backfill")
     runs = daily.union(lake.silver.read().withColumn("run", F.lit("backfill")))
-    recorded = corrections_in_force(lake).select(*BAR_KEY, "quote_id")
-    return runs.join(recorded, BAR_KEY, "left").select(
+    return with_quote_ids(runs, lake).select(
         "run", "date", "symbol", "quote_id", *VALUES, *INDICATORS
     )
 

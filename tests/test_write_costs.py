@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlake.operators.cleaning import clean, clean_histories
+from marketlake.operators.feed import late_corrections
 from marketlake.operators.indicators import to_silver
+from marketlake.plans.corrections import record_corrections, with_quote_ids
 from marketlake.plans.queries import bronze_repair_merge
 from marketlake.plans.repair import restate_silver
 from marketlake.plans.silver import run_silver
-from marketlake.schemas import BAR_KEY, BARS
+from marketlake.schemas import BAR_KEY, BARS, QUOTE_FEED
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.parquet import writer
 from marketlake.streaming.bars import LiveSilver
@@ -109,3 +111,14 @@ def test_live_silver_stages_no_row_that_an_increment_replaces(spark, tmp_path, m
     silver = deliver(job, *WEEK[:3], table="bronze_bars")
     assert staged == [12, 15]
     assert_same_rows(silver, to_silver(clean(raw_bars(spark, *WEEK))))
+
+
+def test_bars_older_than_every_correction_skip_the_join_with_the_record(spark, lake):
+    revision = builders.quote(7, "A.NS", "2023-02-01", "2023-02-03 09:00", 30.0)
+    feed = builders.frame(spark, [revision], QUOTE_FEED)
+    record_corrections(lake, late_corrections(feed, builders.FIRST_DAY))
+    lake.silver.replace(to_silver(builders.daily_bars(spark, {"A": range(33)})))
+    marked = with_quote_ids(lake.silver.read(), lake)
+    ids = [quote_id for _, quote_id in builders.values(marked, "date", "quote_id")]
+    assert ids == [None] * 31 + [7, None]
+    assert re.search(r"(?s)Union.*Join.*date#\d+ >= 2023-02-01", plan_of(marked))
