@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import is_finite
-from marketlake.operators.cleaning import clean
 from marketlake.operators.indicators import to_silver
-from marketlake.plans.corrections import with_corrections
+from marketlake.plans.corrections import corrected_histories
 from marketlake.schemas import BAR_KEY, INDICATORS, VALUES
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import materialize
@@ -33,7 +32,7 @@ class AuditReport:
 
 def audit_silver(lake: Lake) -> AuditReport:
     """Find the silver rows that are missing, orphaned, wrong or stale. Neither layer is changed."""
-    expected = to_silver(with_corrections(clean(lake.raw_bars()), lake))
+    expected = to_silver(corrected_histories(lake.raw_bars(), lake))
     findings = materialize(disagreements(lake.silver.read(), expected))
     tallies = findings.groupBy("status", "date").count().collect()
     counts = {status: sum(n for kind, _, n in tallies if kind == status) for status in STATUSES}
@@ -44,11 +43,8 @@ def audit_silver(lake: Lake) -> AuditReport:
 
 def disagreements(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """Each bar on which two silver tables differ, with its ``status`` and ``differing`` columns."""
-    values = F.struct(*VALUES, *INDICATORS)
     have, want = F.col("stored"), F.col("expected")
-    pairs = stored.select(*BAR_KEY, values.alias("stored")).join(
-        expected.select(*BAR_KEY, values.alias("expected")), BAR_KEY, "full"
-    )
+    pairs = _side_by_side(stored, expected)
     wrong = F.concat_ws(",", *(F.when(~have[c].eqNullSafe(want[c]), c) for c in VALUES))
     stale = F.concat_ws(",", *(F.when(_apart(have[c], want[c]), c) for c in INDICATORS))
     compared = pairs.where(~have.eqNullSafe(want)).withColumns(
@@ -65,6 +61,32 @@ def disagreements(stored: DataFrame, expected: DataFrame) -> DataFrame:
     return found.where(F.col("status").isNotNull())
 
 
+def _side_by_side(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Each bar's ``stored`` and ``expected`` values, null on a side that lacks it.
+
+    Whole histories are joined, which the calendar bounds. The expected ones were just computed by
+    symbol, and so need no further shuffle.
+    """
+
+    def histories(silver: DataFrame, name: str) -> DataFrame:
+        bar = F.struct("date", F.struct(*VALUES, *INDICATORS).alias("values"))
+        return silver.repartition("symbol").groupBy("symbol").agg(F.collect_list(bar).alias(name))
+
+    def pair(day: Column, have: Column) -> Column:
+        want = F.get("wanted", F.array_position("wanted_days", day).cast("int") - 1)["values"]
+        return F.struct(day.alias("date"), have.alias("stored"), want.alias("expected"))
+
+    both = histories(stored, "held").join(histories(expected, "wanted"), "symbol", "full")
+    both = both.withColumns({side: F.coalesce(side, F.array()) for side in ("held", "wanted")})
+    both = both.withColumn("wanted_days", F.col("wanted.date"))
+    absent = F.array_except("wanted_days", "held.date")
+    pairs = F.concat(
+        F.transform("held", lambda bar: pair(bar["date"], bar["values"])),
+        F.transform(absent, lambda day: pair(day, F.lit(None))),
+    )
+    return both.select("symbol", F.inline(pairs))
+
+
 def _apart(one: Column, other: Column) -> Column:
     """Finite values may differ by rounding. Null, NaN and each infinity equal only themselves."""
     allowed = _INDICATOR_TOLERANCE * F.greatest(F.lit(1.0), F.abs(one), F.abs(other))

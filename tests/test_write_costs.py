@@ -9,6 +9,7 @@ import pytest
 from marketlake.operators.cleaning import clean, clean_histories
 from marketlake.operators.feed import late_corrections
 from marketlake.operators.indicators import to_silver
+from marketlake.plans.audit import audit_silver
 from marketlake.plans.corrections import record_corrections, with_quote_ids
 from marketlake.plans.queries import bronze_repair_merge
 from marketlake.plans.repair import restate_silver
@@ -122,3 +123,12 @@ def test_bars_older_than_every_correction_skip_the_join_with_the_record(spark, l
     ids = [quote_id for _, quote_id in builders.values(marked, "date", "quote_id")]
     assert ids == [None] * 31 + [7, None]
     assert re.search(r"(?s)Union.*Join.*date#\d+ >= 2023-02-01", plan_of(marked))
+
+
+def test_the_audit_shuffles_the_stored_indicators_and_not_the_expected_ones(spark, lake, writes):
+    lake.store_raw_bars(raw_bars(spark, *WEEK, raw_bar("2024-04-05", "NEW", 1.0)))
+    gone = [raw_bar("2024-04-08", symbol, 1.0) for symbol in ("A", "OLD")]
+    run_silver(lake, "backfill", bronze=raw_bars(spark, *WEEK[:-1], *gone))
+    writes.clear()
+    assert audit_silver(lake).counts == {"missing": 2, "orphan": 2, "wrong_bar": 0, "stale": 0}
+    assert [len(shuffles) for shuffles in writes] == [2] and shuffles_of("sma_200", writes) == 1
