@@ -1,6 +1,7 @@
 """Events in a stock's history: crossing averages, RSI spells and trend reversals."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,25 @@ def crosses(silver: DataFrame, kinds: Sequence[str]) -> DataFrame:
     )
 
 
+def macd_crosses_on(silver: DataFrame, day: date) -> DataFrame:
+    """One day's MACD :func:`crosses`, from all of silver's bars up to that day.
+
+    Only the day's bar and the last earlier one that took a side decide, so an aggregate finds and
+    numbers those two, and the history is not shuffled.
+    """
+    dated, bar = F.col("date"), F.struct("date", "close", "macd_histogram")
+    earlier, sided = dated < day, _has_sign(F.col("macd_histogram")).eqNullSafe(True)
+    previous = F.max(F.when(earlier & sided, bar))
+    undecided = F.collect_list(F.when(earlier & ~sided, dated))
+    since = F.size(F.filter(undecided, lambda other: other > previous["date"]))
+    deciding = F.array(
+        previous.withField("bar_number", F.count_if(earlier) - since),
+        F.max(F.when(dated == day, bar)).withField("bar_number", F.count_if(earlier) + 1),
+    )
+    bars = silver.groupBy("symbol").agg(F.array_compact(deciding).alias("bars"))
+    return crosses(bars.select("symbol", F.inline("bars")), ["macd"])
+
+
 def rsi_zone() -> Column:
     """``overbought`` or ``oversold`` by a bar's RSI, or null for neither."""
     rsi = F.round(nan_to_null("rsi_14"), 6)
@@ -93,9 +113,13 @@ def reversals(bars: DataFrame) -> DataFrame:
     return paths.select("symbol", F.inline(turns))
 
 
+def _has_sign(gap: Column) -> Column:
+    return is_finite(gap) & (F.abs(gap) > PRICE_TOLERANCE)
+
+
 def _side(gap: Column, first_bar: int) -> Column:
     """``up`` or ``down`` by the gap's sign, or null where the gap tells nothing."""
-    tells = (F.col("bar_number") >= first_bar) & is_finite(gap) & (F.abs(gap) > PRICE_TOLERANCE)
+    tells = (F.col("bar_number") >= first_bar) & _has_sign(gap)
     return F.when(tells, F.when(gap > 0, "up").otherwise("down"))
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.analytics.market import SCREENED, board_places, screen
-from marketlake.analytics.signals import crosses
+from marketlake.analytics.signals import macd_crosses_on
 from marketlake.functions.clock import today
-from marketlake.functions.windows import history
 from marketlake.plans.refresh import RefreshReport, refresh
 from marketlake.schemas import DATE, DOUBLE, INT, STRING, struct
 from marketlake.sources.dated_table import DatedTable
@@ -49,8 +48,7 @@ def _report(so_far: DataFrame, on_the_day: DataFrame, as_of: date) -> DataFrame:
     newest = (F.max_by(name, "date").alias(name) for name in ("date", *SCREENED))
     latest = so_far.groupBy("symbol").agg(*newest)
     places = board_places(on_the_day).groupBy("symbol").pivot("board", list(_RANKS)).min("rank")
-    numbered = so_far.withColumn("bar_number", F.row_number().over(history()))
-    crossed = crosses(numbered, ["macd"]).where(F.col("date") == as_of)
+    crossed = macd_crosses_on(so_far, as_of)
     return (
         screen(latest, as_of)
         .join(places.withColumnsRenamed(_RANKS), "symbol", "left")

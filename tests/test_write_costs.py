@@ -1,11 +1,16 @@
 """What the lake's jobs shuffle and write on the way to their results."""
 
+import math
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from marketlake.analytics.signals import crosses, macd_crosses_on
+from marketlake.functions.windows import history
 from marketlake.operators.cleaning import clean, clean_histories
 from marketlake.operators.feed import late_corrections
 from marketlake.operators.indicators import to_silver
@@ -132,3 +137,21 @@ def test_the_audit_shuffles_the_stored_indicators_and_not_the_expected_ones(spar
     writes.clear()
     assert audit_silver(lake).counts == {"missing": 2, "orphan": 2, "wrong_bar": 0, "stale": 0}
     assert [len(shuffles) for shuffles in writes] == [2] and shuffles_of("sma_200", writes) == 1
+
+
+def test_one_days_crosses_come_from_an_aggregate_and_equal_those_of_the_history(spark):
+    gaps = {
+        "turns": [1] * 39 + [-1],
+        "touches first": [-1] * 34 + [0, None, math.nan, math.inf, 0, 1],
+        "sided too early": [-1] * 33 + [0] * 6 + [1],
+        "sided late": [0] * 33 + [1] + [0] * 5 + [-1],
+        "stays": [1] * 40,
+        "halted": [1] * 38 + [-1],
+    }
+    silver = builders.daily_bars(spark, gaps).withColumn("macd_histogram", F.col("close"))
+    day = builders.FIRST_DAY + timedelta(days=39)
+    found = macd_crosses_on(silver, day)
+    assert re.findall("Exchange|partial_collect_list", plan_of(found))[-1] != "Exchange"
+    numbered = silver.withColumn("bar_number", F.row_number().over(history()))
+    assert_same_rows(found, crosses(numbered, ["macd"]).where(F.col("date") == day))
+    assert found.count() == 3
