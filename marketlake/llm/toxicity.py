@@ -58,13 +58,15 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
+    head_size: int = 200_000,
 ) -> ToxicityModel:
     """Learn from every document that ``labels`` marks with 1 for toxic or 0 for ordinary.
 
     An expression can speak for a class that has it twice, however large the corpus. Those that make
-    up ``min_share`` of a class are broadcast, which changes no score. A text's length is taken as
-    ``prior_words`` more than it is, so that one chance word cannot condemn a short one. The score
-    is calibrated on all the texts, each judged by models built without it.
+    up ``min_share`` of a class are broadcast, and the next most common until there are about
+    ``head_size``; neither changes a score. A text's length is taken as ``prior_words`` more than it
+    is, so that one chance word cannot condemn a short one. The score is calibrated on all the
+    texts, each judged by models built without it.
 
     Copies and near copies share one vote, so that a much-copied text cannot pass its wording off
     as typical of its class. That holds for repeated rows too. Null and other labels teach nothing,
@@ -77,7 +79,7 @@ def fit_toxicity(
     with working_tables() as store:
         marks = store(marks.groupBy("id").agg(F.max("toxic").alias("toxic")))
         examples = _weighted_examples(texts.join(broadcast_if_small(marks), "id"), store)
-        weights = _weights(examples, min_share)
+        weights = _weights(examples, min_share, head_size)
         slope, intercept = _calibrate(_unseen_evidence(examples, weights, prior_words, store))
     return ToxicityModel(weights.drop(*_WITHOUT_FOLD), prior_words, slope, intercept)
 
@@ -208,7 +210,7 @@ def _count(examples: DataFrame) -> DataFrame:
     return counts.where(needed).drop("bucket")
 
 
-def _weights(examples: DataFrame, min_share: float) -> DataFrame:
+def _weights(examples: DataFrame, min_share: float, head_size: int) -> DataFrame:
     """Each ``key``'s term in the models without each fold, and in the ``whole`` one."""
     names = [*_WITHOUT_FOLD, "whole"]
     chosen = [_PARTS[: 2 * fold] + _PARTS[2 * fold + 2 :] for fold in range(len(names))]
@@ -217,8 +219,18 @@ def _weights(examples: DataFrame, min_share: float) -> DataFrame:
     with working_tables() as store:
         terms = log_ratio_terms(store(_count(examples)), models, store)
         terms = terms.withColumn("term", F.rint(F.col("term") * _WEIGHT_STEPS) / _WEIGHT_STEPS)
-        frequent = (F.max("share") >= min_share).alias("frequent")
-        return materialize(terms.where("term != 0").groupBy("key").agg(frequent, *columns))
+        by_key = terms.where("term != 0").groupBy("key")
+        weights, share = store(by_key.agg(F.max("share").alias("share"), *columns)), F.col("share")
+        frequent = (share >= min_share) | (share > _share_beyond_head(weights, head_size))
+        return materialize(weights.select("key", frequent.alias("frequent"), *names))
+
+
+def _share_beyond_head(weights: DataFrame, head_size: int) -> float:
+    """A ``share`` that about ``head_size`` weights exceed, or all of them if they are fewer."""
+    total = weights.count()
+    if total <= head_size:
+        return -1.0
+    return weights.approxQuantile("share", [1 - head_size / total], head_size / total / 10)[0]
 
 
 def _evidence(

@@ -16,7 +16,7 @@ from marketlake.llm.groups import salted_join
 from marketlake.llm.tables import text_or_empty
 from marketlake.sources.scratch import Store
 
-# A bitmap rules out most keys without a weight before they are shuffled.
+# Bitmaps rule out most keys without a weight before they are looked up, and before they are joined.
 _BITMAP_CELLS = 1 << 20
 # Keys may differ in their high bits alone, so those are folded onto the low ones to pick a slot.
 _FOLDED_BITS = 38
@@ -40,13 +40,13 @@ def weight_sums(
     names = weights.drop("key", "frequent").columns
     head = weights.where("frequent").toArrow().sort_by("key")
     arrays = [head[name].to_numpy() for name in ("key", *names)]
-    shared = batches.PerWorker(rows.sparkSession, (_bitmap(weights), *arrays))
+    rare = weights.where("not frequent")
+    shared = batches.PerWorker(rows.sparkSession, (_bitmap(weights), _bitmap(rare), *arrays))
 
     def read(texts: pa.Array) -> pa.Array:
-        bitmap, head_keys, *columns = shared.get()
+        weighted, joined, head_keys, *columns = shared.get()
         owners, keys, lengths = expressions(texts)
-        slots = keys ^ keys >> _FOLDED_BITS
-        possible = np.flatnonzero(bitmap[slots >> 6 & _BITMAP_CELLS - 1] >> (slots & 63) & 1)
+        possible = np.flatnonzero(_may_hold(weighted, keys))
         distinct, codes = np.unique(keys[possible], return_inverse=True)
         found, times = np.unique(owners[possible] * len(distinct) + codes, return_counts=True)
         owners, codes = np.divmod(found, len(distinct))
@@ -54,8 +54,9 @@ def weight_sums(
         known = (head_keys.searchsorted(distinct, "right") > places)[codes]
         terms = (column[places[codes[known]]] * times[known] for column in columns)
         sums = (np.bincount(owners[known], term, len(texts)).astype(float) for term in terms)
-        rest = batches.records(key=distinct[codes[~known]], times=times[~known])
-        rest = batches.list_array(rest, np.bincount(owners[~known], minlength=len(texts)))
+        sought = ~known & _may_hold(joined, distinct)[codes]
+        rest = batches.records(key=distinct[codes[sought]], times=times[sought])
+        rest = batches.list_array(rest, np.bincount(owners[sought], minlength=len(texts)))
         return batches.records(length=lengths, rest=rest, **dict(zip(names, sums)))
 
     fields = ", ".join(f"{name}: double" for name in names)
@@ -65,13 +66,18 @@ def weight_sums(
     )
     texts = store(texts.select("digest", "read.*").dropDuplicates(["digest"]))
     asked = texts.select("digest", F.inline("rest"))
-    tail = salted_join(asked, weights.where("not frequent"), "key", "digest").select(
+    tail = salted_join(asked, rare, "key", "digest").select(
         "digest", *((F.col(name) * F.col("times")).alias(name) for name in names)
     )
     both = texts.drop("rest").unionByName(tail, allowMissingColumns=True)
     return both.groupBy("digest").agg(*(F.sum(name).alias(name) for name in ("length", *names)))
 
 
+def _may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = keys ^ keys >> _FOLDED_BITS
+    return (bitmap[slots >> 6 & _BITMAP_CELLS - 1] >> (slots & 63) & 1).astype(bool)
+
+
 def _bitmap(weights: DataFrame) -> np.ndarray:
     slots = weights.selectExpr(f"key ^ shiftright(key, {_FOLDED_BITS}) AS slot")
     cell = F.shiftright("slot", 6).bitwiseAND(_BITMAP_CELLS - 1).alias("cell")

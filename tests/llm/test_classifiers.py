@@ -141,6 +141,17 @@ def test_scores_are_the_same_whichever_weights_are_broadcast(spark, toxicity):
     assert [score > 0.7 for score in scores] == [False, True, True, True, False]
 
 
+def test_rare_weights_are_joined_only_once_the_broadcast_is_full(spark):
+    docs = documents(spark, (prose(n) if n % 5 else insulting(prose(n), n) for n in range(200)))
+    marks = labels(spark, [(n, int(n % 5 == 0)) for n in range(200)])
+    roomy = fit_toxicity(docs, marks, min_share=0.5)
+    assert roomy.weights.where("not frequent").isEmpty()
+    full = fit_toxicity(docs, marks, min_share=0.5, head_size=5)
+    assert 0 < full.weights.where("frequent").count() <= 5 < full.weights.count()
+    scores = [in_order(with_toxicity(docs, model), "toxicity") for model in (roomy, full)]
+    assert scores[0] == scores[1]
+
+
 def test_the_stored_terms_add_up_to_the_models_in_memory(spark):
     """Ten stems have four counted forms and an unseen one each. The last stem is unseen."""
     chance, numbers = np.random.default_rng(0), np.arange(51)
