@@ -146,10 +146,14 @@ def _first_breaks(breaks: DataFrame) -> DataFrame:
 
 
 def _of_revised_bars(known: DataFrame) -> DataFrame:
-    """The deliveries of the few bars that have a new one and more than one close."""
+    """The deliveries of the few bars that have a new one and more than one close.
+
+    The join stays a merge. Turned into a broadcast after its shuffle, it would deal the day files
+    out by their number, and the first task would get all the largest days.
+    """
     is_revised = F.bool_or("is_new") & (F.min("close") < F.max("close"))
     revised = known.groupBy(BAR_KEY).agg(is_revised.alias("is_revised")).where("is_revised")
-    return known.join(for_skewed_join(revised), BAR_KEY, "left_semi")
+    return known.join(for_skewed_join(revised).hint("merge"), BAR_KEY, "left_semi")
 
 
 def _new_revisions(known: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from marketlake.plans.silver import run_silver
 from marketlake.schemas import BAR_KEY, BARS, QUOTE_FEED
 from marketlake.sources.dated_table import DatedTable
 from marketlake.sources.parquet import writer
+from marketlake.streaming.alerts import RevisionAlerts
 from marketlake.streaming.bars import LiveSilver
 from tests import builders
 from tests.builders import april, raw_bar, raw_bars
@@ -155,3 +156,16 @@ def test_one_days_crosses_come_from_an_aggregate_and_equal_those_of_the_history(
     numbered = silver.withColumn("bar_number", F.row_number().over(history()))
     assert_same_rows(found, crosses(numbered, ["macd"]).where(F.col("date") == day))
     assert found.count() == 3
+
+
+def test_known_deliveries_are_dealt_by_bar_however_few_are_revised(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return writer(rows)
+
+    monkeypatch.setattr("marketlake.sources.parquet.writer", noted)
+    quotes = [builders.quote(n, "A.NS", "2024-04-01", f"2024-04-0{n} 20:30", n) for n in (1, 2)]
+    assert deliver(RevisionAlerts(spark, str(tmp_path)), *quotes).count() == 1
+    assert re.search("SortMergeJoin.*LeftSemi", plans[0])
